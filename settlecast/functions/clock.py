@@ -27,7 +27,7 @@ def instant(text: str) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """Read ``YYYY-MM-DDTHH:MM:SS`` with ``Z``, an offset or no zone (UTC); anything else is null."""
+    """Read ``YYYY-MM-DDTHH:MM:SS`` with ``Z``, an offset or no zone (UTC); all else is null."""
     zoned = F.when(text.rlike(rf"{_ISO_LOCAL_TIME}{_ISO_ZONE}\z"), text).when(
         text.rlike(rf"{_ISO_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))
     )

@@ -109,6 +109,7 @@ class Forest:
             minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy="sqrt",
             maxBins=SPLIT_BINS,
+            cacheNodeIds=True,
             seed=self.seed,
             weightCol="weight",
         )

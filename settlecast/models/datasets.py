@@ -19,7 +19,7 @@ VALUES_PER_PARTITION = 4_000_000
 
 # Smaller sets are still spread, over this many partitions at most.
 SMALL_SET_PARTITIONS = 8
-ROWS_WORTH_A_TASK = 1_000
+ROWS_WORTH_A_TASK = 4_000
 
 
 def partition_count(n_rows: int, width: int, rows_worth_a_task: int = ROWS_WORTH_A_TASK) -> int:

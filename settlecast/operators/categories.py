@@ -5,10 +5,13 @@ The match with the lowest priority wins; a series without one falls into ``Other
 """
 
 import json
+import zlib
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from settlecast.functions.outcomes import is_eligible, outcome_label
 from settlecast.functions.text import event_prefix
@@ -17,7 +20,7 @@ from settlecast.sources import schemas
 from settlecast.sources.small import collect_if_small
 
 FALLBACK_CATEGORY = "Other"
-MAX_INLINE_RULES = 1_000
+MAX_INLINE_RULES = 5_000
 
 
 class CategoryRules:
@@ -67,18 +70,31 @@ class CategoryRules:
     @cached_property
     def _inline_winner(self) -> Column | None:
         rules = collect_if_small(self._rules, self._max_inline)
-        if rules is None:
-            return None
-        ordered = [rule.asDict() for rule in sorted(rules, key=lambda rule: rule.priority)]
-        table = F.from_json(
-            F.lit(json.dumps(ordered)), f"array<{schemas.CATEGORY_RULES.simpleString()}>"
-        )
+        return None if rules is None else _winner_among(rules)
+
+
+def _winner_among(rules: Sequence[Row]) -> Column:
+    """The winning rule for ``event_prefix``, from a constant index of the rules.
 
-        def first_match(name: Column) -> Column:
-            return F.get(F.filter(table, lambda rule: name.contains(rule["prefix"])), 0)
+    Rules are filed under a checksum of their first few characters, so each position of a name has
+    a handful to try instead of all.
+    """
+    width = min((len(rule.prefix) for rule in rules), default=0)
+    slots = [[] for _ in range(2 * len(rules) + 1)]
+    for rule in rules:
+        slots[zlib.crc32(rule.prefix[:width].encode()) % len(slots)].append(rule.asDict())
+    index = F.from_json(F.lit(json.dumps(slots)), ArrayType(ArrayType(schemas.CATEGORY_RULES)))
+
+    def best_match(name: Column) -> Column:
+        filed = F.transform(
+            F.sequence(F.lit(1), F.length(name)),
+            lambda start: index[F.crc32(name.substr(start, F.lit(width))) % len(slots)],
+        )
+        # Rules compare by their first field, which is the priority.
+        return F.array_min(F.filter(F.flatten(filed), lambda rule: name.contains(rule["prefix"])))
 
-        # The one-element array binds the name, so it is extracted once and not once per rule.
-        return F.transform(F.array("event_prefix"), first_match)[0]
+    # The one-element array binds the name, so it is extracted once and not once per use.
+    return F.transform(F.array("event_prefix"), best_match)[0]
 
 
 def market_categories(markets: DataFrame, rules: CategoryRules) -> DataFrame:

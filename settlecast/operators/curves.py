@@ -62,6 +62,11 @@ def calibration_curves(
     )
 
 
+def price_calibration(summary: DataFrame) -> DataFrame:
+    """The calibration table of the probability that the last price implies."""
+    return calibration_curves(summary.withColumn("prob", implied_probability()))
+
+
 def yes_rate_by_price(summary: DataFrame, width: int = 5) -> DataFrame:
     """How often markets end in YES, for each occupied bin of the last price."""
     return (

@@ -2,9 +2,10 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlecast.session import shuffle_width
 from settlecast.settings import SEED
 from settlecast.sources.small import small_frame
 
@@ -13,12 +14,6 @@ PROFILE_FRACTION = 0.01
 MIN_SAMPLED_TRADES = 10
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session's shuffles start with."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()

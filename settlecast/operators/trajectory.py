@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from settlecast.errors import MalformedInputError
 from settlecast.functions.arithmetic import total
 from settlecast.functions.grid import grid_time, step_index
-from settlecast.operators.skew import join_to_markets, shuffle_width
+from settlecast.operators.skew import join_to_markets
+from settlecast.session import shuffle_width
 from settlecast.settings import N_STEPS, NEUTRAL_PRICE
 from settlecast.sources import schemas
 

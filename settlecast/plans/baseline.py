@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlecast.concurrency import run_concurrently
-from settlecast.functions.outcomes import implied_probability
-from settlecast.operators.curves import calibration_curves, yes_rate_by_price
+from settlecast.operators.curves import price_calibration, yes_rate_by_price
 from settlecast.operators.metrics import OUTCOMES, classification_report, price_metrics
 from settlecast.plans.saved import Output, load_summary
 from settlecast.settings import BASELINE
@@ -30,7 +29,6 @@ def baseline_by_category(test: DataFrame) -> DataFrame:
 def evaluate_baseline(spark: SparkSession, test: str, output: str) -> DataFrame:
     """Measure the last price on the saved test table: overall, by class, category and price."""
     markets, out = load_summary(spark, test), Output(output)
-    scored = markets.withColumn("prob", implied_probability())
 
     def overall() -> DataFrame:
         result = out.reports.publish("baseline_outcomes", baseline_overall(markets))
@@ -46,7 +44,7 @@ def evaluate_baseline(spark: SparkSession, test: str, output: str) -> DataFrame:
 
     def by_price() -> None:
         out.reports.publish_all(
-            baseline_calibration=calibration_curves(scored).orderBy("bin"),
+            baseline_calibration=price_calibration(markets).orderBy("bin"),
             yes_rate_by_price=yes_rate_by_price(markets).orderBy("price_bin"),
         )
 

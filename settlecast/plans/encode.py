@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlecast.errors import MalformedInputError
-from settlecast.features.sequences import SequenceEncoder, market_paths, steps_in
+from settlecast.features.embeddings import N_DIMENSIONS, TitleEmbedder
+from settlecast.features.sequences import SequenceEncoder, steps_in
 from settlecast.features.tabular import Z_COLUMNS, TabularEncoder
 from settlecast.features.titles import VOCABULARY_SIZE, TitleVocabulary
+from settlecast.operators.markets import on_side
 from settlecast.operators.prefix import prefix_features
-from settlecast.plans.saved import Output, load_sides, load_summary, load_trajectory
-from settlecast.settings import N_STEPS, PREFIX_STEPS, TRAJECTORY_CUTOFF
+from settlecast.plans.saved import Output, load_paths, load_sides, load_summary
+from settlecast.settings import N_STEPS, PREFIX_STEPS, TRAIN, TRAJECTORY_CUTOFF
 from settlecast.sources import schemas
-from settlecast.sources.scratch import materialize
 from settlecast.sources.tables import load_table, save_table
 
 SEQUENCE_COLUMNS = ("seq", "static")
@@ -37,8 +38,7 @@ def build_sequence_features(
     n_steps: int = N_STEPS,
 ) -> DataFrame:
     """Save each market's first ``fraction`` of steps as a scaled sequence, and the encoder."""
-    out = Output(output)
-    paths = materialize(market_paths(load_trajectory(spark, trajectory, n_steps), cutoff))
+    paths, out = load_paths(spark, trajectory, cutoff, n_steps), Output(output)
     encoder = SequenceEncoder.fit(paths, steps_in(fraction, n_steps))
     encoder.save(spark, out.encoder)
     features = encoder.transform(paths).select("ticker", "split", "label", *SEQUENCE_COLUMNS)
@@ -60,6 +60,20 @@ def build_title_vocabulary(
     return TitleVocabulary.fit(load_summary(spark, train), size).save(spark, output)
 
 
+def build_title_embeddings(
+    spark: SparkSession, train: str, test: str, output: str, n_dimensions: int = N_DIMENSIONS
+) -> DataFrame:
+    """Save the tabular features with a dense embedding of each title, and what was fitted."""
+    markets, out = load_sides(spark, train, test), Output(output)
+    encoder = TabularEncoder.fit(markets)
+    encoder.save(spark, out.encoder)
+    embedder = TitleEmbedder.fit(on_side(markets, TRAIN), n_dimensions)
+    embedder.save(spark, out.path("embedder"))
+    features = embedder.transform(encoder.transform(markets))
+    columns = ("ticker", "split", "label", *Z_COLUMNS, "title_embedding")
+    return save_table(features.select(*columns), out.path("embedded_features"))
+
+
 def save_and_verify(
     encoder: TabularEncoder | SequenceEncoder, rows: DataFrame, columns: Sequence[str], path: str
 ) -> TabularEncoder | SequenceEncoder:

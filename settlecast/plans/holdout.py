@@ -17,7 +17,7 @@ from settlecast.operators.stacking import union_all
 from settlecast.settings import BASELINE
 from settlecast.sources.reports import Reports
 from settlecast.sources.scratch import materialize
-from settlecast.sources.small import small_frame
+from settlecast.sources.small import frame_of_collected, small_frame
 
 
 class Contender(NamedTuple):
@@ -68,8 +68,7 @@ class HoldOut:
             .fillna(0, ["n_test", *OUTCOMES])
         )
         one_row_each = sorted(measured.collect(), key=lambda row: row.position)
-        results = small_frame(spark, (row.asDict() for row in one_row_each), measured.schema)
-        return cls(by, scored, results)
+        return cls(by, scored, frame_of_collected(spark, one_row_each, measured.schema))
 
     def report_classes(self, reports: Reports) -> None:
         """Publish precision, recall and F1 of both classes for every contender."""

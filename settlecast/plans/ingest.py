@@ -45,7 +45,7 @@ def check_categories(
 
 def check_market_files(spark: SparkSession, markets: str, reports: str | None = None) -> DataFrame:
     """Count the market rows that break the documented schema; a missing column fails the job."""
-    violations = market_violations(raw.MARKETS.read(spark, markets))
+    violations = market_violations(raw.MARKETS.read_strictly(spark, markets))
     return Reports(reports).publish("market_violations", violations)
 
 
@@ -64,8 +64,8 @@ def load_trades(spark: SparkSession, markets: str, trades: str, output: str) ->
     unsound = new_trades.where(F.col("verdict") != ACCEPTED).drop("n_copies")
     run_concurrently(
         spark,
-        lambda: append_partitioned(sound, accepted, "trade_month"),
-        lambda: append_partitioned(unsound, quarantine, "trade_month"),
+        lambda: append_partitioned(sound, accepted, "trade_id", "trade_month"),
+        lambda: append_partitioned(unsound, quarantine, "trade_id", "trade_month"),
     )
     return judged.select("trade_id", "ticker", "n_copies", "verdict")
 

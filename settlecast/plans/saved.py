@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlecast.concurrency import run_concurrently
 from settlecast.operators.markets import closing_before, closing_from, stack_sides
+from settlecast.operators.paths import paths_from_steps
 from settlecast.operators.trajectory import require_complete
 from settlecast.settings import N_STEPS, SUMMARY_CUTOFF
 from settlecast.sources import schemas
 from settlecast.sources.reports import Reports
+from settlecast.sources.scratch import materialize
 from settlecast.sources.storage import child
 from settlecast.sources.tables import load_table, save_table
 
@@ -63,3 +65,8 @@ def save_sides(summary: DataFrame, output: str, cutoff: str = SUMMARY_CUTOFF) ->
 def load_trajectory(spark: SparkSession, path: str, n_steps: int = N_STEPS) -> DataFrame:
     """A saved trajectory; fails unless every market in it has all of its steps."""
     return require_complete(load_table(spark, path, schemas.TRAJECTORY), n_steps)
+
+
+def load_paths(spark: SparkSession, path: str, cutoff: str, n_steps: int = N_STEPS) -> DataFrame:
+    """A saved, complete trajectory as one checkpointed row of arrays per market."""
+    return materialize(paths_from_steps(load_trajectory(spark, path, n_steps), cutoff, n_steps))

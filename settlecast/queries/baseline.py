@@ -21,6 +21,11 @@ def baseline_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate_baseline(spark, data.save(data.test(), "test"), data.output)
 
 
+def baseline_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """The last price's implied probability against the test markets' YES rate, in 20 bins."""
+    return curves.price_calibration(Exports(spark, folder).test())
+
+
 def yes_rate_by_price(spark: SparkSession, folder: str) -> DataFrame:
     """How often test markets end in YES, per 5-cent bin of the last price."""
     return curves.yes_rate_by_price(Exports(spark, folder).test())

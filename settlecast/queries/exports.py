@@ -4,9 +4,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlecast.features.sequences import market_paths
 from settlecast.operators.categories import CategoryRules
 from settlecast.operators.markets import closing_before, closing_from, eligible_markets, with_split
+from settlecast.operators.paths import paths_from_trades
 from settlecast.operators.summary import market_summary
 from settlecast.operators.trajectory import market_trajectory
 from settlecast.operators.venues import second_venue_summary
@@ -60,6 +60,10 @@ class Exports:
         """The category rules."""
         return CategoryRules(self.table(raw.CATEGORY_RULES))
 
+    def eligible(self) -> DataFrame:
+        """The eligible markets."""
+        return eligible_markets(self.markets, self.rules)
+
     def summary(self) -> DataFrame:
         """The market summary."""
         return market_summary(self.markets, self.trades, self.rules)
@@ -83,11 +87,11 @@ class Exports:
 
     def trajectory(self) -> DataFrame:
         """The trajectory table."""
-        return market_trajectory(eligible_markets(self.markets, self.rules), self.trades)
+        return market_trajectory(self.eligible(), self.trades)
 
     def market_paths(self) -> DataFrame:
         """The trajectory as one checkpointed row of arrays per market."""
-        return materialize(market_paths(self.trajectory()))
+        return materialize(paths_from_trades(self.eligible(), self.trades))
 
     def save(self, table: DataFrame, name: str) -> str:
         """Save a derived table for a job to read, and return its path."""

@@ -46,7 +46,7 @@ def packed_sequences(spark: SparkSession, folder: str, fraction: float = 0.9) ->
 
 
 def unpacked_sequence_steps(spark: SparkSession, folder: str, fraction: float = 0.7) -> DataFrame:
-    """The first ``fraction`` of steps, recovered from saved full-length arrays without rescaling."""
+    """The first ``fraction`` of steps, taken from saved full-length arrays without rescaling."""
     packed = packed_sequences(spark, folder, fraction=1.0)
     saved = save_table(packed, Exports(spark, folder).output_path("packed"))
     return unpack_steps(saved, steps_in(fraction))
@@ -83,6 +83,12 @@ def title_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     return TitleVocabulary.fit(on_side(titles, TRAIN)).term_weights(titles)
 
 
+def title_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The tabular features with a dense embedding of each title, learnt from the train titles."""
+    data = Exports(spark, folder)
+    return encode.build_title_embeddings(spark, *data.save_sides(), data.output)
+
+
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The class balance of the tabular and sequence training sets, and weights that offset it."""
     data = Exports(spark, folder)

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlecast.operators import audits, categories, estimates, markets, quality
+from settlecast.operators import audits, categories, estimates, quality
 from settlecast.plans import ingest, refresh
 from settlecast.queries.exports import Exports
 from settlecast.sources.raw import CATEGORY_RULES, MARKET_UPDATES, MARKETS, TRADES
@@ -35,8 +35,7 @@ def market_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 def eligible_markets(spark: SparkSession, folder: str) -> DataFrame:
     """The settled, sufficiently traded markets with their label, lifetime and category."""
-    data = Exports(spark, folder)
-    return markets.eligible_markets(data.markets, data.rules)
+    return Exports(spark, folder).eligible()
 
 
 def category_distribution(

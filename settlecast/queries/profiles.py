@@ -7,6 +7,11 @@ from settlecast.operators.markets import with_split
 from settlecast.queries.exports import Exports
 
 
+def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row on the whole summary: size, class balance, period and the last price's accuracy."""
+    return profiles.summary_overview(Exports(spark, folder).summary())
+
+
 def summary_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values in every summary column, with the critical columns flagged."""
     return profiles.null_counts(Exports(spark, folder).summary())
@@ -22,6 +27,11 @@ def feature_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.approximate_quartiles(with_split(Exports(spark, folder).summary()), ["split"])
 
 
+def category_yes_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The size and class balance of every category."""
+    return profiles.category_yes_rates(Exports(spark, folder).summary())
+
+
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 largest categories with their class balance."""
     return profiles.top_categories(Exports(spark, folder).summary())

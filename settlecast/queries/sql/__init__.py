@@ -23,7 +23,7 @@ def names() -> set[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained statement for ``name``, with all it builds on as common table expressions."""
+    """One statement for ``name``, with all that it builds on as common table expressions."""
     parts = ",\n".join(f"{part} AS (\n{_sources()[part]})" for part in _in_build_order(name))
     return f"WITH {parts}\nSELECT * FROM {name}"
 

@@ -1,6 +1,6 @@
 WITH ranked AS (
     SELECT *, (rank() OVER by_score + count(*) OVER by_score) / 2 AS midrank
-    FROM summary_sides
+    FROM time_split
     WHERE split = 'test'
     WINDOW by_score AS (ORDER BY last_yes_price)
 )

@@ -3,7 +3,7 @@ WITH ranked AS (
         *,
         (rank() OVER by_score + count(*) OVER by_score) / 2 AS midrank,
         (rank() OVER by_price + count(*) OVER by_price) / 2 AS price_rank
-    FROM sound_forecasts JOIN summary_sides USING (ticker)
+    FROM sound_forecasts JOIN time_split USING (ticker)
     WHERE split = 'test'
     WINDOW
         by_score AS (PARTITION BY model, category ORDER BY prob),

@@ -1,5 +1,5 @@
 WITH members AS (
-    SELECT 'tabular' AS dataset, label FROM summary_sides WHERE split = 'train'
+    SELECT 'tabular' AS dataset, label FROM time_split WHERE split = 'train'
     UNION ALL
     SELECT 'sequence', label FROM trajectory_sides WHERE sequence_split = 'train'
 ),

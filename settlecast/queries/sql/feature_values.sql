@@ -8,6 +8,6 @@ FROM (
             last_yes_price, avg_yes_price, price_std, price_slope,
             total_volume, trade_count, taker_yes_ratio, market_duration_hours
         ]::DOUBLE[]) AS value
-    FROM summary_sides
+    FROM time_split
 )
 JOIN feature_names USING (position)

@@ -1,6 +1,6 @@
 WITH ranked AS (
     SELECT *, (rank() OVER by_score + count(*) OVER by_score) / 2 AS midrank
-    FROM sound_forecasts JOIN summary_sides USING (ticker)
+    FROM sound_forecasts JOIN time_split USING (ticker)
     WHERE split = 'test'
     WINDOW by_score AS (PARTITION BY model ORDER BY prob)
 )

@@ -1,5 +1,5 @@
 WITH stored AS (
-    SELECT unnest(['summary', split]) AS table_name, ticker, label FROM summary_sides
+    SELECT unnest(['summary', split]) AS table_name, ticker, label FROM time_split
     UNION ALL
     SELECT 'trajectory', ticker, label FROM market_trajectory
 )

@@ -6,7 +6,7 @@ WITH predicted AS (
 ranked AS (
     SELECT *, (rank() OVER by_score + count(*) OVER by_score) / 2 AS midrank
     FROM predicted
-    WHERE ticker IN (SELECT ticker FROM summary_sides WHERE split = 'test')
+    WHERE ticker IN (SELECT ticker FROM time_split WHERE split = 'test')
     WINDOW by_score AS (PARTITION BY model ORDER BY round(prob, 9))
 )
 SELECT

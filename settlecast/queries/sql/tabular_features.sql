@@ -13,5 +13,5 @@ SELECT
     max(z) FILTER (feature = 'taker_yes_ratio') AS z_taker_yes_ratio,
     max(z) FILTER (feature = 'market_duration_hours') AS z_market_duration_hours,
     max(z) FILTER (feature = 'category_code') AS z_category_code
-FROM summary_sides JOIN scaled USING (ticker)
+FROM time_split JOIN scaled USING (ticker)
 GROUP BY ALL

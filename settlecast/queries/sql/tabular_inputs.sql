@@ -1,3 +1,3 @@
 SELECT * FROM feature_values
 UNION ALL
-SELECT ticker, split, 'category_code', code FROM summary_sides JOIN tabular_codes USING (category)
+SELECT ticker, split, 'category_code', code FROM time_split JOIN tabular_codes USING (category)

@@ -1,2 +1,2 @@
 SELECT ticker, split, unnest(regexp_extract_all(lower(title), '[\p{L}\p{N}_]{2,}')) AS term
-FROM summary_sides
+FROM time_split

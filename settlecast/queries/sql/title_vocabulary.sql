@@ -11,5 +11,6 @@ SELECT
     (row_number() OVER (ORDER BY term) - 1)::INT AS term_idx,
     term_count,
     doc_count,
-    ln((1 + (SELECT count(*) FROM summary_sides WHERE split = 'train')) / (1 + doc_count)) + 1 AS idf
+    ln((1 + (SELECT count(*) FROM time_split WHERE split = 'train')) / (1 + doc_count)) + 1
+        AS idf
 FROM kept

@@ -7,5 +7,5 @@ SELECT
     count(DISTINCT category) AS n_categories,
     min(close_time) AS first_close,
     max(close_time) AS last_close
-FROM unnest(['train', 'test']) AS sides (split) LEFT JOIN summary_sides USING (split)
+FROM unnest(['train', 'test']) AS sides (split) LEFT JOIN time_split USING (split)
 GROUP BY split

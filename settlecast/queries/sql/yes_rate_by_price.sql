@@ -3,6 +3,6 @@ SELECT
     count(*) AS n_markets,
     avg(label) AS yes_rate,
     avg(last_yes_price / 100) AS mean_prob
-FROM summary_sides
+FROM time_split
 WHERE split = 'test' AND last_yes_price BETWEEN 0 AND 100
 GROUP BY 1

@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlecast.concurrency import run_concurrently
 from settlecast.operators import audits, summary, trajectory
-from settlecast.operators.markets import labelled_markets
+from settlecast.operators.markets import labelled_markets, with_split
 from settlecast.plans import aggregate, encode, refresh, validate
 from settlecast.plans.saved import load_summary, save_sides
 from settlecast.queries.exports import Exports
 from settlecast.sources.raw import CATEGORY_RULES, MARKET_UPDATES, MARKETS, TRADES
 
 
+def pre_close_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """The trade rows that features may use: those of eligible markets, made before the close."""
+    data = Exports(spark, folder)
+    return summary.pre_close_trades(data.trades, labelled_markets(data.markets))
+
+
 def market_summary(spark: SparkSession, folder: str) -> DataFrame:
     """A label and eight features per settled market, from the trades before its close."""
     data = Exports(spark, folder)
@@ -31,6 +37,11 @@ def trade_time_slope(spark: SparkSession, folder: str) -> DataFrame:
     return summary.trade_time_slope(data.markets, data.trades)
 
 
+def time_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary with each market's side: train if it closed before 2025, otherwise test."""
+    return with_split(Exports(spark, folder).summary())
+
+
 def validate_and_split(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the summary, split it by close time, and describe the two sides."""
     data = Exports(spark, folder)

@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs on."""
+"""The Spark session that the command line runs on, and what jobs ask of any session."""
 
 from collections.abc import Mapping
 
@@ -10,9 +10,12 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Searches plan and compile the same few queries hundreds of times; these make that cheaper.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -20,3 +23,9 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; the master, memory and checkpoint folder come from ``spark-submit``."""
     settings = {**SESSION_SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("settlecast").config(map=settings).getOrCreate()
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,9 +1,11 @@
 """Reading the venues' exports: a Parquet file, a folder of them or a glob."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -43,7 +45,7 @@ class Export:
         return spark.read.schema(self.schema).parquet(str(path))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Verify the stored columns and types, then read them as declared.
+        """Verify the columns and types of one of the files, then read all as declared.
 
         Numbers of another width are converted, further columns are ignored, and times stored
         without a zone are taken as UTC whatever the session's zone is.
@@ -51,13 +53,24 @@ class Export:
         stored = self.readable_schema(spark, path)
         return spark.read.schema(stored).parquet(str(path)).to(self.schema)
 
+    def read_strictly(self, spark: SparkSession, path: str) -> DataFrame:
+        """Like ``read``, but also fail if any other file lacks a column, at the cost of a pass.
+
+        Spark reads a column that a file lacks as nulls, so only files with a column of nothing but
+        nulls have to be opened again.
+        """
+        stored = spark.read.schema(self.readable_schema(spark, path)).parquet(str(path))
+        fewest_values = F.least(*[F.count(name) for name in self.schema.names]).alias("fewest")
+        suspects = stored.groupBy("_metadata.file_path").agg(fewest_values).where("fewest = 0")
+        for suspect in suspects.toLocalIterator():
+            self.readable_schema(spark, unquote(suspect.file_path))
+        return stored.to(self.schema)
+
     def readable_schema(self, spark: SparkSession, path: str) -> StructType:
         """The declared schema with numbers at their stored width; fails if the files differ."""
         stored = self._stored_types(spark, path)
-        problems = [
-            problem for field in self.schema if (problem := _mismatch(field, stored.get(field.name)))
-        ]
-        if problems:
+        findings = (_mismatch(field, stored.get(field.name)) for field in self.schema)
+        if problems := [finding for finding in findings if finding]:
             raise MalformedInputError(f"{self.name} at {path}: {'; '.join(problems)}")
         return StructType(
             [

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from settlecast.concurrency import map_concurrently
-from settlecast.sources.small import collect_if_small, small_frame
+from settlecast.sources.small import collect_if_small, frame_of_collected
 from settlecast.sources.storage import child
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ class Reports:
             return report
         shown = pd.DataFrame(rows, columns=report.columns)
         log.info("%s\n%s", name, shown.to_string(index=False, max_rows=MAX_LOGGED_ROWS))
-        computed = small_frame(report.sparkSession, [row.asDict() for row in rows], report.schema)
+        computed = frame_of_collected(report.sparkSession, rows, report.schema)
         self.write(name, computed.coalesce(1))
         return computed
 

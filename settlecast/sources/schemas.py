@@ -114,3 +114,5 @@ SCOREBOARD = _columns(model=TEXT, n=LONG, tn=LONG, fp=LONG, fn=LONG, tp=LONG, ac
 TRANSFORMER_STATE = _columns(transformer=TEXT, item=TEXT, center=DOUBLE, spread=DOUBLE, code=INT)
 
 TITLE_VOCABULARY = _columns(term=TEXT, term_idx=INT, term_count=LONG, doc_count=LONG, idf=DOUBLE)
+
+TERM_DIRECTIONS = _columns(term_idx=INT, direction=ArrayType(DOUBLE))

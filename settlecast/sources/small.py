@@ -1,6 +1,7 @@
 """Moving small things, such as rules, fitted state and metric rows, in and out of Spark."""
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime, timezone
 from typing import Any
 
 import pyarrow as pa
@@ -35,3 +36,12 @@ def small_frame(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist(list(records), to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)
+
+
+def frame_of_collected(spark: SparkSession, rows: Iterable[Row], schema: StructType) -> DataFrame:
+    """Collected rows as a DataFrame again. Spark hands out their times in the machine's zone."""
+
+    def portable(value: Any) -> Any:
+        return value.astimezone(timezone.utc) if isinstance(value, datetime) else value
+
+    return small_frame(spark, (dict(zip(schema.names, map(portable, row))) for row in rows), schema)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from settlecast.errors import MissingInputError
+from settlecast.session import shuffle_width
 from settlecast.sources import storage
 from settlecast.sources.revised import RevisedTable
 from settlecast.sources.small import collect_if_small
@@ -54,7 +55,11 @@ def unseen_rows(rows: DataFrame, tables: Sequence[str], key: str, partition: str
     return rows
 
 
-def append_partitioned(rows: DataFrame, path: str, partition: str) -> None:
-    """Add rows to a partitioned table, splitting large partitions and pooling small ones."""
-    balanced = rows.hint("rebalance", partition)
+def append_partitioned(rows: DataFrame, path: str, key: str, partition: str) -> None:
+    """Add rows to a partitioned table.
+
+    Tasks take equal ranges of partition and key, so a large partition is written by many of them,
+    and a small one becomes a single file.
+    """
+    balanced = rows.repartitionByRange(shuffle_width(rows.sparkSession), partition, key)
     balanced.write.mode("append").partitionBy(partition).parquet(str(path))

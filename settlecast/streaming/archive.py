@@ -26,7 +26,7 @@ def stream_trade_archive(
 
     def add_new_trades(batch: DataFrame, _batch_id: int) -> None:
         new_trades = unseen_rows(batch, [archive], "trade_id", "trade_day").distinct()
-        append_partitioned(new_trades, archive, "trade_day")
+        append_partitioned(new_trades, archive, "trade_id", "trade_day")
 
     follow(dated, add_new_trades, output, pace)
     if not storage.exists(spark, archive):
