@@ -22,9 +22,14 @@ SMALL_SET_PARTITIONS = 8
 ROWS_WORTH_A_TASK = 4_000
 
 
-def partition_count(n_rows: int, width: int, rows_worth_a_task: int = ROWS_WORTH_A_TASK) -> int:
+def partition_count(
+    n_rows: int,
+    width: int,
+    rows_worth_a_task: int = ROWS_WORTH_A_TASK,
+    small_set_partitions: int = SMALL_SET_PARTITIONS,
+) -> int:
     """How many partitions to fit on. It follows from the data alone, so fits are repeatable."""
-    to_spread = min(math.ceil(n_rows / rows_worth_a_task), SMALL_SET_PARTITIONS)
+    to_spread = min(math.ceil(n_rows / rows_worth_a_task), small_set_partitions)
     return max(1, to_spread, math.ceil(n_rows * width / VALUES_PER_PARTITION))
 
 

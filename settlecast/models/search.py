@@ -28,6 +28,13 @@ class SearchSpace:
     n_draws: int | None = None
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        for name, values in self.values.items():
+            if name not in asdict(self.learner):
+                raise ValueError(f"{self.learner.name} has no setting {name}")
+            if not len(values):
+                raise ValueError(f"there is no value to try for {name}")
+
     def with_values(self, n_draws: int | None = None, **values: Sequence[Any]) -> "SearchSpace":
         """The same space with other values for the named settings, or another number of draws."""
         return replace(self, values={**self.values, **values}, n_draws=n_draws or self.n_draws)
@@ -101,8 +108,6 @@ def tune_all(searches: Sequence[tuple[SearchSpace, TrainingSet]]) -> list[Tuned]
     if any(len(train.folds) < 2 for _, train in searches):
         raise TrainingDataError("a search needs a training set with at least two folds")
     entrants = [space.candidates() for space, _ in searches]
-    if not all(entrants):
-        raise ValueError("a search space has no candidates")
 
     def held_out_scores(fit: tuple[int, int, int]) -> DataFrame:
         search, candidate, fold = fit

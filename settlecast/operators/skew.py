@@ -2,6 +2,7 @@
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,10 +57,22 @@ def join_to_markets(
 
     records = [{"ticker": ticker, "_parts": parts} for ticker, parts in busy.items()]
     spread = F.broadcast(small_frame(trades.sparkSession, records, "ticker string, _parts int"))
-    parts = F.coalesce("_parts", F.lit(1))
-    # A hash of the row, unlike a random number, sends a retried task's rows the same way again.
-    trade_salt = F.pmod(F.xxhash64(*trades.columns), parts).cast("int")
-    market_salts = F.explode(F.sequence(F.lit(0), parts - 1))
-    salted = trades.join(spread, "ticker", "left").withColumn("_salt", trade_salt)
-    repeated = markets.join(spread, "ticker", "left").withColumn("_salt", market_salts)
-    return salted.join(repeated, ["ticker", "_salt"], how).drop("_parts", "_salt")
+    part = F.when(F.isnull("_parts"), 0).otherwise(F.pmod("_place", "_parts").cast("int"))
+    every_part = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_parts") - 1, F.lit(0))))
+    salted = _with_stable_place(trades).join(spread, "ticker", "left").withColumn("_salt", part)
+    repeated = markets.join(spread, "ticker", "left").withColumn("_salt", every_part)
+    return salted.join(repeated, ["ticker", "_salt"], how).drop("_place", "_parts", "_salt")
+
+
+def _with_stable_place(rows: DataFrame) -> DataFrame:
+    """Add ``_place``, a number that differs even between copies of a row.
+
+    A random number would too, but a task that is run again must send its rows the same way. Rows
+    read from files have their place in the file; others are sorted and then numbered.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+        return in_fixed_order.withColumn("_place", F.monotonically_increasing_id())
+    return rows.withColumn("_place", F.xxhash64(origin["file_size"], origin["row_index"]))

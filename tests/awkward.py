@@ -12,6 +12,7 @@ N_TRADES = 6_000
 N_FILES = 3
 MICRO = timedelta(microseconds=1)
 
+USUAL_STATUSES = ["finalized"] * 4 + ["open"]
 SERIES = ["ABALL-1", "ABALLCUP-2", "XCOIN7", "CUP", "A.B-1", "ZZ9", "aball", " CUP", "", None]
 RULES = [
     (40, "BALL", "Sports", "Ball", None),
@@ -101,7 +102,7 @@ def _market(rng, ticker):
         "ticker": ticker,
         "event_ticker": rng.choice(SERIES),
         "title": rng.choice(TITLES),
-        "status": _mostly(rng, rng.choice(["finalized"] * 4 + ["open"]), "Finalized", "closed", None),
+        "status": _mostly(rng, rng.choice(USUAL_STATUSES), "Finalized", "closed", None),
         "result": _mostly(rng, rng.choice(["yes", "no"]), "", "YES", "no ", None),
         "volume": _mostly(rng, rng.choice([100, 5_000]), 99, -1, None),
         "last_price": rng.choice([0, 1, 99, 100, None]),
@@ -163,12 +164,13 @@ def _second_market(rng, number):
 
 def _fill(rng, number):
     seconds = rng.choice([1_700_000_000, 1_735_689_599, 1_735_689_600])
+    mills = rng.choice([4, 15, 505, rng.randint(1, 999)])
     return {
         "fill_id": number,
         "market_id": 1 if number % 3 == 0 else rng.randint(-3, 160),
         "outcome": _mostly(rng, rng.choice(["Yes", "No"]), "YES", "Draw", None),
         "side": _mostly(rng, rng.choice(["BUY", "SELL"]), "buy", "", None),
-        "price_mills": _mostly(rng, rng.choice([4, 15, 505, rng.randint(1, 999)]), -20, 1_200, None),
+        "price_mills": _mostly(rng, mills, -20, 1_200, None),
         "shares": _mostly(rng, rng.randint(1, 9), 0, -3, None),
         "epoch_seconds": _mostly(rng, seconds, -1, 0, 4_102_444_799, 4_102_444_800, 2**62, None),
     }

@@ -1,8 +1,11 @@
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
+from settlecast.plans.saved import load_summary, save_sides
+from settlecast.queries.exports import Exports
 from settlecast.session import build_session
 from tests.awkward import write_awkward_exports
 
@@ -54,3 +57,12 @@ def small(data_root):
 def awkward(tmp_path_factory, tiny):
     """Made-up exports full of edge cases, several files to a table."""
     return write_awkward_exports(tmp_path_factory.mktemp("awkward"), models_from=tiny)
+
+
+@pytest.fixture(scope="session")
+def saved(spark, small):
+    """The paths of the training tables that the small exports give."""
+    data = Exports(spark, small)
+    summary, trajectory = data.save(data.summary(), "summary"), data.save_trajectory()
+    train, test = save_sides(load_summary(spark, summary), data.output)
+    return SimpleNamespace(summary=summary, train=train, test=test, trajectory=trajectory)

@@ -54,7 +54,16 @@ def rule_records(*rules):
 
 
 def rules_of(spark, *rules, **options):
-    return CategoryRules(small_frame(spark, rule_records(*rules), schemas.CATEGORY_RULES), **options)
+    table = small_frame(spark, rule_records(*rules), schemas.CATEGORY_RULES)
+    return CategoryRules(table, **options)
+
+
+def markets_of(spark, records):
+    return small_frame(spark, records, schemas.MARKETS)
+
+
+def trades_of(spark, records):
+    return small_frame(spark, records, schemas.TRADES)
 
 
 def deliver(folder, schema, records):
@@ -69,6 +78,17 @@ def export_path(folder, export):
     return f"{folder}/{export.name}.parquet"
 
 
+def read_export(folder, export):
+    """An export's rows as an Arrow table."""
+    return pq.read_table(export_path(folder, export))
+
+
+def file_states(folder):
+    """The size and time of every file below a folder."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in files}
+
+
 def read_report(folder):
     """The rows of a CSV report, as dictionaries of text."""
     parts = sorted(Path(folder).glob("*.csv"))
@@ -120,7 +140,8 @@ def _typed_names(table):
 
 
 def _in_order(table):
-    exact = [name for name, kind in _typed_names(table) if "double" not in str(kind)]
+    scalars = [field for field in table.schema if not pa.types.is_list(field.type)]
+    exact = [field.name for field in scalars if not pa.types.is_floating(field.type)]
     ordered = table.sort_by([(name, "ascending") for name in exact])
     columns = (c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in ordered.columns)
     return zip(*(column.to_pylist() for column in columns))
