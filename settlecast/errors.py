@@ -15,3 +15,7 @@ class MalformedInputError(SettlecastError):
 
 class TrainingDataError(SettlecastError):
     """The training markets are too few, or too one-sided, to fit a model on."""
+
+
+class OccupiedOutputError(SettlecastError):
+    """An output path holds something other than an earlier version of the table."""

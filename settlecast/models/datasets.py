@@ -19,7 +19,10 @@ VALUES_PER_PARTITION = 4_000_000
 
 # Smaller sets are still spread, over this many partitions at most.
 SMALL_SET_PARTITIONS = 8
-ROWS_WORTH_A_TASK = 4_000
+ROWS_WORTH_A_TASK = 1_500
+
+# A search keeps the cores busy with its many fits, and each does best on fewer, larger tasks.
+ROWS_WORTH_A_TASK_IN_A_SEARCH = 4_000
 
 
 def partition_count(
@@ -66,7 +69,8 @@ class TrainingSet:
         rows = rows.withColumn("fold", F.lit(0)) if folds is None else rows.join(folds, "ticker")
         tally = rows.groupBy("fold", "label").count().collect()
         counts = {(fold, label): n for fold, label, n in tally}
-        n_partitions = partition_count(sum(counts.values()), len(feature_names))
+        per_task = ROWS_WORTH_A_TASK if folds is None else ROWS_WORTH_A_TASK_IN_A_SEARCH
+        n_partitions = partition_count(sum(counts.values()), len(feature_names), per_task)
         return cls(deal_by_ticker(rows, n_partitions), feature_names, counts)
 
     @property

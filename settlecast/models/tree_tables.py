@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from settlecast.errors import MalformedInputError
 from settlecast.models.tasks import map_matrix, send_with_tasks
 from settlecast.sources import schemas
-from settlecast.sources.storage import child
+from settlecast.sources.storage import child, require_replaceable
 
 send_with_tasks(__name__)
 
@@ -112,6 +112,7 @@ def boosted_tree_table(
 
 def write_trees_json(trees: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the trees as JSON, one tree to a line."""
+    require_replaceable(trees.sparkSession, path)
     trees.write.json(str(path), mode="overwrite")
 
 

@@ -1,5 +1,6 @@
 """Reading the venues' exports: a Parquet file, a folder of them or a glob."""
 
+import re
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -19,8 +20,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from settlecast.concurrency import map_concurrently
 from settlecast.errors import MalformedInputError, MissingInputError
-from settlecast.sources import schemas
+from settlecast.functions.arithmetic import whole_quotient
+from settlecast.sources import schemas, storage
+
+NANOS_PER_MICRO = 1_000
 
 # A stored type may stand in for a declared type of the same family.
 _TYPE_FAMILIES = (
@@ -30,6 +35,7 @@ _TYPE_FAMILIES = (
     (TimestampType, TimestampNTZType),
     ArrayType,
 )
+_NANOSECOND_COLUMN = re.compile(r"int64 (\w+) \(TIMESTAMP\(NANOS")
 _NOTHING_TO_READ = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
@@ -50,8 +56,7 @@ class Export:
         Numbers of another width are converted, further columns are ignored, and times stored
         without a zone are taken as UTC whatever the session's zone is.
         """
-        stored = self.readable_schema(spark, path)
-        return spark.read.schema(stored).parquet(str(path)).to(self.schema)
+        return self.conform(spark.read.schema(self.readable_schema(spark, path)).parquet(str(path)))
 
     def read_strictly(self, spark: SparkSession, path: str) -> DataFrame:
         """Like ``read``, but also fail if any other file lacks a column, at the cost of a pass.
@@ -61,34 +66,58 @@ class Export:
         """
         stored = spark.read.schema(self.readable_schema(spark, path)).parquet(str(path))
         fewest_values = F.least(*[F.count(name) for name in self.schema.names]).alias("fewest")
-        suspects = stored.groupBy("_metadata.file_path").agg(fewest_values).where("fewest = 0")
-        for suspect in suspects.toLocalIterator():
-            self.readable_schema(spark, unquote(suspect.file_path))
-        return stored.to(self.schema)
+        one_row_per_file = stored.groupBy("_metadata.file_path").agg(fewest_values)
+        suspects = [unquote(file) for file, _ in one_row_per_file.where("fewest = 0").collect()]
+        map_concurrently(spark, lambda file: self.readable_schema(spark, file), suspects)
+        return self.conform(stored)
 
     def readable_schema(self, spark: SparkSession, path: str) -> StructType:
-        """The declared schema with numbers at their stored width; fails if the files differ."""
-        stored = self._stored_types(spark, path)
-        findings = (_mismatch(field, stored.get(field.name)) for field in self.schema)
+        """The declared schema with numbers as they are stored; fails if the files differ."""
+        files = self._as_stored(spark, path)
+        stored = {field.name: field.dataType for field in files.schema}
+        meant = stored | dict.fromkeys(self._nanosecond_times(files), schemas.TIME)
+        findings = (_mismatch(field, meant.get(field.name)) for field in self.schema)
         if problems := [finding for finding in findings if finding]:
             raise MalformedInputError(f"{self.name} at {path}: {'; '.join(problems)}")
         return StructType(
             [
                 StructField(field.name, stored[field.name])
-                if isinstance(field.dataType, NumericType)
+                if isinstance(stored[field.name], NumericType)
                 else field
                 for field in self.schema
             ]
         )
 
-    def _stored_types(self, spark: SparkSession, path: str) -> dict[str, DataType]:
+    def conform(self, stored: DataFrame) -> DataFrame:
+        """Convert rows that were read with ``readable_schema`` to the declared types."""
+        for name in self._times_stored_as_numbers(stored):
+            micros = whole_quotient(F.col(name), NANOS_PER_MICRO)
+            stored = stored.withColumn(name, F.timestamp_micros(micros))
+        return stored.to(self.schema)
+
+    def _as_stored(self, spark: SparkSession, path: str) -> DataFrame:
         try:
-            return {field.name: field.dataType for field in spark.read.parquet(str(path)).schema}
+            return spark.read.parquet(str(path))
         except AnalysisException as error:
             if error.getCondition() in _NOTHING_TO_READ:
                 raise MissingInputError(f"no {self.name} files at {path}") from error
             raise
 
+    def _times_stored_as_numbers(self, stored: DataFrame) -> list[str]:
+        numbers = {field.name for field in stored.schema if field.dataType == schemas.LONG}
+        return [f.name for f in self.schema if f.dataType == schemas.TIME and f.name in numbers]
+
+    def _nanosecond_times(self, files: DataFrame) -> list[str]:
+        """The columns of times in nanoseconds, as pandas writes them.
+
+        Spark reads those as plain numbers, given ``spark.sql.legacy.parquet.nanosAsLong``, which
+        the command line turns on. Only the file's footer tells them from numbers that are no times.
+        """
+        if not self._times_stored_as_numbers(files):
+            return []
+        footer = storage.parquet_footer(files.sparkSession, unquote(min(files.inputFiles())))
+        return _NANOSECOND_COLUMN.findall(footer)
+
 
 def _mismatch(declared: StructField, stored: DataType | None) -> str | None:
     if stored is None:

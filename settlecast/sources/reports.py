@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from settlecast.concurrency import map_concurrently
 from settlecast.sources.small import collect_if_small, frame_of_collected
-from settlecast.sources.storage import child
+from settlecast.sources.storage import child, require_replaceable
 
 log = logging.getLogger(__name__)
 
@@ -47,4 +47,6 @@ class Reports:
     def write(self, name: str, table: DataFrame) -> None:
         """Write a table of any length, such as the points of a curve, without logging it."""
         if self.folder is not None:
-            table.write.csv(child(self.folder, name), mode="overwrite", header=True, escape='"')
+            path = child(self.folder, name)
+            require_replaceable(table.sparkSession, path)
+            table.write.csv(path, mode="overwrite", header=True, escape='"')

@@ -4,6 +4,8 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from settlecast.errors import OccupiedOutputError
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -29,6 +31,20 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, child(path, SUCCESS_MARKER)) or is_file(spark, path)
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is free, or a folder of nothing but Spark's part files and markers.
+
+    Overwriting clears a folder, so a mistyped path could otherwise cost everything below it.
+    """
+
+    def count(pattern: str) -> int:
+        file_system, location = _locate(spark, child(path, pattern))
+        return len(file_system.globStatus(location) or [])
+
+    if is_file(spark, path) or count("[^_.]*") > count("part-*"):
+        raise OccupiedOutputError(f"{path} holds something other than a table; not overwriting it")
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``."""
     file_system, location = _locate(spark, pattern)
@@ -49,6 +65,14 @@ def fingerprint(spark: SparkSession, pattern: str) -> str | None:
     return hashlib.sha256(repr(sorted(states)).encode()).hexdigest() if states else None
 
 
+def parquet_footer(spark: SparkSession, file: str) -> str:
+    """A Parquet file's schema in Parquet's own notation, which tells more than Spark's types do."""
+    _, location = _locate(spark, file)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    return footer.getFileMetaData().getSchema().toString()
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
     file_system, location = _locate(spark, path)

@@ -18,6 +18,7 @@ MAX_LISTED_PARTITIONS = 2_000
 
 def save_table(frame: DataFrame, path: str) -> DataFrame:
     """Overwrite the table at ``path`` and return its rows as read from the saved files."""
+    storage.require_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").parquet(str(path))
     return frame.sparkSession.read.schema(frame.schema).parquet(str(path))
 

@@ -28,7 +28,7 @@ def stream_trade_archive(
         new_trades = unseen_rows(batch, [archive], "trade_id", "trade_day").distinct()
         append_partitioned(new_trades, archive, "trade_id", "trade_day")
 
-    follow(dated, add_new_trades, output, pace)
+    follow(dated, add_new_trades, output, pace, stateful=False)
     if not storage.exists(spark, archive):
         return daily_totals(small_frame(spark, [], dated.schema))
     return daily_totals(spark.read.schema(dated.schema).parquet(archive))

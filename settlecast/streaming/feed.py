@@ -37,11 +37,15 @@ def arriving(spark: SparkSession, export: Export, path: str, pace: Pace) -> Data
         path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch)
     # By default Spark skips files that are a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(str(path)).to(export.schema)
+    return export.conform(reader.option("maxFileAge", "36500d").parquet(str(path)))
 
 
 def follow(
-    changes: DataFrame, apply: Callable[[DataFrame, int], None], output: str, pace: Pace
+    changes: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    output: str,
+    pace: Pace,
+    stateful: bool = True,
 ) -> None:
     """Hand each micro-batch's new or changed rows to ``apply``, with the batch's number.
 
@@ -56,7 +60,7 @@ def follow(
     writer = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", storage.child(output, "checkpoint"))
-        .foreachBatch(apply_once_computed)
+        .foreachBatch(apply_once_computed if stateful else apply)
     )
     if pace.poll_seconds is None:
         query = writer.trigger(availableNow=True).start()

@@ -12,10 +12,10 @@ from tests.awkward import write_awkward_exports
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session, in a zone far from UTC so that any dependence on it shows."""
+    """A local session that retries tasks, in a zone far from UTC so that relying on it shows."""
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -70,7 +70,7 @@ def deliver(folder, schema, records):
     """Add one Parquet file to a folder, as a feed would, and return the folder's path."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
-    pq.write_table(table, Path(folder) / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(table, Path(folder) / f"part-{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 
