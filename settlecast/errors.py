@@ -5,6 +5,10 @@ class SettlecastError(ValueError):
     """Base of all errors raised on purpose by this package."""
 
 
+class InvalidSettingError(SettlecastError):
+    """A parameter or Spark setting is missing, or has a value that makes no sense."""
+
+
 class MissingInputError(SettlecastError):
     """An input does not exist, or the job that writes it has not finished."""
 

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from settlecast.errors import InvalidSettingError
 from settlecast.functions.arithmetic import whole_quotient
 from settlecast.settings import TEST, TRAIN
 
@@ -20,7 +21,10 @@ _ISO_ZONE = r"(Z|[+-]\d\d:\d\d)"
 
 def instant(text: str) -> Column:
     """A literal timestamp from an ISO 8601 date or time, taken as UTC unless it names a zone."""
-    moment = datetime.fromisoformat(text)
+    try:
+        moment = datetime.fromisoformat(text)
+    except ValueError:
+        raise InvalidSettingError(f"{text} is not a date such as 2025-01-31") from None
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=timezone.utc)
     return F.timestamp_micros(F.lit((moment - _EPOCH) // timedelta(microseconds=1)))

@@ -3,6 +3,7 @@
 Class weights come from the rows of each fit, so every cross-validation fit has its own.
 """
 
+import math
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import (
@@ -125,7 +126,8 @@ class Boosted:
     """Gradient-boosted trees on log loss, with YES markets weighted by NO count over YES count.
 
     Each tree sees ``row_share`` of the rows and each split ``feature_share`` of the features.
-    MLlib has no penalty on leaf values; ``min_leaf`` restrains small leaves in its place.
+    MLlib has no penalty on leaf values; ``min_leaf`` restrains small leaves in its place, but never
+    asks for more than a tenth of the rows.
     """
 
     learning_rate: float = 0.01
@@ -147,7 +149,7 @@ class Boosted:
             maxDepth=self.max_depth,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            minInstancesPerNode=self.min_leaf,
+            minInstancesPerNode=min(self.min_leaf, math.ceil(train.size / 10)),
             maxBins=SPLIT_BINS,
             seed=self.seed,
             weightCol="weight",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlecast.concurrency import map_concurrently
-from settlecast.errors import TrainingDataError
+from settlecast.errors import InvalidSettingError, TrainingDataError
 from settlecast.models.datasets import Learner, Model, TrainingSet
 from settlecast.operators.folds import fold_means
 from settlecast.operators.stacking import union_all
@@ -31,9 +31,9 @@ class SearchSpace:
     def __post_init__(self) -> None:
         for name, values in self.values.items():
             if name not in asdict(self.learner):
-                raise ValueError(f"{self.learner.name} has no setting {name}")
+                raise InvalidSettingError(f"{self.learner.name} has no setting {name}")
             if not len(values):
-                raise ValueError(f"there is no value to try for {name}")
+                raise InvalidSettingError(f"there is no value to try for {name}")
 
     def with_values(self, n_draws: int | None = None, **values: Sequence[Any]) -> "SearchSpace":
         """The same space with other values for the named settings, or another number of draws."""

@@ -29,21 +29,17 @@ TOP_CATEGORIES = 15
 def null_counts(table: DataFrame, critical: Sequence[str] = CRITICAL_COLUMNS) -> DataFrame:
     """Nulls and NaNs in every column; only a ``critical`` column with any fails the check."""
 
-    def n_missing(name: str) -> Column:
+    def finding(name: str) -> Column:
         is_double = table.schema[name].dataType == DoubleType()
-        return F.count_if(F.isnull(name) | F.isnan(name) if is_double else F.isnull(name))
+        n_null = F.count_if(F.isnull(name) | F.isnan(name) if is_double else F.isnull(name))
+        return F.struct(F.lit(name).alias("column_name"), n_null.alias("n_null"))
 
+    findings = F.array(*map(finding, table.columns))
     is_critical = F.col("column_name").isin(*critical)
     return (
-        table.agg(F.count("*").alias("n_rows"), *[n_missing(c).alias(c) for c in table.columns])
-        .unpivot("n_rows", table.columns, "column_name", "n_null")
-        .select(
-            "column_name",
-            "n_null",
-            "n_rows",
-            is_critical.alias("critical"),
-            (~is_critical | (F.col("n_null") == 0)).alias("passed"),
-        )
+        table.agg(findings.alias("findings"), F.count("*").alias("n_rows"))
+        .select(F.inline("findings"), "n_rows")
+        .withColumns({"critical": is_critical, "passed": ~is_critical | (F.col("n_null") == 0)})
     )
 
 

@@ -10,7 +10,7 @@ their values, and these are expanded only after the last shuffle.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlecast.errors import MalformedInputError
+from settlecast.errors import InvalidSettingError, MalformedInputError
 from settlecast.functions.arithmetic import total
 from settlecast.functions.grid import grid_time, step_index
 from settlecast.operators.skew import join_to_markets
@@ -43,6 +43,8 @@ def step_bars(
     markets: DataFrame, trades: DataFrame, n_steps: int = N_STEPS, history: DataFrame | None = None
 ) -> DataFrame:
     """The last known price, the volume and the number of trades of every step with a trade."""
+    if n_steps < 1:
+        raise InvalidSettingError(f"a lifetime needs at least one step, not {n_steps}")
     return (
         lifetime_trades(trades, markets, history)
         .groupBy("ticker", step_index("created_time", n_steps).alias("step_idx"))
@@ -103,8 +105,6 @@ def market_trajectory(
     If ``ordered``, rows come by close time, ticker and step; markets are sorted before they are
     expanded, which moves a hundredth of the rows.
     """
-    if n_steps < 1:
-        raise ValueError(f"a trajectory needs at least one step, not {n_steps}")
     markets = with_runs(eligible, step_bars(eligible, trades, n_steps), n_steps)
     if ordered:
         order = ("close_time", "ticker")

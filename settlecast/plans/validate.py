@@ -30,6 +30,7 @@ def validate_and_split(
     each written table.
     """
     markets, reports = load_summary(spark, summary), Output(output).reports
+    sided = with_split(markets, cutoff)
 
     def split() -> DataFrame:
         paths = zip((TRAIN, TEST), save_sides(markets, output, cutoff))
@@ -40,7 +41,7 @@ def validate_and_split(
         spark,
         split,
         lambda: _check_nulls(markets, reports),
-        lambda: _check_coverage(with_split(markets, cutoff), reports),
+        lambda: _check_coverage(sided, reports),
         lambda: reports.publish("overview", profiles.summary_overview(markets)),
         lambda: reports.publish("category_yes_rates", profiles.category_yes_rates(markets)),
         lambda: reports.publish("feature_summary", profiles.feature_summary(markets)),

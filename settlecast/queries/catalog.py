@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlecast.errors import SettlecastError
+from settlecast.errors import InvalidSettingError
 from settlecast.queries import (
     baseline,
     experiments,
@@ -39,6 +39,6 @@ def run_query(spark: SparkSession, name: str, exports: str, output: str | None =
     """Run a query on a folder of raw exports, and save its result as Parquet if asked to."""
     queries = all_queries()
     if name not in queries:
-        raise SettlecastError(f"there is no query {name}; choose from {', '.join(sorted(queries))}")
+        raise InvalidSettingError(f"no query {name}; choose from {', '.join(sorted(queries))}")
     result = queries[name](spark, exports)
     return result if output is None else save_table(result, output)

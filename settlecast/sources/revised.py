@@ -81,7 +81,8 @@ class RevisedTable:
         if latest is None:
             self._commit(rows.where(~deleted), revision, SNAPSHOT)
         elif latest < revision:
-            self._commit(_as_changes(rows, revision, deleted), revision, CHANGES)
+            in_few_files = _as_changes(rows, revision, deleted).hint("rebalance", *self.key)
+            self._commit(in_few_files, revision, CHANGES)
             _, changes = self._in_force(revision)
             if len(changes) >= self.compact_after:
                 self._commit(self.read(), revision, SNAPSHOT)

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlecast.errors import SettlecastError
+from settlecast.errors import InvalidSettingError
 from settlecast.sources.storage import child
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -21,7 +21,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if context.master.partition("[")[0] != "local":
-            raise SettlecastError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            raise InvalidSettingError(f"set {CHECKPOINT_SETTING} to a folder all executors share")
         folder = tempfile.mkdtemp(prefix="settlecast-")
     if not in_use:
         context.setCheckpointDir(folder)

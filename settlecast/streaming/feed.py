@@ -10,8 +10,9 @@ from settlecast.errors import MissingInputError
 from settlecast.sources import storage
 from settlecast.sources.raw import Export
 from settlecast.sources.revised import RevisedTable
-from settlecast.sources.scratch import materialize
+from settlecast.sources.scratch import new_scratch_folder
 from settlecast.sources.small import small_frame
+from settlecast.sources.tables import load_table, save_table
 
 
 @dataclass(frozen=True)
@@ -26,10 +27,15 @@ class Pace:
 
 
 def arriving(spark: SparkSession, export: Export, path: str, pace: Pace) -> DataFrame:
-    """The files of a folder or glob, or a single file, as a stream with the declared schema."""
+    """The files of a folder or glob, or a single file, as a stream with the declared schema.
+
+    A folder may still be empty.
+    """
     try:
         schema = export.readable_schema(spark, path)
     except MissingInputError:
+        if not storage.exists(spark, path):
+            raise
         schema = export.schema
     if storage.is_file(spark, path):
         # Spark streams folders and globs only; in braces, the name is a glob that matches itself.
@@ -51,11 +57,15 @@ def follow(
 
     After a restart ``apply`` may see its last batch again, and must then leave the same result.
     """
+    spark = changes.sparkSession
+    staging = new_scratch_folder(spark)
 
     def apply_once_computed(batch: DataFrame, batch_id: int) -> None:
-        # The checkpoint runs the batch exactly once, and so commits the stream's state even if
-        # ``apply`` reads the rows several times or finds its work already done.
-        apply(materialize(batch), batch_id)
+        # Saving runs the batch exactly once, and so commits the stream's state even if ``apply``
+        # reads the rows several times or finds its work already done. Read back on the caller's
+        # session, they have a known size and adaptive planning, which stateful streams turn off.
+        save_table(batch, staging)
+        apply(load_table(spark, staging, batch.schema), batch_id)
 
     writer = (
         changes.writeStream.outputMode("update")
