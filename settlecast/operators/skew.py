@@ -6,19 +6,36 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from settlecast.functions.arithmetic import total
 from settlecast.session import shuffle_width
 from settlecast.settings import SEED
 from settlecast.sources.small import small_frame
 
+BROADCAST_SETTING = "spark.settlecast.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
+# What a row takes up in Spark's hash table, beside its text.
+ROW_OVERHEAD_BYTES = 40
+FIELD_BYTES = 8
+
 # The sample only steers how far each ticker is spread; every trade takes part in the join.
 PROFILE_FRACTION = 0.01
 MIN_SAMPLED_TRADES = 10
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether a frame of numbers, times and text is small enough to send to every executor.
+
+    Its size is measured. Spark's own estimate goes by the compressed size of the files and ignores
+    filters, so it can be far off in both directions.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(frame.columns)))
+    (size,) = frame.agg(total(row_bytes)).first()
+    return size <= int(settings.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def busy_tickers(trades: DataFrame) -> dict[str, int]:
@@ -44,7 +61,7 @@ def join_to_markets(
 ) -> DataFrame:
     """Give every trade the columns of its market, by ``ticker``; ``how`` is inner or left.
 
-    Markets that fit the broadcast threshold are broadcast and the trades stay where they are.
+    Markets that are few enough are broadcast, and the trades stay where they are.
     Otherwise both sides are shuffled, with the trades of each busy ticker salted over several
     tasks and only that ticker's market row repeated. A stream cannot be profiled, so it names
     earlier trades as its ``history``.
@@ -53,7 +70,7 @@ def join_to_markets(
         return trades.join(F.broadcast(markets), "ticker", how)
     busy = busy_tickers(trades if history is None else history)
     if not busy:
-        return trades.join(markets, "ticker", how)
+        return trades.join(markets.hint("merge"), "ticker", how)
 
     records = [{"ticker": ticker, "_parts": parts} for ticker, parts in busy.items()]
     spread = F.broadcast(small_frame(trades.sparkSession, records, "ticker string, _parts int"))
@@ -61,7 +78,8 @@ def join_to_markets(
     every_part = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_parts") - 1, F.lit(0))))
     salted = _with_stable_place(trades).join(spread, "ticker", "left").withColumn("_salt", part)
     repeated = markets.join(spread, "ticker", "left").withColumn("_salt", every_part)
-    return salted.join(repeated, ["ticker", "_salt"], how).drop("_place", "_parts", "_salt")
+    joined = salted.join(repeated.hint("merge"), ["ticker", "_salt"], how)
+    return joined.drop("_place", "_parts", "_salt")
 
 
 def _with_stable_place(rows: DataFrame) -> DataFrame:

@@ -114,7 +114,9 @@ def trade_time_slope(markets: DataFrame, trades: DataFrame) -> DataFrame:
 
 def _priced_markets(markets: DataFrame, trades: DataFrame, *further: Column) -> DataFrame:
     totals = trade_totals(pre_close_trades(trades, markets), *further)
-    return features_from_totals(totals, markets).where(F.col("last_yes_price").isNotNull())
+    # The totals are sorted by ticker already, and markets with their titles are no small table.
+    features = features_from_totals(totals, markets.hint("merge"))
+    return features.where(F.col("last_yes_price").isNotNull())
 
 
 def _slope_from_sums() -> Column:

@@ -9,7 +9,7 @@ from settlecast.operators.metrics import score_metrics
 from settlecast.operators.ordering import OrderedGroups
 from settlecast.operators.paths import paths_from_trades
 from settlecast.operators.prefix import prefix_features
-from settlecast.operators.skew import busy_tickers, join_to_markets
+from settlecast.operators.skew import BROADCAST_SETTING, busy_tickers, join_to_markets
 from settlecast.queries.exports import Exports
 from settlecast.sources.scratch import materialize
 from settlecast.sources.tables import save_table
@@ -79,12 +79,14 @@ def test_salting_neither_loses_nor_repeats_a_trade(wide, how):
     assert salted.toArrow().sort_by("id").to_pydict() == plain.toArrow().sort_by("id").to_pydict()
 
 
-def test_markets_are_broadcast_only_below_the_threshold(spark, capsys):
-    few, very_many = listed_markets(spark), spark.range(10**9).selectExpr("string(id) AS ticker")
-    trades = spark.range(10**9).selectExpr("string(id) AS ticker")
+def test_markets_are_broadcast_by_their_true_size_not_that_of_their_files(spark, tmp_path, capsys):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, str(2**20))
+    padded = listed_markets(session).withColumn("title", F.repeat(F.lit("x"), 10_000))
+    trades, markets = skewed_trades(session), save_table(padded, tmp_path)
+    assert "SortMergeJoin" in plan_of(join_to_markets(trades, markets), capsys)
+    few = markets.where("number < 50")
     assert "SortMergeJoin" not in plan_of(join_to_markets(trades, few), capsys)
-    shuffled = join_to_markets(trades, very_many, history=skewed_trades(spark))
-    assert "SortMergeJoin" in plan_of(shuffled, capsys)
 
 
 def test_one_large_group_is_ordered_in_balanced_slices(wide):
