@@ -21,6 +21,7 @@ from settlecast.plans import (
     baseline,
     benchmarks,
     encode,
+    forecasts,
     ingest,
     raw_to_report,
     refresh,
@@ -51,6 +52,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "validate-and-split": validate.validate_and_split,
     "check-tables": validate.check_tables,
     "evaluate-baseline": baseline.evaluate_baseline,
+    "evaluate-forecasts": forecasts.evaluate_forecasts,
     "build-tabular-features": encode.build_tabular_features,
     "build-prefix-features": encode.build_prefix_features,
     "build-sequence-features": encode.build_sequence_features,

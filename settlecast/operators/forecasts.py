@@ -8,6 +8,8 @@ from settlecast.operators.metrics import metrics_against_price, price_metrics, s
 from settlecast.operators.ordering import report_order
 from settlecast.settings import BASELINE
 
+BY_MODEL = ("model",)
+
 # Mean AUCs that agree to this many decimals share a rank.
 RANK_DECIMALS = 9
 
@@ -20,7 +22,7 @@ def score_forecasts(forecasts: DataFrame, markets: DataFrame) -> DataFrame:
 def model_comparison(forecasts: DataFrame, test: DataFrame) -> DataFrame:
     """The baseline at position 0, then each model on the test markets that it covers."""
     baseline = price_metrics(test).withColumns({"position": F.lit(0), "model": F.lit(BASELINE)})
-    models = score_metrics(score_forecasts(forecasts, test), ["model"]).withColumn(
+    models = score_metrics(score_forecasts(forecasts, test), BY_MODEL).withColumn(
         "position", F.row_number().over(report_order("model"))
     )
     comparison = baseline.unionByName(models)
@@ -41,7 +43,7 @@ def cv_leaderboard(forecasts: DataFrame, train: DataFrame) -> DataFrame:
     """Rank the models by their mean AUC over the stratified folds of the train markets."""
     folds = stratified_folds(train.select("ticker", "label", "close_time"))
     best_first = report_order(F.round("mean_auc", RANK_DECIMALS).desc())
-    return fold_means(score_forecasts(forecasts, folds), ["model"]).select(
+    return fold_means(score_forecasts(forecasts, folds), BY_MODEL).select(
         "model",
         "n_folds",
         "mean_auc",

@@ -77,11 +77,15 @@ def market_features(markets: DataFrame, trades: DataFrame) -> DataFrame:
 
 
 def market_summary(
-    markets: DataFrame, trades: DataFrame, rules: CategoryRules, min_volume: int = MIN_VOLUME
+    markets: DataFrame,
+    trades: DataFrame,
+    rules: CategoryRules,
+    min_volume: int = MIN_VOLUME,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """The training table: label, features and category of each eligible market with a price."""
     eligible = eligible_markets(markets, rules, min_volume)
-    return _priced_markets(eligible, trades).select(*schemas.SUMMARY.names)
+    return _priced_markets(eligible, trades, history=history).select(*schemas.SUMMARY.names)
 
 
 def trade_time_slope(markets: DataFrame, trades: DataFrame) -> DataFrame:
@@ -112,8 +116,10 @@ def trade_time_slope(markets: DataFrame, trades: DataFrame) -> DataFrame:
     )
 
 
-def _priced_markets(markets: DataFrame, trades: DataFrame, *further: Column) -> DataFrame:
-    totals = trade_totals(pre_close_trades(trades, markets), *further)
+def _priced_markets(
+    markets: DataFrame, trades: DataFrame, *further: Column, history: DataFrame | None = None
+) -> DataFrame:
+    totals = trade_totals(pre_close_trades(trades, markets, history), *further)
     # The totals are sorted by ticker already, and markets with their titles are no small table.
     features = features_from_totals(totals, markets.hint("merge"))
     return features.where(F.col("last_yes_price").isNotNull())

@@ -65,7 +65,8 @@ def conform_trades(fills: DataFrame) -> DataFrame:
 
 def second_venue_summary(markets: DataFrame, fills: DataFrame, rules: CategoryRules) -> DataFrame:
     """The market summary of the second venue, from its own raw tables."""
-    return market_summary(conform_markets(markets), conform_trades(fills), rules)
+    delivered = fills.select(F.col("market_id").cast("string").alias("ticker"))
+    return market_summary(conform_markets(markets), conform_trades(fills), rules, history=delivered)
 
 
 def baseline_by_venue(test_by_venue: Mapping[str, DataFrame]) -> DataFrame:

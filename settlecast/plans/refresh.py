@@ -48,7 +48,8 @@ def refresh_summary(
         outcome = changed.select("ticker").join(fresh, "ticker", "left")
         summary.upsert(outcome, merged, delete_where=F.isnull("label"))
 
-    previous = summary.revisions()[-2:][0]
+    earlier = summary.latest_revision(before=merged)
+    previous = merged if earlier is None else earlier
     return refresh_actions(summary.read(previous), summary.read(), stored.upserted_since(previous))
 
 

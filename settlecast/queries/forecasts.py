@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from settlecast.functions.outcomes import calls_yes
 from settlecast.operators import curves, estimates, forecasts, metrics
+from settlecast.operators.forecasts import BY_MODEL
 from settlecast.operators.markets import closing_from, labelled_markets
 from settlecast.queries.exports import Exports
 from settlecast.sources.raw import FORECASTS
 from settlecast.sources.reports import Reports
 
-BY_MODEL = ("model",)
-
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Accuracy and AUC of the last price and of every logged model on the test markets."""

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from settlecast.models.classical import Boosted
 from settlecast.operators.markets import closing_from
 from settlecast.operators.venues import baseline_by_venue
 from settlecast.plans import aggregate, ingest, studies
@@ -34,9 +35,11 @@ def venue_baseline_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return baseline_by_venue({"main": data.test(), "second": closing_from(data.second_summary())})
 
 
-def cross_venue_transfer(spark: SparkSession, folder: str) -> DataFrame:
+def cross_venue_transfer(
+    spark: SparkSession, folder: str, learner: Boosted = Boosted()
+) -> DataFrame:
     """Boosted trees fitted on each venue and tested on both."""
     data = Exports(spark, folder)
     summaries = {"main": data.summary(), "second": data.second_summary()}
     saved = {venue: data.save(summary, f"{venue}_summary") for venue, summary in summaries.items()}
-    return studies.study_venue_transfer(spark, saved, data.output)
+    return studies.study_venue_transfer(spark, saved, data.output, learner)

@@ -6,9 +6,12 @@ midway leaves the earlier revision readable, and an upsert writes as much as it
 has one writer at a time.
 """
 
+import math
 import re
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import dropwhile, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +23,7 @@ from settlecast.sources import storage
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
 _KEY_MARK = "is_key"
-_COMMITTED = re.compile(rf"(.*/(\d+)-({SNAPSHOT}|{CHANGES})-\w+)/{storage.SUCCESS_MARKER}")
+_FOLDER_PATH = re.compile(rf".*/(\d+)-({SNAPSHOT}|{CHANGES})-\w+")
 
 
 class _Folder(NamedTuple):
@@ -41,15 +44,11 @@ class RevisedTable:
     key: tuple[str, ...] = ("ticker",)
     compact_after: int = 20
 
-    def revisions(self) -> list[int]:
-        """The committed revisions in order."""
-        return sorted({folder.revision for folder in self._folders()})
+    def latest_revision(self, before: float = math.inf) -> int | None:
+        """The highest committed revision below ``before``, or None if there is none."""
+        return next((f.revision for f in self._newest_first() if f.revision < before), None)
 
-    def latest_revision(self) -> int | None:
-        """The highest committed revision, or None while the table has none."""
-        return max(self.revisions(), default=None)
-
-    def read(self, as_of: int | None = None) -> DataFrame:
+    def read(self, as_of: float = math.inf) -> DataFrame:
         """The rows after the latest revision, or after revision ``as_of``."""
         snapshot, changes = self._in_force(as_of)
         rows = self.spark.read.parquet(snapshot)
@@ -62,7 +61,8 @@ class RevisedTable:
         """The current rows that upserts after ``revision`` wrote, without reading the others."""
         snapshot, _ = self._in_force(revision)
         rows = self.spark.read.parquet(snapshot)
-        later = [f.path for f in self._folders() if f.kind == CHANGES and f.revision > revision]
+        since = takewhile(lambda folder: folder.revision > revision, self._newest_first())
+        later = [folder.path for folder in since if folder.kind == CHANGES]
         return _newest(self._read_changes(rows, later)) if later else rows.where(F.lit(False))
 
     def replace(self, rows: DataFrame, revision: int) -> None:
@@ -97,18 +97,21 @@ class RevisedTable:
         schema = _as_changes(snapshot, 0, F.lit(False)).schema
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _folders(self) -> list[_Folder]:
-        markers = storage.glob(self.spark, storage.child(self.path, "*", storage.SUCCESS_MARKER))
-        matches = (_COMMITTED.fullmatch(marker) for marker in markers)
-        return [_Folder(int(match[2]), match[3], match[1]) for match in matches if match]
+    def _newest_first(self) -> Iterator[_Folder]:
+        """The committed folders. Callers stop early, so a long history costs next to nothing."""
+        for path in storage.entries_last_first(self.spark, self.path):
+            named = _FOLDER_PATH.fullmatch(path)
+            if named and storage.is_finished(self.spark, path):
+                yield _Folder(int(named[1]), named[2], path)
 
-    def _in_force(self, as_of: int | None) -> tuple[str, list[str]]:
+    def _in_force(self, as_of: float) -> tuple[str, list[str]]:
         """The last snapshot up to a revision, and the changes made since."""
-        folders = [f for f in self._folders() if as_of is None or f.revision <= as_of]
-        snapshot = max((f for f in folders if f.kind == SNAPSHOT), default=None)
-        if snapshot is None:
-            raise MissingInputError(f"the table at {self.path} has no committed revision")
-        return snapshot.path, [f.path for f in folders if f.revision > snapshot.revision]
+        changes = []
+        for folder in dropwhile(lambda folder: folder.revision > as_of, self._newest_first()):
+            if folder.kind == SNAPSHOT:
+                return folder.path, changes
+            changes.append(folder.path)
+        raise MissingInputError(f"the table at {self.path} has no committed revision")
 
 
 def _as_changes(rows: DataFrame, revision: int, deleted: Column) -> DataFrame:

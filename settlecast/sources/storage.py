@@ -1,6 +1,7 @@
 """Looking at folders and small marker files on whatever file system Spark is set up for."""
 
 import hashlib
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -45,10 +46,11 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise OccupiedOutputError(f"{path} holds something other than a table; not overwriting it")
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+def entries_last_first(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths in a folder, in descending order of name, fetched only as they are asked for."""
+    file_system, location = _locate(spark, child(folder, "*"))
+    in_order = file_system.globStatus(location) or []
+    return (in_order[index].getPath().toString() for index in reversed(range(len(in_order))))
 
 
 def fingerprint(spark: SparkSession, pattern: str) -> str | None:
