@@ -31,9 +31,9 @@ def per_worker(spark: SparkSession, value: Value) -> Callable[[], Value]:
     return get
 
 
-def whole_text() -> Column:
-    """The ``text`` column as valid UTF-8, and empty where it is null."""
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+def whole_text(name: str = "text") -> Column:
+    """A column of texts as valid UTF-8, and empty where it is null."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def runs_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:
