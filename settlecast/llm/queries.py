@@ -6,6 +6,7 @@ easy to compare.
 """
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,17 @@ from settlecast.errors import InvalidSettingError
 from settlecast.llm import (
     byte_bpe,
     decontamination,
+    jaccard_join,
     language_model,
+    line_dedup,
+    pii,
     quality,
+    secret_scan,
     sharding,
     token_counts,
 )
+from settlecast.llm.expressions import span_list
+from settlecast.llm.pii_labelers import FIXED_PATTERNS
 from settlecast.sources.scratch import new_scratch_folder
 from settlecast.sources.storage import child
 
@@ -97,6 +104,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates, and the number of documents it is similar to."""
+    return jaccard_join.similarity_classes(_texts(spark, folder))
+
+
 def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard out of 40 and its slot there, and its shard once there are 41."""
     described = _texts(spark, folder).select(
@@ -109,6 +121,15 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
     return placed.withColumn("grown_shard", SHARD_TREE.grown().shard_of(F.col("doc_id")))
 
 
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's secrets, with counts and a digest of those that the fixed patterns find."""
+    docs = _texts(spark, folder)
+    model = secret_scan.train_randomness_model(secret_scan.samples_from_corpus(docs))
+    by_pattern = F.filter("secrets", lambda span: span.kind != secret_scan.MODEL_KIND)
+    report = _span_report(F.col("secrets"), by_pattern, secret_scan.PATTERN_KINDS)
+    return secret_scan.scan_secrets(docs, model).select("doc_id", *report)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality measures, and whether the cutoffs for its language keep it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
@@ -126,6 +147,26 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text without the lines that repeat earlier ones, and how many lines it had and lost."""
+    return line_dedup.dedup_lines(_texts(spark, folder))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's personal data, with counts and a digest of what the fixed patterns find."""
+    docs = _texts(spark, folder)
+    report = _span_report(F.col("pii"), F.filter("pii", lambda span: span.certain), FIXED_PATTERNS)
+    return pii.find_pii(docs, pii.train_pii_model(docs)).select("doc_id", *report)
+
+
+def _span_report(spans: Column, by_pattern: Column, kinds: Iterable[str]) -> list[Column]:
+    def count(kind: str) -> Column:
+        return _size(F.filter(by_pattern, lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    digest = F.sha2(span_list(by_pattern), 256)
+    return [*map(count, kinds), digest.alias("base_sha256"), span_list(spans).alias("spans")]
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
