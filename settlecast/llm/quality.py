@@ -45,7 +45,8 @@ MAX_STRATA = 500
 
 # The characters that are counted in the words of a text.
 COUNTED = {"n_symbols": r"[#*$%&|<>]", "n_upper": r"\p{Lu}", "n_non_letters": r"[^\p{L}\p{M}]"}
-MEASURES = ("n_words", "word_chars", *COUNTED, "n_lines", "n_dup_lines", "n_repeat_words")
+REPEATS = ("n_dup_lines", "n_repeat_words", "n_doubled_words")
+MEASURES = ("n_words", "word_chars", *COUNTED, "n_lines", *REPEATS)
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,7 @@ RULES = (
     Rule("long_words", "word_chars", "n_words", 30.0, 8.0),
     Rule("short_words", "n_words", "word_chars", 0.75, 0.3),
     Rule("repeated_lines", "n_dup_lines", "n_lines", 0.9, 0.25),
+    Rule("doubled_words", "n_doubled_words", "n_words", 0.8, 0.05),
 )
 
 
@@ -112,8 +114,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
     Words are separated by ASCII white space, and ``word_chars`` counts their code points. Only
     lines with a word count; ``n_dup_lines`` of them equal an earlier line. ``n_repeat_words`` words
-    lie in a run of eight that the text has more than once. A null or empty text has zero of
-    everything, and fails.
+    lie in a run of eight that the text has more than once, and ``n_doubled_words`` equal the word
+    before. A null or empty text has zero of everything, and fails.
     """
     fields = ", ".join(f"{name} long" for name in MEASURES)
     n_words, n_repeats = F.col("n_words"), F.col("n_repeat_words")
@@ -205,7 +207,10 @@ def _measure(texts: pa.Array) -> list[np.ndarray]:
         for text in texts.cast(pa.large_binary()).to_pylist()
     ]
     n_lines, n_distinct = np.array([(len(own), len(set(own))) for own in lines]).T
-    return [words.counts(), *characters, n_lines, n_lines - n_distinct, _repeat_words(words)]
+    is_doubled = (np.diff(words.codes) == 0) & (np.diff(words.owners) == 0)
+    n_doubled = np.bincount(words.owners[1:][is_doubled], minlength=len(texts))
+    repeats = [n_lines - n_distinct, _repeat_words(words), n_doubled]
+    return [words.counts(), *characters, n_lines, *repeats]
 
 
 def _repeat_words(words: Words) -> np.ndarray:
