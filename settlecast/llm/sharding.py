@@ -19,6 +19,9 @@ from settlecast.session import shuffle_width
 
 LEVELS = ("region", "rack", "number")
 
+# The table of slices is broadcast. Its size follows from this and the shards, not from the data.
+SLICES_PER_PARTITION = 8
+
 
 @dataclass(frozen=True, order=True)
 class Shard:
@@ -65,17 +68,21 @@ class ShardTree:
         return _descend(F.xxhash64(key.cast("string")), live, LEVELS)
 
 
-def assign_shards(docs: DataFrame, tree: ShardTree) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, tree: ShardTree, shuffle_by: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Add ``shard``, decided by ``doc_id``, and ``slot``, which numbers a shard's rows from 0.
 
-    Slots follow a hash of the id, so a shard is read in a repeatable shuffled order. Rows with the
-    same id, or without one, share a shard and take neighbouring slots in no particular order.
+    Rows with the same id, or without one, share a shard. Slots follow a hash of the columns
+    ``shuffle_by``, so a shard is read in a repeatable shuffled order. Rows that are equal in them
+    take neighbouring slots in no particular order; where ids repeat a lot, name the text too.
 
     No task sorts a whole shard. The leading bits of the hash cut each shard into slices; rows are
     numbered within their slice and shifted by the sizes of the slices before it.
     """
-    slice_bits = (16 * shuffle_width(docs.sparkSession) // len(tree.shards) + 1).bit_length()
-    turn = F.xxhash64(F.lit("slot"), F.col("doc_id").cast("string"))
+    slices_per_shard = SLICES_PER_PARTITION * shuffle_width(docs.sparkSession) // len(tree.shards)
+    slice_bits = (slices_per_shard + 1).bit_length()
+    turn = F.xxhash64(F.lit("slot"), *shuffle_by)
     placed = docs.drop("shard", "slot").select(
         F.struct("*").alias("row"),
         tree.shard_of(F.col("doc_id")).alias("shard"),
