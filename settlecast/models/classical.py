@@ -3,9 +3,11 @@
 Class weights come from the rows of each fit, so every cross-validation fit has its own.
 """
 
-import math
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 
 from settlecast.models.datasets import TrainingSet
 from settlecast.settings import SEED
+from settlecast.sources import storage
+from settlecast.sources.scratch import materialize, new_scratch_folder
 
 UNLIMITED_DEPTH = 0
 DEEPEST_TREE = 30
@@ -27,6 +31,12 @@ DEEPEST_TREE = 30
 # Enough split candidates to tell every whole-cent price apart.
 SPLIT_BINS = 100
 
+# MLlib grows trees in the memory of the process that submits the jobs. A forest that could have
+# more nodes than this, some 100 MB, is grown in groups of trees.
+NODES_AT_ONCE = 500_000
+
+_GROUPS_NOTE = "_TREE_GROUPS"
+
 _Fitted = LogisticRegressionModel | RandomForestClassificationModel | GBTClassificationModel
 
 
@@ -52,6 +62,52 @@ class ClassicalModel:
         return self.fitted.featureImportances.toArray().tolist()
 
 
+@dataclass(frozen=True)
+class BoostedModel(ClassicalModel):
+    """Fitted boosted trees."""
+
+    def first_trees(self, n_trees: int) -> "BoostedModel":
+        """The model that the same fit would have ended with after ``n_trees`` trees."""
+        whole = self.fitted._java_obj
+        construct = getattr(SparkSession.active()._jvm, whole.getClass().getName())
+        shorter = construct(whole.uid(), whole.trees()[:n_trees], whole.treeWeights()[:n_trees])
+        return BoostedModel(GBTClassificationModel(shorter))
+
+
+@dataclass(frozen=True)
+class GroupedForest:
+    """A forest that stays in storage, as groups of ``sizes`` trees that are loaded one by one."""
+
+    spark: SparkSession
+    path: str
+    sizes: Sequence[int]
+
+    def groups(self) -> Iterator[tuple[float, ClassicalModel]]:
+        """Each group's share of the trees, and its trees."""
+        for number, size in enumerate(self.sizes):
+            yield size / sum(self.sizes), Forest().load(self.spark, _group_path(self.path, number))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``prob``, the mean over all trees. Checkpoints keep finished groups out of the plan."""
+        rows = rows.withColumn("prob", F.lit(0.0))
+        for share, group in self.groups():
+            scored = group.score(rows.withColumnRenamed("prob", "_so_far"))
+            so_far = F.least(F.col("_so_far") + share * F.col("prob"), F.lit(1.0))
+            rows = materialize(scored.withColumn("prob", so_far).drop("_so_far"))
+        return rows
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save the groups below ``path``, and last a note that lists them."""
+        for number, (_, group) in enumerate(self.groups()):
+            group.save(spark, _group_path(path, number))
+        storage.write_note(spark, storage.child(path, _GROUPS_NOTE), json.dumps(self.sizes))
+
+    def feature_weights(self) -> list[float]:
+        """Per feature, the trees' share of split gain."""
+        gains = sum(share * np.array(group.feature_weights()) for share, group in self.groups())
+        return (gains / (gains.sum() or 1.0)).tolist()
+
+
 @dataclass(frozen=True)
 class Logistic:
     """Minimises half the squared coefficients plus ``c`` times the weighted sum of log losses.
@@ -100,34 +156,55 @@ class Forest:
 
     name = "Random Forest"
 
-    def fit(self, train: TrainingSet) -> ClassicalModel:
-        """Fit on all rows of ``train``. Trees stop at depth 30, which is MLlib's limit."""
+    @property
+    def depth(self) -> int:
+        """The depth at which trees stop; MLlib goes no further than 30."""
+        return min(self.max_depth or DEEPEST_TREE, DEEPEST_TREE)
+
+    def group_sizes(self, n_rows: int) -> list[int]:
+        """How many trees to grow at a time, going by the most nodes that one could have."""
+        most_leaves = min(2**self.depth, max(n_rows // self.min_leaf, 1))
+        size = max(NODES_AT_ONCE // (2 * most_leaves - 1), 1)
+        return [min(size, self.n_trees - done) for done in range(0, self.n_trees, size)]
+
+    def fit(self, train: TrainingSet) -> ClassicalModel | GroupedForest:
+        """Fit on all rows of ``train``. Each group of a large forest is saved as it is grown."""
         train.require_both_labels()
-        depth = DEEPEST_TREE if self.max_depth == UNLIMITED_DEPTH else self.max_depth
+        sizes = self.group_sizes(train.size)
+        if len(sizes) == 1:
+            return self._grow(train, self.n_trees, self.seed)
+        path = new_scratch_folder(train.spark)
+        seeds = np.random.default_rng(self.seed).integers(2**31, size=len(sizes)).tolist()
+        for number, (size, seed) in enumerate(zip(sizes, seeds)):
+            self._grow(train, size, seed).save(train.spark, _group_path(path, number))
+        return GroupedForest(train.spark, path, sizes)
+
+    def load(self, spark: SparkSession, path: str) -> ClassicalModel | GroupedForest:
+        """Load a saved forest."""
+        if sizes := storage.read_note(spark, storage.child(path, _GROUPS_NOTE)):
+            return GroupedForest(spark, path, json.loads(sizes))
+        return ClassicalModel(RandomForestClassificationModel.read().session(spark).load(str(path)))
+
+    def _grow(self, train: TrainingSet, n_trees: int, seed: int) -> ClassicalModel:
         estimator = RandomForestClassifier(
-            numTrees=self.n_trees,
-            maxDepth=min(depth, DEEPEST_TREE),
+            numTrees=n_trees,
+            maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy="sqrt",
             maxBins=SPLIT_BINS,
             cacheNodeIds=True,
-            seed=self.seed,
+            seed=seed,
             weightCol="weight",
         )
         return ClassicalModel(estimator.fit(_balanced(train)))
 
-    def load(self, spark: SparkSession, path: str) -> ClassicalModel:
-        """Load a saved forest."""
-        return ClassicalModel(RandomForestClassificationModel.read().session(spark).load(str(path)))
-
 
 @dataclass(frozen=True)
 class Boosted:
     """Gradient-boosted trees on log loss, with YES markets weighted by NO count over YES count.
 
     Each tree sees ``row_share`` of the rows and each split ``feature_share`` of the features.
-    MLlib has no penalty on leaf values; ``min_leaf`` restrains small leaves in its place, but never
-    asks for more than a tenth of the rows.
+    MLlib has no penalty on leaf values, and applies the learning rate from the second tree on.
     """
 
     learning_rate: float = 0.01
@@ -135,12 +212,12 @@ class Boosted:
     max_depth: int = 6
     row_share: float = 0.7
     feature_share: float = 0.7
-    min_leaf: int = 20
+    min_leaf: int = 1
     seed: int = SEED
 
     name = "Boosted Trees"
 
-    def fit(self, train: TrainingSet) -> ClassicalModel:
+    def fit(self, train: TrainingSet) -> BoostedModel:
         """Fit on all rows of ``train``."""
         train.require_both_labels()
         estimator = GBTClassifier(
@@ -149,16 +226,20 @@ class Boosted:
             maxDepth=self.max_depth,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
-            minInstancesPerNode=min(self.min_leaf, math.ceil(train.size / 10)),
+            minInstancesPerNode=self.min_leaf,
             maxBins=SPLIT_BINS,
             seed=self.seed,
             weightCol="weight",
         )
-        return ClassicalModel(estimator.fit(_weighted(train, 1.0, train.n_no / train.n_yes)))
+        return BoostedModel(estimator.fit(_weighted(train, 1.0, train.n_no / train.n_yes)))
 
-    def load(self, spark: SparkSession, path: str) -> ClassicalModel:
+    def load(self, spark: SparkSession, path: str) -> BoostedModel:
         """Load saved boosted trees."""
-        return ClassicalModel(GBTClassificationModel.read().session(spark).load(str(path)))
+        return BoostedModel(GBTClassificationModel.read().session(spark).load(str(path)))
+
+
+def _group_path(path: str, number: int) -> str:
+    return storage.child(path, f"group-{number}")
 
 
 def _balanced(train: TrainingSet) -> DataFrame:

@@ -5,16 +5,17 @@ import math
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlecast.concurrency import map_concurrently
 from settlecast.errors import InvalidSettingError, TrainingDataError
+from settlecast.models.classical import Boosted
 from settlecast.models.datasets import Learner, Model, TrainingSet
 from settlecast.operators.folds import fold_means
-from settlecast.operators.stacking import union_all
+from settlecast.operators.stacking import stack, union_all
 from settlecast.settings import SEED
 from settlecast.sources.scratch import materialize
 
@@ -92,6 +93,33 @@ class Tuned:
         ]
 
 
+class _Fit(NamedTuple):
+    search: int
+    learner: Learner
+    candidates: Sequence[int]
+    fold: int
+
+
+def shared_fits(candidates: Sequence[Learner]) -> list[tuple[Learner, list[int]]]:
+    """The learners that have to be fitted, each with the numbers of the candidates it serves.
+
+    Boosted trees that differ only in their number are the first trees of one and the same fit.
+    """
+
+    def longest_like(own: Learner) -> Learner:
+        if not isinstance(own, Boosted):
+            return own
+        alike = (other for other in candidates if replace(other, n_trees=own.n_trees) == own)
+        return max(alike, key=lambda other: other.n_trees)
+
+    needed = list(map(longest_like, candidates))
+    return [
+        (learner, [number for number, other in enumerate(needed) if other == learner])
+        for first, learner in enumerate(needed)
+        if learner not in needed[:first]
+    ]
+
+
 def tune(space: SearchSpace, train: TrainingSet) -> Tuned:
     """Score every candidate on each fold after fitting on the others, and refit the best."""
     return tune_all([(space, train)])[0]
@@ -100,28 +128,33 @@ def tune(space: SearchSpace, train: TrainingSet) -> Tuned:
 def tune_all(searches: Sequence[tuple[SearchSpace, TrainingSet]]) -> list[Tuned]:
     """Run several searches at once.
 
-    The fits of all searches share one pool, so the cluster stays busy while any remain. A fold's
-    model is dropped as soon as its held-out scores are checkpointed, and a single grouped job then
-    measures all of them.
+    The fits of all searches share one pool, the longest first, so the cluster stays busy while any
+    remain. A fold's model is dropped as soon as its held-out scores are checkpointed, and a single
+    grouped job then measures all of them.
     """
     spark = searches[0][1].spark
     if any(len(train.folds) < 2 for _, train in searches):
         raise TrainingDataError("a search needs a training set with at least two folds")
     entrants = [space.candidates() for space, _ in searches]
 
-    def held_out_scores(fit: tuple[int, int, int]) -> DataFrame:
-        search, candidate, fold = fit
-        _, train = searches[search]
-        model = entrants[search][candidate].fit(train.without_fold(fold))
-        scores = materialize(model.score(train.fold(fold)).select("fold", "label", "prob"))
-        return scores.withColumns({"search": F.lit(search), "candidate": F.lit(candidate)})
+    def held_out_scores(fit: _Fit) -> DataFrame:
+        _, train = searches[fit.search]
+        model = fit.learner.fit(train.without_fold(fit.fold))
+
+        def scores_of(learner: Learner) -> DataFrame:
+            own = model if learner == fit.learner else model.first_trees(learner.n_trees)
+            return own.score(train.fold(fit.fold)).select("fold", "label", "prob")
+
+        scores = {number: scores_of(entrants[fit.search][number]) for number in fit.candidates}
+        return materialize(stack(scores, "candidate").withColumn("search", F.lit(fit.search)))
 
     fits = [
-        (search, candidate, fold)
+        _Fit(search, learner, candidates, fold)
         for search, (_, train) in enumerate(searches)
-        for candidate in range(len(entrants[search]))
+        for learner, candidates in shared_fits(entrants[search])
         for fold in train.folds
     ]
+    fits.sort(key=lambda fit: -_sequential_jobs(fit.learner))
     scores = union_all(map_concurrently(spark, held_out_scores, fits))
     one_row_per_candidate = fold_means(scores, ["search", "candidate"]).collect()
 
@@ -145,3 +178,8 @@ def tune_all(searches: Sequence[tuple[SearchSpace, TrainingSet]]) -> list[Tuned]
         return Tuned(space, standings, winner, winner.learner.fit(train))
 
     return map_concurrently(spark, refit_winner, range(len(searches)))
+
+
+def _sequential_jobs(learner: Learner) -> int:
+    """Boosting runs a job for each level of each tree, far more than any other learner."""
+    return learner.n_trees * learner.max_depth if isinstance(learner, Boosted) else 0

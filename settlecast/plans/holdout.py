@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from settlecast.concurrency import map_concurrently, run_concurrently
 from settlecast.functions.outcomes import implied_probability
-from settlecast.models.classical import ClassicalModel
+from settlecast.models.classical import ClassicalModel, GroupedForest
 from settlecast.models.datasets import Dataset, Model
 from settlecast.operators.curves import calibration_curves, roc_curves
 from settlecast.operators.metrics import OUTCOMES, classification_report, metrics_against_price
@@ -94,7 +94,9 @@ class HoldOut:
         )
 
 
-def ranked_weights(model: ClassicalModel, feature_names: Sequence[str]) -> list[dict[str, Any]]:
+def ranked_weights(
+    model: ClassicalModel | GroupedForest, feature_names: Sequence[str]
+) -> list[dict[str, Any]]:
     """A model's coefficients or importances, numbered by falling absolute value, then by name."""
     weights = dict(zip(feature_names, model.feature_weights()))
     ranked = sorted(weights, key=lambda feature: (-abs(weights[feature]), feature))
