@@ -13,7 +13,7 @@ from settlecast.operators.markets import labelled_markets
 from settlecast.operators.metrics import price_metrics
 from settlecast.operators.skew import join_to_markets
 from settlecast.operators.summary import pre_close_trades, trade_totals
-from settlecast.operators.trajectory import expand_runs, last_known_price, step_bars, with_runs
+from settlecast.operators.trajectory import expand_runs, last_priced_trade, step_bars, with_runs
 from settlecast.settings import N_STEPS, NEUTRAL_PRICE, TEST, TRAJECTORY_CUTOFF
 
 NO_CATEGORY = "(none)"
@@ -66,7 +66,7 @@ def reconcile_volumes(markets: DataFrame, trades: DataFrame) -> DataFrame:
     totals = trade_totals(
         pre_close_trades(trades, eligible),
         total(F.when(in_life, F.col("count"))).alias("life_volume"),
-        last_known_price(in_life).alias("life_price"),
+        last_priced_trade(in_life)["yes_price"].alias("life_price"),
     )
     summary_price = F.col("last_trade.yes_price")
     ends = eligible.join(totals, "ticker", "left").select(

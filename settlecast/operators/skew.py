@@ -64,7 +64,7 @@ def join_to_markets(
     Markets that are few enough are broadcast, and the trades stay where they are.
     Otherwise both sides are shuffled, with the trades of each busy ticker salted over several
     tasks and only that ticker's market row repeated. Busy tickers are looked for in ``history``
-    where ``trades`` is a stream, or too costly to compute twice.
+    where ``trades`` is too costly to compute twice.
     """
     if fits_broadcast(markets):
         return trades.join(F.broadcast(markets), "ticker", how)

@@ -4,6 +4,8 @@ Trades from the close on give the outcome away and never count. Trades made befo
 and so does every copy of a repeated row. Trades are ordered by time, then by ``trade_id``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +20,21 @@ from settlecast.sources import schemas
 # A market shorter than this has no meaningful price trend.
 MIN_HOURS_FOR_SLOPE = 1
 
+LIFETIME = ("ticker", "open_time", "close_time")
+
+_SUMMED = ("n_prices", "price_sum", "price_squares", "total_volume", "yes_volume", "trade_count")
+
 
 def pre_close_trades(
     trades: DataFrame, markets: DataFrame, history: DataFrame | None = None
 ) -> DataFrame:
     """The trades of ``markets`` made strictly before the close, with their market's lifetime."""
     needed = trades.select("ticker", "trade_id", "created_time", "yes_price", "count", "taker_side")
-    lifetimes = markets.select("ticker", "open_time", "close_time")
-    joined = join_to_markets(needed, lifetimes, history=history)
+    joined = join_to_markets(needed, markets.select(*LIFETIME), history=history)
     return joined.where(F.col("created_time") < F.col("close_time"))
 
 
-def trade_totals(trades: DataFrame, *further: Column) -> DataFrame:
+def trade_totals(trades: DataFrame, *further: Column, by: Sequence[str] = ("ticker",)) -> DataFrame:
     """Reduce trades to a fixed-size record per ticker, plus any ``further`` aggregates.
 
     Every part of the record can be merged, so a busy ticker is reduced before the shuffle, and the
@@ -37,7 +42,7 @@ def trade_totals(trades: DataFrame, *further: Column) -> DataFrame:
     """
     in_order = F.struct("created_time", "trade_id", "yes_price")
     price = F.col("yes_price").cast("double")
-    return trades.groupBy("ticker").agg(
+    return trades.groupBy(*by).agg(
         F.min(in_order).alias("first_trade"),
         F.max(in_order).alias("last_trade"),
         F.count(price).alias("n_prices"),
@@ -50,13 +55,22 @@ def trade_totals(trades: DataFrame, *further: Column) -> DataFrame:
     )
 
 
-def features_from_totals(totals: DataFrame, markets: DataFrame) -> DataFrame:
-    """Join trade totals to their markets and add ``last_trade_time`` and the eight features."""
+def merge_totals(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge records of ``trade_totals`` into the record of all their trades."""
+    return totals.groupBy(*by).agg(
+        F.min("first_trade").alias("first_trade"),
+        F.max("last_trade").alias("last_trade"),
+        *[F.sum(name).alias(name) for name in _SUMMED],
+    )
+
+
+def with_features(totals: DataFrame) -> DataFrame:
+    """Add ``last_trade_time`` and the eight features to totals that have their market's lifetime."""
     hours = hours_between("open_time", "close_time")
     last_price = F.col("last_trade.yes_price")
     slope = F.try_divide(last_price.cast("long") - F.col("first_trade.yes_price"), hours)
     n_prices, price_sum = F.col("n_prices"), F.col("price_sum")
-    return totals.join(markets, "ticker").withColumns(
+    return totals.withColumns(
         {
             "last_trade_time": F.col("last_trade.created_time"),
             "last_yes_price": last_price,
@@ -121,7 +135,7 @@ def _priced_markets(
 ) -> DataFrame:
     totals = trade_totals(pre_close_trades(trades, markets, history), *further)
     # The totals are sorted by ticker already, and markets with their titles are no small table.
-    features = features_from_totals(totals, markets.hint("merge"))
+    features = with_features(totals.join(markets.hint("merge"), "ticker"))
     return features.where(F.col("last_yes_price").isNotNull())
 
 

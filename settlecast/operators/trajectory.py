@@ -21,41 +21,54 @@ from settlecast.sources import schemas
 _BITS_PER_WORD = 64
 
 
-def lifetime_trades(
-    trades: DataFrame, markets: DataFrame, history: DataFrame | None = None
-) -> DataFrame:
+def lifetime_trades(trades: DataFrame, markets: DataFrame) -> DataFrame:
     """The trades of ``markets`` made from the open until just before the close."""
     needed = trades.select("ticker", "trade_id", "created_time", "yes_price", "count")
     lifetimes = markets.select("ticker", "open_time", "close_time")
     time = F.col("created_time")
-    return join_to_markets(needed, lifetimes, history=history).where(
+    return join_to_markets(needed, lifetimes).where(
         (time >= F.col("open_time")) & (time < F.col("close_time"))
     )
 
 
-def last_known_price(among: Column | bool = True) -> Column:
-    """Aggregate: the last non-null price, by time and then ``trade_id``, among chosen trades."""
+def last_priced_trade(among: Column | bool = True) -> Column:
+    """Aggregate: the last trade with a price, by time and then ``trade_id``, among chosen trades."""
     counts = F.col("yes_price").isNotNull() & among
-    return F.max(F.when(counts, F.struct("created_time", "trade_id", "yes_price")))["yes_price"]
+    return F.max(F.when(counts, F.struct("created_time", "trade_id", "yes_price")))
 
 
-def step_bars(
-    markets: DataFrame, trades: DataFrame, n_steps: int = N_STEPS, history: DataFrame | None = None
-) -> DataFrame:
-    """The last known price, the volume and the number of trades of every step with a trade."""
+def step_totals(markets: DataFrame, trades: DataFrame, n_steps: int = N_STEPS) -> DataFrame:
+    """Like ``step_bars``, but with the whole ``last_priced`` trade, so that more can be merged in."""
     if n_steps < 1:
         raise InvalidSettingError(f"a lifetime needs at least one step, not {n_steps}")
     return (
-        lifetime_trades(trades, markets, history)
+        lifetime_trades(trades, markets)
         .groupBy("ticker", step_index("created_time", n_steps).alias("step_idx"))
         .agg(
-            last_known_price().alias("price"),
+            last_priced_trade().alias("last_priced"),
             total("count").alias("volume"),
             F.count("*").alias("n_trades"),
         )
     )
 
 
+def merge_step_totals(totals: DataFrame) -> DataFrame:
+    """Merge records of ``step_totals`` into one for each market and step."""
+    sums = [F.sum(name).alias(name) for name in ("volume", "n_trades")]
+    return totals.groupBy("ticker", "step_idx").agg(F.max("last_priced").alias("last_priced"), *sums)
+
+
+def as_bars(totals: DataFrame) -> DataFrame:
+    """The bars of step totals."""
+    price = F.col("last_priced.yes_price").alias("price")
+    return totals.select("ticker", "step_idx", price, "volume", "n_trades")
+
+
+def step_bars(markets: DataFrame, trades: DataFrame, n_steps: int = N_STEPS) -> DataFrame:
+    """The last known price, the volume and the number of trades of every step with a trade."""
+    return as_bars(step_totals(markets, trades, n_steps))
+
+
 def with_runs(markets: DataFrame, bars: DataFrame, n_steps: int = N_STEPS) -> DataFrame:
     """Add ``runs``, which cover all of a market's steps in order, and its ``last_traded_step``."""
     by_step = Window.partitionBy("ticker").orderBy("step_idx")

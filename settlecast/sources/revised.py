@@ -3,15 +3,15 @@
 A *snapshot* folder holds all rows as of its revision, a *changes* folder only the rows that its
 revision replaced, inserted or deleted. A folder counts once Spark has committed it, so a stop
 midway leaves the earlier revision readable, and an upsert writes as much as it changes. A table
-has one writer at a time.
+has one writer at a time, which removes the folders that it wrote once two newer snapshots exist.
 """
 
 import math
 import re
 import uuid
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import dropwhile, takewhile
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+from itertools import dropwhile, islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from settlecast.errors import MissingInputError
 from settlecast.sources import storage
+from settlecast.sources.buckets import BUCKET, bucketed
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
@@ -36,26 +37,31 @@ class _Folder(NamedTuple):
 class RevisedTable:
     """A keyed table at ``path`` that takes a new snapshot after ``compact_after`` upserts.
 
-    The key is marked in the stored schema, so a reader needs only the path.
+    The key is marked in the stored schema, so a reader needs only the path. A table that is
+    ``in_buckets`` can be read for some tickers alone.
     """
 
     spark: SparkSession
     path: str
     key: tuple[str, ...] = ("ticker",)
     compact_after: int = 20
+    in_buckets: bool = False
+    _written: list[_Folder] = field(default_factory=list, init=False, compare=False)
 
     def latest_revision(self, before: float = math.inf) -> int | None:
         """The highest committed revision below ``before``, or None if there is none."""
         return next((f.revision for f in self._newest_first() if f.revision < before), None)
 
-    def read(self, as_of: float = math.inf) -> DataFrame:
-        """The rows after the latest revision, or after revision ``as_of``."""
+    def read(
+        self, as_of: float = math.inf, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows after the latest revision or after ``as_of``, of the keys that ``narrow`` keeps."""
         snapshot, changes = self._in_force(as_of)
-        rows = self.spark.read.parquet(snapshot)
-        if not changes:
-            return rows
-        changed = self._read_changes(rows, changes)
-        return _newest(changed).unionByName(rows.join(changed, _key_of(rows), "left_anti"))
+        rows = narrow(self.spark.read.parquet(snapshot))
+        if changes:
+            changed = narrow(self._read_changes(rows, changes))
+            rows = _newest(changed).unionByName(rows.join(changed, _key_of(rows), "left_anti"))
+        return rows.drop(BUCKET)
 
     def upserted_since(self, revision: int) -> DataFrame:
         """The current rows that upserts after ``revision`` wrote, without reading the others."""
@@ -63,7 +69,8 @@ class RevisedTable:
         rows = self.spark.read.parquet(snapshot)
         since = takewhile(lambda folder: folder.revision > revision, self._newest_first())
         later = [folder.path for folder in since if folder.kind == CHANGES]
-        return _newest(self._read_changes(rows, later)) if later else rows.where(F.lit(False))
+        upserted = _newest(self._read_changes(rows, later)) if later else rows.where(F.lit(False))
+        return upserted.drop(BUCKET)
 
     def replace(self, rows: DataFrame, revision: int) -> None:
         """Make ``rows`` the whole table, unless ``revision`` has been committed before."""
@@ -90,8 +97,18 @@ class RevisedTable:
     def _commit(self, rows: DataFrame, revision: int, kind: str) -> None:
         for column in self.key:
             rows = rows.withMetadata(column, {_KEY_MARK: True})
-        name = f"{revision:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(storage.child(self.path, name))
+        path = storage.child(self.path, f"{revision:08d}-{kind}-{uuid.uuid4().hex[:12]}")
+        (bucketed(rows) if self.in_buckets else rows).write.parquet(path)
+        self._written.append(_Folder(revision, kind, path))
+        if kind == SNAPSHOT:
+            self._retire()
+
+    def _retire(self) -> None:
+        """The snapshot before the last stays with its changes, for replays and slow readers."""
+        snapshots = (folder for folder in self._newest_first() if folder.kind == SNAPSHOT)
+        *_, oldest_needed = islice(snapshots, 2)
+        while self._written[0].revision < oldest_needed.revision:
+            storage.remove_own(self.spark, self._written.pop(0).path)
 
     def _read_changes(self, snapshot: DataFrame, folders: list[str]) -> DataFrame:
         schema = _as_changes(snapshot, 0, F.lit(False)).schema
@@ -119,7 +136,7 @@ def _as_changes(rows: DataFrame, revision: int, deleted: Column) -> DataFrame:
 
 
 def _key_of(rows: DataFrame) -> list[str]:
-    return [field.name for field in rows.schema if field.metadata.get(_KEY_MARK)]
+    return [column.name for column in rows.schema if column.metadata.get(_KEY_MARK)]
 
 
 def _newest(changes: DataFrame) -> DataFrame:

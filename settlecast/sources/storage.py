@@ -81,6 +81,12 @@ def parquet_footer(spark: SparkSession, file: str) -> str:
     return footer.getFileMetaData().getSchema().toString()
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this very run has created under a new name."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file."""
     file_system, location = _locate(spark, path)

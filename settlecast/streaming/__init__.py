@@ -1,6 +1,7 @@
 """Jobs that keep tables current as trade and market files arrive.
 
 No row is ever too late, so there are no watermarks. State is a fixed-size record per market, or
-per market and step, never one per trade. Each job keeps its checkpoint and its tables under one
+per market and step, never one per trade. A batch reads only the buckets of its own tickers from the
+state and from the tables that it joins. Each job keeps its checkpoint and its tables under one
 output folder, and resumes from there without losing or recounting input.
 """

@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 from settlecast.functions.outcomes import is_open
 from settlecast.models.stored import tree_deltas
 from settlecast.models.tree_tables import TreeEnsemble
-from settlecast.operators.summary import features_from_totals, pre_close_trades, trade_totals
+from settlecast.operators.summary import (
+    LIFETIME,
+    merge_totals,
+    pre_close_trades,
+    trade_totals,
+    with_features,
+)
 from settlecast.settings import SUMMARY_FEATURES
 from settlecast.sources import raw
 from settlecast.sources.revised import RevisedTable
+from settlecast.sources.scratch import cached
 from settlecast.sources.storage import child
 from settlecast.streaming.feed import Pace, arriving, current_rows, follow
+from settlecast.streaming.lookups import fixed_table, tickers_of
 
 
 def stream_features(
@@ -51,16 +59,25 @@ def _follow_markets(
 ) -> DataFrame:
     """Upsert what ``publish`` makes of each batch's changed features.
 
-    A market whose last trade has no price loses its row.
+    Each batch is joined to its markets on its own, so whichever ticker is busy in it gets salted.
+    Its totals are merged into ``<output>/totals``. A market whose last trade has no price loses its
+    published row.
     """
-    spark = markets.sparkSession
+    spark, lifetimes = markets.sparkSession, markets.select(*LIFETIME)
+    totals = RevisedTable(spark, child(output, "totals"), in_buckets=True)
     table = RevisedTable(spark, child(output, table_name))
-    stream, history = arriving(spark, raw.TRADES, trades, pace), raw.TRADES.scan(spark, trades)
-    totals = trade_totals(pre_close_trades(stream, markets, history))
+    stream, lifetimes_of = arriving(spark, raw.TRADES, trades, pace), fixed_table(lifetimes)
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        rows = publish(features_from_totals(changed, markets))
-        table.upsert(rows, batch_id, delete_where=F.isnull("last_yes_price"))
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        with tickers_of(batch) as touched:
+            merged = trade_totals(pre_close_trades(batch, lifetimes_of(touched)), by=LIFETIME)
+            if batch_id > 0:
+                merged = merge_totals(merged.unionByName(totals.read(batch_id - 1, touched)), LIFETIME)
+            with cached(merged) as changed:
+                totals.upsert(changed, batch_id)
+                rows = publish(with_features(changed))
+                table.upsert(rows, batch_id, delete_where=F.isnull("last_yes_price"))
 
-    follow(totals, upsert, output, pace)
-    return current_rows(table, publish(features_from_totals(totals, markets)).schema)
+    follow(stream.drop("no_price"), upsert, output, pace, stateful=False)
+    unbounded = trade_totals(stream.join(lifetimes, "ticker"), by=LIFETIME)
+    return current_rows(table, publish(with_features(unbounded)).schema)

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from settlecast.functions.outcomes import calls_yes, is_eligible, outcome_label
 from settlecast.operators.forecasts import score_forecasts
 from settlecast.operators.metrics import OUTCOMES, outcome_counts, with_accuracy
+from settlecast.operators.stacking import union_all
 from settlecast.operators.updates import poll_order
 from settlecast.sources import raw, schemas
 from settlecast.sources.revised import RevisedTable
 from settlecast.sources.storage import child
 from settlecast.streaming.feed import Pace, arriving, current_rows, follow
+from settlecast.streaming.lookups import fixed_table, tickers_of
 
 
 def stream_scoreboard(
@@ -22,8 +24,8 @@ def stream_scoreboard(
     counted for before, as kept in ``<output>/outcomes``, and adds what they count for now, so a
     correction reverses or withdraws a market without recounting the others.
     """
-    logged = raw.FORECASTS.read(spark, forecasts)
-    outcomes = RevisedTable(spark, child(output, "outcomes"))
+    forecasts_of = fixed_table(raw.FORECASTS.read(spark, forecasts))
+    outcomes = RevisedTable(spark, child(output, "outcomes"), in_buckets=True)
     scoreboard = RevisedTable(spark, child(output, "scoreboard"), key=("model",))
     newest_outcome = (
         arriving(spark, raw.MARKET_UPDATES, updates, pace)
@@ -31,20 +33,20 @@ def stream_scoreboard(
         .agg(F.max_by(F.when(is_eligible(), outcome_label()), poll_order()).alias("label"))
     )
 
-    def calls_on(markets: DataFrame, sign: int) -> DataFrame:
-        scored = score_forecasts(logged, markets.where(F.col("label").isNotNull()))
-        return scored.groupBy("model").agg(*outcome_counts(calls_yes(F.col("prob")), sign))
-
     def refresh(polled: DataFrame, batch_id: int) -> None:
-        counts = calls_on(polled, +1)
-        if batch_id > 0:
-            superseded = outcomes.read(as_of=batch_id - 1).join(polled, "ticker", "left_semi")
-            so_far = scoreboard.read(as_of=batch_id - 1).select("model", *OUTCOMES)
-            counts = so_far.unionByName(calls_on(superseded, -1)).unionByName(counts)
-        totals = counts.groupBy("model").agg(*[F.sum(name).alias(name) for name in OUTCOMES])
-        standings = with_accuracy(totals).where(F.col("n") > 0).select(*schemas.SCOREBOARD.names)
-        outcomes.upsert(polled, batch_id, delete_where=F.isnull("label"))
-        scoreboard.replace(standings, batch_id)
+        with tickers_of(polled) as touched:
+            signed, so_far = polled.withColumn("sign", F.lit(1)), []
+            if batch_id > 0:
+                superseded = outcomes.read(batch_id - 1, touched)
+                signed = signed.unionByName(superseded.withColumn("sign", F.lit(-1)))
+                so_far = [scoreboard.read(batch_id - 1).select("model", *OUTCOMES)]
+            scored = score_forecasts(forecasts_of(touched), signed.where(F.col("label").isNotNull()))
+            calls = outcome_counts(calls_yes(F.col("prob")), F.col("sign"))
+            counts = union_all([*so_far, scored.groupBy("model").agg(*calls)])
+            totals = counts.groupBy("model").agg(*[F.sum(name).alias(name) for name in OUTCOMES])
+            standings = with_accuracy(totals).where(F.col("n") > 0)
+            outcomes.upsert(polled, batch_id, delete_where=F.isnull("label"))
+            scoreboard.replace(standings.select(*schemas.SCOREBOARD.names), batch_id)
 
     follow(newest_outcome, refresh, output, pace)
     return current_rows(scoreboard, schemas.SCOREBOARD)

@@ -4,12 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlecast.functions.outcomes import is_open
-from settlecast.operators.trajectory import expand_runs, step_bars, with_runs
+from settlecast.operators.trajectory import (
+    as_bars,
+    expand_runs,
+    merge_step_totals,
+    step_totals,
+    with_runs,
+)
 from settlecast.settings import N_STEPS
 from settlecast.sources import raw, schemas
 from settlecast.sources.revised import RevisedTable
+from settlecast.sources.scratch import cached
 from settlecast.sources.storage import child
 from settlecast.streaming.feed import Pace, arriving, current_rows, follow
+from settlecast.streaming.lookups import fixed_table, tickers_of
 
 STEP_KEY = ("ticker", "step_idx")
 
@@ -24,20 +32,28 @@ def stream_trajectories(
 ) -> DataFrame:
     """Keep each open market's steps, up to its last traded one, in ``<output>/steps``.
 
-    The stream's state is the sparse bars. They are mirrored in ``<output>/bars``, because a late
-    trade corrects its own step and every later one, which takes the market's other bars too.
+    The stream's state is the sparse bars in ``<output>/bars``. A batch reads all bars of its own
+    markets, because a late trade corrects its step and every later one.
     """
     still_open = raw.MARKETS.read(spark, markets).where(is_open())
-    lifetimes = still_open.select("ticker", "open_time", "close_time")
-    bars = RevisedTable(spark, child(output, "bars"), STEP_KEY)
+    lifetimes_of = fixed_table(still_open.select("ticker", "open_time", "close_time"))
+    bars = RevisedTable(spark, child(output, "bars"), STEP_KEY, in_buckets=True)
     steps = RevisedTable(spark, child(output, "steps"), STEP_KEY)
-    stream, history = arriving(spark, raw.TRADES, trades, pace), raw.TRADES.scan(spark, trades)
 
-    def upsert(changed_bars: DataFrame, batch_id: int) -> None:
-        bars.upsert(changed_bars, batch_id)
-        steps.upsert(changed_steps(lifetimes, bars.read(), changed_bars, n_steps), batch_id)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        with tickers_of(batch) as touched:
+            lifetimes = lifetimes_of(touched)
+            with cached(step_totals(lifetimes, batch, n_steps)) as arrived:
+                changed = arrived
+                if batch_id > 0:
+                    before = bars.read(batch_id - 1, touched).join(arrived, list(STEP_KEY), "left_semi")
+                    changed = merge_step_totals(arrived.unionByName(before))
+                bars.upsert(changed, batch_id)
+                their_bars = as_bars(bars.read(batch_id, touched))
+                steps.upsert(changed_steps(lifetimes, their_bars, arrived, n_steps), batch_id)
 
-    follow(step_bars(lifetimes, stream, n_steps, history), upsert, output, pace)
+    stream = arriving(spark, raw.TRADES, trades, pace).drop("no_price", "taker_side")
+    follow(stream, upsert, output, pace, stateful=False)
     return current_rows(steps, schemas.LIVE_STEPS)
 
 

@@ -129,6 +129,15 @@ def test_upserts_insert_replace_and_delete_across_a_compaction(spark, tmp_path):
     assert table.upserted_since(2).collect() == [("b", 4)]
 
 
+def test_a_writer_removes_its_own_superseded_folders_and_no_others(spark, tmp_path):
+    RevisedTable(spark, str(tmp_path)).replace(prices(spark, ("earlier run", 0)), 0)
+    table = RevisedTable(spark, str(tmp_path), compact_after=2)
+    for revision in range(1, 7):
+        table.upsert(prices(spark, ("a", revision)), revision)
+    assert {int(folder.name.split("-")[0]) for folder in tmp_path.iterdir()} == {0, 4, 5, 6}
+    assert sorted(table.read(as_of=5).collect()) == [("a", 5), ("earlier run", 0)]
+
+
 def test_an_upsert_that_stops_midway_leaves_the_table_as_it_was(spark, tmp_path):
     table = RevisedTable(spark, str(tmp_path))
     table.replace(prices(spark, ("a", 1)), 0)
