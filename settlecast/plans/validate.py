@@ -18,8 +18,6 @@ from settlecast.sources.tables import load_table
 
 log = logging.getLogger(__name__)
 
-MAX_WARNINGS = 100
-
 
 def validate_and_split(
     spark: SparkSession, summary: str, output: str, cutoff: str = SUMMARY_CUTOFF
@@ -75,11 +73,11 @@ def check_tables(
 
 def _check_nulls(summary: DataFrame, reports: Reports) -> None:
     counts = reports.publish("null_counts", profiles.null_counts(summary))
-    for failed in counts.where(~F.col("passed")).take(MAX_WARNINGS):
+    for failed in counts.where(~F.col("passed")).collect():
         log.warning("critical column %s has %d null(s)", failed.column_name, failed.n_null)
 
 
 def _check_coverage(markets: DataFrame, reports: Reports) -> None:
     coverage = reports.publish("category_coverage", profiles.category_coverage(markets))
-    for untested in coverage.where("missing_in_test").take(MAX_WARNINGS):
+    for untested in coverage.where("missing_in_test").toLocalIterator():
         log.warning("category %s is in train but not in test", untested.category)

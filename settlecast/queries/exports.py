@@ -33,8 +33,8 @@ class Exports:
         return [self.path(export) for export in exports]
 
     def table(self, export: raw.Export) -> DataFrame:
-        """An export's rows, read with its declared schema."""
-        return export.scan(self.spark, self.path(export))
+        """An export's rows, once its columns and their types have been checked."""
+        return export.read(self.spark, self.path(export))
 
     @cached_property
     def output(self) -> str:

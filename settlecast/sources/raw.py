@@ -46,10 +46,6 @@ class Export:
     name: str
     schema: StructType
 
-    def scan(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read files that are trusted to have the declared schema, without opening any yet."""
-        return spark.read.schema(self.schema).parquet(str(path))
-
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Verify the columns and types of one of the files, then read all as declared.
 
