@@ -1,85 +1,80 @@
-"""Dense embeddings of market titles, learnt from the train titles by latent semantic analysis.
+"""Dense embeddings of market titles, from a saved sentence encoder.
 
-Titles are projected onto the main directions of their TF-IDF vectors (Deerwester et al., 1990), so
-that titles built from terms that go together land close together. No pretrained model is needed.
+The encoder has one vector per word piece. Every word of a title is cut into pieces, and the title's
+embedding is the direction of their mean. Nothing is fitted and nothing is shuffled.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlecast.features.titles import VOCABULARY_SIZE, TitleVocabulary
-from settlecast.functions.arithmetic import ratio_or
-from settlecast.sources import schemas
-from settlecast.sources.small import collect_small, small_frame
-from settlecast.sources.storage import child
-from settlecast.sources.tables import load_table, save_table
+from settlecast.errors import MalformedInputError
+from settlecast.functions.text import title_words
+from settlecast.models.tasks import as_lists, send_with_tasks
+from settlecast.sources.small import collect_small
 
-N_DIMENSIONS = 32
+send_with_tasks(__name__)
 
-# Anything this much smaller than its peers is rounding noise.
-_NOISE = 1e-9
+# What stands before a piece that continues a word, and for a word that cannot be cut.
+CONTINUATION = "##"
+UNKNOWN_PIECE = "[UNK]"
+
+MAX_PIECES = 250_000
 
 
 @dataclass(frozen=True)
-class TitleEmbedder:
-    """A vocabulary, and a matrix with a row of ``directions`` for each of its terms."""
+class TitleEncoder:
+    """Word pieces, each with its row of ``vectors``."""
 
-    vocabulary: TitleVocabulary
-    directions: np.ndarray
+    rows: Mapping[str, int]
+    vectors: np.ndarray
+    longest_piece: int
 
     @classmethod
-    def fit(cls, markets: DataFrame, n_dimensions: int = N_DIMENSIONS) -> "TitleEmbedder":
-        """Fit in two passes over the titles.
-
-        The executors sum up a term-by-term matrix, whose size the vocabulary bounds, and its
-        eigenvectors are the directions. Dimensions that the titles do not fill stay 0.
-        """
-        vocabulary = TitleVocabulary.fit(markets)
-        directions = np.zeros((len(vocabulary.terms), n_dimensions))
-        if vocabulary.terms:
-            vectors = vocabulary.with_vectors(markets).select("tfidf")
-            products = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix()
-            strengths, axes = np.linalg.eigh(products.toArray())
-            main = axes[:, strengths > _NOISE * strengths[-1]][:, ::-1][:, :n_dimensions]
-            largest_entries = main[np.abs(main).argmax(axis=0), range(main.shape[1])]
-            directions[:, : main.shape[1]] = main * np.sign(largest_entries)
-        return cls(vocabulary, directions)
+    def from_table(cls, encoder: DataFrame) -> "TitleEncoder":
+        """Load a table of ``(piece, vector)``."""
+        stored = dict(collect_small(encoder.select("piece", "vector"), MAX_PIECES, "word pieces"))
+        if UNKNOWN_PIECE not in stored or len(set(map(len, stored.values()))) > 1:
+            raise MalformedInputError(f"an encoder needs {UNKNOWN_PIECE} and vectors of one length")
+        rows = {piece: row for row, piece in enumerate(stored)}
+        return cls(rows, np.array(list(stored.values())), max(map(len, stored)))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "TitleEmbedder":
-        """Load an embedder that ``save`` wrote."""
-        table = load_table(spark, child(path, "directions"), schemas.TERM_DIRECTIONS)
-        rows = [row.direction for row in sorted(collect_small(table, VOCABULARY_SIZE, "terms"))]
-        directions = np.array(rows) if rows else np.zeros((0, N_DIMENSIONS))
-        return cls(TitleVocabulary.load(spark, child(path, "vocabulary")), directions)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Save the vocabulary and the directions as two tables below ``path``."""
-        self.vocabulary.save(spark, child(path, "vocabulary"))
-        save_table(self._table(spark).coalesce(1), child(path, "directions"))
-
-    def transform(self, markets: DataFrame) -> DataFrame:
-        """Add ``title_embedding``: of length 1, or all 0 for a title that tells nothing."""
-        dimensions = range(self.directions.shape[1])
-        sums = F.array(*[F.expr(f"sum(weight * direction[{index}])") for index in dimensions])
-        length = F.sqrt(F.aggregate("sums", F.lit(0.0), lambda so_far, part: so_far + part * part))
-        unit = F.transform("sums", lambda part: ratio_or(part, F.col("length"), 0.0))
-        embedded = (
-            self.vocabulary.term_weights(markets)
-            .join(F.broadcast(self._table(markets.sparkSession)), "term_idx")
-            .groupBy("ticker")
-            .agg(sums.alias("sums"))
-            .withColumn("length", length)
-            .select("ticker", F.when(F.col("length") > _NOISE, unit).alias("title_embedding"))
-        )
-        embedding = F.coalesce("title_embedding", F.array_repeat(F.lit(0.0), len(dimensions)))
-        return markets.join(embedded, "ticker", "left").withColumn("title_embedding", embedding)
-
-    def _table(self, spark: SparkSession) -> DataFrame:
-        records = ({"term_idx": at, "direction": row} for at, row in enumerate(self.directions))
-        return small_frame(spark, records, schemas.TERM_DIRECTIONS)
+    def pieces(self, word: str) -> list[int]:
+        """The rows of a word's pieces: always the longest that fits, without going back."""
+        found, start = [], 0
+        while start < len(word):
+            mark, end = CONTINUATION if start else "", min(start + self.longest_piece, len(word))
+            while end > start and mark + word[start:end] not in self.rows:
+                end -= 1
+            if end == start:
+                return [self.rows[UNKNOWN_PIECE]]
+            found.append(self.rows[mark + word[start:end]])
+            start = end
+        return found
+
+    def embed(self, words_of_titles: pa.ListArray) -> np.ndarray:
+        """A row of length 1 for each title, or of zeros if its pieces add up to nothing."""
+        words = words_of_titles.flatten().dictionary_encode()
+        of_words = np.zeros((len(words.dictionary), self.vectors.shape[1]))
+        for row, word in zip(of_words, words.dictionary.to_pylist()):
+            row[:] = self.vectors[self.pieces(word)].sum(axis=0)
+        n_titles, codes = len(words_of_titles), words.indices.to_numpy()
+        owners = np.repeat(np.arange(n_titles), pc.list_value_length(words_of_titles).to_numpy())
+        sums = np.column_stack([np.bincount(owners, of[codes], n_titles) for of in of_words.T])
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        return sums / np.where(lengths > 0, lengths, 1)
+
+
+def embed_titles(markets: DataFrame, encoder: TitleEncoder) -> DataFrame:
+    """Add ``title_embedding``, which is all 0 for a title without words."""
+
+    @F.arrow_udf("array<double>")
+    def embed(words_of_titles: pa.Array) -> pa.Array:
+        return as_lists(encoder.embed(words_of_titles))
+
+    return markets.withColumn("title_embedding", embed(title_words()))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 NO_SERIES = "independent"
 
 _SERIES_NAME = r"^[A-Z0-9]+"
-_TERM = r"[\p{L}\p{N}_]{2,}"
+_WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 
 def event_prefix(event_ticker: Column | str = "event_ticker") -> Column:
@@ -21,6 +21,12 @@ def ascii_upper(text: Column | str) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
+def title_words(title: Column | str = "title", min_length: int = 1) -> Column:
+    """The lower-cased runs of letters, numbers and underscores; none for null."""
+    pattern = F.lit(f"{_WORD_CHARACTER}{{{min_length},}}")
+    return F.regexp_extract_all(F.lower(F.coalesce(title, F.lit(""))), pattern, 0)
+
+
 def title_terms(title: Column | str = "title") -> Column:
-    """The lower-cased runs of two or more letters, numbers and underscores; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(title, F.lit(""))), F.lit(_TERM), 0)
+    """The words of two or more code points."""
+    return title_words(title, min_length=2)

@@ -21,6 +21,11 @@ def as_matrix(rows: pa.Array) -> np.ndarray:
     return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow column of lists."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def map_matrix(
     compute: Callable[[np.ndarray], np.ndarray], values: Column, rows_per_block: int
 ) -> Column:

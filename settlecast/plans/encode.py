@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlecast.errors import MalformedInputError
-from settlecast.features.embeddings import N_DIMENSIONS, TitleEmbedder
+from settlecast.features.embeddings import TitleEncoder, embed_titles
 from settlecast.features.sequences import SequenceEncoder, steps_in
 from settlecast.features.tabular import Z_COLUMNS, TabularEncoder
 from settlecast.features.titles import VOCABULARY_SIZE, TitleVocabulary
-from settlecast.operators.markets import on_side
 from settlecast.operators.prefix import prefix_features
 from settlecast.plans.saved import Output, load_paths, load_sides, load_summary
-from settlecast.settings import N_STEPS, PREFIX_STEPS, TRAIN, TRAJECTORY_CUTOFF
-from settlecast.sources import schemas
+from settlecast.settings import N_STEPS, PREFIX_STEPS, TRAJECTORY_CUTOFF
+from settlecast.sources import raw, schemas
 from settlecast.sources.tables import load_table, save_table
 
 SEQUENCE_COLUMNS = ("seq", "static")
@@ -61,15 +60,14 @@ def build_title_vocabulary(
 
 
 def build_title_embeddings(
-    spark: SparkSession, train: str, test: str, output: str, n_dimensions: int = N_DIMENSIONS
+    spark: SparkSession, train: str, test: str, title_encoder: str, output: str
 ) -> DataFrame:
-    """Save the tabular features with a dense embedding of each title, and what was fitted."""
+    """Save the tabular features with a dense embedding of each title by a saved encoder."""
     markets, out = load_sides(spark, train, test), Output(output)
+    of_titles = TitleEncoder.from_table(raw.TITLE_ENCODER.read(spark, title_encoder))
     encoder = TabularEncoder.fit(markets)
     encoder.save(spark, out.encoder)
-    embedder = TitleEmbedder.fit(on_side(markets, TRAIN), n_dimensions)
-    embedder.save(spark, out.path("embedder"))
-    features = embedder.transform(encoder.transform(markets))
+    features = embed_titles(encoder.transform(markets), of_titles)
     columns = ("ticker", "split", "label", *Z_COLUMNS, "title_embedding")
     return save_table(features.select(*columns), out.path("embedded_features"))
 

@@ -17,6 +17,7 @@ from settlecast.plans import encode
 from settlecast.plans.datasets import split_prefixes
 from settlecast.queries.exports import Exports
 from settlecast.settings import TRAIN
+from settlecast.sources.raw import TITLE_ENCODER
 from settlecast.sources.scratch import materialize
 from settlecast.sources.tables import save_table
 
@@ -84,9 +85,10 @@ def title_tfidf(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def title_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """The tabular features with a dense embedding of each title, learnt from the train titles."""
+    """The tabular features with a dense embedding of each title by the saved encoder."""
     data = Exports(spark, folder)
-    return encode.build_title_embeddings(spark, *data.save_sides(), data.output)
+    sides = data.save_sides()
+    return encode.build_title_embeddings(spark, *sides, data.path(TITLE_ENCODER), data.output)
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:

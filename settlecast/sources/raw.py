@@ -134,3 +134,4 @@ SECOND_VENUE_MARKETS = Export("alt_markets", schemas.SECOND_VENUE_MARKETS)
 SECOND_VENUE_FILLS = Export("alt_fills", schemas.SECOND_VENUE_FILLS)
 MODEL_WEIGHTS = Export("model_weights", schemas.MODEL_WEIGHTS)
 MODEL_TREES = Export("model_trees", schemas.MODEL_TREES)
+TITLE_ENCODER = Export("title_encoder", schemas.TITLE_ENCODER)

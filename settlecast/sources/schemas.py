@@ -78,6 +78,8 @@ TREE_NODE = _columns(feature=TEXT, threshold=DOUBLE, below=INT, above=INT, missi
 
 MODEL_TREES = _columns(tree_id=LONG, nodes=ArrayType(TREE_NODE))
 
+TITLE_ENCODER = _columns(piece_id=LONG, piece=TEXT, vector=ArrayType(DOUBLE))
+
 SUMMARY = _columns(
     ticker=TEXT,
     title=TEXT,
@@ -114,5 +116,3 @@ SCOREBOARD = _columns(model=TEXT, n=LONG, tn=LONG, fp=LONG, fn=LONG, tp=LONG, ac
 TRANSFORMER_STATE = _columns(transformer=TEXT, item=TEXT, center=DOUBLE, spread=DOUBLE, code=INT)
 
 TITLE_VOCABULARY = _columns(term=TEXT, term_idx=INT, term_count=LONG, doc_count=LONG, idf=DOUBLE)
-
-TERM_DIRECTIONS = _columns(term_idx=INT, direction=ArrayType(DOUBLE))

@@ -87,7 +87,7 @@ def write_awkward_exports(folder, models_from, telling=False):
     for export, records in tables.items():
         for part in range(N_FILES):
             deliver(export_path(folder, export), export.schema, records[part::N_FILES])
-    for export in (raw.MODEL_WEIGHTS, raw.MODEL_TREES):
+    for export in (raw.MODEL_WEIGHTS, raw.MODEL_TREES, raw.TITLE_ENCODER):
         shutil.copyfile(export_path(models_from, export), export_path(folder, export))
     return str(folder)
 

@@ -1,12 +1,14 @@
 import math
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from settlecast.errors import MalformedInputError
-from settlecast.features.embeddings import TitleEmbedder
+from settlecast.features.embeddings import TitleEncoder, embed_titles
 from settlecast.features.prefix import PrefixEncoder
 from settlecast.features.sequences import SequenceEncoder
 from settlecast.features.tabular import Z_COLUMNS, TabularEncoder
@@ -16,8 +18,9 @@ from settlecast.plans import encode
 from settlecast.plans.datasets import split_prefixes
 from settlecast.plans.saved import load_sides
 from settlecast.queries.inputs import title_embeddings
+from settlecast.sources import raw
 from settlecast.sources.tables import save_table
-from tests.support import assert_same_rows, by_key, frame, stated_result
+from tests.support import assert_same_rows, by_key, frame, read_export, stated_result
 
 PATHS = (
     "ticker string, split string, category string, market_duration_hours double, "
@@ -119,31 +122,51 @@ def test_title_vectors_hold_the_term_weights(spark):
     np.testing.assert_allclose(vectors, expected)
 
 
-def test_embeddings_are_the_truncated_svd_of_the_title_vectors(spark, tmp_path):
-    markets = titled(spark, TITLES)
-    TitleEmbedder.fit(markets, n_dimensions=3).save(spark, tmp_path)
-    embedder = TitleEmbedder.load(spark, tmp_path)
-    found = matrix_of(embedder.transform(markets), "title_embedding")
-
-    vectors = matrix_of(embedder.vocabulary.with_vectors(markets), vector_to_array("tfidf"))
-    left, sizes, _ = np.linalg.svd(vectors[:5])
-    expected = left[:, :3] * sizes[:3]
-    expected /= np.linalg.norm(expected, axis=1, keepdims=True)
-    np.testing.assert_allclose(found[:5] @ found[:5].T, expected @ expected.T, atol=1e-9)
-    assert not found[5:].any()
-
+def test_words_are_cut_greedily_and_their_pieces_averaged(spark):
+    pieces = {
+        "[UNK]": [0.0, 1.0],
+        "rain": [3.0, 0.0],
+        "rainb": [-3.0, 0.0],
+        "##s": [0.0, 4.0],
+        "##bow": [1.0, 1.0],
+        "a": [0.0, -2.0],
+    }
+    expected = {
+        "RAINS!": [0.6, 0.8],
+        "a rain, a": [0.6, -0.8],
+        "rainbow": [0, 1],
+        "s": [0, 1],
+        "rain rainb": [0, 0],
+        "?": [0, 0],
+        None: [0, 0],
+    }
+    table = frame(spark, "piece string, vector array<double>", *pieces.items())
+    embedded = embed_titles(titled(spark, expected), TitleEncoder.from_table(table))
+    np.testing.assert_allclose(matrix_of(embedded, "title_embedding"), list(expected.values()))
+    with pytest.raises(MalformedInputError, match="UNK"):
+        TitleEncoder.from_table(table.where("piece != '[UNK]'"))
+
+
+def test_one_rare_word_at_the_end_of_a_long_title_changes_its_embedding(spark, tiny):
+    encoder = TitleEncoder.from_table(spark.createDataFrame(read_export(tiny, raw.TITLE_ENCODER)))
+    titles = ["will it rain " * 500 + name for name in ("quozzle", "vrindt")]
+    one, other = matrix_of(embed_titles(titled(spark, titles), encoder), "title_embedding")
+    assert not np.allclose(one, other)
+
+
+def test_embeddings_join_the_tabular_features(spark, small):
+    embedded = title_embeddings(spark, small)
+    assert_same_rows(embedded.drop("title_embedding"), stated_result("tabular_features", small))
 
-def test_titles_without_any_term_embed_as_zeros(spark):
-    markets = titled(spark, ["?", None])
-    embedded = TitleEmbedder.fit(markets, n_dimensions=2).transform(markets)
-    assert matrix_of(embedded, "title_embedding").tolist() == [[0, 0], [0, 0]]
+    vectors = {row["piece"]: row["vector"] for row in read_export(small, raw.TITLE_ENCODER).to_pylist()}
 
+    def cut(word):
+        first = max((piece for piece in vectors if word.startswith(piece)), key=len, default=None)
+        return [first] if first in (None, word) else [first, *cut(f"##{word[len(first) :]}")]
 
-def test_embeddings_join_the_tabular_features_and_tell_unseen_titles_apart(spark, small):
-    embedded = title_embeddings(spark, small)
-    assert_same_rows(embedded.drop("title_embedding"), stated_result("tabular_features", small))
-    markets = embedded.toPandas().merge(stated_result("market_categories", small).to_pandas())
-    train, test = (markets[markets["split"] == side] for side in ("train", "test"))
-    likeness = np.stack(test["title_embedding"]) @ np.stack(train["title_embedding"]).T
-    nearest_category = train["category"].to_numpy()[likeness.argmax(axis=1)]
-    assert np.mean(nearest_category == test["category"]) > 0.7
+    markets = embedded.toPandas().merge(stated_result("market_summary", small).to_pandas())
+    for title, found in zip(markets["title"], markets["title_embedding"]):
+        words = map(cut, re.findall(r"\w+", (title or "").lower()))
+        pieces = [piece for word in words for piece in (["[UNK]"] if None in word else word)]
+        total = sum((np.array(vectors[piece]) for piece in pieces), np.zeros(32))
+        np.testing.assert_allclose(found, total / (np.linalg.norm(total) or 1), atol=1e-12)
