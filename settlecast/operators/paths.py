@@ -9,25 +9,29 @@ from pyspark.sql import functions as F
 
 from settlecast.functions.clock import side_of_cutoff
 from settlecast.functions.grid import final_grid_time
-from settlecast.operators.trajectory import step_bars, with_runs
+from settlecast.operators.trajectory import has_every_step_once, step_bars, with_runs
 from settlecast.settings import N_STEPS, TEST, TRAJECTORY_CUTOFF
 
-_DESCRIBED = ("ticker", "label", "category", "market_duration_hours")
+_DESCRIBED = ("label", "category", "market_duration_hours")
 
 
 def paths_from_steps(
     trajectory: DataFrame, cutoff: str = TRAJECTORY_CUTOFF, n_steps: int = N_STEPS
 ) -> DataFrame:
-    """Gather the steps of a complete trajectory table.
+    """Gather the steps of a trajectory table in one pass, and say which markets are ``complete``.
 
     Only the changing values are gathered; what describes the market comes from its last step.
     """
     steps = F.sort_array(F.collect_list(F.struct("step_idx", "yes_price", "cum_volume")))
-    gathered = trajectory.groupBy("ticker").agg(steps.alias("steps"))
-    last_steps = trajectory.where(F.col("step_idx") == n_steps - 1).select(*_DESCRIBED, "grid_time")
-    markets = gathered.join(last_steps.hint("merge"), "ticker")
+    ending = F.when(F.col("step_idx") == n_steps - 1, F.struct(*_DESCRIBED, "grid_time"))
+    gathered = trajectory.groupBy("ticker").agg(
+        steps.alias("steps"),
+        F.any_value(ending, True).alias("ending"),
+        has_every_step_once(n_steps).alias("complete"),
+    )
+    markets = gathered.select("ticker", "ending.*", "steps", "complete")
     prices, cum_volumes = F.col("steps.yes_price"), F.col("steps.cum_volume")
-    return _paths(markets, F.col("grid_time"), cutoff, prices, cum_volumes)
+    return markets.select(*_path(F.col("grid_time"), cutoff, prices, cum_volumes), "complete")
 
 
 def paths_from_trades(
@@ -43,15 +47,13 @@ def paths_from_trades(
 
     markets = with_runs(eligible, step_bars(eligible, trades, n_steps), n_steps)
     final_time = final_grid_time(n_steps)
-    return _paths(markets, final_time, cutoff, by_step("yes_price"), by_step("cum_volume"))
+    return markets.select(*_path(final_time, cutoff, by_step("yes_price"), by_step("cum_volume")))
 
 
-def _paths(
-    markets: DataFrame, final_time: Column, cutoff: str, prices: Column, cum_volumes: Column
-) -> DataFrame:
-    return markets.select(
-        *_DESCRIBED,
+def _path(final_time: Column, cutoff: str, prices: Column, cum_volumes: Column) -> list[Column]:
+    return [
+        *map(F.col, ("ticker", *_DESCRIBED)),
         side_of_cutoff(final_time, cutoff, undated=TEST).alias("split"),
         prices.alias("prices"),
         cum_volumes.alias("cum_volumes"),
-    )
+    ]

@@ -140,18 +140,16 @@ def has_every_step_once(n_steps: int = N_STEPS) -> Column:
     return (F.count("*") == n_steps) & (distinct_steps == n_steps)
 
 
-def require_complete(trajectory: DataFrame, n_steps: int = N_STEPS) -> DataFrame:
-    """Return ``trajectory``, or fail if any market lacks a step or repeats one."""
-    per_market = trajectory.groupBy("ticker").agg(has_every_step_once(n_steps).alias("complete"))
-    n_broken, example = (
-        per_market.where(~F.col("complete")).agg(F.count("*"), F.min("ticker")).first()
-    )
-    if n_broken:
+def require_complete(markets: DataFrame, n_steps: int = N_STEPS) -> DataFrame:
+    """Fail unless all markets are ``complete`` by ``has_every_step_once``; drops that column."""
+    broken = markets.where(~F.col("complete"))
+    if not broken.isEmpty():
+        n_broken, example = broken.agg(F.count_distinct("ticker"), F.min("ticker")).first()
         raise MalformedInputError(
             f"incomplete trajectory: {n_broken} market(s), such as {example}, "
             f"do not have each of {n_steps} steps exactly once"
         )
-    return trajectory
+    return markets.drop("complete")
 
 
 def _run(first_step: Column, next_step: Column, price: Column, cum_volume: Column) -> Column:

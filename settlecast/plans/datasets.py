@@ -9,13 +9,9 @@ from settlecast.concurrency import map_concurrently
 from settlecast.features.prefix import PrefixEncoder
 from settlecast.features.sequences import SequenceEncoder, steps_in
 from settlecast.features.tabular import TabularEncoder
-from settlecast.functions.clock import side_of_cutoff
 from settlecast.models.datasets import Dataset, assign_folds
 from settlecast.operators.folds import BY_CLOSE_TIME, BY_TICKER
-from settlecast.operators.prefix import prefix_features
 from settlecast.plans.saved import Output
-from settlecast.settings import PREFIX_STEPS, TRAJECTORY_CUTOFF
-from settlecast.sources.scratch import materialize
 
 
 def tabular_dataset(markets: DataFrame, out: Output, folded: bool = False) -> Dataset:
@@ -26,19 +22,11 @@ def tabular_dataset(markets: DataFrame, out: Output, folded: bool = False) -> Da
     return Dataset.of(encoder.examples(markets), encoder.feature_names, folds)
 
 
-def split_prefixes(
-    trajectory: DataFrame, steps: Sequence[int] = PREFIX_STEPS, cutoff: str = TRAJECTORY_CUTOFF
-) -> DataFrame:
-    """Checkpointed prefix features with their ``split``, which is null for undated markets."""
-    prefixes = prefix_features(trajectory, steps).drop("title")
-    return materialize(prefixes.withColumn("split", side_of_cutoff(F.col("close_time"), cutoff)))
-
-
 def prefix_datasets(
-    trajectory: DataFrame, steps: Sequence[int], cutoff: str, out: Output, folded: bool = False
+    prefixes: DataFrame, steps: Sequence[int], out: Output, folded: bool = False
 ) -> dict[int, Dataset]:
-    """A dataset per cutoff step, from one pass over the trajectory; the encoder is saved."""
-    spark, prefixes = trajectory.sparkSession, split_prefixes(trajectory, steps, cutoff)
+    """A dataset for each cutoff step of checkpointed prefixes; the encoder is saved."""
+    spark = prefixes.sparkSession
     encoder = PrefixEncoder.fit(prefixes, steps)
     encoder.save(spark, out.encoder)
     examples, names, step = encoder.examples(prefixes), encoder.feature_names, F.col("cutoff_step")

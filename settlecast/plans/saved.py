@@ -1,20 +1,27 @@
 """The tables that jobs hand to each other, and where they lie in a job's output folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlecast.concurrency import run_concurrently
+from settlecast.functions.clock import side_of_cutoff
 from settlecast.operators.markets import closing_before, closing_from, stack_sides
 from settlecast.operators.paths import paths_from_steps
+from settlecast.operators.prefix import untitled_prefixes
 from settlecast.operators.trajectory import require_complete
-from settlecast.settings import N_STEPS, SUMMARY_CUTOFF
+from settlecast.settings import N_STEPS, PREFIX_STEPS, SUMMARY_CUTOFF, TRAJECTORY_CUTOFF
 from settlecast.sources import schemas
 from settlecast.sources.reports import Reports
 from settlecast.sources.scratch import materialize
 from settlecast.sources.storage import child
 from settlecast.sources.tables import load_table, save_table
 
+# The path of a saved trajectory table, or its rows where nobody needs them saved.
+Trajectory = str | DataFrame
+
 
 @dataclass(frozen=True)
 class Output:
@@ -62,11 +69,30 @@ def save_sides(summary: DataFrame, output: str, cutoff: str = SUMMARY_CUTOFF) ->
     return train, test
 
 
-def load_trajectory(spark: SparkSession, path: str, n_steps: int = N_STEPS) -> DataFrame:
-    """A saved trajectory; fails unless every market in it has all of its steps."""
-    return require_complete(load_table(spark, path, schemas.TRAJECTORY), n_steps)
+def load_prefixes(
+    spark: SparkSession,
+    trajectory: Trajectory,
+    steps: Sequence[int] = PREFIX_STEPS,
+    cutoff: str = TRAJECTORY_CUTOFF,
+) -> DataFrame:
+    """Checkpointed prefix features with their ``split``, which is null for undated markets.
+
+    The trajectory is read once, and must have every step of every market.
+    """
+    prefixes = untitled_prefixes(_trajectory_rows(spark, trajectory), steps)
+    sided = prefixes.withColumn("split", side_of_cutoff(F.col("close_time"), cutoff))
+    return require_complete(materialize(sided))
+
+
+def load_paths(
+    spark: SparkSession, trajectory: Trajectory, cutoff: str, n_steps: int = N_STEPS
+) -> DataFrame:
+    """One checkpointed row of arrays per market, from one pass over a complete trajectory."""
+    paths = paths_from_steps(_trajectory_rows(spark, trajectory), cutoff, n_steps)
+    return require_complete(materialize(paths), n_steps)
 
 
-def load_paths(spark: SparkSession, path: str, cutoff: str, n_steps: int = N_STEPS) -> DataFrame:
-    """A saved, complete trajectory as one checkpointed row of arrays per market."""
-    return materialize(paths_from_steps(load_trajectory(spark, path, n_steps), cutoff, n_steps))
+def _trajectory_rows(spark: SparkSession, trajectory: Trajectory) -> DataFrame:
+    if isinstance(trajectory, DataFrame):
+        return trajectory
+    return load_table(spark, trajectory, schemas.TRAJECTORY)

@@ -13,8 +13,7 @@ from settlecast.models.classical import Boosted, Forest, Logistic
 from settlecast.models.datasets import Model
 from settlecast.models.networks import Feedforward, SequenceNetwork
 from settlecast.models.stored import predict
-from settlecast.operators.prefix import prefix_features
-from settlecast.plans.saved import Output, load_paths, load_summary, load_trajectory
+from settlecast.plans.saved import Output, load_paths, load_prefixes, load_summary
 from settlecast.settings import TRAJECTORY_CUTOFF
 from settlecast.sources import storage
 from settlecast.sources.tables import save_table
@@ -37,7 +36,7 @@ def score_prefixes(
     """Score a saved trajectory with a prefix model, at the step that it was trained on."""
     saved = Output(trained)
     classifier, encoder = load_model(spark, saved, model), PrefixEncoder.load(spark, saved.encoder)
-    prefixes = prefix_features(load_trajectory(spark, trajectory), list(encoder.scalers))
+    prefixes = load_prefixes(spark, trajectory, list(encoder.scalers), TRAJECTORY_CUTOFF)
     return _save_scores(classifier, encoder.examples(prefixes), output)
 
 

@@ -14,7 +14,7 @@ from settlecast.operators.audits import with_trajectory_sides
 from settlecast.operators.markets import labelled_markets, on_side, with_split
 from settlecast.operators.stacking import stack
 from settlecast.plans import encode
-from settlecast.plans.datasets import split_prefixes
+from settlecast.plans.saved import load_prefixes
 from settlecast.queries.exports import Exports
 from settlecast.settings import TRAIN
 from settlecast.sources.raw import TITLE_ENCODER
@@ -30,7 +30,7 @@ def tabular_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def prefix_design_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Standardised prefix features and category dummies, one row per market, cutoff and input."""
-    prefixes = split_prefixes(Exports(spark, folder).trajectory())
+    prefixes = load_prefixes(spark, Exports(spark, folder).trajectory())
     return PrefixEncoder.fit(prefixes).design_matrix(prefixes)
 
 

@@ -1,5 +1,4 @@
 import math
-
 import re
 
 import numpy as np
@@ -15,8 +14,7 @@ from settlecast.features.tabular import Z_COLUMNS, TabularEncoder
 from settlecast.features.titles import TitleVocabulary
 from settlecast.features.transformers import CategoryCodes, Scale, Scaler
 from settlecast.plans import encode
-from settlecast.plans.datasets import split_prefixes
-from settlecast.plans.saved import load_sides
+from settlecast.plans.saved import load_prefixes, load_sides
 from settlecast.queries.inputs import title_embeddings
 from settlecast.sources import raw
 from settlecast.sources.tables import save_table
@@ -80,7 +78,7 @@ def test_test_rows_do_not_reach_the_tabular_scaler(spark, saved):
 
 
 def test_the_prefix_encoder_survives_saving(spark, saved, tmp_path):
-    prefixes = split_prefixes(spark.read.parquet(saved.trajectory), [10, 90])
+    prefixes = load_prefixes(spark, saved.trajectory, [10, 90])
     encoder = PrefixEncoder.fit(prefixes, [10, 90])
     encoder.save(spark, tmp_path)
     assert PrefixEncoder.load(spark, tmp_path) == encoder

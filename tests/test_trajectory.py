@@ -6,8 +6,12 @@ from settlecast.operators.markets import eligible_markets
 from settlecast.operators.paths import paths_from_steps, paths_from_trades
 from settlecast.operators.prefix import PREFIX_FEATURES, prefix_features
 from settlecast.operators.trajectory import market_trajectory, require_complete
+from settlecast.plans.saved import load_paths, load_prefixes
 from settlecast.queries.exports import Exports
+from settlecast.settings import TRAJECTORY_CUTOFF
+from settlecast.sources import schemas
 from settlecast.sources.scratch import materialize
+from settlecast.sources.small import small_frame
 from tests.support import START, assert_same_rows, by_key, frame, markets_of, rules_of, trades_of
 from tests.worked_example import MARKETS, RULES, TRADES
 
@@ -58,7 +62,8 @@ def test_later_steps_do_not_reach_a_prefix(four_steps):
 def test_paths_are_the_same_from_steps_and_from_trades(spark, awkward):
     data = Exports(spark, awkward)
     shuffled = materialize(data.trajectory().repartition(5, "step_idx"))
-    assert_same_rows(paths_from_steps(shuffled), paths_from_trades(data.eligible(), data.trades))
+    gathered = require_complete(paths_from_steps(shuffled))
+    assert_same_rows(gathered, paths_from_trades(data.eligible(), data.trades))
 
 
 @pytest.mark.parametrize(
@@ -66,8 +71,24 @@ def test_paths_are_the_same_from_steps_and_from_trades(spark, awkward):
     [range(99), [*range(100), 64], [*range(63), 62, *range(64, 100)], range(1, 101), [None] * 100],
     ids=["missing", "extra", "one for another", "shifted", "unnumbered"],
 )
-def test_an_incomplete_market_is_named(spark, steps):
-    whole = [("whole", step) for step in range(100)]
-    rows = frame(spark, "ticker string, step_idx int", *whole, *[("broken", s) for s in steps])
+@pytest.mark.parametrize("load", [load_paths, load_prefixes])
+def test_an_incomplete_market_is_named(spark, steps, load):
+    numbered = {"whole": range(100), "broken": steps}
+    rows = [{"ticker": ticker, "step_idx": step} for ticker, of in numbered.items() for step in of]
     with pytest.raises(MalformedInputError, match=r"1 market\(s\), such as broken"):
-        require_complete(rows)
+        load(spark, small_frame(spark, rows, schemas.TRAJECTORY), cutoff=TRAJECTORY_CUTOFF)
+
+
+@pytest.mark.parametrize("load", [load_paths, load_prefixes])
+def test_a_saved_trajectory_is_scanned_once_and_without_titles(spark, saved, monkeypatch, load):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return rows
+
+    monkeypatch.setattr("settlecast.plans.saved.materialize", lambda of: materialize(note_plan(of)))
+    monkeypatch.setattr("settlecast.plans.saved.require_complete", lambda of, *_: note_plan(of))
+    load(spark, saved.trajectory, cutoff=TRAJECTORY_CUTOFF)
+    assert [plan.count("FileScan") for plan in plans] == [1, 0]
+    assert "title" not in plans[0]
