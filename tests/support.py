@@ -78,6 +78,13 @@ def export_path(folder, export):
     return f"{folder}/{export.name}.parquet"
 
 
+def write_exports(folder, **records):
+    """A folder of all exports; those without ``records`` under their name are empty."""
+    for export in EXPORTS:
+        deliver(export_path(folder, export), export.schema, records.get(export.name, []))
+    return str(folder)
+
+
 def read_export(folder, export):
     """An export's rows as an Arrow table."""
     return pq.read_table(export_path(folder, export))
