@@ -20,6 +20,7 @@ from settlecast.plans import (
     aggregate,
     baseline,
     benchmarks,
+    deploy,
     encode,
     forecasts,
     ingest,
@@ -59,6 +60,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "build-title-vocabulary": encode.build_title_vocabulary,
     "build-title-embeddings": encode.build_title_embeddings,
     "train-logistic": train.train_logistic,
+    "train-summary-scorer": train.train_summary_scorer,
     "train-forest": train.train_forest,
     "train-boosted": train.train_boosted,
     "train-feedforward": train.train_feedforward,
@@ -72,6 +74,9 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "score-summary": score.score_summary,
     "score-prefixes": score.score_prefixes,
     "score-sequences": score.score_sequences,
+    "publish-trees": deploy.publish_trees,
+    "backtest-trees": deploy.backtest_trees,
+    "explain-trees": deploy.explain_trees,
     "benchmark-tabular": benchmarks.benchmark_tabular,
     "benchmark-feedforward": benchmarks.benchmark_feedforward,
     "sweep-prefixes-logistic": partial(sweeps.sweep_prefixes, space=spaces.LOGISTIC_SPACE),

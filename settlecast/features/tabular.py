@@ -38,7 +38,7 @@ class TabularEncoder:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TabularEncoder":
         """Load an encoder that ``save`` wrote."""
-        state = load_transformers(spark, path)
+        state = load_transformers(spark, path, "tabular_scaler")
         return cls(state.get("tabular_encoder", CategoryCodes()), state["tabular_scaler"])
 
     @property

@@ -8,6 +8,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlecast.errors import MalformedInputError
 from settlecast.sources import schemas
 from settlecast.sources.small import collect_small, small_frame
 from settlecast.sources.tables import load_table, save_table
@@ -118,8 +119,11 @@ def save_transformers(spark: SparkSession, transformers: Transformers, path: str
     save_table(describe_transformers(spark, transformers).coalesce(1), path)
 
 
-def load_transformers(spark: SparkSession, path: str) -> Transformers:
-    """Load saved transformers by name. Category codes without any category are absent."""
+def load_transformers(spark: SparkSession, path: str, needed: str) -> Transformers:
+    """Load saved transformers by name, one of which must start with ``needed``.
+
+    Category codes without any category are absent.
+    """
     table = load_table(spark, path, schemas.TRANSFORMER_STATE)
     scales, codes = defaultdict(dict), defaultdict(dict)
     for row in collect_small(table, MAX_STATE_ROWS, "rows of transformer state"):
@@ -127,6 +131,8 @@ def load_transformers(spark: SparkSession, path: str) -> Transformers:
             scales[row.transformer][row.item] = Scale(row.center, row.spread)
         else:
             codes[row.transformer][row.item] = row.code
+    if not any(name.startswith(needed) for name in scales):
+        raise MalformedInputError(f"the encoder at {path} was fitted for another kind of table")
     return {
         **{name: Scaler(items) for name, items in scales.items()},
         **{name: CategoryCodes(tuple(sorted(of, key=of.get))) for name, of in codes.items()},

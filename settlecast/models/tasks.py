@@ -1,7 +1,7 @@
 """Helpers for the NumPy code that runs inside Spark tasks."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,12 @@ def as_matrix(rows: pa.Array) -> np.ndarray:
     return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
 
 
+def matrix_blocks(rows: pa.Array, rows_per_block: int) -> Iterator[np.ndarray]:
+    """An Arrow column of equally long lists, as matrices of a few rows each."""
+    starts = range(0, len(rows), rows_per_block)
+    return (as_matrix(rows.slice(start, rows_per_block)) for start in starts)
+
+
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow column of lists."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
@@ -33,8 +39,7 @@ def map_matrix(
 
     @F.arrow_udf("double")
     def by_block(rows: pa.Array) -> pa.Array:
-        starts = range(0, len(rows), rows_per_block)
-        blocks = [compute(as_matrix(rows.slice(start, rows_per_block))) for start in starts]
+        blocks = list(map(compute, matrix_blocks(rows, rows_per_block)))
         return pa.array(np.concatenate(blocks or [np.empty(0)]))
 
     return by_block(values)

@@ -5,7 +5,7 @@ when the value is ``below`` the threshold, not below it (``above``) or ``missing
 has only its ``leaf`` value. The reached leaves of all trees add up to the log odds of YES.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,15 +36,21 @@ class _NodeArrays:
     leaf: np.ndarray
     depth: int
 
-    def margins(self, rows: np.ndarray) -> np.ndarray:
-        """Walk all rows down all trees together, one level at a time."""
+    def walk(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """The node that each row is at in each tree, level by level from the roots."""
         nodes = np.tile(self.roots, (len(rows), 1))
         row_starts = rows.shape[1] * np.arange(len(rows))[:, np.newaxis]
+        yield nodes
         for _ in range(self.depth):
             values = rows.take(row_starts + self.feature.take(nodes))
             way = np.where(np.isnan(values), 2, values >= self.threshold.take(nodes))
             nodes = self.below_above_missing.take(3 * nodes + way)
-        return self.leaf.take(nodes).sum(axis=1)
+            yield nodes
+
+    def margins(self, rows: np.ndarray) -> np.ndarray:
+        """The sum of the leaves that each row reaches."""
+        *_, leaves = self.walk(rows)
+        return self.leaf.take(leaves).sum(axis=1)
 
 
 @dataclass(frozen=True)
@@ -68,12 +74,19 @@ class TreeEnsemble:
             raise MalformedInputError(f"expected at most {MAX_NODES:,} tree nodes")
         return cls(feature_names, _node_arrays(nodes.to_pandas(), feature_names))
 
+    @property
+    def rows_per_block(self) -> int:
+        """How many rows to walk together, so that the walks stay in cache."""
+        return max(1, WALKS_PER_BLOCK // max(1, len(self.arrays.roots)))
+
+    def inputs(self) -> Column:
+        """The columns that are named like the features, as one array."""
+        return F.array(*self.feature_names).cast("array<double>")
+
     def margin(self, values: Column | None = None) -> Column:
-        """The log odds for an array of feature values, by default the columns of those names."""
-        if values is None:
-            values = F.array(*self.feature_names)
-        rows_per_block = max(1, WALKS_PER_BLOCK // max(1, len(self.arrays.roots)))
-        return map_matrix(self.arrays.margins, values.cast("array<double>"), rows_per_block)
+        """The log odds for an array of feature values, by default ``inputs``."""
+        values = self.inputs() if values is None else values.cast("array<double>")
+        return map_matrix(self.arrays.margins, values, self.rows_per_block)
 
 
 def boosted_tree_table(

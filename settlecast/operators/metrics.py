@@ -54,13 +54,18 @@ def price_metrics(
     return _metrics(tally.withColumn("slice_no", F.floor(F.col("prob") / _PRICE_SLICE_WIDTH)), by)
 
 
-def metrics_against_price(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's metrics beside the ``baseline_accuracy`` and ``baseline_auc`` of its prices."""
-    contenders = F.array(
-        F.struct(F.lit(False).alias("is_price"), "prob"),
-        F.struct(F.lit(True).alias("is_price"), implied_probability().alias("prob")),
-    )
-    both = score_metrics(scored.select(*by, "label", F.inline(contenders)), [*by, "is_price"])
+def metrics_against_price(
+    scored: DataFrame, by: Sequence[str], predicted_yes: Column | None = None
+) -> DataFrame:
+    """Each group's metrics, with the accuracy, AUC and mean of its prices as ``baseline_``."""
+
+    def contender(is_price: bool, prob: Column, call: Column | None = None) -> Column:
+        call = calls_yes(prob) if call is None else call
+        return F.struct(F.lit(is_price).alias("is_price"), prob.alias("prob"), call.alias("call"))
+
+    contenders = contender(False, F.col("prob"), predicted_yes), contender(True, implied_probability())
+    side_by_side = scored.select(*by, "label", F.inline(F.array(*contenders)))
+    both = score_metrics(side_by_side, [*by, "is_price"], F.col("call"))
     measures, is_price = F.struct(*both.drop(*by, "is_price").columns), F.col("is_price")
     return (
         both.groupBy(*by)
@@ -73,6 +78,7 @@ def metrics_against_price(scored: DataFrame, by: Sequence[str]) -> DataFrame:
             "_model.*",
             F.col("_price.accuracy").alias("baseline_accuracy"),
             F.col("_price.auc").alias("baseline_auc"),
+            F.col("_price.mean_prob").alias("baseline_mean_prob"),
         )
     )
 

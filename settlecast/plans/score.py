@@ -1,6 +1,7 @@
 """Scoring later markets with what a training job saved, without fitting anything again.
 
-``trained`` is that job's output folder, and ``model`` the name of a model in it.
+``trained`` is that job's output folder, and ``model`` the name of a model in it. Scores name
+each market's category, and say whether it is a ``new_category`` that training never saw.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,15 @@ from settlecast.errors import MissingInputError
 from settlecast.features.prefix import PrefixEncoder
 from settlecast.features.sequences import SequenceEncoder
 from settlecast.features.tabular import TabularEncoder
+from settlecast.features.transformers import CategoryCodes
 from settlecast.models.classical import Boosted, Forest, Logistic
 from settlecast.models.datasets import Model
 from settlecast.models.networks import Feedforward, SequenceNetwork
 from settlecast.models.stored import predict
 from settlecast.plans.saved import Output, load_paths, load_prefixes, load_summary
 from settlecast.settings import TRAJECTORY_CUTOFF
-from settlecast.sources import storage
-from settlecast.sources.tables import save_table
+from settlecast.sources import schemas, storage
+from settlecast.sources.tables import require_columns, save_table
 
 _LEARNERS = (Logistic(), Forest(), Boosted(), Feedforward(), SequenceNetwork())
 
@@ -27,7 +29,9 @@ def score_summary(
     """Score a saved summary with a model of the tabular features."""
     saved = Output(trained)
     classifier, encoder = load_model(spark, saved, model), TabularEncoder.load(spark, saved.encoder)
-    return _save_scores(classifier, encoder.examples(load_summary(spark, summary)), output)
+    require_columns(spark, summary, schemas.SUMMARY)
+    examples = encoder.examples(load_summary(spark, summary))
+    return _save_scores(classifier, encoder.codes, examples, output)
 
 
 def score_prefixes(
@@ -36,8 +40,9 @@ def score_prefixes(
     """Score a saved trajectory with a prefix model, at the step that it was trained on."""
     saved = Output(trained)
     classifier, encoder = load_model(spark, saved, model), PrefixEncoder.load(spark, saved.encoder)
+    require_columns(spark, trajectory, schemas.TRAJECTORY)
     prefixes = load_prefixes(spark, trajectory, list(encoder.scalers), TRAJECTORY_CUTOFF)
-    return _save_scores(classifier, encoder.examples(prefixes), output)
+    return _save_scores(classifier, encoder.codes, encoder.examples(prefixes), output)
 
 
 def score_sequences(spark: SparkSession, trajectory: str, trained: str, output: str) -> DataFrame:
@@ -45,8 +50,9 @@ def score_sequences(spark: SparkSession, trajectory: str, trained: str, output:
     saved = Output(trained)
     classifier = load_model(spark, saved, SequenceNetwork.name)
     encoder = SequenceEncoder.load(spark, saved.encoder)
+    require_columns(spark, trajectory, schemas.TRAJECTORY)
     paths = load_paths(spark, trajectory, TRAJECTORY_CUTOFF)
-    return _save_scores(classifier, encoder.examples(paths), output)
+    return _save_scores(classifier, encoder.codes, encoder.examples(paths), output)
 
 
 def load_model(spark: SparkSession, saved: Output, name: str) -> Model:
@@ -58,6 +64,7 @@ def load_model(spark: SparkSession, saved: Output, name: str) -> Model:
     raise MissingInputError(f"there is no saved model at {path}")
 
 
-def _save_scores(model: Model, examples: DataFrame, output: str) -> DataFrame:
-    rows = examples.select("ticker", "label", "last_yes_price", "features")
+def _save_scores(model: Model, known: CategoryCodes, examples: DataFrame, output: str) -> DataFrame:
+    is_new = known.code().isNull().alias("new_category")
+    rows = examples.select("ticker", "label", "category", is_new, "last_yes_price", "features")
     return save_table(predict(model, rows), output)

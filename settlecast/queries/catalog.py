@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from settlecast.errors import InvalidSettingError
 from settlecast.queries import (
     baseline,
+    deployment,
     experiments,
     forecasts,
     inputs,
@@ -22,7 +23,7 @@ from settlecast.queries import (
 from settlecast.sources.tables import save_table
 
 _ON_DATA = (intake, tables, profiles, inputs, venues, live)
-_ON_MODELS = (baseline, forecasts, scoring, training, experiments)
+_ON_MODELS = (baseline, forecasts, scoring, training, deployment, experiments)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from settlecast.errors import MissingInputError
+from settlecast.errors import MalformedInputError, MissingInputError
 from settlecast.session import shuffle_width
 from settlecast.sources import storage
 from settlecast.sources.revised import RevisedTable
@@ -37,6 +37,12 @@ def load_table(spark: SparkSession, path: str, schema: StructType | None = None)
     raise MissingInputError(f"the table at {path} {state}; run the job that saves it first")
 
 
+def require_columns(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Fail if a saved table lacks columns of ``schema``, which would otherwise read as nulls."""
+    if missing := sorted(set(schema.names) - set(load_table(spark, path).columns)):
+        raise MalformedInputError(f"the table at {path} lacks {', '.join(missing)}")
+
+
 def unseen_rows(rows: DataFrame, tables: Sequence[str], key: str, partition: str) -> DataFrame:
     """The rows whose ``key`` is in none of the partitioned ``tables`` yet.
 

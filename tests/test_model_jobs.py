@@ -142,7 +142,7 @@ def test_what_training_saved_suffices_to_score_again(
     trained = run(job)
     again = scorer(spark, getattr(saved, table), trained.folder, *model, tmp_path)
     of_test = F.col("ticker").isin(list(trained.rows["ticker"]))
-    assert_same_rows(again.where(of_test), trained.table)
+    assert_same_rows(again.where(of_test).drop("category", "new_category"), trained.table)
 
 
 def test_scoring_with_a_model_that_was_not_saved_fails_clearly(spark, saved, tmp_path):
@@ -157,6 +157,20 @@ def test_test_labels_do_not_affect_a_model(spark, saved, run, tmp_path):
     assert_same_rows(scores.drop("label"), run(train.train_feedforward).table.drop_columns("label"))
 
 
+@pytest.mark.parametrize("job", [train.train_forest, train.train_boosted, train.train_sequence_network])
+def test_neither_test_labels_nor_later_steps_affect_a_trajectory_model(spark, saved, run, tmp_path, job):
+    is_test, is_later = F.col("ticker").isin(list(run(job).rows["ticker"])), F.col("step_idx") > 90
+    altered = spark.read.parquet(saved.trajectory).withColumns(
+        {
+            "label": F.when(is_test, 1 - F.col("label")).otherwise(F.col("label")),
+            "yes_price": F.when(is_later, 1).otherwise(F.col("yes_price")),
+            "cum_volume": F.when(is_later, 10**9).otherwise(F.col("cum_volume")),
+        }
+    )
+    scores = job(spark, altered, tmp_path, **ON_TRAJECTORY[job])
+    assert_same_rows(scores.drop("label"), run(job).table.drop_columns("label"))
+
+
 def test_boosted_trees_are_exported(spark, run):
     trees = read_trees_json(spark, run(train.train_boosted).folder / "trees")
     assert trees.count() == BOOSTED.n_trees
@@ -224,6 +238,7 @@ def test_packed_models_improve_with_the_fraction(run, stated):
     outcome = run(sweeps.sweep_knowledge_cutoffs)
     assert reported(outcome, "results", "traj_frac") == ["0.4", "1.0"] * 3
     assert reported(outcome, "results", "model") == sorted(outcome.rows["model"])
+    assert set(reported(outcome, "winners", "best_params")) == {"c=0.01", "min_leaf=20", "max_depth=3"}
     early, late = (of for _, of in outcome.rows.groupby("traj_steps"))
     assert list(early["baseline_auc"]) == pytest.approx([price_auc_at(stated, 39)] * 3)
     assert (early["auc"].to_numpy() < late["auc"].to_numpy()).all()
