@@ -1,10 +1,10 @@
 """Finding benchmark items inside documents, also where they were edited.
 
 An item has leaked if some stretch of a document is within its error budget: that many words
-inserted, removed or replaced. Words are compared without case and punctuation. Cut the item into one
-piece more than the budget, and by the pigeonhole principle one piece survives the edits unchanged.
-So only the surroundings of exact piece hits are verified, with the bit-parallel edit distance of
-Myers (1999), and no leak is missed.
+inserted, removed or replaced. Words are compared without case and punctuation. Cut the item into
+one piece more than the budget, and by the pigeonhole principle one piece survives the edits
+unchanged. So only the surroundings of exact piece hits are verified, with the bit-parallel edit
+distance of Myers (1999), and no leak is missed.
 
 The items go to the documents, which are not shuffled. A benchmark too large for that is cut into
 groups of measured size, and the documents pass each group in turn.
@@ -36,9 +36,9 @@ MAX_GROUP_BYTES = 16 * 2**20
 class PieceIndex:
     """The pieces of some benchmark items, by their number of words and their hash."""
 
-    def __init__(self, item_ids: Sequence[Any], texts: pa.Array, max_error_rate: float) -> None:
-        words = Words.of(texts, _bare)
-        self._item_ids, self._words = item_ids, words.hashes()
+    def __init__(self, items: pa.Table, max_error_rate: float) -> None:
+        words = Words.of(items["text"].combine_chunks(), _bare)
+        self._item_ids, self._words = items["item_id"].to_pylist(), words.hashes()
         self._sizes = words.counts()
         self._starts = offsets_of(self._sizes)
         self._budgets = np.floor(self._sizes * max_error_rate + 1e-9).astype(np.int64)
@@ -123,8 +123,7 @@ def find_leaks(
         F.struct("*").alias("row"), F.array().cast(leaks_type).alias("leaks")
     )
     for number, group in enumerate(_groups(benchmark, max_group_bytes)):
-        index = PieceIndex(group["item_id"].to_pylist(), group["text"].combine_chunks(), max_error_rate)
-        shared = per_worker(docs.sparkSession, index)
+        shared = per_worker(docs.sparkSession, PieceIndex(group, max_error_rate))
         # A checkpoint between groups keeps a task from holding all their indexes at once.
         rows = with_computed(
             materialize(rows) if number else rows,

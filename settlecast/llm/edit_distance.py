@@ -5,8 +5,6 @@ cells of a column of the distance table fit into two integers: the rows where th
 and those where it falls. The band moves down a row with each character.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,59 +18,64 @@ FIRST_STRIDE = 8
 
 
 def within_edits(first: Column, second: Column, max_edits: int) -> Column:
-    """Whether at most ``max_edits`` inserted, removed or replaced code points make two texts equal."""
-    band = 2 * max_edits + 1
-    excess = F.length(first) - F.length(second)
-
-    def next_column(state: Column, matches: Column) -> Column:
-        carried = (matches.bitwiseAND(state.rises) + state.rises).bitwiseXOR(state.rises)
+    """Whether ``max_edits`` inserted, removed or replaced code points can make two texts equal."""
+    band, excess = 2 * max_edits + 1, F.length(first) - F.length(second)
 
-        def from_level(level: Column) -> Column:
-            grows = state.falls.bitwiseOR(F.bitwise_not(level.bitwiseOR(state.rises)))
-            shrinks, lower = level.bitwiseAND(state.rises), F.shiftright(level, 1)
-            return _state(
-                shrinks.bitwiseOR(F.bitwise_not(lower.bitwiseOR(grows))).bitwiseAND(2**band - 1),
-                lower.bitwiseAND(grows),
-                state.distance + 1 - F.getbit(level, state.diagonal),
-                state.diagonal,
-            )
-
-        return let(carried.bitwiseOR(matches).bitwiseOR(state.falls).bitwiseAND(2**band - 1), from_level)
+    # The band starts ``max_edits`` rows above the table, where distances count down to zero. The
+    # distance is followed on the diagonal of the last cell, along which it never falls.
+    padded, above = F.concat(F.lit(" " * max_edits), first), 2**max_edits - 1
+    start = _state(F.lit(2**band - 1 - above), F.lit(above), F.abs(excess), max_edits + excess)
 
     def unless_hopeless(state: Column, following: Column) -> Column:
         return F.when(state.distance > max_edits, state).otherwise(following)
 
-    def next_stride(state: Column, start: Column, size: Column) -> Column:
-        padded = F.concat(F.lit(" " * max_edits), first)
-        stride = F.struct(
-            _characters(F.substring(padded, start + 1, size + band - 1)).alias("rows"),
-            _characters(F.substring(second, start + 1, size)).alias("columns"),
-        )
+    def read_column(state: Column, matches: Column) -> Column:
+        return unless_hopeless(state, _next_column(state, matches, band))
 
-        def match_bits(texts: Column) -> Column:
-            def of_column(character: Column, place: Column) -> Column:
-                same = (F.get(texts.rows, place + row).eqNullSafe(character) for row in range(band))
-                bits = (F.shiftleft(flag.cast("int"), row) for row, flag in enumerate(same))
-                return reduce(lambda low, high: low.bitwiseOR(high), bits)
+    def distance_after(common: Column) -> Column:
+        def read_stride(state: Column, size: Column) -> Column:
+            at = common + size - FIRST_STRIDE + 1
+            rows, columns = F.substring(padded, at, size + band - 1), F.substring(second, at, size)
+            following = F.aggregate(_matches(rows, columns, band), state, read_column)
+            return unless_hopeless(state, following)
 
-            return F.transform(texts.columns, of_column)
+        rest = F.greatest(F.length(second) - common, F.lit(0))
+        strides = _doublings(FIRST_STRIDE, rest + FIRST_STRIDE)
+        return F.aggregate(strides, start, read_stride).distance
 
-        return F.aggregate(
-            let(stride, match_bits), state, lambda now, bits: unless_hopeless(now, next_column(now, bits))
-        )
+    return let(_common_prefix(first, second), distance_after) <= max_edits
 
-    def after(common: Column) -> Column:
-        def step(state: Column, size: Column) -> Column:
-            return unless_hopeless(state, next_stride(state, common + size - FIRST_STRIDE, size))
 
-        # Rows above the table count down to zero. The distance is followed on the diagonal of the
-        # last cell, along which it never falls.
-        above = 2**max_edits - 1
-        start = _state(F.lit(2**band - 1 - above), F.lit(above), F.abs(excess), max_edits + excess)
-        rest = F.greatest(F.length(second) - common, F.lit(0))
-        return F.aggregate(_doublings(FIRST_STRIDE, rest + FIRST_STRIDE), start, step).distance
+def _matches(rows: Column, columns: Column, band: int) -> Column:
+    """For each character of ``columns``, a bit for each row of its band that has the same."""
+
+    def of_all(texts: Column) -> Column:
+        def of_column(character: Column, place: Column) -> Column:
+            same = (F.get(texts.rows, place + row).eqNullSafe(character) for row in range(band))
+            return sum(F.shiftleft(flag.cast("int"), row) for row, flag in enumerate(same))
+
+        return F.transform(texts.columns, of_column)
+
+    split = F.struct(_characters(rows).alias("rows"), _characters(columns).alias("columns"))
+    return let(split, of_all)
+
+
+def _next_column(state: Column, matches: Column, band: int) -> Column:
+    """One step of the recurrence; ``level`` marks the cells that equal their upper left one."""
+    all_rows = 2**band - 1
+
+    def from_level(level: Column) -> Column:
+        grows = state.falls.bitwiseOR(F.bitwise_not(level.bitwiseOR(state.rises)))
+        shrinks, lower = level.bitwiseAND(state.rises), F.shiftright(level, 1)
+        return _state(
+            shrinks.bitwiseOR(F.bitwise_not(lower.bitwiseOR(grows))).bitwiseAND(all_rows),
+            lower.bitwiseAND(grows),
+            state.distance + 1 - F.getbit(level, state.diagonal),
+            state.diagonal,
+        )
 
-    return let(_common_prefix(first, second), after) <= max_edits
+    carried = (matches.bitwiseAND(state.rises) + state.rises).bitwiseXOR(state.rises)
+    return let(carried.bitwiseOR(matches).bitwiseOR(state.falls).bitwiseAND(all_rows), from_level)
 
 
 def _state(rises: Column, falls: Column, distance: Column, diagonal: Column) -> Column:
@@ -87,7 +90,7 @@ def _characters(text: Column) -> Column:
 def _doublings(first: int, most: Column) -> Column:
     """``first``, twice that, and so on up to ``most``, which is at least ``first``."""
     exponents = F.sequence(F.lit(0), F.log2((most + 0.5) / first).cast("int"))
-    return F.transform(exponents, lambda exponent: F.call_function("shiftleft", F.lit(first), exponent))
+    return F.transform(exponents, lambda power: F.call_function("shiftleft", F.lit(first), power))
 
 
 def _common_prefix(first: Column, second: Column) -> Column:

@@ -14,6 +14,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def single_bit(place: Column) -> Column:
+    """The 64-bit integer with only the bit at ``place`` modulo 64 set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, 64).cast("int"))
+
+
 def constant_array(numbers: Iterable[float], element_type: str) -> Column:
     """An array literal that stays a single node of the plan, whatever its length."""
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{element_type}>")
@@ -27,7 +32,8 @@ def running_totals(amounts: Column) -> Column:
 
     def of_all(values: Column) -> Column:
         def append_run(totals: Column, first: Column) -> Column:
-            run = F.aggregate(F.slice(values, first, RUN_LENGTH), F.slice(totals, -1, 1), append_total)
+            so_far = F.slice(totals, -1, 1)
+            run = F.aggregate(F.slice(values, first, RUN_LENGTH), so_far, append_total)
             return F.concat(totals, F.slice(run, 2, RUN_LENGTH))
 
         firsts = F.sequence(F.lit(1), F.size(values), F.lit(RUN_LENGTH))

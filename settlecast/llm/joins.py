@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlecast.functions.arithmetic import total
+from settlecast.llm.expressions import single_bit
 from settlecast.session import shuffle_width
 
 # The bit set that stands for some keys has this many 64-bit words at most, whatever their number.
@@ -26,8 +27,7 @@ def probably_among(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame
         return F.pmod(F.shiftright(F.xxhash64(value), 6), FILTER_WORDS)
 
     def bit(value: Column) -> Column:
-        place = F.pmod(F.xxhash64(value), 64).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+        return single_bit(F.xxhash64(value))
 
     by_word = wanted.toDF("key").groupBy(word(F.col("key")).alias("filter_word"))
     bits = by_word.agg(F.bit_or(bit(F.col("key"))).alias("filter_bits"))

@@ -52,7 +52,7 @@ class PiiModel:
             _, features = _describe(span, self.lists)
             probability, certain = sigmoid(self.weights.take(features).sum()), span.is_certain
             if certain or probability > threshold:
-                place = {"kind": span.kind, "start": span.start, "end": span.start + len(span.value)}
+                place = {"kind": span.kind, "start": span.start, "end": span.end}
                 found.append({**place, "certain": certain, "probability": probability})
         return sorted(found, key=lambda span: (span["start"], KINDS.index(span["kind"])))
 
@@ -65,9 +65,11 @@ def train_pii_model(
     Without any span to learn from, the classifier accepts nothing.
     """
 
+    def describe_all(text: str) -> list[tuple]:
+        return [(KINDS.index(span.kind), *_describe(span, lists)) for span in candidates(text)]
+
     def examples(texts: pa.Array) -> list[list]:
-        spans_of_texts = map(candidates, texts.to_pylist())
-        return [[[(KINDS.index(s.kind), *_describe(s, lists)) for s in own] for own in spans_of_texts]]
+        return [list(map(describe_all, texts.to_pylist()))]
 
     fields = "spans array<struct<kind: int, votes: array<int>, features: array<int>>>"
     by_text = with_computed(docs.select("text"), whole_text(), fields, examples)

@@ -55,6 +55,11 @@ class Candidate:
     before: list[str]
     fixed: bool
 
+    @property
+    def end(self) -> int:
+        """The position after the span."""
+        return self.start + len(self.value)
+
     @property
     def words(self) -> list[str]:
         """The span's runs of letters in lower case."""
@@ -123,7 +128,7 @@ def by_listed_entry(span: Candidate, lists: Gazetteers) -> int:
 
 
 def by_listed_ending(span: Candidate, lists: Gazetteers) -> int:
-    """A common surname or a provider of private mailboxes. Most are on no list, so it never objects."""
+    """A common surname or mail provider. Most are on no list, so it never objects."""
     if span.kind == "email":
         return ABSTAIN if lists.mail_providers.isdisjoint(span.words[1:]) else YES
     return YES if span.kind == "name" and span.words[-1] in lists.surnames else ABSTAIN

@@ -15,7 +15,6 @@ The promise is about good documents that pass the fixed rules, and assumes that
 documents were drawn independently from their stratum.
 """
 
-import math
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -51,7 +50,7 @@ MEASURES = ("n_words", "word_chars", *COUNTED, "n_lines", *REPEATS)
 
 @dataclass(frozen=True)
 class Rule:
-    """Rejects a text whose ``measure / per`` is above a cutoff, from ``loosest`` to ``strictest``."""
+    """Rejects a text whose ``measure / per`` is above the cutoff of the chosen level."""
 
     name: str
     measure: str
@@ -145,23 +144,18 @@ def calibrate(
     passing = measure_texts(narrow).where(~F.col("base_failed"))
     first_level = F.array_min(F.array(*(rule.first_rejecting_level() for rule in rules)))
     holdout = passing.select("doc_id", "stratum", first_level.alias("level")).distinct()
-    tally = materialize(holdout.join(verdicts, "doc_id").groupBy("stratum", "good", "level").count())
-
-    sizes = tally.where("good").dropna().groupBy("stratum").agg(F.sum("count").alias("n_good"))
-    largest = sizes.orderBy(F.desc("n_good"), "stratum").take(MAX_STRATA)
-    while largest and largest[-1].n_good < math.log(
-        (1 - confidence) / (len(largest) + 1), 1 - max_false_rejection
-    ):
-        largest.pop()
-    names = [row.stratum for row in largest]
+    labelled = holdout.join(verdicts, "doc_id")
+    tally = materialize(labelled.groupBy("stratum", "good", "level").count())
 
+    names = _testable_strata(tally, max_false_rejection, confidence)
     pooled = tally.withColumn("stratum", F.when(F.col("stratum").isin(names), F.col("stratum")))
     counts = defaultdict(Counter)
     for name, good, level, n in pooled.groupBy("stratum", "good", "level").sum("count").collect():
         counts[name][good, level] = n
     error = (1 - confidence) / (len(names) + 1)
     chosen = {name: choose_level(counts[name], max_false_rejection, error) for name in names}
-    return Thresholds(stratum, rules, chosen, choose_level(counts[None], max_false_rejection, error))
+    rest = choose_level(counts[None], max_false_rejection, error)
+    return Thresholds(stratum, rules, chosen, rest)
 
 
 def choose_level(counts: Counter, max_false_rejection: float, error: float) -> Calibration:
@@ -197,6 +191,17 @@ def drop_low_quality(docs: DataFrame, thresholds: Thresholds) -> DataFrame:
     return judge_quality(packed, thresholds).where("kept").select("unchanged_row.*")
 
 
+def _testable_strata(tally: DataFrame, max_false_rejection: float, confidence: float) -> list[str]:
+    """The strata so large that a level which rejects none of their good documents is cleared."""
+    sizes = tally.where("good").dropna().groupBy("stratum").agg(F.sum("count").alias("n_good"))
+    names = []
+    for name, n_good in sizes.orderBy(F.desc("n_good"), "stratum").take(MAX_STRATA):
+        if (1 - max_false_rejection) ** n_good > (1 - confidence) / (len(names) + 2):
+            break
+        names.append(name)
+    return names
+
+
 def _measure(texts: pa.Array) -> list[np.ndarray]:
     words = Words.of(texts)
     matches = [pc.count_substring_regex(words.spellings, chars) for chars in COUNTED.values()]

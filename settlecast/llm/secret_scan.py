@@ -106,8 +106,10 @@ def samples_from_corpus(docs: DataFrame, max_documents: int = 300) -> DataFrame:
     def one_of(spellings: Sequence[Column]) -> Column:
         return F.elt(F.pmod(F.hash(phrase), len(spellings)) + 1, *spellings)
 
-    both = F.stack(F.lit(2), one_of(identifiers), F.lit(False), F.left(one_of(keys), F.lit(24)), F.lit(True))
-    return texts.select(F.explode(phrases).alias("phrase")).distinct().select(both.alias("token", "is_secret"))
+    key = F.left(one_of(keys), F.lit(24))
+    both = F.stack(F.lit(2), one_of(identifiers), F.lit(False), key, F.lit(True))
+    distinct = texts.select(F.explode(phrases).alias("phrase")).distinct()
+    return distinct.select(both.alias("token", "is_secret"))
 
 
 def scan_secrets(
@@ -147,14 +149,18 @@ def _spans(text: Column, rank: int, pattern: str, passes: Callable[[Column], Col
     fields = "array<struct<start: int, rank: int, end: int, value: string>>"
 
     def judge(match: Column) -> Column:
-        return F.struct(match.alias("value"), F.length(match).alias("size"), passes(match).alias("passed"))
+        return F.struct(match.alias("value"), passes(match).alias("passed"))
+
+    def stretch(gap: Column, match: Column) -> Column:
+        return F.length(gap) + F.length(match.value)
 
     def span(match: Column, end: Column) -> Column:
-        return F.when(match.passed, F.struct(end - match["size"], F.lit(rank), end, match.value))
+        start = end - F.length(match.value)
+        return F.when(match.passed, F.struct(start, F.lit(rank), end, match.value))
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
-        ends = running_totals(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + match["size"]))
+        ends = running_totals(F.zip_with(gaps, matches, stretch))
         spans = F.array_compact(F.zip_with(matches, ends, span)).cast(fields)
         any_passed = F.exists(matches, lambda match: match.passed)
         return F.when(any_passed, spans).otherwise(F.array().cast(fields))
@@ -164,12 +170,16 @@ def _spans(text: Column, rank: int, pattern: str, passes: Callable[[Column], Col
 
 def _transitions(token: Column) -> Column:
     """The table cell of each character together with the one before it."""
-    state_of = constant_array((ALPHABET.find(chr(code)) + 1 for code in range(128)), "int")
+    by_code = constant_array((ALPHABET.find(chr(code)) + 1 for code in range(128)), "int")
+
+    def state_of(character: Column) -> Column:
+        return F.zeroifnull(F.get(by_code, F.ascii(character)))
 
     def cells(states: Column) -> Column:
-        return F.transform(states, lambda state, at: F.zeroifnull(F.get(states, at - 1)) * N_STATES + state)
+        before = F.slice(F.array_prepend(states, 0), 1, F.size(states))
+        return F.zip_with(before, states, lambda previous, own: previous * N_STATES + own)
 
-    return let(F.transform(F.split(token, ""), lambda c: F.zeroifnull(F.get(state_of, F.ascii(c)))), cells)
+    return let(F.transform(F.split(token, ""), state_of), cells)
 
 
 def _chances(counts: Counter) -> list[float]:

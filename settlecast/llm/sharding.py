@@ -42,7 +42,7 @@ class ShardTree:
     def __post_init__(self) -> None:
         weights = [shard.weight for shard in self.shards]
         if not weights or min(weights) < 0 or max(weights) == 0:
-            raise InvalidSettingError("shard weights must not be negative, and one must be positive")
+            raise InvalidSettingError("no shard weight may be negative, and one must be positive")
         if len({shard.number for shard in self.shards}) < len(self.shards):
             raise InvalidSettingError("two shards have the same number")
 
@@ -50,8 +50,12 @@ class ShardTree:
     def even(cls, n_regions: int, racks_per_region: int, shards_per_rack: int) -> "ShardTree":
         """A full tree of equal shards, numbered from 0."""
         per_region = racks_per_region * shards_per_rack
-        numbers = range(n_regions * per_region)
-        return cls([Shard(f"region{n // per_region}", f"rack{n // shards_per_rack}", n) for n in numbers])
+        return cls(
+            [
+                Shard(f"region{number // per_region}", f"rack{number // shards_per_rack}", number)
+                for number in range(n_regions * per_region)
+            ]
+        )
 
     def grown(self, weight: float = 1.0) -> "ShardTree":
         """The tree with one more shard, in a region of its own so that rows move only into it.
@@ -90,9 +94,8 @@ def assign_shards(
         turn.alias("turn"),
     )
 
-    earlier = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     sizes = placed.groupBy("shard", "slice").count()
-    offset = F.zeroifnull(F.sum("count").over(earlier))
+    offset = F.sum("count").over(Window.partitionBy("shard").orderBy("slice")) - F.col("count")
     one_row_per_slice = F.broadcast(sizes.select("shard", "slice", offset.alias("offset")))
 
     within = Window.partitionBy("shard", "slice").orderBy("turn", "row.doc_id")
@@ -117,7 +120,7 @@ def _descend(key_hash: Column, shards: Sequence[Shard], levels: Sequence[str]) -
         F.log(_uniform(key_hash, f"{level}/{name}")) / sum(shard.weight for shard in below)
         for name, below in children.items()
     ]
-    winner = F.greatest(*(F.struct(draw, F.lit(place)) for place, draw in enumerate(draws, 1)), F.lit(None))
+    winner = F.array_max(F.array(*(F.struct(draw, F.lit(n)) for n, draw in enumerate(draws, 1))))
     outcomes = [_descend(key_hash, below, lower).cast("string") for below in children.values()]
     return F.elt(winner["col2"], *outcomes).cast("int")
 

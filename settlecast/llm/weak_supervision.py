@@ -58,7 +58,7 @@ class LabelModel:
 def fit_soft_logistic(
     features: np.ndarray, targets: np.ndarray, n_features: int, penalty: float = 0.3
 ) -> np.ndarray:
-    """Weights of an L2-penalised logistic regression; a row of ``features`` lists those that are on.
+    """Weights of an L2-penalised logistic regression; each row lists the features that are on.
 
     It takes accelerated gradient steps, scaled by a bound on each weight's curvature.
     """

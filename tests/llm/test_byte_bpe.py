@@ -72,8 +72,8 @@ def test_decoding_undoes_encoding(spark, codec):
 def test_ids_that_are_no_tokens_decode_to_null(spark, codec):
     lists = [None, [], [64, 65], [64, None], [-1], [10**6]]
     records = [{"doc_id": n, "token_ids": ids} for n, ids in enumerate(lists)]
-    decoded = byte_bpe.decode(small_frame(spark, records, "doc_id int, token_ids array<int>"), codec)
-    assert in_order(decoded, "decoded") == [b"", b"", b"ab", None, None, None]
+    rows = small_frame(spark, records, "doc_id int, token_ids array<int>")
+    assert in_order(byte_bpe.decode(rows, codec), "decoded") == [b"", b"", b"ab", None, None, None]
 
 
 def test_a_vocabulary_must_cover_every_byte(tmp_path):

@@ -48,14 +48,16 @@ def test_the_banded_distance_agrees_with_the_full_one(spark, max_edits):
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3, 6])
 def test_a_line_always_probes_a_key_of_the_lines_near_it(spark, max_edits):
-    indexed, probing = (line_dedup.segment_keys(F.col(x), max_edits, 20) for x in ("first", "second"))
-    near = edited_pairs(spark, max_edits).where("is_near AND least(length(first), length(second)) >= 20")
+    lines = F.col("first"), F.col("second")
+    indexed, probing = (line_dedup.segment_keys(line, max_edits, 20) for line in lines)
+    are_long = F.least(*map(F.length, lines)) >= 20
+    near = edited_pairs(spark, max_edits).where(F.col("is_near") & are_long)
     meet = F.arrays_overlap(F.slice(indexed, 1, max_edits + 1), probing)
     assert set(near.select(meet).collect()) == {(True,)}
 
 
 @pytest.mark.parametrize(("max_edits", "tile_lines"), [(2, 4), (3, 256)])
-def test_the_result_equals_a_comparison_of_all_lines(spread_out, monkeypatch, max_edits, tile_lines):
+def test_it_equals_a_comparison_of_all_lines(spread_out, monkeypatch, max_edits, tile_lines):
     monkeypatch.setattr(line_dedup, "TILE_LINES", tile_lines)
     draw = random.Random(8)
     originals = [prose(seed, 30)[:size] for seed, size in enumerate([4, 19, 21, 35, 36, 52])]

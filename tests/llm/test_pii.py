@@ -58,7 +58,8 @@ def sentence(draw):
 
 def test_certain_spans_equal_a_plain_search(spark, sample_texts, folder_of):
     draw = random.Random(9)
-    texts = [*ODD_TEXTS, *sample_texts, *("".join(draw.choices(FRAGMENTS, k=900)) for _ in range(400))]
+    jumbles = ["".join(draw.choices(FRAGMENTS, k=900)) for _ in range(400)]
+    texts = [*ODD_TEXTS, *sample_texts, *jumbles]
     rows = sorted(queries.personal_data_spans(spark, folder_of(texts)).collect())
     for row, text in zip(rows, texts, strict=True):
         found = sorted(

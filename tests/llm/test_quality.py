@@ -44,7 +44,9 @@ def test_measures_equal_a_plain_count(spark, sample_texts):
 
 @pytest.mark.parametrize(("n_trials", "chance"), [(0, 0.3), (7, 0.5), (200, 0.05)])
 def test_the_binomial_tail_is_exact(n_trials, chance):
-    masses = [math.comb(n_trials, k) * chance**k * (1 - chance) ** (n_trials - k) for k in range(21)]
+    masses = [
+        math.comb(n_trials, k) * chance**k * (1 - chance) ** (n_trials - k) for k in range(21)
+    ]
     assert binomial_cdf(20, n_trials, chance) == pytest.approx(np.cumsum(masses), rel=1e-9)
 
 
@@ -89,11 +91,13 @@ def test_without_labels_only_the_fixed_rules_apply(spark):
 
 
 def test_cutoffs_from_half_of_the_labels_hold_on_the_other_half(spark, data_root):
-    docs, labels = (queries.read_table(spark, data_root / "sf0.1", x) for x in ("documents", "labels"))
+    folder = data_root / "sf0.1"
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
     is_held_out = F.xxhash64("doc_id") % 2 == 0
     judged = quality.judge_quality(docs, quality.calibrate(docs, labels.where(~is_held_out)))
     unseen = judged.where(~F.col("base_failed")).join(labels.where(is_held_out), "doc_id")
-    for _, label, kept in unseen.groupBy("lang", "quality").agg(F.avg(F.col("kept").cast("int"))).collect():
+    shares = unseen.groupBy("lang", "quality").agg(F.avg(F.col("kept").cast("int")))
+    for _, label, kept in shares.collect():
         assert kept > 0.98 if label else kept < 0.1
 
 

@@ -57,7 +57,9 @@ def test_the_model_tells_unseen_keys_from_unseen_identifiers(spark):
     model = secret_scan.train_randomness_model(secret_scan.samples_from_corpus(corpus))
     draw, digits = random.Random(6), string.digits
     alphabets = [string.ascii_letters + digits, string.ascii_uppercase + digits, "abcdef" + digits]
-    keys = ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(20, 40))) for _ in range(300)]
+    keys = [
+        "".join(draw.choices(draw.choice(alphabets), k=draw.randint(20, 40))) for _ in range(300)
+    ]
     phrases = [prose(seed, 6) for seed in range(1000, 1100)]
     ordinary = [
         *(phrase.replace(" ", "_") for phrase in phrases),
@@ -79,5 +81,6 @@ def test_a_model_without_both_labels_flags_nothing(spark, rows):
 
 @pytest.mark.parametrize("n_amounts", [1, 255, 256, 257, 700])
 def test_running_totals(spark, n_amounts):
-    (totals,) = spark.range(1).select(running_totals(F.sequence(F.lit(1), F.lit(n_amounts)))).first()
+    amounts = F.sequence(F.lit(1), F.lit(n_amounts))
+    (totals,) = spark.range(1).select(running_totals(amounts)).first()
     assert totals == list(itertools.accumulate(range(1, n_amounts + 1)))
