@@ -53,7 +53,7 @@ def node_values(trees: TreeEnsemble, background: DataFrame) -> np.ndarray:
 
 
 def tree_contributions(trees: TreeEnsemble, background: DataFrame, markets: DataFrame) -> DataFrame:
-    """One row per market and feature. ``base_margin`` and the contributions add up to ``margin``."""
+    """A row per market and feature; ``base_margin`` and the contributions add up to ``margin``."""
     nodes, values = trees.arrays, node_values(trees, background)
 
     def explain(block: np.ndarray) -> np.ndarray:

@@ -88,7 +88,7 @@ class GroupedForest:
             yield size / sum(self.sizes), Forest().load(self.spark, _group_path(self.path, number))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``prob``, the mean over all trees. Checkpoints keep finished groups out of the plan."""
+        """Add ``prob``, the mean over all trees. Checkpoints free the finished groups."""
         rows = rows.withColumn("prob", F.lit(0.0))
         for share, group in self.groups():
             scored = group.score(rows.withColumnRenamed("prob", "_so_far"))

@@ -63,8 +63,9 @@ def metrics_against_price(
         call = calls_yes(prob) if call is None else call
         return F.struct(F.lit(is_price).alias("is_price"), prob.alias("prob"), call.alias("call"))
 
-    contenders = contender(False, F.col("prob"), predicted_yes), contender(True, implied_probability())
-    side_by_side = scored.select(*by, "label", F.inline(F.array(*contenders)))
+    model = contender(False, F.col("prob"), predicted_yes)
+    price = contender(True, implied_probability())
+    side_by_side = scored.select(*by, "label", F.inline(F.array(model, price)))
     both = score_metrics(side_by_side, [*by, "is_price"], F.col("call"))
     measures, is_price = F.struct(*both.drop(*by, "is_price").columns), F.col("is_price")
     return (

@@ -65,7 +65,7 @@ def merge_totals(totals: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def with_features(totals: DataFrame) -> DataFrame:
-    """Add ``last_trade_time`` and the eight features to totals that have their market's lifetime."""
+    """Add ``last_trade_time`` and the eight features to totals with their market's lifetime."""
     hours = hours_between("open_time", "close_time")
     last_price = F.col("last_trade.yes_price")
     slope = F.try_divide(last_price.cast("long") - F.col("first_trade.yes_price"), hours)

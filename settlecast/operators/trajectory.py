@@ -32,13 +32,13 @@ def lifetime_trades(trades: DataFrame, markets: DataFrame) -> DataFrame:
 
 
 def last_priced_trade(among: Column | bool = True) -> Column:
-    """Aggregate: the last trade with a price, by time and then ``trade_id``, among chosen trades."""
+    """Aggregate: the last priced trade, by time and then ``trade_id``, among chosen trades."""
     counts = F.col("yes_price").isNotNull() & among
     return F.max(F.when(counts, F.struct("created_time", "trade_id", "yes_price")))
 
 
 def step_totals(markets: DataFrame, trades: DataFrame, n_steps: int = N_STEPS) -> DataFrame:
-    """Like ``step_bars``, but with the whole ``last_priced`` trade, so that more can be merged in."""
+    """Like ``step_bars``, but with the whole ``last_priced`` trade, to merge more into."""
     if n_steps < 1:
         raise InvalidSettingError(f"a lifetime needs at least one step, not {n_steps}")
     return (
@@ -55,7 +55,8 @@ def step_totals(markets: DataFrame, trades: DataFrame, n_steps: int = N_STEPS) -
 def merge_step_totals(totals: DataFrame) -> DataFrame:
     """Merge records of ``step_totals`` into one for each market and step."""
     sums = [F.sum(name).alias(name) for name in ("volume", "n_trades")]
-    return totals.groupBy("ticker", "step_idx").agg(F.max("last_priced").alias("last_priced"), *sums)
+    last = F.max("last_priced").alias("last_priced")
+    return totals.groupBy("ticker", "step_idx").agg(last, *sums)
 
 
 def as_bars(totals: DataFrame) -> DataFrame:

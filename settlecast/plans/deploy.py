@@ -56,7 +56,8 @@ def publish_trees(
     exported = boosted_tree_table(spark, out.model(learner.name), SUMMARY_FEATURES)
     staged = save_table(exported, new_scratch_folder(spark))
     of_table = sigmoid(TreeEnsemble.from_table(staged, SUMMARY_FEATURES).margin())
-    if n_off := model.score(examples).where(F.abs(of_table - F.col("prob")) > MAX_DISAGREEMENT).count():
+    disagree = F.abs(of_table - F.col("prob")) > MAX_DISAGREEMENT
+    if n_off := model.score(examples).where(disagree).count():
         raise MalformedInputError(f"the exported trees misjudge {n_off} market(s); not published")
     return save_table(staged, out.path(TREES))
 
@@ -77,7 +78,8 @@ def backtest_trees(
     scored = predict_with_trees(_load_trees(spark, trees), known)
     rounded = scored.withColumn("prob", F.round("prob", SCORE_DECIMALS))
     by, calls_yes = ["pct", "category"], F.col("prediction") == 1
-    return metrics_against_price(with_overall(rounded, "category", ALL_CATEGORIES), by, calls_yes).select(
+    twice = with_overall(rounded, "category", ALL_CATEGORIES)
+    return metrics_against_price(twice, by, calls_yes).select(
         *by,
         *("n", "accuracy", "auc", "baseline_accuracy", "baseline_auc"),
         (F.col("mean_prob") - F.col("baseline_mean_prob")).alias("mean_delta"),

@@ -17,7 +17,9 @@ from settlecast.sources.scratch import materialize
 from settlecast.streaming.features import stream_model_deltas
 
 
-def rescored_markets(spark: SparkSession, folder: str, cutoff: str = TRAJECTORY_CUTOFF) -> DataFrame:
+def rescored_markets(
+    spark: SparkSession, folder: str, cutoff: str = TRAJECTORY_CUTOFF
+) -> DataFrame:
     """The markets from ``cutoff`` on, scored with what was fitted and saved on the earlier ones."""
     data = Exports(spark, folder)
     output = data.output

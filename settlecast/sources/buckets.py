@@ -14,4 +14,5 @@ def ticker_bucket() -> Column:
 
 def bucketed(rows: DataFrame) -> DataFrame:
     """Rows with their bucket, in an order that lets Parquet skip the pages of other buckets."""
-    return rows.withColumn(BUCKET, ticker_bucket()).hint("rebalance", BUCKET).sortWithinPartitions(BUCKET)
+    gathered = rows.withColumn(BUCKET, ticker_bucket()).hint("rebalance", BUCKET)
+    return gathered.sortWithinPartitions(BUCKET)

@@ -55,7 +55,7 @@ class RevisedTable:
     def read(
         self, as_of: float = math.inf, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
-        """The rows after the latest revision or after ``as_of``, of the keys that ``narrow`` keeps."""
+        """The rows after revision ``as_of`` or the latest, of the keys that ``narrow`` keeps."""
         snapshot, changes = self._in_force(as_of)
         rows = narrow(self.spark.read.parquet(snapshot))
         if changes:

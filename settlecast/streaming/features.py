@@ -72,7 +72,8 @@ def _follow_markets(
         with tickers_of(batch) as touched:
             merged = trade_totals(pre_close_trades(batch, lifetimes_of(touched)), by=LIFETIME)
             if batch_id > 0:
-                merged = merge_totals(merged.unionByName(totals.read(batch_id - 1, touched)), LIFETIME)
+                before = totals.read(batch_id - 1, touched)
+                merged = merge_totals(merged.unionByName(before), LIFETIME)
             with cached(merged) as changed:
                 totals.upsert(changed, batch_id)
                 rows = publish(with_features(changed))

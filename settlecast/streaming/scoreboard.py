@@ -40,7 +40,7 @@ def stream_scoreboard(
                 superseded = outcomes.read(batch_id - 1, touched)
                 signed = signed.unionByName(superseded.withColumn("sign", F.lit(-1)))
                 so_far = [scoreboard.read(batch_id - 1).select("model", *OUTCOMES)]
-            scored = score_forecasts(forecasts_of(touched), signed.where(F.col("label").isNotNull()))
+            scored = score_forecasts(forecasts_of(touched), signed.dropna(subset="label"))
             calls = outcome_counts(calls_yes(F.col("prob")), F.col("sign"))
             counts = union_all([*so_far, scored.groupBy("model").agg(*calls)])
             totals = counts.groupBy("model").agg(*[F.sum(name).alias(name) for name in OUTCOMES])

@@ -46,7 +46,8 @@ def stream_trajectories(
             with cached(step_totals(lifetimes, batch, n_steps)) as arrived:
                 changed = arrived
                 if batch_id > 0:
-                    before = bars.read(batch_id - 1, touched).join(arrived, list(STEP_KEY), "left_semi")
+                    stored = bars.read(batch_id - 1, touched)
+                    before = stored.join(arrived, list(STEP_KEY), "left_semi")
                     changed = merge_step_totals(arrived.unionByName(before))
                 bars.upsert(changed, batch_id)
                 their_bars = as_bars(bars.read(batch_id, touched))

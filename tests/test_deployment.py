@@ -19,7 +19,7 @@ from settlecast.plans import deploy, score, train
 from settlecast.queries import deployment
 from settlecast.queries.exports import Exports
 from settlecast.settings import SUMMARY_FEATURES, TRAJECTORY_CUTOFF
-from settlecast.sources import raw
+from settlecast.sources import raw, schemas
 from settlecast.streaming.features import stream_model_deltas
 from tests.examples import exact_logistic
 from tests.support import assert_same_rows, at, market, stated_result, trade, write_exports
@@ -28,7 +28,7 @@ BOOSTED = Boosted(learning_rate=0.2, n_trees=4, max_depth=4)
 
 
 def split(feature, threshold, below, above, missing):
-    return dict(zip(("feature", "threshold", "below", "above", "missing"), (feature, threshold, below, above, missing)))
+    return dict(zip(schemas.TREE_NODE.names, (feature, threshold, below, above, missing)))
 
 
 def leaves(*values):
@@ -51,7 +51,8 @@ def test_later_markets_get_the_exact_optimum_of_the_earlier_ones(spark, small):
             inputs = rows[list(PREFIX_FEATURES)].assign(**dummies)
         spreads = inputs[earlier].std(ddof=0).replace(0, 1)
         scaled = ((inputs - inputs[earlier].mean()) / spreads).fillna(0)
-        *slopes, bias = exact_logistic(scaled[earlier].to_numpy(), rows["label"][earlier].to_numpy(), c)
+        labels = rows["label"][earlier].to_numpy()
+        *slopes, bias = exact_logistic(scaled[earlier].to_numpy(), labels, c)
         expected = 1 / (1 + np.exp(-(scaled[~earlier] @ slopes) - bias))
         assert dict(found["prob"][source]) == pytest.approx(dict(expected), abs=1e-4)
         assert dict(found["new_category"][source]) == dict(~rows["category"][~earlier].isin(known))
@@ -76,7 +77,8 @@ def test_published_trees_give_the_live_stream_the_fitted_probabilities(spark, aw
     examples = still_open.withColumn("features", feature_vector(F.array(*SUMMARY_FEATURES)))
     fitted = BOOSTED.load(spark, tmp_path / "models" / "boosted_trees").score(examples)
     assert deltas.select("model_prob").distinct().count() > 1
-    assert_same_rows(deltas.select("ticker", F.col("model_prob").alias("prob")), fitted.select("ticker", "prob"))
+    live = deltas.select("ticker", F.col("model_prob").alias("prob"))
+    assert_same_rows(live, fitted.select("ticker", "prob"))
 
 
 def test_published_nodes_lead_only_to_later_nodes(spark, small):
@@ -90,10 +92,10 @@ def test_published_nodes_lead_only_to_later_nodes(spark, small):
 @pytest.mark.parametrize("pct", [50, 90])
 def test_features_at_a_moment_are_those_of_the_trades_before_it(spark, awkward, pct):
     data = Exports(spark, awkward)
-    opened, closed = (F.unix_micros(name).cast("decimal(30)") for name in ("open_time", "close_time"))
+    opened, closed = (F.unix_micros(f"{end}_time").cast("decimal(30)") for end in ("open", "close"))
     lived = data.markets.where(closed > opened)
     moments = lived.select("ticker", F.floor(opened + (closed - opened) * pct / 100).alias("moment"))
-    before = data.trades.join(moments, "ticker").where(F.unix_micros("created_time") < F.col("moment"))
+    before = data.trades.join(moments, "ticker").where("unix_micros(created_time) < moment")
     expected = market_features(lived, before)
     replayed = features_at(data.markets, data.trades, (50, 70, 90)).where(F.col("pct") == pct)
     assert_same_rows(replayed.select(*expected.columns), expected)
@@ -104,6 +106,7 @@ def test_the_backtest_sees_no_trade_from_the_moment_on(spark, tmp_path):
         return at(days=400) + timedelta(hours=number)
 
     life = {"open_time": hour(0), "close_time": hour(10)}
+    nodes = [split("last_yes_price", 30, 1, 2, 1), *leaves(0, math.log(3))]
     folder = write_exports(
         tmp_path,
         markets=[market("yes", **life), market("no", result="no", **life), market("train")],
@@ -114,7 +117,7 @@ def test_the_backtest_sees_no_trade_from_the_moment_on(spark, tmp_path):
             trade("4", "no", hour(8.5), None),
             trade("5", "train", at(hours=1), 99),
         ],
-        model_trees=[{"tree_id": 0, "nodes": [split("last_yes_price", 30, 1, 2, 1), *leaves(0, math.log(3))]}],
+        model_trees=[{"tree_id": 0, "nodes": nodes}],
     )
     overall = deployment.point_in_time_backtest(spark, folder).where("category = '(all)'")
     assert sorted(overall.drop("category").collect()) == [
@@ -139,9 +142,10 @@ def test_contributions_are_the_changes_of_the_mean_leaf_along_the_walk(spark, tm
         *leaves(1, 4, 10, 20),
     ]
     traded = {"a": (10, 1), "b": (10, 1), "c": (10, 9), "cheap": (10, 9), "dear": (90, 1)}
+    still_open = market("cheap", status="open"), market("dear", status="open", open_time=None)
     folder = write_exports(
         tmp_path,
-        markets=[*map(market, "abc"), market("cheap", status="open"), market("dear", status="open", open_time=None)],
+        markets=[*map(market, "abc"), *still_open],
         trades=[trade(ticker, ticker, at(hours=1), *of) for ticker, of in traded.items()],
         model_trees=[{"tree_id": 0, "nodes": nodes}, {"tree_id": 1, "nodes": leaves(0.5)}],
     )

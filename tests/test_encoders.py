@@ -156,7 +156,8 @@ def test_embeddings_join_the_tabular_features(spark, small):
     embedded = title_embeddings(spark, small)
     assert_same_rows(embedded.drop("title_embedding"), stated_result("tabular_features", small))
 
-    vectors = {row["piece"]: row["vector"] for row in read_export(small, raw.TITLE_ENCODER).to_pylist()}
+    stored = read_export(small, raw.TITLE_ENCODER).to_pylist()
+    vectors = {row["piece"]: row["vector"] for row in stored}
 
     def cut(word):
         first = max((piece for piece in vectors if word.startswith(piece)), key=len, default=None)

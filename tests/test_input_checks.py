@@ -19,7 +19,7 @@ from tests.support import START, export_path, read_export
     "query, broken, column",
     [("time_split", raw.TRADES, "count"), ("eligible_markets", raw.MARKETS, "volume")],
 )
-def test_a_query_fails_on_an_export_that_lacks_a_column(spark, tiny, tmp_path, query, broken, column):
+def test_a_query_fails_on_a_missing_column(spark, tiny, tmp_path, query, broken, column):
     for export in (raw.MARKETS, raw.TRADES, raw.CATEGORY_RULES):
         shutil.copyfile(export_path(tiny, export), export_path(tmp_path, export))
     pq.write_table(read_export(tiny, broken).drop_columns(column), export_path(tmp_path, broken))

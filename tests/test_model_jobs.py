@@ -157,8 +157,10 @@ def test_test_labels_do_not_affect_a_model(spark, saved, run, tmp_path):
     assert_same_rows(scores.drop("label"), run(train.train_feedforward).table.drop_columns("label"))
 
 
-@pytest.mark.parametrize("job", [train.train_forest, train.train_boosted, train.train_sequence_network])
-def test_neither_test_labels_nor_later_steps_affect_a_trajectory_model(spark, saved, run, tmp_path, job):
+@pytest.mark.parametrize(
+    "job", [train.train_forest, train.train_boosted, train.train_sequence_network]
+)
+def test_neither_test_labels_nor_later_steps_affect_a_model(spark, saved, run, tmp_path, job):
     is_test, is_later = F.col("ticker").isin(list(run(job).rows["ticker"])), F.col("step_idx") > 90
     altered = spark.read.parquet(saved.trajectory).withColumns(
         {
@@ -238,7 +240,8 @@ def test_packed_models_improve_with_the_fraction(run, stated):
     outcome = run(sweeps.sweep_knowledge_cutoffs)
     assert reported(outcome, "results", "traj_frac") == ["0.4", "1.0"] * 3
     assert reported(outcome, "results", "model") == sorted(outcome.rows["model"])
-    assert set(reported(outcome, "winners", "best_params")) == {"c=0.01", "min_leaf=20", "max_depth=3"}
+    winners = reported(outcome, "winners", "best_params")
+    assert set(winners) == {"c=0.01", "min_leaf=20", "max_depth=3"}
     early, late = (of for _, of in outcome.rows.groupby("traj_steps"))
     assert list(early["baseline_auc"]) == pytest.approx([price_auc_at(stated, 39)] * 3)
     assert (early["auc"].to_numpy() < late["auc"].to_numpy()).all()
