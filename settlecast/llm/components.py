@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlecast.llm.joins import join_groups
-from settlecast.sources.scratch import materialize
+from settlecast.sources.scratch import materialize, new_scratch_folder
+from settlecast.sources.tables import save_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,10 +44,15 @@ def local_roots(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarr
 
 
 def _downward(edges: DataFrame) -> DataFrame:
-    """Each edge once, from its higher to its lower end."""
+    """Each edge once, from its higher to its lower end, as a table in the shared folder.
+
+    A checkpoint would carry Spark's estimate of its size along. Every join squares that number, and
+    after a dozen rounds planning takes minutes.
+    """
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
     ordered = ends.select(F.greatest("one", "other"), F.least("one", "other"))
-    return materialize(ordered.toDF("node", "neighbour").distinct())
+    distinct = ordered.toDF("node", "neighbour").distinct()
+    return save_table(distinct, new_scratch_folder(edges.sparkSession))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
