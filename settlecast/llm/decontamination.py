@@ -14,7 +14,7 @@ import itertools
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,12 +25,29 @@ from pyspark.sql import functions as F
 
 from settlecast.errors import InvalidSettingError
 from settlecast.functions.arithmetic import total
-from settlecast.llm.tasks import offsets_of, per_worker, whole_text, with_computed
+from settlecast.llm.tasks import (
+    offsets_of,
+    per_worker,
+    runs_within,
+    spans_to_indices,
+    whole_text,
+    with_computed,
+)
 from settlecast.llm.words import GOLDEN, Words
 from settlecast.sources.scratch import materialize
 
 MAX_ERROR_RATE = 0.2
 MAX_GROUP_BYTES = 16 * 2**20
+HITS_AT_ONCE = 200_000
+
+
+class _Pieces(NamedTuple):
+    """The pieces with the hash ``hashes[i]`` are those from ``firsts[i]`` to ``firsts[i + 1]``."""
+
+    hashes: pd.Index
+    firsts: np.ndarray
+    items: np.ndarray
+    begins: np.ndarray
 
 
 class PieceIndex:
@@ -49,37 +66,47 @@ class PieceIndex:
         begin, end = ((place + step) * self._sizes[item] // n_pieces[item] for step in (0, 1))
         self._pieces = {}
         for length, hashes in _run_hashes(self._words, set((end - begin).tolist())):
-            own = end - begin == length
-            pieces = pd.DataFrame({"item": item[own], "begin": begin[own]})
-            pieces["code"], distinct = pd.factorize(hashes[self._starts[item[own]] + begin[own]])
-            self._pieces[length] = pd.Index(distinct), pieces
+            own = np.flatnonzero(end - begin == length)
+            codes, distinct = pd.factorize(hashes[self._starts[item[own]] + begin[own]])
+            own, firsts = own[np.argsort(codes)], offsets_of(np.bincount(codes))
+            self._pieces[length] = _Pieces(pd.Index(distinct), firsts, item[own], begin[own])
 
     def leaks(self, texts: pa.Array) -> list[list[dict[str, Any]]]:
         """For each text, the items that it holds and the least distance of each."""
-        words = Words.of(texts, _bare)
-        hashes, found = words.hashes(), [[] for _ in range(len(texts))]
-        for (text, item), hits in itertools.groupby(self._hits(words, hashes), lambda hit: hit[:2]):
-            pattern = self._words[self._starts[item] : self._starts[item + 1]].tolist()
-            stretches = _united(hit[2:] for hit in hits)
-            distance = min(least_distance(pattern, hashes[a:b].tolist()) for a, b in stretches)
-            if distance <= self._budgets[item]:
-                found[text].append({"item_id": self._item_ids[item], "distance": distance})
+        words, least = Words.of(texts, _bare), defaultdict(lambda: math.inf)
+        hashes = words.hashes()
+        for hits in self._hits(words, hashes):
+            for (text, item), own in itertools.groupby(hits, lambda hit: hit[:2]):
+                pattern = self._words[self._starts[item] : self._starts[item + 1]].tolist()
+                stretches = (hashes[start:end] for start, end in _united(hit[2:] for hit in own))
+                distance = min(least_distance(pattern, stretch.tolist()) for stretch in stretches)
+                if distance <= self._budgets[item]:
+                    least[text, item] = min(least[text, item], distance)
+        found = [[] for _ in range(len(texts))]
+        for (text, item), distance in least.items():
+            found[text].append({"item_id": self._item_ids[item], "distance": distance})
         return found
 
-    def _hits(self, words: Words, hashes: np.ndarray) -> list[list[int]]:
-        """Sorted ``(text, item, start, end)``: the words that a match through each hit can span."""
-        edges, hits = offsets_of(words.counts()), []
+    def _hits(self, words: Words, hashes: np.ndarray) -> Iterator[list[list[int]]]:
+        """Sorted lists of ``(text, item, start, end)``: the words that a match via a hit can span.
+
+        Many items may share a piece that a text repeats, so the hits come in lists of bounded size.
+        """
+        edges = offsets_of(words.counts())
         for length, runs in _run_hashes(hashes, self._pieces.keys()):
-            distinct, pieces = self._pieces[length]
+            distinct, firsts, items, begins = self._pieces[length]
             codes = distinct.get_indexer(runs)
             places = np.flatnonzero(codes >= 0)
-            met = pd.DataFrame({"place": places, "code": codes[places]}).merge(pieces, on="code")
-            place, item, begin = (met[name].to_numpy() for name in ("place", "item", "begin"))
-            text, slack = words.owners[place], self._budgets[item]
-            start = np.maximum(place - begin - slack, edges[text])
-            end = np.minimum(place - begin + self._sizes[item] + slack, edges[text + 1])
-            hits += np.column_stack([text, item, start, end]).tolist()
-        return sorted(hits)
+            first = firsts[codes[places]]
+            n_pieces = firsts[codes[places] + 1] - first
+            for run in runs_within(n_pieces, HITS_AT_ONCE):
+                piece = spans_to_indices(first[run], n_pieces[run])
+                place, item = np.repeat(places[run], n_pieces[run]), items[piece]
+                text, slack = words.owners[place], self._budgets[item]
+                origin = place - begins[piece]
+                start = np.maximum(origin - slack, edges[text])
+                end = np.minimum(origin + self._sizes[item] + slack, edges[text + 1])
+                yield sorted(np.column_stack([text, item, start, end]).tolist())
 
 
 def least_distance(pattern: Sequence[int], text: Iterable[int]) -> int:

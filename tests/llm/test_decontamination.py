@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -55,6 +56,15 @@ def test_an_item_does_not_match_across_two_documents(spark):
     assert in_order(found, "leaks") == [[], []]
 
 
+def test_items_that_share_a_much_repeated_opening(monkeypatch):
+    monkeypatch.setattr(decontamination, "HITS_AT_ONCE", 100)
+    opening = "which of the following statements is true of the passage"
+    items = [f"{opening} {prose(seed, 20)}" for seed in range(60)]
+    index = decontamination.PieceIndex(pa.table({"item_id": range(60), "text": items}), 0.2)
+    text = " ".join([*[f"{opening} {prose(99, 40)}"] * 30, items[17], opening])
+    assert index.leaks(pa.array([text, opening])) == [[{"item_id": 17, "distance": 0}], []]
+
+
 def test_odd_items(spark):
     item = prose(6, 20)
     docs = documents(spark, [f"{item} " * 500, *ODD_TEXTS])
