@@ -13,54 +13,44 @@ of bounded size that one task works through. A pair counts only in the first ban
 it is verified once. A tile reports a row per text, from which the classes are connected.
 """
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlecast.llm.components import connected_components, local_roots
+from settlecast.llm import tiles
+from settlecast.llm.components import connected_components
 from settlecast.llm.expressions import document_key
-from settlecast.llm.joins import join_groups, probably_among
+from settlecast.llm.joins import join_groups
 from settlecast.llm.minhash import Similarity
-from settlecast.llm.tasks import (
-    blocks_of,
-    offsets_of,
-    runs_within,
-    spans_to_indices,
-    whole_text,
-    with_computed,
-)
-from settlecast.llm.words import starts_of_runs
-from settlecast.session import shuffle_width
+from settlecast.llm.tasks import whole_text, with_computed
+from settlecast.llm.tile_search import search_tiles
 from settlecast.sources.scratch import materialize
 
-# A block of a bucket has about this many texts and shingles at most.
-BLOCK_TEXTS = 256
-BLOCK_SHINGLES = 400_000
-
-PAIRS_AT_ONCE = 500_000
-
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``(doc_id, class_id, n_links)`` for every row.
 
     ``n_links`` counts the other rows that are similar, copies and repeated rows included. A class
     is what chains of links connect, and is named by its lowest id. A null, empty or blank text is
-    similar to nothing.
+    similar to nothing. Counting all links takes time quadratic in the different texts of a class.
     """
-    return _classify(docs, similarity).select(
-        "node.doc_id", F.col("root.doc_id").alias("class_id"), "n_links"
+    texts = _distinct_texts(docs, similarity)
+    linked = materialize(_all_links(docs, texts, similarity).drop("links"))
+    partners = linked.groupBy("node").agg(F.sum("n_linked_rows").alias("n_linked_rows"))
+    counted = _with_roots(texts, linked).join(partners.hint("merge"), "node", "left")
+    n_links = F.col("n_rows") - 1 + F.zeroifnull("n_linked_rows")
+    of_texts = counted.where(n_links > 0).select("digest", "n_rows", "root", "n_linked_rows")
+    return _for_each_row(docs, of_texts).select(
+        "node.doc_id",
+        F.coalesce("root", "node")["doc_id"].alias("class_id"),
+        F.zeroifnull(n_links).alias("n_links"),
     )
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``(doc_id, other_id, jaccard)`` of similar, different texts, each named by its lowest id."""
-    tiles = _verified_tiles(docs, _distinct_texts(docs, similarity), similarity)
-    return tiles.select("node", F.inline("links")).select(
+    linked = _all_links(docs, _distinct_texts(docs, similarity), similarity)
+    return linked.select("node", F.inline("links")).select(
         F.least("node", "other")["doc_id"].alias("doc_id"),
         F.greatest("node", "other")["doc_id"].alias("other_id"),
         "jaccard",
@@ -68,29 +58,18 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class, that with the lowest id, unchanged."""
-    firsts = _classify(docs, similarity).where(F.col("node") == F.col("root")).select("node")
-    rows = docs.select(document_key().alias("node"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["node"]).join(firsts.hint("merge"), "node", "left_semi").select("row.*")
-
+    """One row of each class of ``similarity_classes``, that with the lowest id, unchanged.
 
-def surviving_pairs(
-    signatures: np.ndarray,
-    bands: np.ndarray,
-    first: np.ndarray,
-    second: np.ndarray,
-    similarity: Similarity,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows that stay plausible, and agree in no band before the one they met in."""
-    by_band = np.ascontiguousarray(signatures.T).reshape(similarity.n_bands, -1, len(signatures))
-    agreed = np.zeros(len(first), np.int32)
-    for band, (values, fewest) in enumerate(zip(by_band, similarity.fewest_agreements())):
-        here = sum((row.take(first) == row.take(second) for row in values), np.int16(0))
-        agreed += here
-        met_before = (here == similarity.band_size) & (band < bands.take(first))
-        stay = np.flatnonzero((agreed >= fewest) & ~met_before)
-        first, second, agreed = first.take(stay), second.take(stay), agreed.take(stay)
-    return first, second
+    Only as many links are looked for as it takes to connect the classes, so a crowd of near copies
+    costs time in proportion to its size.
+    """
+    texts = _distinct_texts(docs, similarity)
+    rooted = _with_roots(texts, _connecting_links(docs, texts, similarity))
+    follows = F.col("node") != F.col("root")
+    losing = rooted.where(follows | (F.col("n_rows") > 1)).select("digest", "n_rows", "root")
+    dropped = _for_each_row(docs, losing).where(follows).select("node").hint("merge")
+    rows = docs.select(document_key().alias("node"), F.struct("*").alias("row"))
+    return rows.dropDuplicates(["node"]).join(dropped, "node", "left_anti").select("row.*")
 
 
 def _digest() -> Column:
@@ -110,167 +89,33 @@ def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(by_text.agg(F.min("node").alias("node"), F.count("*").alias("n_rows")))
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For every row, its ``node``, the ``root`` of its class and its ``n_links``."""
-    texts = _distinct_texts(docs, similarity)
-    linked = materialize(_verified_tiles(docs, texts, similarity).drop("links"))
-    roots = connected_components(linked.select("node", "hub"))
-    partners = linked.groupBy("node").agg(F.sum("n_linked_rows").alias("n_linked_rows"))
-    of_texts = texts.join(roots.hint("merge"), "node", "left")
-    of_texts = of_texts.join(partners.hint("merge"), "node", "left").select(
-        "digest",
-        "n_rows",
-        F.coalesce("root", "node").alias("root"),
-        (F.col("n_rows") - 1 + F.zeroifnull("n_linked_rows")).alias("n_links"),
-    )
-    rows = docs.select(document_key().alias("node"), _digest())
-    with_links = materialize(of_texts.where(F.col("n_links") > 0))
-    return join_groups(rows, with_links, "digest", ["node"], "left").select(
-        "node", F.coalesce("root", "node").alias("root"), F.zeroifnull("n_links").alias("n_links")
-    )
-
-
-def _tiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of all tiles. ``side`` is 0 where a block meets itself, and otherwise -1 or 1."""
-    band_bytes = 2 * similarity.band_size
-    bands = F.explode(F.sequence(F.lit(0), F.lit(similarity.n_bands - 1)))
-    values = F.substring("signature", F.col("band") * band_bytes + 1, band_bytes)
-    entries = texts.withColumn("band", bands).select(
-        F.xxhash64("band", values).alias("bucket"), "band", "node", "n_shingles"
-    )
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_rows"), F.sum("n_shingles").alias("load"))
-    shared = materialize(sizes.where(F.col("n_rows") > 1))
-    likely = probably_among(entries, F.col("bucket"), shared.select("bucket"))
-
-    fill = F.greatest(F.col("n_rows") / BLOCK_TEXTS, F.col("load") / BLOCK_SHINGLES)
-    n_blocks = F.least(F.ceil(fill), "n_rows")
-    members = join_groups(likely, shared, "bucket", ["node"]).select(
-        "*",
-        F.pmod(F.xxhash64("node"), n_blocks).alias("own"),
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other"),
-    )
-    tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    side = F.signum(F.col("own") - F.col("other")).cast("int")
-    return members.select(tile.alias("tile"), side.alias("side"), "band", "node")
-
-
-def _verified_tiles(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each text and tile in which it has links.
-
-    ``hub`` is one text of its component within the tile, and ``n_linked_rows`` counts the rows that
-    it is linked to there. Each link is listed in ``links`` at one of its ends.
-    """
-    node = texts.schema["node"].dataType.simpleString()
-    members = _tiles(texts, similarity).join(texts.hint("merge"), "node")
-    candidates = materialize(
-        _map_tiles(
-            members.select("signature", "tile", "side", "band", "node", "n_rows"),
-            "side",
-            lambda tiles: _prune(tiles, similarity),
-            f"tile long, seat long, node {node}, n_rows long, partners array<int>",
-        )
-    )
-
-    needed = candidates.select("node")
-    keyed = docs.select(document_key().alias("node"), whole_text().alias("text"))
-    fetched = probably_among(keyed, F.col("node"), needed).dropDuplicates(["node"])
-    return _map_tiles(
-        candidates.join(fetched.hint("merge"), "node").select("text", *candidates.columns),
-        "seat",
-        lambda tiles: _verify(tiles, similarity),
-        f"node {node}, hub {node}, n_linked_rows long, "
-        f"links array<struct<other: {node}, jaccard: double>>",
-    )
-
-
-def _map_tiles(
-    rows: DataFrame, order: str, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Apply ``work`` to batches of whole tiles; most tiles are too small to be worth a call."""
+def _all_links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    members = tiles.bucket_members(texts, similarity)
+    return search_tiles(tiles.all_tiles(members), texts, docs, similarity)
 
-    def by_whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for block in blocks_of(batches):
-            block = pa.concat_batches([*unfinished, block])
-            last = starts_of_runs(block["tile"].to_numpy())[-1]
-            unfinished = [block[last:]]
-            if last:
-                yield work(block[:last])
-        yield from map(work, unfinished)
 
-    # The work on a tile is far greater than its size suggests, so partitions must not be merged.
-    dealt = rows.repartition(shuffle_width(rows.sparkSession), "tile")
-    return dealt.sortWithinPartitions("tile", order).mapInArrow(by_whole_tiles, schema)
+def _connecting_links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Crowded buckets meet their first text beforehand; what that connects is not compared."""
 
+    def search(where: DataFrame) -> DataFrame:
+        return search_tiles(where, texts, docs, similarity).select("node", "hub")
 
-def _prune(tiles: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    """The members that have candidates left; ``partners`` says how many seats further on."""
-    side, band = tiles["side"].to_numpy(), tiles["band"].to_numpy()
-    signatures = np.frombuffer(b"".join(tiles["signature"].to_pylist()), np.uint16)
-    signatures = signatures.reshape(len(tiles), -1)
+    members = materialize(tiles.bucket_members(texts, similarity))
+    crowded = members.where(tiles.is_crowded())
+    small_tiles = tiles.all_tiles(members.where(~tiles.is_crowded()))
+    if crowded.isEmpty():
+        return search(small_tiles)
+    roots = connected_components(search(tiles.leader_tiles(crowded)))
+    return search(small_tiles.union(tiles.remaining_tiles(crowded, roots))).union(roots)
 
-    # A row pairs with the rest of its tile from ``begin`` on: all later rows, or the other side.
-    starts, rows = starts_of_runs(tiles["tile"].to_numpy()), np.arange(len(tiles))
-    sizes = np.diff(starts, append=len(tiles))
-    end = np.repeat(starts + sizes, sizes)
-    other_side = np.repeat(starts + np.add.reduceat(side < 0, starts), sizes)
-    begin = np.choose(side + 1, [other_side, rows + 1, end])
-    n_pairs, survivors = end - begin, []
-    for run in runs_within(n_pairs, PAIRS_AT_ONCE):
-        pairs = np.repeat(rows[run], n_pairs[run]), spans_to_indices(begin[run], n_pairs[run])
-        survivors.append(surviving_pairs(signatures, band, *pairs, similarity))
-    first, second = np.hstack(survivors)
-
-    involved = np.bincount(np.append(first, second), minlength=len(tiles)) > 0
-    seats = offsets_of(involved)[:-1]
-    n_partners = np.bincount(first, minlength=len(tiles))[involved]
-    steps = (seats[second] - seats[first]).astype(np.int32)
-    kept = tiles.filter(involved)
-    return pa.record_batch(
-        {
-            "tile": kept["tile"],
-            "seat": seats[involved],
-            "node": kept["node"],
-            "n_rows": kept["n_rows"],
-            "partners": pa.ListArray.from_arrays(offsets_of(n_partners), steps),
-        }
-    )
 
-
-def _verify(tiles: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    n_members, nodes, n_rows = len(tiles), tiles["node"], tiles["n_rows"].to_numpy()
-    first = np.repeat(np.arange(n_members), pc.list_value_length(tiles["partners"]).to_numpy())
-    second = first + tiles["partners"].flatten().to_numpy()
-    jaccard = _jaccard(*similarity.shingles(tiles["text"]), first, second)
-    similar = jaccard >= similarity.threshold
-    first, second, jaccard = first[similar], second[similar], jaccard[similar]
-
-    ends, other_ends = np.append(first, second), np.append(second, first)
-    n_linked_rows = np.bincount(ends, n_rows[other_ends], minlength=n_members).astype(np.int64)
-    links = pa.StructArray.from_arrays([nodes.take(second), jaccard], ["other", "jaccard"])
-    first_links = offsets_of(np.bincount(first, minlength=n_members))
-    return pa.record_batch(
-        {
-            "node": nodes,
-            "hub": nodes.take(local_roots(n_members, first, second)),
-            "n_linked_rows": n_linked_rows,
-            "links": pa.ListArray.from_arrays(first_links, links),
-        }
-    ).filter(n_linked_rows > 0)
+def _with_roots(texts: DataFrame, linked: DataFrame) -> DataFrame:
+    roots = connected_components(linked.select("node", "hub"))
+    joined = texts.join(roots.hint("merge"), "node", "left")
+    return joined.withColumn("root", F.coalesce("root", "node"))
 
 
-def _jaccard(
-    hashes: np.ndarray, sizes: np.ndarray, first: np.ndarray, second: np.ndarray
-) -> np.ndarray:
-    """The similarity of pairs of texts that are sorted by their first text."""
-    codes, distinct = pd.factorize(hashes)
-    sets = [pd.unique(own) for own in np.split(codes, offsets_of(sizes)[1:-1])]
-    set_sizes = np.array([len(own) for own in sets])
-    in_first, common = np.zeros(len(distinct), bool), np.empty(len(first), np.int64)
-    for pairs in np.split(np.arange(len(first)), starts_of_runs(first))[1:]:
-        own, others = sets[first[pairs[0]]], second[pairs]
-        in_first[own] = True
-        met = in_first.take(np.concatenate([sets[other] for other in others.tolist()]))
-        common[pairs] = np.add.reduceat(met, offsets_of(set_sizes[others])[:-1])
-        in_first[own] = False
-    return common / (set_sizes[first] + set_sizes[second] - common)
+def _for_each_row(docs: DataFrame, of_texts: DataFrame) -> DataFrame:
+    """Every row's ``node``, with what ``of_texts`` says about its text, if anything."""
+    rows = docs.select(document_key().alias("node"), _digest())
+    return join_groups(rows, materialize(of_texts), "digest", ["node"], "left")

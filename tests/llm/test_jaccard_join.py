@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from settlecast.llm import jaccard_join, queries
+from settlecast.llm import jaccard_join, queries, tile_search, tiles
 from settlecast.llm.components import connected_components
 from settlecast.llm.minhash import Similarity
 from settlecast.sources.small import small_frame
@@ -45,8 +45,8 @@ def test_the_query_equals_a_comparison_of_all_pairs(spark, sample_texts, folder_
 
 
 def test_large_groups_are_cut_into_tiles_without_losing_a_link(spread_out, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 8)
-    monkeypatch.setattr(jaccard_join, "PAIRS_AT_ONCE", 1000)
+    monkeypatch.setattr(tiles, "BLOCK_TEXTS", 8)
+    monkeypatch.setattr(tile_search, "PAIRS_AT_ONCE", 1000)
     monkeypatch.setattr("settlecast.llm.tasks.BLOCK_BYTES", 20_000)
     texts = [*family(1, 130), *family(2, 20), *[family(1, 1)[0]] * 80]
     random.Random(0).shuffle(texts)
@@ -71,6 +71,29 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(kept.collect()) == sorted([(5, text), (5, other), (2, ""), (3, "")])
 
 
+def test_dropping_skips_comparisons_but_finds_the_same_classes(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_TEXTS", 8)
+    texts = [*family(4, 150), *family(5, 6)]
+    random.Random(0).shuffle(texts)
+    kept = jaccard_join.drop_near_duplicates(documents(spark, texts)).collect()
+    firsts = [doc for doc, own_class, _ in classes_by_brute_force(texts) if doc == own_class]
+    assert sorted(row.doc_id for row in kept) == firsts
+
+
+def test_dropping_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_TEXTS", 16)
+    n_texts, tile_rows = 400, []
+
+    def count_and_search(members, *others):
+        tile_rows.append(members.count())
+        return tile_search.search_tiles(members, *others)
+
+    monkeypatch.setattr(jaccard_join, "search_tiles", count_and_search)
+    crowd = documents(spark, [f"{prose(9, 100)} visitor{n}" for n in range(n_texts)])
+    assert [row.doc_id for row in jaccard_join.drop_near_duplicates(crowd).collect()] == [0]
+    assert sum(tile_rows) < 1.1 * n_texts * Similarity().n_bands
+
+
 def test_signatures_agree_as_often_as_the_sets_overlap_and_pruning_follows():
     similarity, n_pairs = Similarity(shingle_words=1), 300
     for n_shared, expected_survivors in [(80, n_pairs), (40, 0)]:
@@ -85,7 +108,7 @@ def test_signatures_agree_as_often_as_the_sets_overlap_and_pruning_follows():
         assert agreement.mean() == pytest.approx(share, abs=0.01)
         assert agreement.var() == pytest.approx(share * (1 - share) / 160, rel=0.25)
         bands = np.zeros(len(texts), int)
-        left, _ = jaccard_join.surviving_pairs(signatures, bands, first, second, similarity)
+        left, _ = tile_search.surviving_pairs(signatures, bands, first, second, similarity)
         assert len(left) == expected_survivors
 
 
@@ -101,8 +124,8 @@ def test_the_pruning_bar_is_where_the_posterior_crosses_the_tolerance():
 
 
 def test_a_long_chain_and_a_hub_each_become_one_component(spark):
-    chain = random.Random(1).sample(range(40), 40)
+    chain = [*random.Random(1).sample(range(40), 40), *range(1000, 3000)]
     edges = [*itertools.pairwise(chain), *((300, leaf) for leaf in range(100, 300)), (500, 500)]
     table = small_frame(spark, [{"a": a, "b": b} for a, b in edges], "a long, b long")
-    expected = [(node, 0) for node in range(1, 40)] + [(node, 100) for node in range(101, 301)]
-    assert sorted(connected_components(table).collect()) == expected
+    expected = [(node, 0) for node in chain if node] + [(node, 100) for node in range(101, 301)]
+    assert sorted(connected_components(table).collect()) == sorted(expected)
