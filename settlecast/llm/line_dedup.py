@@ -7,7 +7,8 @@ segment can have moved to. Lines that meet are verified by banded bit-parallel e
 
 Everything is a DataFrame expression. The index holds hashes of distinct lines, and only lines that
 share a key with another are read again. Large buckets are cut into tiles, and the join is a
-semi-join, so pairs of lines are looked at but never produced.
+semi-join, so pairs of lines are looked at but never produced. Very many lines of one length that
+share a third of their characters without being near each other still take quadratic time.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from settlecast.errors import InvalidSettingError
 from settlecast.llm.edit_distance import MAX_EDITS, within_edits
-from settlecast.llm.expressions import document_key, let
+from settlecast.llm.expressions import document_key, let, single_bit
 from settlecast.llm.joins import join_groups, probably_among
 from settlecast.session import shuffle_width
 from settlecast.sources.scratch import materialize
@@ -25,6 +26,7 @@ LENGTH_STEP = 16
 
 # Each side of a tile has about this many lines at most.
 TILE_LINES = 256
+_TILE = ("key", "probe_block", "index_block")
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, min_near_chars: int = 20) -> DataFrame:
@@ -46,8 +48,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_near_chars: int = 20) -
     near = _near_repeats(docs, distinct, max_edits).withColumn("is_near", F.lit(True))
     judged = distinct.drop("keys").join(near.hint("shuffle_hash"), "place", "left")
     stays = F.when(F.isnull("is_near"), F.col("place")).alias("stays")
-    losing = judged.where((F.col("n_rows") > 1) | F.col("is_near")).select("digest", "n_rows", stays)
-    losing = materialize(losing)
+    losing = judged.where((F.col("n_rows") > 1) | F.col("is_near"))
+    losing = materialize(losing.select("digest", "n_rows", stays))
 
     likely = probably_among(lines.drop("line"), F.col("digest"), losing.select("digest"))
     occurrences = join_groups(likely, losing, "digest", ["place"])
@@ -57,9 +59,10 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_near_chars: int = 20) -
 
 def drop_repeated_lines(docs: DataFrame, max_edits: int = 2) -> DataFrame:
     """The same columns without the repeated lines, and without documents that lose every line."""
-    packed = dedup_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")), max_edits)
-    kept = packed.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines")))
-    return kept.select([name if name == "text" else F.col("row")[name].alias(name) for name in docs.columns])
+    packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    has_lines_left = (F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines"))
+    kept = dedup_lines(packed, max_edits).where(has_lines_left)
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def segment_keys(line: Column, max_edits: int, min_chars: int) -> Column:
@@ -107,46 +110,65 @@ def _has_content(line: Column) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank, with its ``place`` and a 128-bit ``digest``."""
     numbered = F.posexplode(_split(F.col("text"))).alias("number", "line")
-    lines = docs.select(document_key().alias("document"), numbered).where(_has_content(F.col("line")))
-    digest = F.struct(F.xxhash64("line"), F.xxhash64(F.lit(1), "line"))
-    return lines.select(F.struct("document", "number").alias("place"), digest.alias("digest"), "line")
+    lines = docs.select(document_key().alias("document"), numbered)
+    return lines.where(_has_content(F.col("line"))).select(
+        F.struct("document", "number").alias("place"),
+        F.struct(F.xxhash64("line"), F.xxhash64(F.lit(1), "line")).alias("digest"),
+        "line",
+    )
 
 
 def _near_repeats(docs: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
     """The first ``place`` of each distinct line that is near an earlier one."""
+    members = _bucket_members(docs, distinct, max_edits)
+
+    # A crowd of near repeats is settled in linear time, by the earliest line of its bucket.
+    crowded = members.where(F.col("n_rows") > TILE_LINES)
+    by_bucket = crowded.where("indexed").groupBy("key", "n_rows")
+    leaders = materialize(by_bucket.agg(F.min("own").alias("earlier")))
+    led = join_groups(crowded.select("key", "place", "own"), leaders, "key", ["place"])
+    settled = materialize(led.where(_repeats_earlier(max_edits)).select("place").distinct())
+
+    # A tile pairs one block of a bucket's other probing lines with one block of its indexed lines.
+    unsettled = members.join(settled.hint("merge"), "place", "left_anti")
+    probe = _tiled(unsettled, "probe_block", "index_block").alias("probe")
+    index = _tiled(members.where("indexed"), "index_block", "probe_block")
+    index = index.select(*_TILE, F.col("own").alias("earlier")).alias("index")
+    same_tile = [F.col(f"probe.{name}") == F.col(f"index.{name}") for name in _TILE]
+    found = probe.join(index.hint("merge"), [*same_tile, _repeats_earlier(max_edits)], "left_semi")
+    return found.select("place").union(settled).distinct()
+
+
+def _bucket_members(docs: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
+    """The lines under each key that has an indexed line and another one, described in ``own``."""
     entries = distinct.select("place", F.posexplode("keys").alias("rank", "key")).select(
         "place", "key", (F.col("rank") <= max_edits).alias("indexed")
     )
-    sizes = entries.groupBy("key").agg(F.count("*").alias("n_rows"), F.count_if("indexed").alias("n_indexed"))
-    shared = materialize(sizes.where((F.col("n_rows") > 1) & (F.col("n_indexed") > 0)))
+    counts = F.count("*").alias("n_rows"), F.count_if("indexed").alias("n_indexed")
+    shared = materialize(entries.groupBy("key").agg(*counts).where("n_rows > 1 AND n_indexed > 0"))
     likely = probably_among(entries, F.col("key"), shared.select("key"))
     members = materialize(join_groups(likely, shared, "key", ["place"]))
 
-    holders = probably_among(docs.select("doc_id", "text"), document_key(), members.select("place.document"))
+    texts = docs.select("doc_id", "text")
+    holders = probably_among(texts, document_key(), members.select("place.document"))
     fetched = probably_among(_lines(holders), F.col("place"), members.select("place"))
-    texts = fetched.select("place", "line").distinct()
-    described = texts.withColumns({"length": F.length("line"), "parity": _parity(F.col("line"))})
-    members = materialize(members.join(described.hint("merge"), "place"))
-
-    # A tile pairs one block of a bucket's probing lines with one block of its indexed lines.
-    probe = _tiled(members, "probe_block", "index_block").alias("probe")
-    index = _tiled(members.where("indexed"), "index_block", "probe_block").alias("index")
-    tile = [F.col(f"probe.{name}") == F.col(f"index.{name}") for name in _TILE]
-    gap = F.abs(F.col("probe.length") - F.col("index.length"))
-    flipped = F.bit_count(F.col("probe.parity").bitwiseXOR(F.col("index.parity")))
-    possible = (gap <= max_edits) & (flipped + gap <= 2 * max_edits)
-    is_near = F.when(
-        possible & (F.col("index.place") < F.col("probe.place")),
-        within_edits(F.col("index.line"), F.col("probe.line"), max_edits),
-    )
-    return probe.join(index.hint("merge"), [*tile, is_near], "left_semi").select("place").distinct()
+    sketch = F.length("line").alias("length"), _parity(F.col("line")).alias("parity")
+    own = F.struct("place", "line", *sketch).alias("own")
+    described = fetched.select("place", "line").distinct().select("place", own)
+    return materialize(members.join(described.hint("merge"), "place"))
 
 
-_TILE = ("key", "probe_block", "index_block")
+def _repeats_earlier(max_edits: int) -> Column:
+    """Whether the line ``earlier`` does come before the line ``own``, and is near it."""
+    own, earlier = F.col("own"), F.col("earlier")
+    gap = F.abs(own["length"] - earlier["length"])
+    flipped = F.bit_count(own.parity.bitwiseXOR(earlier.parity))
+    possible = (gap <= max_edits) & (flipped + gap <= 2 * max_edits) & (earlier.place < own.place)
+    return F.when(possible, within_edits(earlier.line, own.line, max_edits))
 
 
 def _tiled(members: DataFrame, own: str, every: str) -> DataFrame:
-    """Put each line in one block of its ``own`` side, and send it to ``every`` block of the other."""
+    """Put a line in one block of its ``own`` side, and send it to ``every`` block of the other."""
     n_blocks = {
         "probe_block": F.ceil(F.col("n_rows") / TILE_LINES),
         "index_block": F.ceil(F.col("n_indexed") / TILE_LINES),
@@ -163,7 +185,7 @@ def _parity(line: Column) -> Column:
     """
 
     def flip(bits: Column, character: Column) -> Column:
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character)))
+        return bits.bitwiseXOR(single_bit(F.ascii(character)))
 
     return F.aggregate(F.split(line, ""), F.lit(0).cast("long"), flip)
 
@@ -180,9 +202,10 @@ def _without(docs: DataFrame, removals: DataFrame) -> DataFrame:
     )
     text = F.col("row.text")
     cleaned = F.when(F.isnull("gone"), text).otherwise(let(_split(text), rebuild))
+    with_content = F.filter(_split(text), _has_content)
     counted = rows.join(removals.hint("shuffle_hash"), "document", "left").select(
         F.col("row").withField("text", cleaned).alias("row"),
-        F.zeroifnull(F.array_size(F.filter(_split(text), _has_content))).cast("long").alias("n_lines"),
+        F.zeroifnull(F.array_size(with_content)).cast("long").alias("n_lines"),
         F.zeroifnull(F.array_size("gone")).cast("long").alias("n_removed"),
     )
     return counted.select("row.*", "n_lines", "n_removed")
