@@ -94,7 +94,8 @@ def test_features_at_a_moment_are_those_of_the_trades_before_it(spark, awkward,
     data = Exports(spark, awkward)
     opened, closed = (F.unix_micros(f"{end}_time").cast("decimal(30)") for end in ("open", "close"))
     lived = data.markets.where(closed > opened)
-    moments = lived.select("ticker", F.floor(opened + (closed - opened) * pct / 100).alias("moment"))
+    moment = F.floor(opened + (closed - opened) * pct / 100)
+    moments = lived.select("ticker", moment.alias("moment"))
     before = data.trades.join(moments, "ticker").where("unix_micros(created_time) < moment")
     expected = market_features(lived, before)
     replayed = features_at(data.markets, data.trades, (50, 70, 90)).where(F.col("pct") == pct)

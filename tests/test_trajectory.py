@@ -12,7 +12,7 @@ from settlecast.settings import TRAJECTORY_CUTOFF
 from settlecast.sources import schemas
 from settlecast.sources.scratch import materialize
 from settlecast.sources.small import small_frame
-from tests.support import START, assert_same_rows, by_key, frame, markets_of, rules_of, trades_of
+from tests.support import START, assert_same_rows, by_key, markets_of, rules_of, trades_of
 from tests.worked_example import MARKETS, RULES, TRADES
 
 
