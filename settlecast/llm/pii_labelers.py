@@ -112,19 +112,20 @@ def by_format(span: Candidate, _: Gazetteers) -> int:
 
 
 def by_listed_entry(span: Candidate, lists: Gazetteers) -> int:
-    """Whether the span has a known given name, street type, card issuer or bank country."""
+    """Whether the span has a known given name, street type, card issuer or bank country.
+
+    Many numbers start like an account by chance, so the last two can only speak against a span.
+    """
     match span.kind:
         case "name":
-            listed = span.words[0] in lists.given_names
+            return YES if span.words[0] in lists.given_names else NO
         case "address":
-            listed = not lists.street_types.isdisjoint(span.words)
-        case "card":
-            listed = span.value.startswith(CARD_ISSUERS)
-        case "iban":
-            listed = span.words[0] in lists.bank_countries
-        case _:
-            return ABSTAIN
-    return YES if listed else NO
+            return NO if lists.street_types.isdisjoint(span.words) else YES
+        case "card" if not span.value.startswith(CARD_ISSUERS):
+            return NO
+        case "iban" if span.words[0] not in lists.bank_countries:
+            return NO
+    return ABSTAIN
 
 
 def by_listed_ending(span: Candidate, lists: Gazetteers) -> int:

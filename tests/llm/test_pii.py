@@ -95,6 +95,14 @@ def test_the_classifier_is_right_on_held_out_sentences(spark):
     assert sum(right) >= 0.97 * len(texts)
 
 
+def test_a_number_that_only_starts_like_a_card_is_left_alone(spark):
+    draw = random.Random(12)
+    numbers = [str(draw.randrange(4 * 10**15, 5 * 10**15)) for _ in range(300)]
+    docs = documents(spark, [f"{number} and Of The rest" for number in numbers])
+    found = in_order(pii.find_pii(docs, pii.train_pii_model(docs)), "pii")
+    assert list(map(bool, found)) == list(map(is_card, numbers))
+
+
 def test_certain_spans_are_masked_even_by_a_model_of_nothing(spark):
     model = pii.train_pii_model(documents(spark, []))
     docs = documents(spark, ["é 10.0.0.1@host.example or +1 202 555 0143, John Smith", None])
