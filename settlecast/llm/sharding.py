@@ -79,7 +79,7 @@ def assign_shards(
 
     Rows with the same id, or without one, share a shard. Slots follow a hash of the columns
     ``shuffle_by``, so a shard is read in a repeatable shuffled order. Rows that are equal in them
-    take neighbouring slots in no particular order; where ids repeat a lot, name the text too.
+    take neighbouring slots in the order of their texts; where ids repeat a lot, name the text too.
 
     No task sorts a whole shard. The leading bits of the hash cut each shard into slices; rows are
     numbered within their slice and shifted by the sizes of the slices before it.
@@ -98,7 +98,8 @@ def assign_shards(
     offset = F.sum("count").over(Window.partitionBy("shard").orderBy("slice")) - F.col("count")
     one_row_per_slice = F.broadcast(sizes.select("shard", "slice", offset.alias("offset")))
 
-    within = Window.partitionBy("shard", "slice").orderBy("turn", "row.doc_id")
+    ties = [f"row.{name}" for name in ("doc_id", "text") if name in docs.columns]
+    within = Window.partitionBy("shard", "slice").orderBy("turn", *ties)
     slot = F.col("offset") + F.row_number().over(within) - 1
     joined = placed.join(one_row_per_slice, ["shard", "slice"])
     return joined.select("row.*", "shard", slot.alias("slot"))
