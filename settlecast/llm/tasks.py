@@ -15,6 +15,8 @@ from pyspark.sql.types import StructField, StructType
 # The arrays made from a block take some twenty times its size, so this bounds a worker's memory.
 BLOCK_BYTES = 4 * 2**20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Value = TypeVar("Value")
 
 
@@ -31,6 +33,15 @@ def per_worker(spark: SparkSession, value: Value) -> Callable[[], Value]:
     return get
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark send about a block at a time, unless the session has a limit of its own.
+
+    By default a batch of texts reaches 64 MB, and is held several times over outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BLOCK_BYTES)
+
+
 def whole_text(name: str = "text") -> Column:
     """A column of texts as valid UTF-8, and empty where it is null."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
@@ -59,6 +70,7 @@ def with_computed(
 
     Columns travel under their positions, so no name of the caller's can get in the way.
     """
+    keep_batches_small(rows.sparkSession)
     added = StructType.fromDDL(fields)
     types = to_arrow_schema(added).types
     paired = rows.select(source, "*").drop(*added.names)
