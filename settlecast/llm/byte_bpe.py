@@ -7,6 +7,9 @@ pair, and a merge costs three point updates: the pair before, the pair after and
 
 Nothing is shuffled. Within a block of texts each distinct piece is merged once, and the trees of
 pieces of similar length advance side by side as rows of one array.
+
+Letters and digits are those of the ``regex`` package. Characters so new that tiktoken's Unicode
+tables lack them can be split differently.
 """
 
 import base64

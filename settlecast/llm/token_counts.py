@@ -8,6 +8,10 @@ That few bytes are ever unsettled follows from a property of BPE: cut a tokeniza
 boundary, and both sides are tokenized as they would be alone. However a word goes on, its token at
 the present end begins where the remaining bytes start some token of the vocabulary. If the
 tokenizations up to all those places agree on the first token, that token is settled.
+
+Transitions are compiled as they are first needed, so varied text is slow until a worker has seen
+some. Case, normal form and letters follow the Unicode tables of Python and the ``regex`` package,
+which differ from those of the tokenizers library on some recently added characters.
 """
 
 import bisect
