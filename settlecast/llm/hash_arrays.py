@@ -19,6 +19,9 @@ from settlecast.llm.words import hash_columns
 
 HASHES_PER_BUCKET = 16
 
+# A process can map only some 65,000 files, so a table lets go of a shard beyond this many.
+MAX_MAPPED_SHARDS = 8_000
+
 
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     """The shard that each hash belongs to."""
@@ -94,6 +97,8 @@ class HashTable:
         hashes, counts = hashes[by_shard], np.zeros((len(hashes), self._width), np.int64)
         for number in self._paths.keys() & np.flatnonzero(np.diff(edges)).tolist():
             if number not in self._shards:
+                if len(self._shards) >= MAX_MAPPED_SHARDS:
+                    self._shards.popitem()
                 self._shards[number] = Shard.mapped(self._paths[number])
             asked = slice(edges[number], edges[number + 1])
             counts[asked] = self._shards[number].look_up(hashes[asked], self._width)

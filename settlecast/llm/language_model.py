@@ -10,18 +10,20 @@ are one more token, which gets its probability from the uniform distribution bel
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlecast.errors import InvalidSettingError, MissingInputError
+from settlecast.functions.arithmetic import total
 from settlecast.llm import ngram_counts
 from settlecast.llm.hash_arrays import HashTable
 from settlecast.llm.ngram_counts import BEGIN, NGRAM_WIDTH, WORD_WIDTH, CountTable
@@ -70,7 +72,8 @@ def train_model(docs: DataFrame, path: str, order: int = 3) -> NgramModel:
         raise InvalidSettingError("the order of an n-gram model is at least 1")
     spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
     folder = qualified(spark, child(path, f"counts-{uuid.uuid4().hex}"))
-    model = NgramModel(folder, docs.count(), ngram_counts.count_words(texts, folder))
+    n_texts, n_bytes = docs.agg(F.count("*"), total(F.octet_length("text"))).first()
+    model = NgramModel(folder, n_texts, ngram_counts.count_words(texts, n_bytes, folder))
     reader = _share(spark, model)
     levels = ngram_counts.count_ngrams(texts, lambda: reader().words, model.n_tokens, order, folder)
     model = replace(model, levels=levels)
@@ -149,13 +152,16 @@ class _Reader:
         context_places = np.zeros_like(targets)
         for n_before, (level, table) in enumerate(zip(model.levels, self.levels)):
             taken = discounts(level.count_of_counts)
-            total = contexts[:, 1].take(context_places)
+            seen = contexts[:, 1].take(context_places)
             freed = sum(contexts[:, 1 + n] * taken[n] for n in (1, 2, 3)).take(context_places)
-            found = table.look_up(hash_columns(windows(stream, n_before + 1)))
-            count = found[:, 0].take(targets - n_before)
+            hashes = hash_columns(windows(stream, n_before + 1))
+            # Single words repeat so often that it pays to look each up once.
+            places, hashes = (np.arange(len(hashes)), hashes) if n_before else pd.factorize(hashes)
+            found = table.look_up(hashes)
+            count = found[:, 0].take(places.take(targets - n_before))
             kept = count - taken.take(count, mode="clip")
-            np.divide(kept + freed * chances, total, out=chances, where=total > 0)
-            contexts, context_places = found, targets - n_before - 1
+            np.divide(kept + freed * chances, seen, out=chances, where=seen > 0)
+            contexts, context_places = found, places.take(targets - n_before - 1)
         return chances
 
     def _folder(self) -> str:
@@ -164,7 +170,7 @@ class _Reader:
         return SparkFiles.getRootDirectory()
 
 
-def _share(spark: SparkSession, model: NgramModel):
+def _share(spark: SparkSession, model: NgramModel) -> Callable[[], _Reader]:
     """Files in a remote store cannot be mapped, so Spark fetches them to each executor's disk."""
     if not model.is_mounted:
         for table in (model.words, *model.levels):

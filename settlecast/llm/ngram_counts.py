@@ -3,8 +3,7 @@
 A first pass counts words and numbers them. A second counts the n-grams of the highest order, and
 each order's counts are shuffled once more to give those of the order below. Every shuffle is keyed
 by the hash of a whole n-gram and follows a count within the task, so a frequent word or phrase
-weighs on no shard. Counts travel as compressed parcels, one for each block of text and shard: a
-Spark row for each n-gram would be several times the size of the corpus.
+weighs on no shard.
 """
 
 import math
@@ -17,13 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 
 from settlecast.llm.hash_arrays import HashTable, Shard, shard_of
-from settlecast.llm.tasks import blocks_of, offsets_of
-from settlecast.llm.words import Words, hash_columns, starts_of_runs, windows
+from settlecast.llm.parcels import add_up, pack, unpack
+from settlecast.llm.tasks import blocks_of, keep_batches_small
+from settlecast.llm.words import Words, hash_columns, windows
 from settlecast.session import shuffle_width
 
 # A shard is merged in memory, which takes some 200 bytes for each of its tokens.
 TOKENS_PER_SHARD = 1_000_000
 
+# Most words repeat within a block, so a shard of the vocabulary serves far more text.
+TEXT_BYTES_PER_WORD_SHARD = 32 * 2**20
+
 UNKNOWN, BEGIN, END, FIRST_WORD = range(4)
 
 # An n-gram has its count; and as a context, the sum of its extensions' counts and how many of them
@@ -73,28 +76,29 @@ def model_words(texts: pa.Array) -> Words:
 
 def token_stream(words: Words, ids: np.ndarray, order: int) -> np.ndarray:
     """The texts in a row, each between ``order - 1`` of ``BEGIN`` and one ``END``."""
-    stream = np.full(len(words.codes) + order * words.n_texts, BEGIN, np.int64)
+    stream = np.full(len(words.codes) + order * words.n_texts, BEGIN, ids.dtype)
     stream[np.arange(len(words.codes)) + order * words.owners + order - 1] = ids[words.codes]
     stream[np.cumsum(words.counts() + order) - 1] = END
     return stream
 
 
-def count_words(texts: DataFrame, folder: str) -> CountTable:
+def count_words(texts: DataFrame, n_bytes: int, folder: str) -> CountTable:
     """Count and number the words of a column of texts. Frequent words get the low numbers."""
-    n_shards = shuffle_width(texts.sparkSession)
+    n_shards = _shard_count(texts, n_bytes / TEXT_BYTES_PER_WORD_SHARD)
 
     def count_block(block: pa.Array) -> list[dict]:
         words = model_words(block)
-        counts = np.bincount(words.codes, minlength=len(words.spellings))
+        counts = np.bincount(words.codes, minlength=len(words.spellings)).astype(np.uint64)
         hashes, counts = words.spelling_hashes()[counts > 0], counts[counts > 0]
-        return _parcels(shard_of(hashes, n_shards), np.stack([counts, hashes.view(np.int64)]))
+        return pack(shard_of(hashes, n_shards), np.column_stack([counts, hashes]))
 
     def merge(group: pa.Table) -> pa.Table:
         shard = group["shard"][0].as_py()
-        counts, hashes = _unpack(group, 2)
-        _, hashes, (counts,) = _add_up(hashes.view(np.uint64), counts[None])
-        ids = np.empty_like(counts)
-        ids[np.argsort(-counts, kind="stable")] = np.arange(len(ids)) * n_shards + shard + FIRST_WORD
+        counted = unpack(group, 2, np.uint64)
+        hashes, kept = add_up(counted[:, 1].copy(), counted, range(1))
+        counts = counted[kept, 0].astype(np.int64)
+        ranks = np.argsort(np.argsort(-counts, kind="stable"))
+        ids = FIRST_WORD + ranks * n_shards + shard
         stored = Shard.of(hashes, np.column_stack([counts, ids]), np.uint64)
         return pa.Table.from_pylist([_receipt(shard, 0, stored.save(folder), counts)], _ARROW_ROWS)
 
@@ -110,32 +114,37 @@ def count_ngrams(
     The highest order has plain counts. Below it, an n-gram counts once for each different word that
     it follows.
     """
-    n_shards = max(shuffle_width(texts.sparkSession), math.ceil(n_tokens / TOKENS_PER_SHARD))
+    n_shards = _shard_count(texts, n_tokens / TOKENS_PER_SHARD)
+    number_type = np.uint32 if n_tokens < 2**30 else np.uint64
 
-    def send(ngrams: np.ndarray, counts: np.ndarray) -> list[dict]:
-        kept, hashes, counts = _add_up(hash_columns(ngrams), counts)
-        return _parcels(shard_of(hashes, n_shards), np.vstack([ngrams.take(kept, axis=1), counts]))
+    # A row of ``counted`` has the ``level`` words of an n-gram, and then its counts.
+    def send(counted: np.ndarray, level: int) -> list[dict]:
+        hashes, is_kept = hash_columns(counted.T[:level]), np.zeros(len(counted), bool)
+        is_kept[add_up(hashes, counted, range(level, counted.shape[1]))[1]] = True
+        return pack(shard_of(hashes[is_kept], n_shards), counted.compress(is_kept, axis=0))
 
     def count_block(block: pa.Array) -> list[dict]:
         words = model_words(block)
-        stream = token_stream(words, vocabulary().look_up(words.spelling_hashes())[:, 1], order)
-        ngrams = np.stack(windows(stream, order)).compress(stream[order - 1 :] != BEGIN, axis=1)
-        return send(ngrams, np.ones_like(ngrams[:1]))
+        ids = vocabulary().look_up(words.spelling_hashes())[:, 1]
+        *context, last = windows(token_stream(words, ids.astype(number_type), order), order)
+        counted = np.column_stack([*context, last, np.ones_like(last)])
+        return send(counted.compress(last != BEGIN, axis=0), order)
 
     def merger(level: int) -> Callable[[pa.Table], pa.Table]:
+        width = 1 if level == order else NGRAM_WIDTH
+
         def merge(group: pa.Table) -> pa.Table:
-            is_receipt = group["parcel"].is_null()
-            rows, parcels = group.filter(is_receipt).to_pylist(), group.filter(pc.invert(is_receipt))
+            rows = group.filter(group["parcel"].is_null()).to_pylist()
+            parcels = group.filter(group["parcel"].is_valid())
             if len(parcels):
-                width = 1 if level == order else NGRAM_WIDTH
-                ngrams, counts = np.split(_unpack(parcels, level + width), [level])
-                kept, hashes, counts = _add_up(hash_columns(ngrams), counts)
-                file = Shard.of(hashes, counts.T, np.uint32).save(folder)
-                rows.append(_receipt(group["shard"][0].as_py(), level, file, counts[0]))
-                seen = counts[0] > 0
-                ngrams, counts = ngrams.take(kept[seen], axis=1), counts[0, seen]
-                if level > 1 and seen.any():
-                    rows += send(*_lower_order(ngrams, counts))
+                counted = unpack(parcels, level + width, number_type)
+                hashes = hash_columns(counted.T[:level])
+                hashes, kept = add_up(hashes, counted, range(level, level + width))
+                counted = counted.take(kept, axis=0)
+                file = Shard.of(hashes, counted[:, level:], np.uint32).save(folder)
+                rows.append(_receipt(group["shard"][0].as_py(), level, file, counted[:, level]))
+                if level > 1:
+                    rows += send(_lower_order(counted, level), level - 1)
             return pa.Table.from_pylist(rows, _ARROW_ROWS)
 
         return merge
@@ -150,52 +159,26 @@ def count_ngrams(
     ]
 
 
-def _lower_order(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _shard_count(texts: DataFrame, needed: float) -> int:
+    return max(shuffle_width(texts.sparkSession), math.ceil(needed))
+
+
+def _lower_order(counted: np.ndarray, level: int) -> np.ndarray:
     """What distinct n-grams add to their suffixes, and to their contexts."""
-    added = np.zeros((NGRAM_WIDTH, 2, len(counts)), np.min_scalar_type(counts.max()))
-    added[0, 0] = 1
-    added[1:, 1] = counts, counts == 1, counts == 2, counts > 2
-    return np.hstack([ngrams[1:], ngrams[:-1]]), added.reshape(NGRAM_WIDTH, -1)
-
-
-def _add_up(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each distinct hash in order: one place where it stands, itself, and its summed counts."""
-    in_order = np.argsort(hashes)
-    firsts = starts_of_runs(hashes[in_order])
-    sums = np.empty((len(counts), len(firsts)), np.int64)
-    for row, summed in zip(counts, sums):
-        summed[:] = np.diff(offsets_of(row[in_order])[np.append(firsts, len(hashes))])
-    return in_order[firsts], hashes[in_order[firsts]], sums
-
-
-def _parcels(shards: np.ndarray, columns: np.ndarray) -> list[dict]:
-    """One parcel per shard. Sorted on the first column and laid out byte by byte, it packs well."""
-    in_order = np.argsort(shards.astype(np.int64) << 32 | columns[0] & 0xFFFFFFFF)
-    parcels = []
-    for members in np.split(in_order, starts_of_runs(shards[in_order]))[1:]:
-        values = columns.take(members, axis=1)
-        values[0] = np.diff(values[0], prepend=0)
-        planes = values.view(np.uint8).reshape(len(values), -1, 8).transpose(0, 2, 1)
-        packed = pa.compress(planes.tobytes(), "zstd", asbytes=True)
-        parcels.append({"shard": int(shards[members[0]]), "n_rows": len(members), "parcel": packed})
-    return parcels
-
-
-def _unpack(parcels: pa.Table, n_columns: int) -> np.ndarray:
-    edges = offsets_of(parcels["n_rows"].to_numpy())
-    columns = np.empty((n_columns, edges[-1]), np.int64)
-    as_bytes = columns.view(np.uint8).reshape(n_columns, -1, 8)
-    for parcel, start, end in zip(parcels["parcel"], edges, edges[1:]):
-        planes = pa.decompress(parcel.as_buffer(), n_columns * 8 * (end - start), "zstd")
-        planes = np.frombuffer(planes, np.uint8).reshape(n_columns, 8, -1)
-        as_bytes[:, start:end] = planes.transpose(0, 2, 1)
-        columns[0, start:end] = np.cumsum(columns[0, start:end])
-    return columns
+    seen = counted.compress(counted[:, level] > 0, axis=0)
+    *words, count = seen.T[: level + 1]
+    added = np.zeros((2, len(seen), level - 1 + NGRAM_WIDTH), seen.dtype)
+    of_suffix = [*words[1:], 1]
+    of_context = [*words[:-1], 0, count, count == 1, count == 2, count > 2]
+    for rows, columns in zip(added, (of_suffix, of_context)):
+        for place, column in enumerate(columns):
+            rows[:, place] = column
+    return added.reshape(-1, added.shape[2])
 
 
 def _receipt(shard: int, level: int, file: str, counts: np.ndarray) -> dict:
-    spread = np.bincount(np.minimum(counts, 5), minlength=6)[1:]
-    return {"shard": shard, "level": level, "file": file, "tally": [counts.sum(), *spread]}
+    spread = np.bincount(np.minimum(counts, 5).astype(np.uint8), minlength=6)[1:]
+    return {"shard": shard, "level": level, "file": file, "tally": [int(counts.sum()), *spread]}
 
 
 def _map_blocks(texts: DataFrame, count_block: Callable[[pa.Array], list[dict]]) -> DataFrame:
@@ -203,6 +186,7 @@ def _map_blocks(texts: DataFrame, count_block: Callable[[pa.Array], list[dict]])
         for block in blocks_of(batches):
             yield pa.RecordBatch.from_pylist(count_block(block.column(0)), _ARROW_ROWS)
 
+    keep_batches_small(texts.sparkSession)
     return texts.mapInArrow(count, _ROWS)
 
 
