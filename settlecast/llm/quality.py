@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from settlecast.errors import InvalidSettingError
 from settlecast.llm.binomial import binomial_cdf
+from settlecast.llm.joins import probably_among
 from settlecast.llm.tasks import whole_text, with_computed
 from settlecast.llm.words import Words, hash_columns, windows
 from settlecast.sources.scratch import materialize
@@ -141,7 +142,9 @@ def calibrate(
     rated = labels.where(F.col("quality").isin(0, 1))
     verdicts = rated.groupBy("doc_id").agg((F.max("quality") == 1).alias("good"))
     narrow = docs.select("doc_id", "text", F.col(stratum).cast("string").alias("stratum"))
-    passing = measure_texts(narrow).where(~F.col("base_failed"))
+    doc_id = F.col("doc_id").cast("string")
+    likely_labelled = probably_among(narrow, doc_id, rated.select(doc_id))
+    passing = measure_texts(likely_labelled).where(~F.col("base_failed"))
     first_level = F.array_min(F.array(*(rule.first_rejecting_level() for rule in rules)))
     holdout = passing.select("doc_id", "stratum", first_level.alias("level")).distinct()
     labelled = holdout.join(verdicts, "doc_id")
