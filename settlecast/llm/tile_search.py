@@ -37,7 +37,7 @@ def search_tiles(
         _map_tiles(
             members.select("signature", "tile", "side", "band", "node", "n_rows"),
             "side",
-            lambda tiles: _prune(tiles, similarity),
+            lambda batch: _prune(batch, similarity),
             f"tile long, seat long, node {node}, n_rows long, partners array<int>",
         )
     )
@@ -48,7 +48,7 @@ def search_tiles(
     return _map_tiles(
         candidates.join(fetched.hint("merge"), "node").select("text", *candidates.columns),
         "seat",
-        lambda tiles: _verify(tiles, similarity),
+        lambda batch: _verify(batch, similarity),
         f"node {node}, hub {node}, n_linked_rows long, "
         f"links array<struct<other: {node}, jaccard: double>>",
     )
