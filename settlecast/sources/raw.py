@@ -52,6 +52,9 @@ class Export:
         Numbers of another width are converted, further columns are ignored, and times stored
         without a zone are taken as UTC whatever the session's zone is.
         """
+        files = self._as_stored(spark, path)
+        if files.schema == self.schema:
+            return files
         return self.conform(spark.read.schema(self.readable_schema(spark, path)).parquet(str(path)))
 
     def read_strictly(self, spark: SparkSession, path: str) -> DataFrame:
