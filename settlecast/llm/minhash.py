@@ -18,8 +18,8 @@ class Similarity:
 
     The other settings steer the search. Texts are candidates if their signatures agree in one of
     ``n_bands`` bands of ``band_size`` values, and are given up once the probability that they are
-    similar falls below ``tolerance``. The defaults miss about one in 20,000 pairs that are exactly
-    on the threshold, and fewer than one in ten million at 0.85.
+    similar falls below ``tolerance``. The defaults miss about one in 40,000 pairs that are exactly
+    on the threshold, and one in two million at 0.85.
     """
 
     threshold: float = 0.8
