@@ -14,5 +14,5 @@ def ticker_bucket() -> Column:
 
 def bucketed(rows: DataFrame) -> DataFrame:
     """Rows with their bucket, in an order that lets Parquet skip the pages of other buckets."""
-    gathered = rows.withColumn(BUCKET, ticker_bucket()).hint("rebalance", BUCKET)
+    gathered = rows.withColumn(BUCKET, ticker_bucket()).repartition(BUCKET)
     return gathered.sortWithinPartitions(BUCKET)
