@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The filter before the sort leaves this many more rows, so that chance cannot starve a tiny sample.
+SPARE_ROWS = 64
+
 
 def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` distinct rows, chosen by their hash and so alike in any partitioning.
+    """The ``max_rows`` distinct rows with the lowest hashes, however they repeat or are laid out.
 
-    A filter first leaves about twice as many as wanted, so that no task sorts more than that.
+    A filter first leaves about twice as many distinct rows as wanted, so no task sorts more.
     """
     draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 11) / 2**53
-    thinned = rows.where(draw * rows.count() < 2 * max_rows)
+    (n_distinct,) = rows.agg(F.approx_count_distinct(draw)).first()
+    thinned = rows.where(draw * n_distinct < 2 * max_rows + SPARE_ROWS)
     return thinned.distinct().orderBy(draw).limit(max_rows)

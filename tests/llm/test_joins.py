@@ -34,3 +34,15 @@ def test_a_sample_keeps_its_bound_and_ignores_the_partitioning(spark):
     one, other = (bounded_sample(rows, 50).collect() for rows in layouts)
     assert one == other and len(one) == 50
     assert bounded_sample(spark.range(30), 50).count() == 30
+
+
+def test_repeated_rows_do_not_shrink_a_sample(spark):
+    distinct = spark.range(200)
+    repeated = spark.range(N_ROWS).selectExpr("id % 200 AS id")
+    assert bounded_sample(repeated, 50).collect() == bounded_sample(distinct, 50).collect()
+
+
+@pytest.mark.parametrize("max_rows", [1, 2, 3])
+def test_a_tiny_sample_is_full(spark, max_rows):
+    tables = (spark.range(first, first + 1000) for first in range(0, 8000, 1000))
+    assert {bounded_sample(rows, max_rows).count() for rows in tables} == {max_rows}
