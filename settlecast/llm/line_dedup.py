@@ -6,9 +6,13 @@ line probes the index only for lengths near its own, and only with the few subst
 segment can have moved to. Lines that meet are verified by banded bit-parallel edit distance.
 
 Everything is a DataFrame expression. The index holds hashes of distinct lines, and only lines that
-share a key with another are read again. Large buckets are cut into tiles, and the join is a
-semi-join, so pairs of lines are looked at but never produced. Very many lines of one length that
-share a third of their characters without being near each other still take quadratic time.
+share a key with another are read again. A segment that very many lines share makes a *crowd*, which
+is dealt with in three steps that lose no pair:
+
+1. Lines that are near the crowd's earliest line are settled by that one comparison.
+2. The crowd is split by keys that depend on the whole line, which parts the lines of a template.
+3. What is still large is cut into tiles and semi-joined, so pairs are looked at but never produced.
+   This last step is quadratic in the lines of a template that differ in only a few characters.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -99,6 +103,23 @@ def segment_keys(line: Column, max_edits: int, min_chars: int) -> Column:
     return let(F.length(line), of_length)
 
 
+def class_keys(line: Column, max_edits: int) -> Column:
+    """Hashes of what is left of a line when only one class of characters is kept, for each class.
+
+    An edit touches two classes at most. So of ``2 * max_edits + 1`` classes, one is the same in two
+    lines that are near each other, wherever the edits lie.
+    """
+    n_classes = 2 * max_edits + 1
+
+    def of_codes(codes: Column) -> Column:
+        def key(number: Column) -> Column:
+            return F.xxhash64(number, F.filter(codes, lambda code: code % n_classes == number))
+
+        return F.transform(F.sequence(F.lit(0), F.lit(n_classes - 1)), key)
+
+    return let(F.transform(F.split(line, ""), lambda character: F.ascii(character)), of_codes)
+
+
 def _split(text: Column) -> Column:
     return F.split(text, "\n")
 
@@ -120,34 +141,59 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _near_repeats(docs: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
     """The first ``place`` of each distinct line that is near an earlier one."""
-    members = _bucket_members(docs, distinct, max_edits)
-
-    # A crowd of near repeats is settled in linear time, by the earliest line of its bucket.
-    crowded = members.where(F.col("n_rows") > TILE_LINES)
-    by_bucket = crowded.where("indexed").groupBy("key", "n_rows")
+    members, is_crowded = _bucket_members(docs, distinct, max_edits), F.col("n_rows") > TILE_LINES
+    crowded, others = members.where(is_crowded), members.where(~is_crowded)
+    if crowded.isEmpty():
+        return _near_in_tiles(others, max_edits).distinct()
+    settled = _near_the_earliest(crowded, max_edits)
+    buckets = others.unionByName(_split_crowds(crowded, settled, max_edits))
+    return _near_in_tiles(buckets, max_edits).union(settled).distinct()
+
+
+def _near_the_earliest(members: DataFrame, max_edits: int) -> DataFrame:
+    """The places of the lines that are near the earliest indexed line of one of their buckets."""
+    by_bucket = members.where("indexed").groupBy("key", "n_rows")
     leaders = materialize(by_bucket.agg(F.min("own").alias("earlier")))
-    led = join_groups(crowded.select("key", "place", "own"), leaders, "key", ["place"])
-    settled = materialize(led.where(_repeats_earlier(max_edits)).select("place").distinct())
+    led = join_groups(members.select("key", "place", "own"), leaders, "key", ["place"])
+    return materialize(led.where(_repeats_earlier(max_edits)).select("place").distinct())
+
+
+def _split_crowds(crowded: DataFrame, settled: DataFrame, max_edits: int) -> DataFrame:
+    """Smaller buckets, by ``class_keys``. Settled lines stay in the index but probe no more."""
+    marked = crowded.join(settled.withColumn("settled", F.lit(True)).hint("merge"), "place", "left")
+    keys = F.transform(class_keys(F.col("own.line"), max_edits), lambda key: F.xxhash64("key", key))
+    probes = F.isnull("settled").alias("probes")
+    lines = materialize(marked.select("place", "own", "indexed", probes, keys.alias("keys")))
+    return _in_shared_buckets(lines.withColumn("key", F.explode("keys")).drop("keys"))
+
 
-    # A tile pairs one block of a bucket's other probing lines with one block of its indexed lines.
-    unsettled = members.join(settled.hint("merge"), "place", "left_anti")
-    probe = _tiled(unsettled, "probe_block", "index_block").alias("probe")
+def _near_in_tiles(members: DataFrame, max_edits: int) -> DataFrame:
+    """A tile pairs one block of a bucket's probing lines with one block of its indexed lines."""
+    probe = _tiled(members.where("probes"), "probe_block", "index_block").alias("probe")
     index = _tiled(members.where("indexed"), "index_block", "probe_block")
     index = index.select(*_TILE, F.col("own").alias("earlier")).alias("index")
     same_tile = [F.col(f"probe.{name}") == F.col(f"index.{name}") for name in _TILE]
     found = probe.join(index.hint("merge"), [*same_tile, _repeats_earlier(max_edits)], "left_semi")
-    return found.select("place").union(settled).distinct()
+    return found.select("place")
 
 
-def _bucket_members(docs: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
-    """The lines under each key that has an indexed line and another one, described in ``own``."""
-    entries = distinct.select("place", F.posexplode("keys").alias("rank", "key")).select(
-        "place", "key", (F.col("rank") <= max_edits).alias("indexed")
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries under keys where a probing line meets an indexed one, with the bucket's sizes."""
+    sizes = entries.groupBy("key").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if("probes").alias("n_probing"),
+        F.count_if("indexed").alias("n_indexed"),
     )
-    counts = F.count("*").alias("n_rows"), F.count_if("indexed").alias("n_indexed")
-    shared = materialize(entries.groupBy("key").agg(*counts).where("n_rows > 1 AND n_indexed > 0"))
+    shared = materialize(sizes.where("n_rows > 1 AND n_probing > 0 AND n_indexed > 0"))
     likely = probably_among(entries, F.col("key"), shared.select("key"))
-    members = materialize(join_groups(likely, shared, "key", ["place"]))
+    return materialize(join_groups(likely, shared, "key", ["place"]))
+
+
+def _bucket_members(docs: DataFrame, distinct: DataFrame, max_edits: int) -> DataFrame:
+    """The lines under each segment key that several share, described in ``own``."""
+    entries = distinct.select("place", F.posexplode("keys").alias("rank", "key"))
+    roles = F.lit(True).alias("probes"), (F.col("rank") <= max_edits).alias("indexed")
+    members = _in_shared_buckets(entries.select("place", "key", *roles))
 
     texts = docs.select("doc_id", "text")
     holders = probably_among(texts, document_key(), members.select("place.document"))
@@ -170,7 +216,7 @@ def _repeats_earlier(max_edits: int) -> Column:
 def _tiled(members: DataFrame, own: str, every: str) -> DataFrame:
     """Put a line in one block of its ``own`` side, and send it to ``every`` block of the other."""
     n_blocks = {
-        "probe_block": F.ceil(F.col("n_rows") / TILE_LINES),
+        "probe_block": F.ceil(F.col("n_probing") / TILE_LINES),
         "index_block": F.ceil(F.col("n_indexed") / TILE_LINES),
     }
     placed = members.withColumn(own, F.pmod(F.xxhash64("place"), n_blocks[own]))

@@ -56,6 +56,13 @@ def test_a_line_always_probes_a_key_of_the_lines_near_it(spark, max_edits):
     assert set(near.select(meet).collect()) == {(True,)}
 
 
+@pytest.mark.parametrize("max_edits", [0, 1, 2, 6])
+def test_lines_near_each_other_share_a_class_key(spark, max_edits):
+    keys = (line_dedup.class_keys(F.col(name), max_edits) for name in ("first", "second"))
+    near = edited_pairs(spark, max_edits).where("is_near AND first != '' AND second != ''")
+    assert set(near.select(F.arrays_overlap(*keys)).collect()) == {(True,)}
+
+
 @pytest.mark.parametrize(("max_edits", "tile_lines"), [(2, 4), (3, 256)])
 def test_it_equals_a_comparison_of_all_lines(spread_out, monkeypatch, max_edits, tile_lines):
     monkeypatch.setattr(line_dedup, "TILE_LINES", tile_lines)
@@ -71,6 +78,35 @@ def test_it_equals_a_comparison_of_all_lines(spread_out, monkeypatch, max_edits,
     assert sorted(result.collect()) == dedup_by_brute_force(texts, max_edits, 20)
 
 
+def tiled_rows_and_removed_lines(docs, monkeypatch):
+    """How many rows are sent to tiles of eight lines a side, and how many lines go."""
+    sizes, tiled = [], line_dedup._tiled
+
+    def counting(*arguments):
+        rows = tiled(*arguments)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 8)
+    monkeypatch.setattr(line_dedup, "_tiled", counting)
+    (n_removed,) = line_dedup.dedup_lines(docs).agg(F.sum("n_removed")).first()
+    return sum(sizes), n_removed
+
+
+def test_a_crowd_of_near_repeats_costs_a_few_rows_a_line(spark, monkeypatch):
+    lines = [f"This page was last changed by user {chr(0x4E00 + n)}" for n in range(2000)]
+    n_tiled, n_removed = tiled_rows_and_removed_lines(documents(spark, lines), monkeypatch)
+    assert n_removed == len(lines) - 1 and n_tiled < 20 * len(lines)
+
+
+def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
+    opening = "The following was posted in reply to your note: "
+    lines = [opening + prose(seed, 30)[:60] for seed in range(2000)]
+    lines += [line[:-9] + "?" + line[-7:] for line in lines[::100]]
+    n_tiled, n_removed = tiled_rows_and_removed_lines(documents(spark, lines), monkeypatch)
+    assert n_removed == 20 and n_tiled < 20 * len(lines)
+
+
 def test_the_lowest_id_keeps_a_line_and_emptied_documents_go(spark):
     notice = "Copyright 2019, all rights reserved."
     rows = [
