@@ -131,7 +131,8 @@ def _has_content(line: Column) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank, with its ``place`` and a 128-bit ``digest``."""
     numbered = F.posexplode(_split(F.col("text"))).alias("number", "line")
-    lines = docs.select(document_key().alias("document"), numbered)
+    # In one select with the lines, the key would make Spark copy and hash the text for each line.
+    lines = docs.select(document_key().alias("document"), "text").select("document", numbered)
     return lines.where(_has_content(F.col("line"))).select(
         F.struct("document", "number").alias("place"),
         F.struct(F.xxhash64("line"), F.xxhash64(F.lit(1), "line")).alias("digest"),

@@ -107,6 +107,12 @@ def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
     assert n_removed == 20 and n_tiled < 20 * len(lines)
 
 
+def test_a_text_of_very_many_lines_is_not_copied_for_each(spark):
+    text = "\n".join(f"line {number}" for number in range(100_000))
+    result = line_dedup.dedup_lines(documents(spark, [f"{text}\n{text}"]))
+    assert result.collect() == [(0, text, 200_000, 100_000)]
+
+
 def test_the_lowest_id_keeps_a_line_and_emptied_documents_go(spark):
     notice = "Copyright 2019, all rights reserved."
     rows = [
