@@ -10,6 +10,7 @@ The items go to the documents, which are not shuffled. A benchmark too large for
 groups of measured size, and the documents pass each group in turn.
 """
 
+import bisect
 import itertools
 import math
 from collections import defaultdict
@@ -40,6 +41,9 @@ MAX_ERROR_RATE = 0.2
 MAX_GROUP_BYTES = 16 * 2**20
 HITS_AT_ONCE = 200_000
 
+# Fewer words of an item than this are too likely to stand in an unrelated text.
+MIN_EXCERPT_WORDS = 8
+
 
 class _Pieces(NamedTuple):
     """The pieces with the hash ``hashes[i]`` are those from ``firsts[i]`` to ``firsts[i + 1]``."""
@@ -164,9 +168,45 @@ def find_leaks(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, max_error_rate: float = MAX_ERROR_RATE
 ) -> DataFrame:
-    """The rows that hold no benchmark item, unchanged."""
+    """The rows that hold neither a benchmark item nor an excerpt of one, unchanged."""
     packed = docs.select(F.struct("*").alias("row"), "text")
-    return find_leaks(packed, benchmark, max_error_rate).where(F.size("leaks") == 0).select("row.*")
+    found = find_leaks(packed, with_excerpts(benchmark), max_error_rate)
+    return found.where(F.size("leaks") == 0).select("row.*")
+
+
+def with_excerpts(benchmark: DataFrame) -> DataFrame:
+    """Each item, and under the same ``item_id`` what a quote of it can keep when it loses lines.
+
+    An excerpt has at least ``MIN_EXCERPT_WORDS`` words. It is a line, with as many of the next
+    lines as it takes to have that many, or the first line followed by the last: those two run into
+    the text around a quote, so line dedup leaves them when it removes the lines between.
+    """
+    items = benchmark.select("item_id", "text")
+    cut = with_computed(items, whole_text(), "passages array<string>", _passages)
+    return materialize(cut.select("item_id", F.explode("passages").alias("text")))
+
+
+def _passages(texts: pa.Array) -> list[list[list[str]]]:
+    split = pc.split_pattern(texts, "\n")
+    sized = zip(split.flatten().to_pylist(), Words.of(split.flatten(), _bare).counts().tolist())
+    passages = []
+    for text, n_lines in zip(texts.to_pylist(), pc.list_value_length(split).to_pylist()):
+        lines = [(line, n_words) for line, n_words in itertools.islice(sized, n_lines) if n_words]
+        passages.append([text, *_excerpts(lines)])
+    return [passages]
+
+
+def _excerpts(lines: Sequence[tuple[str, int]]) -> Iterator[str]:
+    """The excerpts of an item, given each of its lines that has words with their number."""
+    for first in range(len(lines)):
+        texts, sizes = zip(*lines[first : first + MIN_EXCERPT_WORDS])
+        n_lines = bisect.bisect_left(list(itertools.accumulate(sizes)), MIN_EXCERPT_WORDS) + 1
+        if n_lines <= len(texts):
+            yield "\n".join(texts[:n_lines])
+    if len(lines) > 2:
+        texts, sizes = zip(lines[0], lines[-1])
+        if sum(sizes) >= MIN_EXCERPT_WORDS:
+            yield "\n".join(texts)
 
 
 def _groups(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:

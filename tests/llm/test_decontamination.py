@@ -74,6 +74,31 @@ def test_odd_items(spark):
     assert not any(in_order(decontamination.find_leaks(docs, benchmark_of(spark, [])), "leaks"))
 
 
+def test_lines_of_an_item_contaminate_from_eight_words_on(spark):
+    lines = [prose(f"line {n}", n_words) for n, n_words in enumerate([3, 20, 4, 4, 30, 8, 7])]
+    is_kept = {
+        lines[1]: False,
+        " ".join(lines[1].split()[4:]): False,
+        " ".join(lines[1].split()[5:]): True,
+        lines[5].upper(): False,
+        f"{lines[2]}\n{lines[3]}": False,
+        f"{lines[0]}\n{lines[6]}": False,
+        lines[2]: True,
+        lines[6]: True,
+    }
+    docs = documents(spark, [f"before {quote} after" for quote in is_kept])
+    items = [(None, " -\r\n\n".join([*lines, ""])), (1, None), (2, "\n?!\n")]
+    kept = decontamination.drop_contaminated(docs, benchmark_of(spark, items))
+    assert in_order(kept, "doc_id") == [n for n, stays in enumerate(is_kept.values()) if stays]
+
+
+def test_a_short_item_contaminates_only_as_a_whole(spark):
+    docs = documents(spark, ["say one two three now", "say one three now"])
+    for items, expected in [([(0, "one\ntwo\nthree")], [1]), ([], [0, 1])]:
+        kept = decontamination.drop_contaminated(docs, benchmark_of(spark, items))
+        assert in_order(kept, "doc_id") == expected
+
+
 def test_the_query_flags_the_documents_that_quote_an_item(spark, small):
     items = queries.read_table(spark, small, "benchmark").collect()
     texts = in_order(queries.read_table(spark, small, "documents"), "text")
