@@ -15,9 +15,9 @@ The promise is about good documents that pass the fixed rules, and assumes that
 documents were drawn independently from their stratum.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pandas as pd
@@ -40,9 +40,6 @@ REPEAT_WINDOW = 8
 # Level 0 applies no cutoff, level 1 the loosest and the last level the strictest.
 N_LEVELS = 24
 
-# Only this many strata get a level of their own, which bounds what is collected.
-MAX_STRATA = 500
-
 # The characters that are counted in the words of a text.
 COUNTED = {"n_symbols": r"[#*$%&|<>]", "n_upper": r"\p{Lu}", "n_non_letters": r"[^\p{L}\p{M}]"}
 REPEATS = ("n_dup_lines", "n_repeat_words", "n_doubled_words")
@@ -95,18 +92,20 @@ class Calibration:
 
 @dataclass(frozen=True)
 class Thresholds:
-    """The levels of the strata with enough labels, and one for all other documents as a whole."""
+    """The levels of the strata with enough labels, and one for all other documents as a whole.
+
+    ``strata`` is checkpointed, and has each ``stratum`` followed by the fields of its calibration.
+    """
 
     stratum: str
     rules: Sequence[Rule]
-    by_stratum: Mapping[str, Calibration]
+    strata: DataFrame
     rest: Calibration
 
-    def level(self) -> Column:
-        """The level that applies to each document."""
-        levels = [F.lit(x) for name, own in self.by_stratum.items() for x in (name, own.level)]
-        own = F.create_map(*levels).cast("map<string, int>")[F.col(self.stratum).cast("string")]
-        return F.coalesce(own, F.lit(self.rest.level))
+    @property
+    def by_stratum(self) -> Mapping[str, Calibration]:
+        """All of ``strata``, collected for inspection."""
+        return {name: Calibration(*values) for name, *values in self.strata.collect()}
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -150,14 +149,15 @@ def calibrate(
     labelled = holdout.join(verdicts, "doc_id")
     tally = materialize(labelled.groupBy("stratum", "good", "level").count())
 
-    names = _testable_strata(tally, max_false_rejection, confidence)
-    pooled = tally.withColumn("stratum", F.when(F.col("stratum").isin(names), F.col("stratum")))
-    counts = defaultdict(Counter)
-    for name, good, level, n in pooled.groupBy("stratum", "good", "level").sum("count").collect():
-        counts[name][good, level] = n
-    error = (1 - confidence) / (len(names) + 1)
-    chosen = {name: choose_level(counts[name], max_false_rejection, error) for name in names}
-    rest = choose_level(counts[None], max_false_rejection, error)
+    testable, n_testable = _testable_strata(tally, max_false_rejection, confidence)
+    pooled = tally.join(testable.withColumn("own", F.col("stratum")), "stratum", "left")
+    counts = pooled.groupBy(F.col("own").alias("stratum"), "good", "level").agg(
+        F.sum("count").alias("count")
+    )
+    error = (1 - confidence) / (n_testable + 1)
+    chosen = materialize(_choose_levels(counts.dropna(), max_false_rejection, error))
+    pool = {(good, level): n for _, good, level, n in counts.where(F.isnull("stratum")).collect()}
+    rest = choose_level(Counter(pool), max_false_rejection, error)
     return Thresholds(stratum, rules, chosen, rest)
 
 
@@ -182,9 +182,15 @@ def choose_level(counts: Counter, max_false_rejection: float, error: float) -> C
 
 def judge_quality(docs: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Add the measures, ``failed_rules`` (the calibrated rules that reject a text) and ``kept``."""
-    level = thresholds.level()
+    own = thresholds.strata.select(F.col("stratum").alias("name"), F.col("level").alias("chosen"))
+    measured = measure_texts(docs)
+    is_own = measured[thresholds.stratum].cast("string") == own["name"]
+    # A broadcast of one short row for each stratum spares the texts a shuffle by a lopsided key.
+    joined = measured.join(F.broadcast(own), is_own, "left")
+    level = F.coalesce(own["chosen"], F.lit(thresholds.rest.level))
     failed = [F.when(rule.first_rejecting_level() <= level, rule.name) for rule in thresholds.rules]
-    judged = measure_texts(docs).withColumn("failed_rules", F.array_compact(F.array(*failed)))
+    judged = joined.withColumn("failed_rules", F.array_compact(F.array(*failed)))
+    judged = judged.drop(own["name"], own["chosen"])
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
@@ -194,15 +200,39 @@ def drop_low_quality(docs: DataFrame, thresholds: Thresholds) -> DataFrame:
     return judge_quality(packed, thresholds).where("kept").select("unchanged_row.*")
 
 
-def _testable_strata(tally: DataFrame, max_false_rejection: float, confidence: float) -> list[str]:
-    """The strata so large that a level which rejects none of their good documents is cleared."""
+def _testable_strata(
+    tally: DataFrame, max_false_rejection: float, confidence: float
+) -> tuple[DataFrame, int]:
+    """The strata that can clear a level by rejecting no good document, and their number.
+
+    They are admitted from the largest down, as each shrinks everyone's share of the error. Only the
+    distinct sizes are collected, and ``n`` labels make fewer than ``sqrt(2 * n)`` of those.
+    """
     sizes = tally.where("good").dropna().groupBy("stratum").agg(F.sum("count").alias("n_good"))
-    names = []
-    for name, n_good in sizes.orderBy(F.desc("n_good"), "stratum").take(MAX_STRATA):
-        if (1 - max_false_rejection) ** n_good > (1 - confidence) / (len(names) + 2):
+    histogram = sorted(sizes.groupBy("n_good").count().collect(), reverse=True)
+    n_testable = 0
+    for n_good in (size for size, n_strata in histogram for _ in range(n_strata)):
+        if (1 - max_false_rejection) ** n_good > (1 - confidence) / (n_testable + 2):
             break
-        names.append(name)
-    return names
+        n_testable += 1
+    largest = sizes.orderBy(F.desc("n_good"), "stratum").limit(n_testable)
+    return largest.select("stratum"), n_testable
+
+
+def _choose_levels(counts: DataFrame, max_false_rejection: float, error: float) -> DataFrame:
+    """Each stratum of ``counts (stratum, good, level, count)`` with its calibration."""
+
+    def choose(tallies: pa.Array) -> list[tuple[int, ...]]:
+        chosen = []
+        for tally in tallies:
+            own = Counter({(row["good"], row["level"]): row["count"] for row in tally.as_py()})
+            chosen.append(astuple(choose_level(own, max_false_rejection, error)))
+        return list(zip(*chosen))
+
+    cells = F.collect_list(F.struct("good", "level", "count")).alias("cells")
+    fields = ", ".join(f"{name} long" for name in Calibration.__dataclass_fields__)
+    by_stratum = counts.groupBy("stratum").agg(cells)
+    return with_computed(by_stratum, F.col("cells"), fields, choose).drop("cells")
 
 
 def _measure(texts: pa.Array) -> list[np.ndarray]:

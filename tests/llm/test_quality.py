@@ -84,6 +84,31 @@ def test_each_stratum_gets_cutoffs_that_suit_it(spark):
     assert in_order(quality.judge_quality(docs, thresholds), "kept") == list(map(bool, good))
 
 
+def test_the_smallest_of_many_well_labelled_strata_keeps_its_own_cutoffs(spark):
+    plain, with_symbols = prose(0, 25), prose(0, 25).replace(" ", " # ", 8)
+    site, place = F.expr("id div 200"), F.col("id") % 200
+    is_code = site == 600
+    rows = spark.range(600 * 200 + 190).select(
+        F.col("id").alias("doc_id"),
+        F.when(is_code, "code").otherwise(site.cast("string")).alias("source"),
+        F.when(is_code | (place < 5), with_symbols).otherwise(plain).alias("text"),
+        (is_code | (place >= 5)).cast("int").alias("quality"),
+    )
+    thresholds = quality.calibrate(rows, rows.select("doc_id", "quality"), stratum="source")
+    judged = quality.judge_quality(rows, thresholds)
+    assert judged.where(F.col("kept") != (F.col("quality") == 1)).count() == 0
+    assert (len(thresholds.by_stratum), thresholds.rest.n_good) == (601, 0)
+
+
+def test_strata_are_pooled_once_their_share_of_the_error_is_too_small(spark):
+    sizes = {"d": 100, "a": 86, "b": 86, "c": 86, "e": 80}
+    strata = [name for name, size in sizes.items() for _ in range(size)]
+    docs = documents(spark, [prose(0, 25)] * len(strata))
+    docs = docs.withColumn("lang", F.lit(strata)[F.col("doc_id")])
+    thresholds = quality.calibrate(docs, labels_of(spark, enumerate([1] * len(strata))))
+    assert (sorted(thresholds.by_stratum), thresholds.rest.n_good) == (["a", "b", "d"], 166)
+
+
 def test_without_labels_only_the_fixed_rules_apply(spark):
     docs = documents(spark, [None, "short", prose(1, 40).upper()]).withColumn("lang", F.lit("en"))
     thresholds = quality.calibrate(docs, labels_of(spark, []))
