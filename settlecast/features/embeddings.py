@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 
 from settlecast.errors import MalformedInputError
 from settlecast.functions.text import title_words
-from settlecast.models.tasks import as_lists, send_with_tasks
+from settlecast.models.tasks import as_lists
 from settlecast.sources.small import collect_small
 
-send_with_tasks(__name__)
-
 # What stands before a piece that continues a word, and for a word that cannot be cut.
 CONTINUATION = "##"
 UNKNOWN_PIECE = "[UNK]"

@@ -11,11 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlecast.models.tasks import as_lists, matrix_blocks, send_with_tasks
+from settlecast.models.tasks import as_lists, matrix_blocks
 from settlecast.models.tree_tables import TreeEnsemble
 
-send_with_tasks(__name__)
-
 
 def node_values(trees: TreeEnsemble, background: DataFrame) -> np.ndarray:
     """Every node's value. A split that nobody visits takes the mean of its two branches.

@@ -1,50 +1,31 @@
-"""Logistic regression, random forest and boosted trees, class-weighted and fitted by MLlib.
+"""Logistic regression, random forest and boosted trees, all class-weighted.
 
 Class weights come from the rows of each fit, so every cross-validation fit has its own.
 """
 
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlecast.models.datasets import TrainingSet
-from settlecast.settings import SEED
-from settlecast.sources import storage
-from settlecast.sources.scratch import materialize, new_scratch_folder
-
-UNLIMITED_DEPTH = 0
-DEEPEST_TREE = 30
-
-# Enough split candidates to tell every whole-cent price apart.
-SPLIT_BINS = 100
-
-# MLlib grows trees in the memory of the process that submits the jobs. A forest that could have
-# more nodes than this, some 100 MB, is grown in groups of trees.
-NODES_AT_ONCE = 500_000
-
-_GROUPS_NOTE = "_TREE_GROUPS"
-
-_Fitted = LogisticRegressionModel | RandomForestClassificationModel | GBTClassificationModel
+from settlecast.models import newton
+from settlecast.models.datasets import Fit, TrainingSet
+from settlecast.models.trees import boosting, forests
+from settlecast.models.trees.bins import BinnedSet
+from settlecast.models.trees.boosted_model import BoostedModel
+from settlecast.models.trees.forest_model import ForestModel
+from settlecast.models.trees.gradients import BoostingSettings
+from settlecast.models.trees.impurity import ForestSettings
 
 
 @dataclass(frozen=True)
-class ClassicalModel:
-    """A fitted MLlib classifier."""
+class LogisticModel:
+    """A regression that MLlib has fitted."""
 
-    fitted: _Fitted
+    fitted: LogisticRegressionModel
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prob``, the probability of YES."""
@@ -56,56 +37,11 @@ class ClassicalModel:
         self.fitted.write().session(spark).overwrite().save(str(path))
 
     def feature_weights(self) -> list[float]:
-        """Per feature, the coefficient of a regression, or the trees' share of split gain."""
-        if isinstance(self.fitted, LogisticRegressionModel):
-            return self.fitted.coefficients.toArray().tolist()
-        return self.fitted.featureImportances.toArray().tolist()
-
-
-@dataclass(frozen=True)
-class BoostedModel(ClassicalModel):
-    """Fitted boosted trees."""
-
-    def first_trees(self, n_trees: int) -> "BoostedModel":
-        """The model that the same fit would have ended with after ``n_trees`` trees."""
-        whole = self.fitted._java_obj
-        construct = getattr(SparkSession.active()._jvm, whole.getClass().getName())
-        shorter = construct(whole.uid(), whole.trees()[:n_trees], whole.treeWeights()[:n_trees])
-        return BoostedModel(GBTClassificationModel(shorter))
-
+        """Per feature, its coefficient."""
+        return self.fitted.coefficients.toArray().tolist()
 
-@dataclass(frozen=True)
-class GroupedForest:
-    """A forest that stays in storage, as groups of ``sizes`` trees that are loaded one by one."""
-
-    spark: SparkSession
-    path: str
-    sizes: Sequence[int]
-
-    def groups(self) -> Iterator[tuple[float, ClassicalModel]]:
-        """Each group's share of the trees, and its trees."""
-        for number, size in enumerate(self.sizes):
-            yield size / sum(self.sizes), Forest().load(self.spark, _group_path(self.path, number))
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``prob``, the mean over all trees. Checkpoints free the finished groups."""
-        rows = rows.withColumn("prob", F.lit(0.0))
-        for share, group in self.groups():
-            scored = group.score(rows.withColumnRenamed("prob", "_so_far"))
-            so_far = F.least(F.col("_so_far") + share * F.col("prob"), F.lit(1.0))
-            rows = materialize(scored.withColumn("prob", so_far).drop("_so_far"))
-        return rows
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Save the groups below ``path``, and last a note that lists them."""
-        for number, (_, group) in enumerate(self.groups()):
-            group.save(spark, _group_path(path, number))
-        storage.write_note(spark, storage.child(path, _GROUPS_NOTE), json.dumps(self.sizes))
-
-    def feature_weights(self) -> list[float]:
-        """Per feature, the trees' share of split gain."""
-        gains = sum(share * np.array(group.feature_weights()) for share, group in self.groups())
-        return (gains / (gains.sum() or 1.0)).tolist()
+ClassicalModel = LogisticModel | ForestModel | BoostedModel
 
 
 @dataclass(frozen=True)
@@ -126,10 +62,17 @@ class Logistic:
         """The same regression, run until its coefficients and not just its scores have settled."""
         return replace(self, max_iterations=5_000, tolerance=1e-14)
 
-    def fit(self, train: TrainingSet) -> ClassicalModel:
-        """Fit on all rows of ``train``."""
+    def class_weights(self, train: TrainingSet) -> tuple[float, float]:
+        """The weights of a NO and of a YES market. All markets' weights add up to their number."""
         train.require_both_labels()
-        # MLlib divides the loss by the total weight, which is the number of rows either way.
+        if not self.balanced:
+            return 1.0, 1.0
+        return train.size / (2 * train.n_no), train.size / (2 * train.n_yes)
+
+    def fit(self, train: TrainingSet) -> LogisticModel:
+        """Fit on all rows of ``train``."""
+        weight = F.lit(list(self.class_weights(train)))[F.col("label")].alias("weight")
+        # MLlib divides the loss by the total weight.
         estimator = LogisticRegression(
             regParam=1 / (self.c * train.size),
             standardization=False,
@@ -137,115 +80,74 @@ class Logistic:
             tol=self.tolerance,
             weightCol="weight",
         )
-        rows = _balanced(train) if self.balanced else _weighted(train, 1.0, 1.0)
-        return ClassicalModel(estimator.fit(rows))
+        return LogisticModel(estimator.fit(train.rows.select("label", "features", weight)))
 
-    def load(self, spark: SparkSession, path: str) -> ClassicalModel:
+    def load(self, spark: SparkSession, path: str) -> LogisticModel:
         """Load a saved regression."""
-        return ClassicalModel(LogisticRegressionModel.read().session(spark).load(str(path)))
+        return LogisticModel(LogisticRegressionModel.read().session(spark).load(str(path)))
+
+    def shared_with(self, other: "Logistic", n_rows: int) -> "Logistic | None":
+        """Different regressions have nothing in common."""
+        return self if other == self else None
+
+    @staticmethod
+    def held_out_scores(train: TrainingSet, fits: Sequence[Fit]) -> DataFrame:
+        """Solve all fits in the same few passes, where MLlib would take hundreds for each."""
+        problems = [
+            newton.Problem(
+                [learner.c * weight for weight in learner.class_weights(train.without_fold(fold))],
+                fold,
+                learner.max_iterations,
+                learner.tolerance,
+            )
+            for learner, fold, _ in fits
+        ]
+        return newton.held_out_scores(train, problems, [list(fit.serves) for fit in fits])
 
 
 @dataclass(frozen=True)
-class Forest:
-    """A class-balanced random forest; each split tries a random square root of the features."""
-
-    n_trees: int = 500
-    max_depth: int = 8
-    min_leaf: int = 20
-    seed: int = SEED
+class Forest(ForestSettings):
+    """A random forest in which both classes carry the same total weight."""
 
     name = "Random Forest"
+    held_out_scores = staticmethod(forests.held_out_scores)
 
-    @property
-    def depth(self) -> int:
-        """The depth at which trees stop; MLlib goes no further than 30."""
-        return min(self.max_depth or DEEPEST_TREE, DEEPEST_TREE)
-
-    def group_sizes(self, n_rows: int) -> list[int]:
-        """How many trees to grow at a time, going by the most nodes that one could have."""
-        most_leaves = min(2**self.depth, max(n_rows // self.min_leaf, 1))
-        size = max(NODES_AT_ONCE // (2 * most_leaves - 1), 1)
-        return [min(size, self.n_trees - done) for done in range(0, self.n_trees, size)]
-
-    def fit(self, train: TrainingSet) -> ClassicalModel | GroupedForest:
-        """Fit on all rows of ``train``. Each group of a large forest is saved as it is grown."""
+    def fit(self, train: TrainingSet) -> ForestModel:
+        """Fit on all rows of ``train``."""
         train.require_both_labels()
-        sizes = self.group_sizes(train.size)
-        if len(sizes) == 1:
-            return self._grow(train, self.n_trees, self.seed)
-        path = new_scratch_folder(train.spark)
-        seeds = np.random.default_rng(self.seed).integers(2**31, size=len(sizes)).tolist()
-        for number, (size, seed) in enumerate(zip(sizes, seeds)):
-            self._grow(train, size, seed).save(train.spark, _group_path(path, number))
-        return GroupedForest(train.spark, path, sizes)
-
-    def load(self, spark: SparkSession, path: str) -> ClassicalModel | GroupedForest:
+        return forests.grow_forest(self, train)
+
+    def load(self, spark: SparkSession, path: str) -> ForestModel:
         """Load a saved forest."""
-        if sizes := storage.read_note(spark, storage.child(path, _GROUPS_NOTE)):
-            return GroupedForest(spark, path, json.loads(sizes))
-        return ClassicalModel(RandomForestClassificationModel.read().session(spark).load(str(path)))
-
-    def _grow(self, train: TrainingSet, n_trees: int, seed: int) -> ClassicalModel:
-        estimator = RandomForestClassifier(
-            numTrees=n_trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf,
-            featureSubsetStrategy="sqrt",
-            maxBins=SPLIT_BINS,
-            cacheNodeIds=True,
-            seed=seed,
-            weightCol="weight",
-        )
-        return ClassicalModel(estimator.fit(_balanced(train)))
+        return ForestModel.load(spark, path)
 
+    def shared_with(self, other: "Forest", n_rows: int) -> "Forest | None":
+        """Forests that differ only in size are the first trees and levels of one forest."""
+        if replace(other, n_trees=self.n_trees, max_depth=self.max_depth) != self:
+            return None
+        deeper = max(self, other, key=lambda forest: forest.depth)
+        return replace(deeper, n_trees=max(self.n_trees, other.n_trees))
 
-@dataclass(frozen=True)
-class Boosted:
-    """Gradient-boosted trees on log loss, with YES markets weighted by NO count over YES count.
 
-    Each tree sees ``row_share`` of the rows and each split ``feature_share`` of the features.
-    MLlib has no penalty on leaf values, and applies the learning rate from the second tree on.
-    """
-
-    learning_rate: float = 0.01
-    n_trees: int = 200
-    max_depth: int = 6
-    row_share: float = 0.7
-    feature_share: float = 0.7
-    min_leaf: int = 1
-    seed: int = SEED
+@dataclass(frozen=True)
+class Boosted(BoostingSettings):
+    """Gradient-boosted trees, with YES markets weighted by the NO count over the YES count."""
 
     name = "Boosted Trees"
+    held_out_scores = staticmethod(boosting.held_out_scores)
 
     def fit(self, train: TrainingSet) -> BoostedModel:
         """Fit on all rows of ``train``."""
         train.require_both_labels()
-        estimator = GBTClassifier(
-            stepSize=self.learning_rate,
-            maxIter=self.n_trees,
-            maxDepth=self.max_depth,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            minInstancesPerNode=self.min_leaf,
-            maxBins=SPLIT_BINS,
-            seed=self.seed,
-            weightCol="weight",
-        )
-        return BoostedModel(estimator.fit(_weighted(train, 1.0, train.n_no / train.n_yes)))
+        nodes = boosting.boosted_nodes(self, train)
+        return BoostedModel.of_binned(nodes, BinnedSet.of(train).bins, train.feature_names)
 
     def load(self, spark: SparkSession, path: str) -> BoostedModel:
         """Load saved boosted trees."""
-        return BoostedModel(GBTClassificationModel.read().session(spark).load(str(path)))
-
-
-def _group_path(path: str, number: int) -> str:
-    return storage.child(path, f"group-{number}")
-
-
-def _balanced(train: TrainingSet) -> DataFrame:
-    return _weighted(train, train.size / (2 * train.n_no), train.size / (2 * train.n_yes))
-
+        return BoostedModel.load(spark, path)
 
-def _weighted(train: TrainingSet, no_weight: float, yes_weight: float) -> DataFrame:
-    weight = F.when(F.col("label") == 1, yes_weight).otherwise(no_weight)
-    return train.rows.select("label", "features", weight.alias("weight"))
+    def shared_with(self, other: "Boosted", n_rows: int) -> "Boosted | None":
+        """Boosted trees that differ only in their number are the first trees of one fit."""
+        if replace(other, n_trees=self.n_trees) != self:
+            return None
+        return max(self, other, key=lambda boosted: boosted.n_trees)

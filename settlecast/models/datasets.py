@@ -1,10 +1,14 @@
 """Training and test examples, laid out for iterative fitting."""
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import Protocol
-
+import threading
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any, NamedTuple, Protocol, Self, TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,11 @@ ROWS_WORTH_A_TASK = 1_500
 # A search keeps the cores busy with its many fits, and each does best on fewer, larger tasks.
 ROWS_WORTH_A_TASK_IN_A_SEARCH = 4_000
 
+# A trial is one candidate of a search, fitted without one fold and scored on that fold.
+HELD_OUT = "trial int, ticker string, label int, prob double"
+
+Prepared = TypeVar("Prepared")
+
 
 def partition_count(n_rows: int, width: int, rows_worth_a_task: int = ROWS_WORTH_A_TASK) -> int:
     """How many partitions to fit on. It follows from the data alone, so fits are repeatable."""
@@ -54,6 +63,8 @@ class TrainingSet:
     rows: DataFrame
     feature_names: Sequence[str]
     counts: Mapping[tuple[int, int], int]
+    _prepared: dict = field(default_factory=dict, init=False, repr=False, compare=False)
+    _lock: Any = field(default_factory=threading.RLock, init=False, repr=False, compare=False)
 
     @classmethod
     def of(
@@ -88,6 +99,12 @@ class TrainingSet:
         """The number of markets that ended in NO."""
         return self.size - self.n_yes
 
+    @property
+    def odds_of_no(self) -> float:
+        """The NO count over the YES count: the weight that balances YES markets with the others."""
+        self.require_both_labels()
+        return self.n_no / self.n_yes
+
     @property
     def has_both_labels(self) -> bool:
         """Whether a classifier can be fitted at all."""
@@ -98,6 +115,11 @@ class TrainingSet:
         """The fold numbers in order."""
         return sorted({fold for fold, _ in self.counts})
 
+    @property
+    def checksum(self) -> str:
+        """Stands for the features' names and every value of every row, in whatever order."""
+        return self.prepared(_checksum)
+
     def require_both_labels(self) -> None:
         """Fail unless YES and NO both occur."""
         if not self.has_both_labels:
@@ -109,8 +131,17 @@ class TrainingSet:
         """The rows of one fold."""
         return self.rows.where(F.col("fold") == fold)
 
-    def without_fold(self, fold: int) -> "TrainingSet":
-        """The other folds, as a training set of their own."""
+    def prepared(self, prepare: Callable[["TrainingSet"], Prepared]) -> Prepared:
+        """What ``prepare`` makes of this set, computed once for all fits on it."""
+        with self._lock:
+            if prepare not in self._prepared:
+                self._prepared[prepare] = prepare(self)
+            return self._prepared[prepare]
+
+    def without_fold(self, fold: int | None) -> "TrainingSet":
+        """The other folds, or with None all of them, as a training set of their own."""
+        if fold is None:
+            return self
         counts = {key: n for key, n in self.counts.items() if key[0] != fold}
         return replace(self, rows=self.rows.where(F.col("fold") != fold), counts=counts)
 
@@ -151,3 +182,30 @@ class Learner(Protocol):
 
     def load(self, spark: SparkSession, path: str) -> Model:
         """Load a model of this kind."""
+
+    def shared_with(self, other: Self, n_rows: int) -> Self | None:
+        """Settings whose fit on so many rows yields both these models, if there are any."""
+
+    @staticmethod
+    def held_out_scores(train: TrainingSet, fits: Sequence["Fit"]) -> DataFrame:
+        """Carry out fits of this kind together, and give their trials' ``HELD_OUT`` rows."""
+
+
+class Fit(NamedTuple):
+    """A learner to fit without ``fold``, and by trial the candidates whose models that yields."""
+
+    learner: Learner
+    fold: int
+    serves: Mapping[int, Learner]
+
+
+def held_out_columns(trial: int, markets: pa.Table, prob: np.ndarray) -> dict[str, Any]:
+    """The ``HELD_OUT`` columns for some markets that a task has scored."""
+    known = {name: markets[name] for name in ("ticker", "label")}
+    return {"trial": np.full(len(markets), trial), **known, "prob": prob}
+
+
+def _checksum(train: TrainingSet) -> str:
+    row_hash = F.xxhash64("ticker", "label", "fold", vector_to_array(F.col("features")))
+    (of_rows,) = train.rows.agg(F.sum(row_hash.cast("decimal(38, 0)"))).first()
+    return repr((list(train.feature_names), train.size, str(of_rows)))

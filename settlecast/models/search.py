@@ -1,23 +1,33 @@
-"""Choosing a learner's settings by cross-validated random search."""
+"""Choosing a learner's settings by cross-validated random search.
+
+Candidates whose models one fit yields share that fit, and a batch of fits shares its Spark jobs.
+Every finished batch is entered in a ledger, from which the standings are then read.
+"""
 
 import itertools
+import logging
 import math
 import random
+import statistics
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from settlecast.concurrency import map_concurrently
 from settlecast.errors import InvalidSettingError, TrainingDataError
-from settlecast.models.classical import Boosted
-from settlecast.models.datasets import Learner, Model, TrainingSet
-from settlecast.operators.folds import fold_means
-from settlecast.operators.stacking import stack, union_all
+from settlecast.models.datasets import Fit, Learner, Model, TrainingSet
+from settlecast.models.ledger import Ledger, Trial
+from settlecast.operators.stacking import union_all
 from settlecast.settings import SEED
-from settlecast.sources.scratch import materialize
+from settlecast.sources.scratch import new_scratch_folder
+
+log = logging.getLogger(__name__)
+
+# Larger batches share more of each pass over the rows, and smaller ones lose less in a stop.
+BATCH_SETTING = "spark.settlecast.fitsPerBatch"
+DEFAULT_FITS_PER_BATCH = 36
 
 
 @dataclass(frozen=True)
@@ -68,12 +78,17 @@ class Standing:
 
 @dataclass(frozen=True)
 class Tuned:
-    """A finished search: all standings, and the winner refitted on the whole training set."""
+    """A finished search: all standings, and the winner refitted on the whole training set.
+
+    ``held_out`` has ``(ticker, label, fold, prob)`` of every train market, as the winner scored it
+    when fitted on the other folds.
+    """
 
     space: SearchSpace
     standings: Sequence[Standing]
     winner: Standing
     model: Model
+    held_out: DataFrame
 
     @property
     def best_params(self) -> str:
@@ -93,93 +108,75 @@ class Tuned:
         ]
 
 
-class _Fit(NamedTuple):
-    search: int
-    learner: Learner
-    candidates: Sequence[int]
-    fold: int
+def shared_fits(candidates: Mapping[int, Learner], fold: int, n_rows: int) -> list[Fit]:
+    """The fewest fits on ``n_rows`` rows that serve the candidates of some numbered trials."""
+    fits: list[Fit] = []
+    for trial, candidate in candidates.items():
+        for place, fit in enumerate(fits):
+            if shared := fit.learner.shared_with(candidate, n_rows):
+                fits[place] = Fit(shared, fold, {**fit.serves, trial: candidate})
+                break
+        else:
+            fits.append(Fit(candidate, fold, {trial: candidate}))
+    return fits
 
 
-def shared_fits(candidates: Sequence[Learner]) -> list[tuple[Learner, list[int]]]:
-    """The learners that have to be fitted, each with the numbers of the candidates it serves.
+def tune(space: SearchSpace, train: TrainingSet, ledger: str | None = None) -> Tuned:
+    """Score every candidate on each fold after fitting on the others, and refit the best.
 
-    Boosted trees that differ only in their number are the first trees of one and the same fit.
+    Fits that are recorded in the folder ``ledger`` are not repeated, and new ones are added to it.
     """
+    return tune_all([(space, train)], ledger)[0]
 
-    def longest_like(own: Learner) -> Learner:
-        if not isinstance(own, Boosted):
-            return own
-        alike = (other for other in candidates if replace(other, n_trees=own.n_trees) == own)
-        return max(alike, key=lambda other: other.n_trees)
-
-    needed = list(map(longest_like, candidates))
-    return [
-        (learner, [number for number, other in enumerate(needed) if other == learner])
-        for first, learner in enumerate(needed)
-        if learner not in needed[:first]
-    ]
-
-
-def tune(space: SearchSpace, train: TrainingSet) -> Tuned:
-    """Score every candidate on each fold after fitting on the others, and refit the best."""
-    return tune_all([(space, train)])[0]
 
-
-def tune_all(searches: Sequence[tuple[SearchSpace, TrainingSet]]) -> list[Tuned]:
-    """Run several searches at once.
-
-    The fits of all searches share one pool, the longest first, so the cluster stays busy while any
-    remain. A fold's model is dropped as soon as its held-out scores are checkpointed, and a single
-    grouped job then measures all of them.
-    """
+def tune_all(
+    searches: Sequence[tuple[SearchSpace, TrainingSet]], ledger: str | None = None
+) -> list[Tuned]:
+    """Run several searches side by side; put the longest first."""
     spark = searches[0][1].spark
     if any(len(train.folds) < 2 for _, train in searches):
         raise TrainingDataError("a search needs a training set with at least two folds")
-    entrants = [space.candidates() for space, _ in searches]
-
-    def held_out_scores(fit: _Fit) -> DataFrame:
-        _, train = searches[fit.search]
-        model = fit.learner.fit(train.without_fold(fit.fold))
-
-        def scores_of(learner: Learner) -> DataFrame:
-            own = model if learner == fit.learner else model.first_trees(learner.n_trees)
-            return own.score(train.fold(fit.fold)).select("fold", "label", "prob")
-
-        scores = {number: scores_of(entrants[fit.search][number]) for number in fit.candidates}
-        return materialize(stack(scores, "candidate").withColumn("search", F.lit(fit.search)))
-
-    fits = [
-        _Fit(search, learner, candidates, fold)
-        for search, (_, train) in enumerate(searches)
-        for learner, candidates in shared_fits(entrants[search])
-        for fold in train.folds
+    record = Ledger(spark, ledger or new_scratch_folder(spark))
+    return map_concurrently(spark, lambda search: _tune(*search, record), searches)
+
+
+def _tune(space: SearchSpace, train: TrainingSet, ledger: Ledger) -> Tuned:
+    candidates = space.candidates()
+    trials = [[Trial(candidate, train, fold) for fold in train.folds] for candidate in candidates]
+    pending = [trial for trial in itertools.chain(*trials) if not ledger.find(trial)]
+    log.info("%s: %d fold fit(s) left to do", space.learner.name, len(pending))
+    _carry_out(dict(enumerate(pending)), train, ledger)
+
+    results = [list(map(ledger.find, own)) for own in trials]
+    # An exactly rounded mean gives candidates with equal fold AUCs the very same value.
+    means = [statistics.fmean(entry.auc for entry in entries) for entries in results]
+    standings = [
+        Standing(
+            number,
+            candidates[number],
+            [entry.auc for entry in entries],
+            means[number],
+            statistics.pstdev(entry.auc for entry in entries),
+            statistics.fmean(entry.yes_precision for entry in entries),
+            statistics.fmean(entry.yes_recall for entry in entries),
+            auc_rank=1 + sum(mean > means[number] for mean in means),
+        )
+        for number, entries in enumerate(results)
     ]
-    fits.sort(key=lambda fit: -_sequential_jobs(fit.learner))
-    scores = union_all(map_concurrently(spark, held_out_scores, fits))
-    one_row_per_candidate = fold_means(scores, ["search", "candidate"]).collect()
-
-    def refit_winner(search: int) -> Tuned:
-        space, train = searches[search]
-        results = [row for row in one_row_per_candidate if row.search == search]
-        standings = [
-            Standing(
-                row.candidate,
-                entrants[search][row.candidate],
-                row.fold_aucs,
-                row.mean_auc,
-                row.std_auc,
-                row.mean_precision,
-                row.mean_recall,
-                auc_rank=1 + sum(other.mean_auc > row.mean_auc for other in results),
-            )
-            for row in sorted(results, key=lambda row: row.candidate)
-        ]
-        winner = min(standings, key=lambda standing: standing.auc_rank)
-        return Tuned(space, standings, winner, winner.learner.fit(train))
+    winner = min(standings, key=lambda standing: standing.auc_rank)
+    held_out = union_all(map(ledger.scores, trials[winner.candidate]))
+    return Tuned(space, standings, winner, ledger.fitted(winner.learner, train), held_out)
+
 
-    return map_concurrently(spark, refit_winner, range(len(searches)))
+def _carry_out(trials: Mapping[int, Trial], train: TrainingSet, ledger: Ledger) -> None:
+    fits = []
+    for fold in train.folds:
+        candidates = {number: own.learner for number, own in trials.items() if own.fold == fold}
+        fits += shared_fits(candidates, fold, train.without_fold(fold).size)
 
+    def fit_together(batch: Sequence[Fit]) -> None:
+        ledger.record_scores(trials, batch[0].learner.held_out_scores(train, batch))
 
-def _sequential_jobs(learner: Learner) -> int:
-    """Boosting runs a job for each level of each tree, far more than any other learner."""
-    return learner.n_trees * learner.max_depth if isinstance(learner, Boosted) else 0
+    per_batch = int(train.spark.conf.get(BATCH_SETTING, str(DEFAULT_FITS_PER_BATCH)))
+    n_batches = math.ceil(len(fits) / per_batch)
+    map_concurrently(train.spark, fit_together, [fits[at::n_batches] for at in range(n_batches)])

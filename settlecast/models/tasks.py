@@ -16,6 +16,11 @@ def send_with_tasks(*module_names: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
+def logistic(margins: np.ndarray) -> np.ndarray:
+    """The probabilities for log odds of any size."""
+    return 0.5 + 0.5 * np.tanh(0.5 * margins)
+
+
 def as_matrix(rows: pa.Array) -> np.ndarray:
     """An Arrow column of equally long lists as a matrix with a row for each; nulls become NaN."""
     return rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
@@ -32,6 +37,20 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
+def as_byte_rows(matrix: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix of bytes as an Arrow column."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(matrix))]
+    return pa.Array.from_buffers(pa.binary(matrix.shape[1]), len(matrix), buffers).cast(pa.binary())
+
+
+def as_byte_matrix(rows: pa.Array) -> np.ndarray:
+    """An Arrow column of equally long byte strings as a matrix with a row for each."""
+    rows = rows.cast(pa.large_binary())
+    _, offsets, data = rows.buffers()
+    start, end = np.frombuffer(offsets, np.int64)[[rows.offset, rows.offset + len(rows)]]
+    return np.frombuffer(data, np.uint8)[start:end].reshape(len(rows), -1)
+
+
 def map_matrix(
     compute: Callable[[np.ndarray], np.ndarray], values: Column, rows_per_block: int
 ) -> Column:
@@ -45,4 +64,4 @@ def map_matrix(
     return by_block(values)
 
 
-send_with_tasks(__name__)
+send_with_tasks(__name__.partition(".")[0])

@@ -10,15 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlecast.errors import MalformedInputError
-from settlecast.models.tasks import map_matrix, send_with_tasks
+from settlecast.models.tasks import map_matrix
 from settlecast.sources import schemas
-from settlecast.sources.storage import child, require_replaceable
-
-send_with_tasks(__name__)
+from settlecast.sources.storage import require_replaceable
 
 # About 100 MB as arrays; a thousand full trees of depth 10 fit.
 MAX_NODES = 2_500_000
@@ -63,15 +62,13 @@ class TreeEnsemble:
     @classmethod
     def from_table(cls, trees: DataFrame, feature_names: Sequence[str]) -> "TreeEnsemble":
         """Load trees whose splits use only ``feature_names``."""
-        nodes = (
-            trees.select("tree_id", F.posexplode("nodes").alias("position", "node"))
-            .select("tree_id", "position", "node.*")
-            .limit(MAX_NODES + 1)
-            .toArrow()
-            .sort_by([("tree_id", "ascending"), ("position", "ascending")])
-        )
-        if len(nodes) > MAX_NODES:
-            raise MalformedInputError(f"expected at most {MAX_NODES:,} tree nodes")
+        placed = trees.select("tree_id", F.posexplode("nodes").alias("position", "node"))
+        nodes = collect_nodes(placed.select("tree_id", "position", "node.*"))
+        return cls.from_nodes(nodes, feature_names)
+
+    @classmethod
+    def from_nodes(cls, nodes: pa.Table, feature_names: Sequence[str]) -> "TreeEnsemble":
+        """Trees from a row per node, ordered by ``tree_id`` and ``position``."""
         return cls(feature_names, _node_arrays(nodes.to_pandas(), feature_names))
 
     @property
@@ -89,38 +86,12 @@ class TreeEnsemble:
         return map_matrix(self.arrays.margins, values, self.rows_per_block)
 
 
-def boosted_tree_table(
-    spark: SparkSession, model_path: str, feature_names: Sequence[str]
-) -> DataFrame:
-    """The tree table of boosted trees that MLlib saved at ``model_path``.
-
-    MLlib goes left up to and including a threshold, so thresholds move up to the next double. Its
-    log odds are twice the weighted sum of leaves, so leaves take that factor in.
-    """
-    weights = spark.read.parquet(child(model_path, "treesMetadata")).toDF("treeID", "_", "weight")
-    nodes = spark.read.parquet(child(model_path, "data")).select("treeID", "nodeData.*")
-    is_split = F.col("leftChild") >= 0
-    threshold = F.get("split.leftCategoriesOrThreshold", 0)
-    next_double = F.reflect(F.lit("java.lang.Math"), F.lit("nextUp"), threshold).cast("double")
-    # Models are fitted with nulls as 0, so a missing value goes where 0 goes.
-    way_of_zero = F.when(threshold >= 0, F.col("leftChild")).otherwise(F.col("rightChild"))
-    of_split = {
-        "feature": F.get(F.lit(list(feature_names)), F.col("split.featureIndex")),
-        "threshold": next_double,
-        "below": F.col("leftChild"),
-        "above": F.col("rightChild"),
-        "missing": way_of_zero,
-    }
-    node = F.struct(
-        *[F.when(is_split, value).alias(name) for name, value in of_split.items()],
-        F.when(~is_split, 2 * F.col("weight") * F.col("prediction")).alias("leaf"),
-    )
-    return (
-        nodes.join(weights, "treeID")
-        .select(F.col("treeID").cast("long").alias("tree_id"), "id", node.alias("node"))
-        .groupBy("tree_id")
-        .agg(F.sort_array(F.collect_list(F.struct("id", "node")))["node"].alias("nodes"))
-    )
+def collect_nodes(nodes: DataFrame) -> pa.Table:
+    """A row per node, ordered by ``tree_id`` and ``position``, unless they are too many."""
+    collected = nodes.limit(MAX_NODES + 1).toArrow()
+    if len(collected) > MAX_NODES:
+        raise MalformedInputError(f"expected at most {MAX_NODES:,} tree nodes")
+    return collected.sort_by([("tree_id", "ascending"), ("position", "ascending")])
 
 
 def write_trees_json(trees: DataFrame, path: str) -> None:

@@ -23,7 +23,10 @@ def benchmark_tabular(
     forest: SearchSpace = FOREST_SPACE,
     boosted: SearchSpace = BOOSTED_SPACE,
 ) -> DataFrame:
-    """Tune, save and test the three classical models, and compare them with the last price."""
+    """Tune, save and test the three classical models, and compare them with the last price.
+
+    Run again after a stop, it repeats none of the fits in ``<output>/ledger``.
+    """
     out = Output(output)
     dataset = tabular_dataset(load_sides(spark, train, test), out, folded=True)
 
@@ -32,7 +35,8 @@ def benchmark_tabular(
         tuned.model.save(spark, out.model(name))
         return Contender.of(tuned.model, dataset, model=name, best_params=tuned.best_params)
 
-    winners = tune_all([(space, dataset.train) for space in (logistic, forest, boosted)])
+    searches = [(space, dataset.train) for space in (logistic, forest, boosted)]
+    winners = tune_all(searches, out.ledger)
     holdout = HoldOut.measure(
         [Contender.price(dataset), *map_concurrently(spark, save_and_enter, winners)],
         by=["model"],

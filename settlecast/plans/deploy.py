@@ -13,7 +13,7 @@ from settlecast.models.attribution import tree_contributions
 from settlecast.models.classical import Boosted
 from settlecast.models.datasets import TrainingSet
 from settlecast.models.stored import SCORE_DECIMALS, predict_with_trees
-from settlecast.models.tree_tables import TreeEnsemble, boosted_tree_table
+from settlecast.models.tree_tables import TreeEnsemble
 from settlecast.operators.categories import CategoryRules
 from settlecast.operators.markets import (
     closing_before,
@@ -53,8 +53,7 @@ def publish_trees(
     model = learner.fit(TrainingSet.of(closing_before(examples, cutoff), SUMMARY_FEATURES))
     model.save(spark, out.model(learner.name))
 
-    exported = boosted_tree_table(spark, out.model(learner.name), SUMMARY_FEATURES)
-    staged = save_table(exported, new_scratch_folder(spark))
+    staged = save_table(model.tree_table(spark), new_scratch_folder(spark))
     of_table = sigmoid(TreeEnsemble.from_table(staged, SUMMARY_FEATURES).margin())
     disagree = F.abs(of_table - F.col("prob")) > MAX_DISAGREEMENT
     if n_off := model.score(examples).where(disagree).count():

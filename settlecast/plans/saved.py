@@ -39,6 +39,11 @@ class Output:
         """Where the fitted scalers and category codes go."""
         return self.path("encoder")
 
+    @property
+    def ledger(self) -> str:
+        """Where searches record their finished fits."""
+        return self.path("ledger")
+
     def path(self, name: str) -> str:
         """Where the table ``name`` goes."""
         return child(self.folder, name)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from settlecast.errors import InvalidSettingError
-from settlecast.sources.storage import child
+from settlecast.sources.storage import child, remove_own
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -48,3 +48,31 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame.persist()
     finally:
         frame.unpersist()
+
+
+class Relay:
+    """The state of a long iteration, as a table that each step replaces with the next.
+
+    Only the newest table takes up space, and none once the ``with`` block has ended.
+    """
+
+    def __init__(self) -> None:
+        self._written: list[tuple[SparkSession, str]] = []
+
+    def __enter__(self) -> "Relay":
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        self._keep_last(0)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Save ``rows``, which may be computed from the current table, and read them back."""
+        spark, folder = rows.sparkSession, new_scratch_folder(rows.sparkSession)
+        rows.write.parquet(folder)
+        self._written.append((spark, folder))
+        self._keep_last(1)
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    def _keep_last(self, n_tables: int) -> None:
+        while len(self._written) > n_tables:
+            remove_own(*self._written.pop(0))

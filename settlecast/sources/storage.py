@@ -1,7 +1,9 @@
 """Looking at folders and small marker files on whatever file system Spark is set up for."""
 
 import hashlib
+import json
 from collections.abc import Iterator
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -109,6 +111,14 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_json_note(spark: SparkSession, path: str) -> Any:
+    """The list or object in a note, or None if there is none or its writer stopped midway."""
+    try:
+        return json.loads(read_note(spark, path) or "")
+    except json.JSONDecodeError:
+        return None
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,10 +1,15 @@
 """Made-up training examples with a planted signal."""
 
+from dataclasses import replace
+
 import numpy as np
 
 from settlecast.functions.vectors import feature_vector
 from settlecast.models.datasets import TrainingSet, assign_folds
+from settlecast.models.passes import TASK_BYTES_SETTING
 from settlecast.operators.folds import BY_TICKER
+from settlecast.sources.scratch import new_scratch_folder
+from settlecast.sources.tables import save_table
 from tests.support import frame
 
 
@@ -32,6 +37,14 @@ def training_set(spark, values, labels, folded=False):
     return TrainingSet.of(examples, names, assign_folds(examples, BY_TICKER) if folded else None)
 
 
+def in_blocks(spark, train, task_bytes):
+    """The same set in a session whose tasks may hold only a few of its rows."""
+    session = spark.newSession()
+    session.conf.set(TASK_BYTES_SETTING, task_bytes)
+    rows = save_table(train.rows, folder := new_scratch_folder(spark))
+    return replace(train, rows=session.read.schema(rows.schema).parquet(folder).repartition(3))
+
+
 def probabilities(spark, model, values):
     scored = model.score(examples_of(spark, values, np.zeros(len(values), int)))
     return np.array([prob for _, prob in sorted(scored.select("ticker", "prob").collect())])

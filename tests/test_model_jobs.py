@@ -20,7 +20,7 @@ from tests.examples import exact_logistic
 from tests.support import assert_same_rows, auc_by_pairs, read_report, stated_result
 
 FOREST = Forest(n_trees=15, max_depth=4)
-BOOSTED = Boosted(learning_rate=0.2, n_trees=3, max_depth=3, feature_share=1.0, min_leaf=20)
+BOOSTED = Boosted(learning_rate=0.2, n_trees=3, max_depth=3, feature_share=1.0, min_child_hess=5.0)
 FEEDFORWARD = Feedforward(learning_rate=0.01, max_epochs=12)
 SEQUENCE = SequenceNetwork(learning_rate=0.03, batch_size=64, max_epochs=2, hidden=4)
 LOGISTICS = SearchSpace(Logistic(tolerance=1e-4), {"c": (0.01,)})
