@@ -1,8 +1,10 @@
-"""Reporting on the probabilities that earlier models logged."""
+"""Reporting on the probabilities that earlier models logged, and repairing their calibration."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlecast.concurrency import run_concurrently
+from settlecast.models.isotonic import IsotonicMaps
 from settlecast.operators.curves import calibration_curves, roc_curves
 from settlecast.operators.forecasts import (
     BY_MODEL,
@@ -11,10 +13,14 @@ from settlecast.operators.forecasts import (
     model_comparison,
     score_forecasts,
 )
-from settlecast.operators.metrics import classification_report, confusion_matrices
+from settlecast.operators.markets import labelled_markets, on_side, with_split
+from settlecast.operators.metrics import classification_report, confusion_matrices, score_metrics
+from settlecast.operators.stacking import stack
 from settlecast.plans.saved import Output, load_summary
+from settlecast.settings import SUMMARY_CUTOFF, TEST, TRAIN
 from settlecast.sources import raw
 from settlecast.sources.scratch import materialize
+from settlecast.sources.tables import save_table
 
 
 def evaluate_forecasts(
@@ -42,3 +48,28 @@ def evaluate_forecasts(
         lambda: reports.write("roc", roc_curves(scored, BY_MODEL)),
     )
     return published["comparison"]
+
+
+def recalibrate_forecasts(
+    spark: SparkSession, forecasts: str, markets: str, output: str, cutoff: str = SUMMARY_CUTOFF
+) -> DataFrame:
+    """Map each logged model's probabilities to the YES rates of the train markets, keeping order.
+
+    Class balancing inflates probabilities of YES, and this takes that back. The mappings are saved
+    in ``<output>/mappings``, and the reports show the test markets before and after.
+    """
+    out, settled = Output(output), labelled_markets(raw.MARKETS.read(spark, markets))
+    scored = score_forecasts(raw.FORECASTS.read(spark, forecasts), with_split(settled, cutoff))
+    scored = materialize(scored.select("model", "ticker", "split", "label", "prob"))
+    IsotonicMaps.fit(on_side(scored, TRAIN)).save(out.path("mappings"))
+    maps = IsotonicMaps.load(spark, out.path("mappings"))
+    recalibrated = save_table(maps.apply(scored), out.path("recalibrated"))
+
+    test, by = on_side(recalibrated, TEST), [*BY_MODEL, "recalibrated"]
+    after = test.withColumn("prob", F.col("calibrated_prob")).dropna(subset="prob")
+    both = stack({False: test, True: after}, "recalibrated")
+    out.reports.publish_all(
+        comparison=score_metrics(both, by).select(*by, "n", "accuracy", "auc").orderBy(*by),
+        calibration=calibration_curves(both, by).orderBy(*by, "bin"),
+    )
+    return recalibrated

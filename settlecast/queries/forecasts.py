@@ -7,8 +7,9 @@ from settlecast.functions.outcomes import calls_yes
 from settlecast.operators import curves, estimates, forecasts, metrics
 from settlecast.operators.forecasts import BY_MODEL
 from settlecast.operators.markets import closing_from, labelled_markets
+from settlecast.plans.forecasts import recalibrate_forecasts
 from settlecast.queries.exports import Exports
-from settlecast.sources.raw import FORECASTS
+from settlecast.sources.raw import FORECASTS, MARKETS
 from settlecast.sources.reports import Reports
 
 
@@ -59,6 +60,12 @@ def auc_approx(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.bounded_auc(_test_scores(spark, folder), BY_MODEL)
 
 
+def recalibrated_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each forecast with the YES rate that its model's like forecasts had among train markets."""
+    data = Exports(spark, folder)
+    return recalibrate_forecasts(spark, *data.paths(FORECASTS, MARKETS), data.output)
+
+
 def _test_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The forecasts for the eligible test markets, traded or not, with their labels."""
     data = Exports(spark, folder)
