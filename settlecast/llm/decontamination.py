@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlecast.errors import InvalidSettingError
-from settlecast.functions.arithmetic import total
+from settlecast.llm.item_groups import item_groups
 from settlecast.llm.tasks import (
     offsets_of,
     per_worker,
@@ -153,7 +153,7 @@ def find_leaks(
     rows = docs.drop("leaks").select(
         F.struct("*").alias("row"), F.array().cast(leaks_type).alias("leaks")
     )
-    for number, group in enumerate(_groups(benchmark, max_group_bytes)):
+    for number, group in enumerate(item_groups(benchmark, max_group_bytes)):
         shared = per_worker(docs.sparkSession, PieceIndex(group, max_error_rate))
         # A checkpoint between groups keeps a task from holding all their indexes at once.
         rows = with_computed(
@@ -209,22 +209,6 @@ def _excerpts(lines: Sequence[tuple[str, int]]) -> Iterator[str]:
             yield "\n".join(texts)
 
 
-def _groups(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in groups that are measured before they are collected."""
-    pending = [benchmark.select("item_id", whole_text().alias("text")).distinct()]
-    for seed in itertools.count():
-        if not pending:
-            return
-        items = pending.pop()
-        n_items, size = items.agg(F.count("*"), total(F.octet_length("text") + 16)).first()
-        if size > max_bytes and n_items > 1:
-            n_parts = math.ceil(1.25 * size / max_bytes)
-            part = F.pmod(F.xxhash64(F.lit(seed), "item_id", "text"), n_parts)
-            pending += [items.where(part == number) for number in range(n_parts)]
-        elif n_items:
-            yield items.toArrow()
-
-
 def _bare(spellings: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(spellings), r"[^\p{L}\p{M}\p{N}]+", "")
 

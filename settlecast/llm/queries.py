@@ -1,8 +1,8 @@
-"""Each text operator as a function of ``(spark, folder)``, with one row for every document.
+"""Each text operator as a function of ``(spark, folder)``, over a whole table.
 
-The folder holds ``documents.parquet``, and ``labels.parquet`` and ``benchmark.parquet`` where they
-are needed. Bulky outputs such as token ids are reduced to counts and digests, which makes two runs
-easy to compare.
+The folder holds ``documents.parquet`` and, where they are needed, the tables ``labels``,
+``benchmark`` and ``embeddings``. Bulky outputs such as token ids are reduced to counts and digests,
+which makes two runs easy to compare.
 """
 
 import os
@@ -15,22 +15,27 @@ from settlecast.errors import InvalidSettingError
 from settlecast.llm import (
     byte_bpe,
     decontamination,
+    embedding_dedup,
     jaccard_join,
     language_model,
+    lexical_search,
     line_dedup,
     pii,
     quality,
     secret_scan,
     sharding,
+    token_alignment,
     token_counts,
 )
 from settlecast.llm.expressions import span_list
 from settlecast.llm.pii_labelers import FIXED_PATTERNS
+from settlecast.llm.tokenizer_pair import Tokenizer
 from settlecast.sources.scratch import new_scratch_folder
 from settlecast.sources.storage import child
 
 BYTE_BPE_FILE = "byte_bpe_50k.tiktoken"
 WORD_BPE_FILE = "word_bpe_49k.json"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 CONTEXT_TOKENS = 2048
 
 # One document in five is held out from the language model, by a checksum of its id.
@@ -159,6 +164,31 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     return pii.find_pii(docs, pii.train_pii_model(docs)).select("doc_id", *report)
 
 
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links to near duplicates of its label, its component, and if it stays."""
+    return embedding_dedup.embedding_components(read_table(spark, folder, "embeddings"))
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    benchmark = read_table(spark, folder, "benchmark")
+    return lexical_search.rank_documents(_texts(spark, folder), benchmark)
+
+
+def token_alignments(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers line up on every text, and how usual its links are in the corpus."""
+    a, b = (Tokenizer.load(tokenizer_path(name, tokenizer_dir)) for name in ALIGNED_FILES)
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    outputs = [*counts, "groups", "id_pairs"]
+    aligned = token_alignment.align_tokens(_texts(spark, folder), a, b, outputs)
+    digest = F.sha2(F.nullif("groups", F.lit("")), 256)
+    digested = aligned.withColumn("groups_sha256", F.coalesce(digest, F.lit("")))
+    supported = token_alignment.with_link_support(digested.drop("text", "groups"))
+    return supported.select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
+
+
 def _span_report(spans: Column, by_pattern: Column, kinds: Iterable[str]) -> list[Column]:
     def count(kind: str) -> Column:
         return _size(F.filter(by_pattern, lambda span: span.kind == kind)).alias(f"n_{kind}")

@@ -87,6 +87,15 @@ def with_computed(
     return paired.toDF(*positions[: len(paired.columns)]).mapInArrow(extend, schema).toDF(*names)
 
 
+def replace_computed(
+    rows: DataFrame, source: str, fields: str, compute: Callable[[pa.Array], Sequence[Any]]
+) -> DataFrame:
+    """Like ``with_computed``, but the column ``source`` is used up instead of being sent back."""
+    replaced = StructType.fromDDL(fields).names[0]
+    renamed = rows.drop(replaced).withColumnRenamed(source, replaced)
+    return with_computed(renamed, F.col(replaced).alias(source), fields, compute)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
