@@ -22,6 +22,8 @@ from settlecast.plans import (
     benchmarks,
     deploy,
     encode,
+    fine_tune,
+    forecast_run,
     forecasts,
     ingest,
     raw_to_report,
@@ -40,6 +42,7 @@ from settlecast.streaming import archive, features, scoreboard, trajectories
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "query": catalog.run_query,
     "raw-to-report": raw_to_report.raw_to_report,
+    "run-forecasts": forecast_run.run_forecasts,
     "check-categories": ingest.check_categories,
     "check-market-files": ingest.check_market_files,
     "load-trades": ingest.load_trades,
@@ -54,6 +57,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "check-tables": validate.check_tables,
     "evaluate-baseline": baseline.evaluate_baseline,
     "evaluate-forecasts": forecasts.evaluate_forecasts,
+    "recalibrate-forecasts": forecasts.recalibrate_forecasts,
     "build-tabular-features": encode.build_tabular_features,
     "build-prefix-features": encode.build_prefix_features,
     "build-sequence-features": encode.build_sequence_features,
@@ -66,6 +70,8 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "train-feedforward": train.train_feedforward,
     "train-sequence-network": train.train_sequence_network,
     "trace-sequence-training": train.trace_sequence_training,
+    "fine-tune-sequence-network": fine_tune.fine_tune_sequence_network,
+    "list-boosted-nodes": train.list_boosted_nodes,
     "rank-tree-features": train.rank_tree_features,
     "tune-logistic": tune.tune_logistic,
     "tune-forest": tune.tune_forest,

@@ -8,12 +8,35 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlecast.models.tasks import as_lists, matrix_blocks
 from settlecast.models.tree_tables import TreeEnsemble
 
+_LEAF_VISITS = "node long, visits long"
+
+
+def node_sizes(trees: TreeEnsemble, markets: DataFrame, values: Column) -> np.ndarray:
+    """How many markets visit each node, given their feature ``values``. Tasks count the leaves."""
+    nodes = trees.arrays
+
+    def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        visits = np.zeros(len(nodes.leaf), np.int64)
+        for batch in batches:
+            for block in matrix_blocks(batch["values"], trees.rows_per_block):
+                *_, leaves = nodes.walk(block)
+                np.add.at(visits, leaves.ravel(), 1)
+        yield pa.record_batch({"node": np.flatnonzero(visits), "visits": visits[visits > 0]})
+
+    counted = markets.select(values.alias("values")).mapInArrow(count_leaves, _LEAF_VISITS)
+    leaves, visits = counted.groupBy("node").sum("visits").toArrow().columns
+    sizes, splits = np.zeros(len(nodes.leaf), np.int64), np.flatnonzero(np.isnan(nodes.leaf))
+    sizes[leaves.to_numpy()] = visits.to_numpy()
+    for _ in range(nodes.depth):
+        sizes[splits] = sizes[nodes.below_above_missing[splits, :2]].sum(axis=1)
+    return sizes
+
 
 def node_values(trees: TreeEnsemble, background: DataFrame) -> np.ndarray:
     """Every node's value. A split that nobody visits takes the mean of its two branches.

@@ -7,7 +7,7 @@ from settlecast.models.networks import Feedforward
 from settlecast.models.search import SearchSpace, Tuned, tune_all
 from settlecast.models.spaces import BOOSTED_SPACE, FOREST_SPACE, LOGISTIC_SPACE
 from settlecast.operators.metrics import OUTCOMES
-from settlecast.plans.datasets import tabular_dataset
+from settlecast.plans.datasets import folded_tabular_dataset, tabular_dataset
 from settlecast.plans.holdout import Contender, HoldOut
 from settlecast.plans.saved import Output, load_sides
 
@@ -28,7 +28,7 @@ def benchmark_tabular(
     Run again after a stop, it repeats none of the fits in ``<output>/ledger``.
     """
     out = Output(output)
-    dataset = tabular_dataset(load_sides(spark, train, test), out, folded=True)
+    dataset = folded_tabular_dataset(spark, train, test, out)
 
     def save_and_enter(tuned: Tuned) -> Contender:
         name = tuned.space.learner.name

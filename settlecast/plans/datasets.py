@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlecast.concurrency import map_concurrently
@@ -11,14 +11,25 @@ from settlecast.features.sequences import SequenceEncoder, steps_in
 from settlecast.features.tabular import TabularEncoder
 from settlecast.models.datasets import Dataset, assign_folds
 from settlecast.operators.folds import BY_CLOSE_TIME, BY_TICKER
-from settlecast.plans.saved import Output
+from settlecast.plans.raw_to_report import run_stage
+from settlecast.plans.saved import Output, load_sides
 
 
-def tabular_dataset(markets: DataFrame, out: Output, folded: bool = False) -> Dataset:
+def tabular_dataset(markets: DataFrame, out: Output) -> Dataset:
     """The standardised summary features of both sides; the encoder is saved with the job."""
     encoder = TabularEncoder.fit(markets)
     encoder.save(markets.sparkSession, out.encoder)
-    folds = assign_folds(markets, BY_CLOSE_TIME) if folded else None
+    return Dataset.of(encoder.examples(markets), encoder.feature_names)
+
+
+def folded_tabular_dataset(spark: SparkSession, train: str, test: str, out: Output) -> Dataset:
+    """The same with folds, for a search. The encoder is fitted anew only if the tables changed.
+
+    Its sums can differ in their last digit from run to run, which a ledger would take for new data.
+    """
+    inputs, markets = {"train": train, "test": test}, load_sides(spark, train, test)
+    run_stage(spark, _fit_tabular_encoder, inputs, {"output": out.encoder}, [out.encoder])
+    encoder, folds = TabularEncoder.load(spark, out.encoder), assign_folds(markets, BY_CLOSE_TIME)
     return Dataset.of(encoder.examples(markets), encoder.feature_names, folds)
 
 
@@ -45,3 +56,7 @@ def sequence_dataset(
     encoder.save(paths.sparkSession, out.encoder)
     folds = assign_folds(paths, BY_TICKER) if folded else None
     return Dataset.of(encoder.examples(paths), encoder.feature_names, folds)
+
+
+def _fit_tabular_encoder(spark: SparkSession, train: str, test: str, output: str) -> None:
+    TabularEncoder.fit(load_sides(spark, train, test)).save(spark, output)

@@ -62,7 +62,7 @@ def test_a_stopped_search_goes_on_without_repeating_a_fit(train, fitted, tmp_pat
     assert recorded == [auc for standing in resumed.standings for auc in standing.fold_aucs]
 
 
-def test_half_written_fits_and_those_of_other_settings_or_data_are_done_anew(train, fitted, tmp_path):
+def test_fits_that_are_half_written_or_of_other_data_are_done_anew(train, fitted, tmp_path):
     def n_fits(space, rows):
         fitted.clear()
         tune(space, rows, tmp_path)

@@ -183,7 +183,7 @@ def test_a_forest_too_large_to_send_around_scores_alike(spark, blocks, monkeypat
 
 
 def test_smaller_forests_are_the_first_trees_and_levels_of_a_larger_one(train, blocks):
-    learners = [replace(FOREST, n_trees=3), replace(FOREST, max_depth=1), replace(FOREST, max_depth=4)]
+    learners = [replace(FOREST, n_trees=3), *(replace(FOREST, max_depth=deep) for deep in (1, 4))]
     assert [fit.learner for fit in shared_fits(dict(enumerate(learners)), 0, 400)] == [FOREST]
     shared = held_out(learners, train)
     for number, learner in enumerate(learners):
