@@ -16,7 +16,7 @@ from settlecast.llm.token_alignment import OUTPUTS, align_tokens, with_link_supp
 from settlecast.llm.tokenizer_pair import Tokenizer, TokenizerPair
 from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, documents, prose
 
-SPACES = " \t\n\r\x0b\x1c\x85\xa0 ᠎    　﻿"
+SPACES = " \t\n\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u202f\u205f\u3000\ufeff"
 TRICKY = SPACES + " " * 12 + "ab's1.é▁字、🙂"
 SPACED = [" ", "  ", "end ", "end  ", " start", "a" + " " * 70 + "b"]
 AWKWARD = [*SPACED, "<s> </s> <unk> <0x41>", "a ▁b"]
