@@ -1,18 +1,55 @@
-"""Storing rows so that those of a few tickers can be read without the others."""
+"""Storing rows so that those of some tickers can be looked up without reading the others.
 
-from pyspark.sql import Column, DataFrame
+A ticker's *bucket* is a 32-bit hash of it. Files are sorted by bucket and have small pages, whose
+ranges Parquet keeps in an index. A look-up reads about a page per ticker, however large the table.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlecast.operators.stacking import union_all
+
 BUCKET = "_bucket"
-N_BUCKETS = 1_024
+PAGE_ROWS = 128
+
+# Buckets that differ only in these low bits go to the same file.
+FILE_BITS = 20
+
+# Parquet checks pages against each value of a list only up to the length in this setting. It nests
+# the checks, so a list cannot be much longer than this without overflowing the stack.
+LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+BUCKETS_PER_SCAN = 400
 
 
 def ticker_bucket() -> Column:
     """The bucket of each row's ticker."""
-    return F.pmod(F.xxhash64("ticker"), N_BUCKETS).cast("int")
+    return F.hash("ticker")
+
+
+def write_bucketed(rows: DataFrame, path: str) -> None:
+    """Write a new table for look-ups. Adaptive planning splits the rows of a busy ticker."""
+    bucketed = rows.withColumn(BUCKET, ticker_bucket())
+    gathered = bucketed.withColumn("_file", F.shiftright(BUCKET, FILE_BITS))
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        gathered = gathered.hint("rebalance", "_file")
+    else:
+        gathered = gathered.repartition("_file")
+    in_order = gathered.sortWithinPartitions(BUCKET).drop("_file")
+    in_order.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(str(path))
+
+
+def allow_lookups(spark: SparkSession) -> bool:
+    """Let Parquet check long lists, unless the session has its own limit; says whether it may."""
+    if spark.conf.get(LIST_SETTING, None) is None:
+        spark.conf.set(LIST_SETTING, BUCKETS_PER_SCAN)
+    return int(spark.conf.get(LIST_SETTING)) >= BUCKETS_PER_SCAN
 
 
-def bucketed(rows: DataFrame) -> DataFrame:
-    """Rows with their bucket, in an order that lets Parquet skip the pages of other buckets."""
-    gathered = rows.withColumn(BUCKET, ticker_bucket()).repartition(BUCKET)
-    return gathered.sortWithinPartitions(BUCKET)
+def in_buckets(stored: DataFrame, buckets: Sequence[int]) -> DataFrame:
+    """The rows of some distinct buckets, in scans that each take a range of their own."""
+    ordered = list(map(str, sorted(buckets)))
+    runs = (ordered[at : at + BUCKETS_PER_SCAN] for at in range(0, len(ordered), BUCKETS_PER_SCAN))
+    conditions = [f"{BUCKET} IN ({', '.join(run)})" for run in runs]
+    return union_all(map(stored.where, conditions or ["false"]))

@@ -2,16 +2,20 @@
 
 A *snapshot* folder holds all rows as of its revision, a *changes* folder only the rows that its
 revision replaced, inserted or deleted. A folder counts once Spark has committed it, so a stop
-midway leaves the earlier revision readable, and an upsert writes as much as it changes. A table
-has one writer at a time, which removes the folders that it wrote once two newer snapshots exist.
+midway leaves the earlier revision readable, and an upsert writes as much as it changes.
+
+When there are many changes, the newest are merged into one folder, along with every older one that
+is not much larger. Only when that includes the snapshot is the whole table written again. So a row
+is rewritten a logarithmic number of times, and a few changes never cost as much as a large table.
+A table has one writer at a time, which removes its own folders once they were merged twice over.
 """
 
 import math
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import dropwhile, islice, takewhile
+from itertools import islice, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,26 +23,35 @@ from pyspark.sql import functions as F
 
 from settlecast.errors import MissingInputError
 from settlecast.sources import storage
-from settlecast.sources.buckets import BUCKET, bucketed
+from settlecast.sources.buckets import BUCKET, write_bucketed
 
-SNAPSHOT = "snapshot"
+# Of the folders of one revision, the one whose kind sorts last is in force.
 CHANGES = "changes"
+MERGED = "merged"
+SNAPSHOT = "snapshot"
+
+# An older folder joins a merge while it is at most this many times the newer ones' size.
+MERGE_RATIO = 2
+
 _KEY_MARK = "is_key"
-_FOLDER_PATH = re.compile(rf".*/(\d+)-({SNAPSHOT}|{CHANGES})-\w+")
+_FOLDER_PATH = re.compile(rf".*/(\d+)-({CHANGES}|{MERGED}|{SNAPSHOT})(?:-from-(\d+))?-\w+")
 
 
 class _Folder(NamedTuple):
+    """What the revisions from ``first`` to ``revision`` wrote or, in a snapshot, all of them."""
+
     revision: int
     kind: str
+    first: int
     path: str
 
 
 @dataclass(frozen=True)
 class RevisedTable:
-    """A keyed table at ``path`` that takes a new snapshot after ``compact_after`` upserts.
+    """A keyed table at ``path`` that merges its changes once they are in ``compact_after`` folders.
 
-    The key is marked in the stored schema, so a reader needs only the path. A table that is
-    ``in_buckets`` can be read for some tickers alone.
+    The key is marked in the stored schema, so a reader needs only the path. Without a key, upserts
+    only add rows. A table that is ``in_buckets`` can be read for some tickers alone.
     """
 
     spark: SparkSession
@@ -56,21 +69,22 @@ class RevisedTable:
         self, as_of: float = math.inf, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame:
         """The rows after revision ``as_of`` or the latest, of the keys that ``narrow`` keeps."""
-        snapshot, changes = self._in_force(as_of)
-        rows = narrow(self.spark.read.parquet(snapshot))
+        *changes, snapshot = self._in_force(as_of)
+        rows = narrow(self.spark.read.parquet(snapshot.path))
         if changes:
-            changed = narrow(self._read_changes(rows, changes))
-            rows = _newest(changed).unionByName(rows.join(changed, _key_of(rows), "left_anti"))
+            changed, key = narrow(self._read_changes(rows, changes)), _key_of(rows)
+            unchanged = rows.join(changed, key, "left_anti") if key else rows
+            rows = _current(changed).unionByName(unchanged)
         return rows.drop(BUCKET)
 
     def upserted_since(self, revision: int) -> DataFrame:
         """The current rows that upserts after ``revision`` wrote, without reading the others."""
-        snapshot, _ = self._in_force(revision)
-        rows = self.spark.read.parquet(snapshot)
+        rows = self.spark.read.parquet(self._in_force(revision)[-1].path)
         since = takewhile(lambda folder: folder.revision > revision, self._newest_first())
-        later = [folder.path for folder in since if folder.kind == CHANGES]
-        upserted = _newest(self._read_changes(rows, later)) if later else rows.where(F.lit(False))
-        return upserted.drop(BUCKET)
+        if later := [folder for folder in since if folder.kind != SNAPSHOT]:
+            changes = self._read_changes(rows, later).where(F.col("_revision") > revision)
+            return _current(changes).drop(BUCKET)
+        return rows.where(F.lit(False)).drop(BUCKET)
 
     def replace(self, rows: DataFrame, revision: int) -> None:
         """Make ``rows`` the whole table, unless ``revision`` has been committed before."""
@@ -88,47 +102,76 @@ class RevisedTable:
         if latest is None:
             self._commit(rows.where(~deleted), revision, SNAPSHOT)
         elif latest < revision:
-            in_few_files = _as_changes(rows, revision, deleted).hint("rebalance", *self.key)
+            changes = _as_changes(rows, revision, deleted)
+            in_few_files = changes if self.in_buckets else changes.hint("rebalance", *self.key)
             self._commit(in_few_files, revision, CHANGES)
-            _, changes = self._in_force(revision)
-            if len(changes) >= self.compact_after:
-                self._commit(self.read(), revision, SNAPSHOT)
-
-    def _commit(self, rows: DataFrame, revision: int, kind: str) -> None:
-        for column in self.key:
-            rows = rows.withMetadata(column, {_KEY_MARK: True})
-        path = storage.child(self.path, f"{revision:08d}-{kind}-{uuid.uuid4().hex[:12]}")
-        (bucketed(rows) if self.in_buckets else rows).write.parquet(path)
-        self._written.append(_Folder(revision, kind, path))
-        if kind == SNAPSHOT:
+            if len(folders := self._in_force(revision)) > self.compact_after:
+                self._compact(folders)
+
+    def _compact(self, folders: Sequence[_Folder]) -> None:
+        sizes = [storage.size_of(self.spark, folder.path) for folder in folders]
+        n_merged, revision = max(self.compact_after // 2, 2), folders[0].revision
+        while n_merged < len(folders) and sizes[n_merged] <= MERGE_RATIO * sum(sizes[:n_merged]):
+            n_merged += 1
+        if n_merged == len(folders):
+            self._commit(self.read(), revision, SNAPSHOT)
+        else:
+            snapshot, merged = self.spark.read.parquet(folders[-1].path), folders[:n_merged]
+            changes = _last_changes(self._read_changes(snapshot, merged))
+            self._commit(changes, revision, MERGED, merged[-1].first)
+
+    def _commit(self, rows: DataFrame, revision: int, kind: str, first: int | None = None) -> None:
+        for column in rows.columns:
+            if column in self.key or column in _key_of(rows):
+                rows = rows.withMetadata(column, {_KEY_MARK: column in self.key})
+        span = "" if first is None else f"-from-{first}"
+        path = storage.child(self.path, f"{revision:08d}-{kind}{span}-{uuid.uuid4().hex[:12]}")
+        if self.in_buckets:
+            write_bucketed(rows, path)
+        else:
+            rows.write.parquet(path)
+        self._written.append(_named(path))
+        if kind != CHANGES:
             self._retire()
 
     def _retire(self) -> None:
-        """The snapshot before the last stays with its changes, for replays and slow readers."""
-        snapshots = (folder for folder in self._newest_first() if folder.kind == SNAPSHOT)
-        *_, oldest_needed = islice(snapshots, 2)
-        while self._written[0].revision < oldest_needed.revision:
-            storage.remove_own(self.spark, self._written.pop(0).path)
-
-    def _read_changes(self, snapshot: DataFrame, folders: list[str]) -> DataFrame:
+        """What was in force at the compaction before the last stays, for slow readers."""
+        compacted = (folder for folder in self._newest_first() if folder.kind != CHANGES)
+        *_, oldest_needed = islice(compacted, 2)
+        needed = {folder[:2] for folder in self._in_force(oldest_needed.revision)}
+        for folder in list(self._written):
+            if folder.revision < oldest_needed.revision and folder[:2] not in needed:
+                storage.remove_own(self.spark, folder.path)
+                self._written.remove(folder)
+
+    def _read_changes(self, snapshot: DataFrame, folders: Sequence[_Folder]) -> DataFrame:
         schema = _as_changes(snapshot, 0, F.lit(False)).schema
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*(folder.path for folder in folders))
 
     def _newest_first(self) -> Iterator[_Folder]:
         """The committed folders. Callers stop early, so a long history costs next to nothing."""
         for path in storage.entries_last_first(self.spark, self.path):
-            named = _FOLDER_PATH.fullmatch(path)
-            if named and storage.is_finished(self.spark, path):
-                yield _Folder(int(named[1]), named[2], path)
+            if _FOLDER_PATH.fullmatch(path) and storage.is_finished(self.spark, path):
+                yield _named(path)
+
+    def _in_force(self, as_of: float) -> list[_Folder]:
+        """The changes up to a revision, newest first, and last the snapshot that they build on."""
+        folders, needed_firsts, up_to = [], set(), as_of
+        for folder in self._newest_first():
+            if folder.first <= as_of < folder.revision:
+                needed_firsts.add(folder.first)
+            elif folder.revision <= up_to:
+                folders.append(folder)
+                needed_firsts.discard(folder.first)
+                up_to = folder.first - 1
+                if folder.kind == SNAPSHOT and not needed_firsts:
+                    return folders
+        raise MissingInputError(f"the table at {self.path} has no committed revision to read")
+
 
-    def _in_force(self, as_of: float) -> tuple[str, list[str]]:
-        """The last snapshot up to a revision, and the changes made since."""
-        changes = []
-        for folder in dropwhile(lambda folder: folder.revision > as_of, self._newest_first()):
-            if folder.kind == SNAPSHOT:
-                return folder.path, changes
-            changes.append(folder.path)
-        raise MissingInputError(f"the table at {self.path} has no committed revision")
+def _named(path: str) -> _Folder:
+    revision, kind, first = _FOLDER_PATH.fullmatch(path).groups()
+    return _Folder(int(revision), kind, int(first or revision), path)
 
 
 def _as_changes(rows: DataFrame, revision: int, deleted: Column) -> DataFrame:
@@ -139,12 +182,13 @@ def _key_of(rows: DataFrame) -> list[str]:
     return [column.name for column in rows.schema if column.metadata.get(_KEY_MARK)]
 
 
-def _newest(changes: DataFrame) -> DataFrame:
+def _last_changes(changes: DataFrame) -> DataFrame:
+    if not _key_of(changes):
+        return changes
+    last = F.max_by(F.struct(*changes.columns), "_revision").alias("_change")
+    return changes.groupBy(*_key_of(changes)).agg(last).select("_change.*")
+
+
+def _current(changes: DataFrame) -> DataFrame:
     """The last change of each key as a plain row, unless it was a deletion."""
-    return (
-        changes.groupBy(*_key_of(changes))
-        .agg(F.max_by(F.struct(*changes.columns), "_revision").alias("_change"))
-        .select("_change.*")
-        .where(~F.col("_deleted"))
-        .drop("_revision", "_deleted")
-    )
+    return _last_changes(changes).where(~F.col("_deleted")).drop("_revision", "_deleted")

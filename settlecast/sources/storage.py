@@ -40,6 +40,12 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, child(path, SUCCESS_MARKER)) or is_file(spark, path)
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Fail unless ``path`` is free, or a folder of nothing but Spark's part files and markers.
 

@@ -5,12 +5,14 @@ from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from settlecast.operators.skew import fits_broadcast
-from settlecast.sources.buckets import BUCKET, bucketed, ticker_bucket
+from settlecast.sources import buckets
 from settlecast.sources.scratch import cached, new_scratch_folder
-from settlecast.sources.tables import save_table
+from settlecast.sources.small import collect_if_small
+
+# A batch of more tickers than this is a backfill, for which one scan costs less than the look-ups.
+MAX_LOOKUPS = 20_000
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -19,19 +21,22 @@ Narrowing = Callable[[DataFrame], DataFrame]
 def tickers_of(batch: DataFrame) -> Iterator[Narrowing]:
     """A function that narrows any bucketed table to the tickers of ``batch``.
 
-    Only their buckets are read. While the tickers are few enough to broadcast, what is read is not
+    Only their pages are read. While the tickers are few enough to broadcast, what is read is not
     shuffled either.
     """
     with cached(batch.select("ticker").distinct()) as tickers:
 
         @cache
-        def measured() -> tuple[list[int], DataFrame]:
-            buckets = [bucket for (bucket,) in tickers.select(ticker_bucket()).distinct().collect()]
-            return buckets, tickers.hint("broadcast" if fits_broadcast(tickers) else "merge")
+        def measured() -> tuple[list | None, DataFrame]:
+            own = collect_if_small(tickers.select(buckets.ticker_bucket()).distinct(), MAX_LOOKUPS)
+            return own, tickers.hint("broadcast" if fits_broadcast(tickers) else "merge")
 
         def narrow(stored: DataFrame) -> DataFrame:
-            buckets, wanted = measured()
-            return stored.where(F.col(BUCKET).isin(buckets)).join(wanted, "ticker", "left_semi")
+            own, wanted = measured()
+            sessions = stored.sparkSession, batch.sparkSession
+            if own is not None and all(map(buckets.allow_lookups, sessions)):
+                stored = buckets.in_buckets(stored, [bucket for (bucket,) in own])
+            return stored.join(wanted, "ticker", "left_semi")
 
         yield narrow
 
@@ -43,5 +48,7 @@ def fixed_table(rows: DataFrame) -> Callable[[Narrowing], DataFrame]:
     """
     if fits_broadcast(rows):
         return lambda _narrow: rows
-    stored = save_table(bucketed(rows), new_scratch_folder(rows.sparkSession))
-    return lambda narrow: narrow(stored).drop(BUCKET)
+    folder = new_scratch_folder(rows.sparkSession)
+    buckets.write_bucketed(rows, folder)
+    stored = rows.sparkSession.read.parquet(folder)
+    return lambda narrow: narrow(stored).drop(buckets.BUCKET)
