@@ -37,7 +37,7 @@ from settlecast.plans import (
 )
 from settlecast.queries import catalog
 from settlecast.session import build_session
-from settlecast.streaming import archive, features, scoreboard, trajectories
+from settlecast.streaming import archive, features, overlay, scoreboard, trajectories
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "query": catalog.run_query,
@@ -96,6 +96,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "study-venue-transfer": studies.study_venue_transfer,
     "stream-features": features.stream_features,
     "stream-model-deltas": features.stream_model_deltas,
+    "stream-overlay": overlay.stream_overlay,
     "stream-trajectories": trajectories.stream_trajectories,
     "stream-trade-archive": archive.stream_trade_archive,
     "stream-scoreboard": scoreboard.stream_scoreboard,

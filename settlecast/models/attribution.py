@@ -73,12 +73,11 @@ def node_values(trees: TreeEnsemble, background: DataFrame) -> np.ndarray:
     return values
 
 
-def tree_contributions(trees: TreeEnsemble, background: DataFrame, markets: DataFrame) -> DataFrame:
-    """A row per market and feature; ``base_margin`` and the contributions add up to ``margin``."""
-    nodes, values = trees.arrays, node_values(trees, background)
+def explanation(trees: TreeEnsemble, values: np.ndarray) -> Column:
+    """An array of each feature's contribution under these node values, and last the margin."""
+    nodes = trees.arrays
 
     def explain(block: np.ndarray) -> np.ndarray:
-        """Each row's contributions, and last its margin."""
         walks = np.stack(list(nodes.walk(block)))
         cells = block.shape[1] * np.arange(len(block))[:, np.newaxis] + nodes.feature[walks[:-1]]
         parts = np.bincount(cells.ravel(), np.diff(values[walks], axis=0).ravel(), block.size)
@@ -88,16 +87,21 @@ def tree_contributions(trees: TreeEnsemble, background: DataFrame, markets: Data
     def explained(rows: pa.Array) -> pa.Array:
         return as_lists(np.vstack(list(map(explain, matrix_blocks(rows, trees.rows_per_block)))))
 
-    position, parts = F.col("position"), F.col("parts")
+    return explained(trees.inputs())
+
+
+def tree_contributions(trees: TreeEnsemble, background: DataFrame, markets: DataFrame) -> DataFrame:
+    """A row per market and feature; ``base_margin`` and the contributions add up to ``margin``."""
+    values, position, parts = node_values(trees, background), F.col("position"), F.col("parts")
     return (
-        markets.withColumn("parts", explained(trees.inputs()))
+        markets.withColumn("parts", explanation(trees, values))
         .select("ticker", parts, F.posexplode(trees.inputs()).alias("position", "feature_value"))
         .select(
             "ticker",
             F.lit(list(trees.feature_names))[position].alias("feature"),
             "feature_value",
             parts[position].alias("contribution"),
-            F.lit(float(values[nodes.roots].sum())).alias("base_margin"),
+            F.lit(float(values[trees.arrays.roots].sum())).alias("base_margin"),
             F.element_at(parts, -1).alias("margin"),
         )
     )

@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from settlecast.queries.exports import Exports
-from settlecast.sources.raw import FORECASTS, MARKET_UPDATES, MARKETS, MODEL_TREES, TRADES
+from settlecast.sources.raw import (
+    FORECASTS,
+    MARKET_UPDATES,
+    MARKETS,
+    MODEL_TREES,
+    SECOND_VENUE_FILLS,
+    SECOND_VENUE_MARKETS,
+    TRADES,
+)
 from settlecast.streaming.archive import stream_trade_archive
 from settlecast.streaming.features import stream_features, stream_model_deltas
+from settlecast.streaming.overlay import stream_overlay
 from settlecast.streaming.scoreboard import stream_scoreboard
 from settlecast.streaming.trajectories import stream_trajectories
 
@@ -28,6 +37,15 @@ def live_model_delta(spark: SparkSession, folder: str) -> DataFrame:
     return stream_model_deltas(spark, *data.paths(MARKETS, TRADES, MODEL_TREES), data.output)
 
 
+def live_overlay_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported trees' view of both venues' open markets, kept current from trades and polls."""
+    data = Exports(spark, folder)
+    of_main = data.paths(MARKETS, TRADES, MARKET_UPDATES)
+    of_second = data.paths(SECOND_VENUE_MARKETS, SECOND_VENUE_FILLS)
+    of_model = data.path(MODEL_TREES), data.save(data.train(), "train")
+    return stream_overlay(spark, *of_main, *of_second, *of_model, data.output)
+
+
 def live_trade_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Trades, markets and contracts per day in the archive that the trade feed fills."""
     data = Exports(spark, folder)

@@ -111,6 +111,18 @@ TRAJECTORY = _columns(
 
 LIVE_STEPS = _columns(ticker=TEXT, step_idx=INT, grid_time=TIME, yes_price=INT, cum_volume=LONG)
 
+OVERLAY = _columns(
+    venue=TEXT,
+    ticker=TEXT,
+    last_trade_time=TIME,
+    last_yes_price=INT,
+    total_volume=LONG,
+    trade_count=LONG,
+    model_prob=DOUBLE,
+    delta=DOUBLE,
+    contributions=ArrayType(DOUBLE),
+)
+
 SCOREBOARD = _columns(model=TEXT, n=LONG, tn=LONG, fp=LONG, fn=LONG, tp=LONG, accuracy=DOUBLE)
 
 TRANSFORMER_STATE = _columns(transformer=TEXT, item=TEXT, center=DOUBLE, spread=DOUBLE, code=INT)
