@@ -31,6 +31,8 @@ from settlecast.llm.binomial import binomial_cdf
 from settlecast.llm.joins import probably_among
 from settlecast.llm.tasks import whole_text, with_computed
 from settlecast.llm.words import Words, hash_columns, windows
+from settlecast.operators.skew import fits_broadcast
+from settlecast.session import shuffle_width
 from settlecast.sources.scratch import materialize
 
 MIN_WORDS = 20
@@ -40,6 +42,8 @@ REPEAT_WINDOW = 8
 # Level 0 applies no cutoff, level 1 the loosest and the last level the strictest.
 N_LEVELS = 24
 
+MAX_SALTS = 256
+
 # The characters that are counted in the words of a text.
 COUNTED = {"n_symbols": r"[#*$%&|<>]", "n_upper": r"\p{Lu}", "n_non_letters": r"[^\p{L}\p{M}]"}
 REPEATS = ("n_dup_lines", "n_repeat_words", "n_doubled_words")
@@ -92,7 +96,7 @@ class Calibration:
 
 @dataclass(frozen=True)
 class Thresholds:
-    """The levels of the strata with enough labels, and one for all other documents as a whole.
+    """The levels of the strata with enough labels. In all others only the fixed rules apply.
 
     ``strata`` is checkpointed, and has each ``stratum`` followed by the fields of its calibration.
     """
@@ -100,7 +104,6 @@ class Thresholds:
     stratum: str
     rules: Sequence[Rule]
     strata: DataFrame
-    rest: Calibration
 
     @property
     def by_stratum(self) -> Mapping[str, Calibration]:
@@ -132,9 +135,9 @@ def calibrate(
 ) -> Thresholds:
     """Choose levels from all documents that ``labels (doc_id, quality)`` calls good (1) or bad (0).
 
-    Null labels are ignored, and a document with both labels is good. Strata with too few good
-    documents to clear any level are pooled with the null stratum and with those that have no label
-    at all. If the pool is too small as well, only the fixed rules apply to it.
+    Null labels are ignored, and a document with both labels is good. A stratum with too few good
+    documents to clear any level gets no cutoffs, and neither does the null stratum: those of other
+    strata could reject all its good documents.
     """
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise InvalidSettingError("the false rejection rate and the confidence lie inside (0, 1)")
@@ -150,15 +153,9 @@ def calibrate(
     tally = materialize(labelled.groupBy("stratum", "good", "level").count())
 
     testable, n_testable = _testable_strata(tally, max_false_rejection, confidence)
-    pooled = tally.join(testable.withColumn("own", F.col("stratum")), "stratum", "left")
-    counts = pooled.groupBy(F.col("own").alias("stratum"), "good", "level").agg(
-        F.sum("count").alias("count")
-    )
-    error = (1 - confidence) / (n_testable + 1)
-    chosen = materialize(_choose_levels(counts.dropna(), max_false_rejection, error))
-    pool = {(good, level): n for _, good, level, n in counts.where(F.isnull("stratum")).collect()}
-    rest = choose_level(Counter(pool), max_false_rejection, error)
-    return Thresholds(stratum, rules, chosen, rest)
+    error = (1 - confidence) / max(n_testable, 1)
+    chosen = _choose_levels(tally.join(testable, "stratum"), max_false_rejection, error)
+    return Thresholds(stratum, rules, materialize(chosen))
 
 
 def choose_level(counts: Counter, max_false_rejection: float, error: float) -> Calibration:
@@ -184,13 +181,11 @@ def judge_quality(docs: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Add the measures, ``failed_rules`` (the calibrated rules that reject a text) and ``kept``."""
     own = thresholds.strata.select(F.col("stratum").alias("name"), F.col("level").alias("chosen"))
     measured = measure_texts(docs)
-    is_own = measured[thresholds.stratum].cast("string") == own["name"]
-    # A broadcast of one short row for each stratum spares the texts a shuffle by a lopsided key.
-    joined = measured.join(F.broadcast(own), is_own, "left")
-    level = F.coalesce(own["chosen"], F.lit(thresholds.rest.level))
+    joined, own = _join_strata(measured, own, measured[thresholds.stratum].cast("string"))
+    level = F.zeroifnull(own["chosen"])
     failed = [F.when(rule.first_rejecting_level() <= level, rule.name) for rule in thresholds.rules]
     judged = joined.withColumn("failed_rules", F.array_compact(F.array(*failed)))
-    judged = judged.drop(own["name"], own["chosen"])
+    judged = judged.drop(*(own[name] for name in own.columns))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
@@ -200,6 +195,19 @@ def drop_low_quality(docs: DataFrame, thresholds: Thresholds) -> DataFrame:
     return judge_quality(packed, thresholds).where("kept").select("unchanged_row.*")
 
 
+def _join_strata(docs: DataFrame, own: DataFrame, stratum: Column) -> tuple[DataFrame, DataFrame]:
+    """Documents beside their stratum's row of ``own``, and ``own`` in the form that was joined.
+
+    Strata that are measured to be few spare the texts a shuffle. Others are joined with a salt.
+    """
+    if fits_broadcast(own):
+        return docs.join(F.broadcast(own), stratum == own["name"], "left"), own
+    n_salts = min(shuffle_width(docs.sparkSession), MAX_SALTS)
+    own = own.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    is_own = (stratum == own["name"]) & (F.pmod(F.hash(docs["text"]), n_salts) == own["salt"])
+    return docs.join(own.hint("merge"), is_own, "left"), own
+
+
 def _testable_strata(
     tally: DataFrame, max_false_rejection: float, confidence: float
 ) -> tuple[DataFrame, int]:
@@ -212,7 +220,7 @@ def _testable_strata(
     histogram = sorted(sizes.groupBy("n_good").count().collect(), reverse=True)
     n_testable = 0
     for n_good in (size for size, n_strata in histogram for _ in range(n_strata)):
-        if (1 - max_false_rejection) ** n_good > (1 - confidence) / (n_testable + 2):
+        if (1 - max_false_rejection) ** n_good > (1 - confidence) / (n_testable + 1):
             break
         n_testable += 1
     largest = sizes.orderBy(F.desc("n_good"), "stratum").limit(n_testable)

@@ -67,7 +67,9 @@ def test_the_promise_holds_where_stricter_levels_are_always_tempting():
     assert broken <= 0.05 * 2000 and np.median(used) >= 2
 
 
-def test_each_stratum_gets_cutoffs_that_suit_it(spark):
+@pytest.mark.parametrize("session", ["spark", "spread_out"])
+def test_each_stratum_gets_cutoffs_that_suit_it(request, session):
+    spark = request.getfixturevalue(session)
     with_symbols = [prose(seed, 40).replace(" ", " # ", 12) for seed in range(180)]
     rows = [("code", text, 1) for text in with_symbols[:150]]
     rows += [("news", text, 0) for text in with_symbols[150:]]
@@ -80,7 +82,6 @@ def test_each_stratum_gets_cutoffs_that_suit_it(spark):
     thresholds = quality.calibrate(docs, labels, stratum="kind")
     sizes = {name: own.n_good for name, own in thresholds.by_stratum.items()}
     assert sizes == {"code": 150, "news": 150}
-    assert (thresholds.rest.n_good, thresholds.rest.level) == (2, 0)
     assert in_order(quality.judge_quality(docs, thresholds), "kept") == list(map(bool, good))
 
 
@@ -97,16 +98,40 @@ def test_the_smallest_of_many_well_labelled_strata_keeps_its_own_cutoffs(spark):
     thresholds = quality.calibrate(rows, rows.select("doc_id", "quality"), stratum="source")
     judged = quality.judge_quality(rows, thresholds)
     assert judged.where(F.col("kept") != (F.col("quality") == 1)).count() == 0
-    assert (len(thresholds.by_stratum), thresholds.rest.n_good) == (601, 0)
+    assert len(thresholds.by_stratum) == 601
 
 
-def test_strata_are_pooled_once_their_share_of_the_error_is_too_small(spark):
+def test_strata_get_no_cutoffs_once_their_share_of_the_error_is_too_small(spark):
     sizes = {"d": 100, "a": 86, "b": 86, "c": 86, "e": 80}
     strata = [name for name, size in sizes.items() for _ in range(size)]
     docs = documents(spark, [prose(0, 25)] * len(strata))
     docs = docs.withColumn("lang", F.lit(strata)[F.col("doc_id")])
     thresholds = quality.calibrate(docs, labels_of(spark, enumerate([1] * len(strata))))
-    assert (sorted(thresholds.by_stratum), thresholds.rest.n_good) == (["a", "b", "d"], 166)
+    assert sorted(thresholds.by_stratum) == ["a", "b", "c", "d"]
+
+
+def test_a_small_stratum_is_not_judged_by_the_labels_of_others(spark):
+    plain, with_symbols = prose(0, 25), prose(0, 25).replace(" ", " # ", 8)
+    site, place = F.expr("id div 50"), F.col("id") % 50
+    rows = spark.range(101 * 50).select(
+        F.col("id").alias("doc_id"),
+        site.alias("source"),
+        F.when((site == 100) | (place < 5), with_symbols).otherwise(plain).alias("text"),
+        ((site == 100) | (place >= 5)).cast("int").alias("quality"),
+    )
+    thresholds = quality.calibrate(rows, rows.select("doc_id", "quality"), stratum="source")
+    assert quality.judge_quality(rows, thresholds).where("quality = 1 AND NOT kept").isEmpty()
+
+
+def test_verdicts_equal_the_cutoffs_applied_by_hand(spark, data_root):
+    folder = data_root / "sf0.1"
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
+    thresholds = quality.calibrate(docs, labels)
+    levels = {name: own.level for name, own in thresholds.by_stratum.items() if own.level}
+    for row in quality.judge_quality(docs, thresholds).drop("text").collect():
+        rules = quality.RULES if row.lang in levels else ()
+        is_over = any(row[of.measure] > of.cutoff(levels[row.lang]) * row[of.per] for of in rules)
+        assert row.kept == (not row.base_failed and not is_over)
 
 
 def test_without_labels_only_the_fixed_rules_apply(spark):
