@@ -61,15 +61,50 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of each class of ``similarity_classes``, that with the lowest id, unchanged.
 
     Only as many links are looked for as it takes to connect the classes, so a crowd of near copies
-    costs time in proportion to its size.
+    costs time in proportion to its size. Of rows that are equal in id and text, the one whose other
+    values come first as text stays. Rows without words all stay.
     """
+    in_classes = _class_members(docs, similarity)
+    dropped = in_classes.where(F.col("node") != F.col("root")).select("node").hint("merge")
+    has_words = whole_text().rlike(r"[^\x20\x09-\x0D]")
+    rows = docs.where(has_words).select(document_key().alias("node"), F.struct("*").alias("row"))
+    first = F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
+    kept = rows.groupBy("node").agg(first).join(dropped, "node", "left_anti")
+    return kept.select("row.*").union(docs.where(~has_words))
+
+
+def former_duplicates(
+    docs: DataFrame, earlier: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
+    """The ``doc_id`` of documents that were in a class with a lower one in ``earlier``.
+
+    ``earlier`` has the texts as they were before they lost lines. Removing shared lines leaves of a
+    near copy just those that it changed, which are no longer similar to anything. A row of
+    ``earlier`` counts only if ``docs`` still has some of its lines, and nothing else, under the
+    same id. So one of each class stays, and null ids never count.
+    """
+    members = _class_members(earlier, similarity).dropna(subset="root").distinct()
+    survivors = members.join(_survivors(docs, earlier).hint("merge"), "node", "left_semi")
+    present = materialize(survivors.select("node.doc_id", "root"))
+    summary = F.count("*").alias("n_rows"), F.min("doc_id").alias("lowest")
+    classes = materialize(present.groupBy("root").agg(*summary))
+    later = join_groups(present, classes, "root", ["doc_id"]).where("doc_id <> lowest")
+    return materialize(later.select("doc_id"))
+
+
+def _survivors(docs: DataFrame, earlier: DataFrame) -> DataFrame:
+    lines = F.transform(F.split(whole_text(), "\n"), lambda line: F.xxhash64(line))
+    now = docs.groupBy("doc_id").agg(F.min(lines).alias("now"), F.max(lines).alias("other"))
+    then = earlier.select("doc_id", document_key().alias("node"), lines.alias("then"))
+    both = then.join(now.where("now = other").hint("merge"), "doc_id")
+    return both.where(F.size(F.array_except("now", "then")) == 0).select("node")
+
+
+def _class_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every row's ``node``, with the ``root`` of its class unless it has no words."""
     texts = _distinct_texts(docs, similarity)
     rooted = _with_roots(texts, _connecting_links(docs, texts, similarity))
-    follows = F.col("node") != F.col("root")
-    losing = rooted.where(follows | (F.col("n_rows") > 1)).select("digest", "n_rows", "root")
-    dropped = _for_each_row(docs, losing).where(follows).select("node").hint("merge")
-    rows = docs.select(document_key().alias("node"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["node"]).join(dropped, "node", "left_anti").select("row.*")
+    return _for_each_row(docs, rooted.select("digest", "n_rows", "root"))
 
 
 def _digest() -> Column:

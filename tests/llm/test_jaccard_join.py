@@ -10,6 +10,7 @@ from settlecast.llm.components import connected_components
 from settlecast.llm.minhash import Similarity
 from settlecast.sources.small import small_frame
 from tests.llm.corpus import ODD_TEXTS, WORD, documents, edited, prose
+from tests.support import frame
 
 
 def similar_by_brute_force(texts, threshold=0.8):
@@ -129,3 +130,19 @@ def test_a_long_chain_and_a_hub_each_become_one_component(spark):
     table = small_frame(spark, [{"a": a, "b": b} for a, b in edges], "a long, b long")
     expected = [(node, 0) for node in chain if node] + [(node, 100) for node in range(101, 301)]
     assert sorted(connected_components(table).collect()) == sorted(expected)
+
+
+def test_the_row_that_stays_does_not_depend_on_the_order_of_the_rows(spark):
+    rows = [(1, prose(0, 30), source) for source in "bac"] + [(None, None, "x"), (None, None, "y")]
+    for given in (rows, rows[::-1]):
+        docs = frame(spark, "doc_id long, text string, source string", *given).coalesce(1)
+        kept = jaccard_join.drop_near_duplicates(docs).collect()
+        assert sorted(row.source for row in kept) == ["a", "x", "y"]
+
+
+def test_one_of_each_former_class_stays_and_so_do_new_texts_under_old_ids(spark):
+    earlier = [f"{prose(0, 200)}\nend {number}" for number in range(5)] + ["unlike\nend 5"]
+    left = {1: "end 1", 2: "end 2", 3: "end 3", 4: "rewritten", 5: "end 5", None: "end 0"}
+    docs = documents(spark, list(left.values()), list(left))
+    found = jaccard_join.former_duplicates(docs, documents(spark, earlier))
+    assert sorted(found.collect()) == [(2,), (3,)]
