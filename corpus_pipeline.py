@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from settlecast.llm import byte_bpe, decontamination, jaccard_join, line_dedup, quality
 from settlecast.llm.queries import BYTE_BPE_FILE, read_table, tokenizer_path
+from settlecast.operators.skew import fits_broadcast
 from settlecast.sources.scratch import new_scratch_folder
 from settlecast.sources.storage import child
 
@@ -30,8 +31,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of similar texts. Texts without words are similar to none."""
-    return jaccard_join.drop_near_duplicates(docs)
+    """Keep one row of each class of texts that are similar now, or were in ``documents``.
+
+    Line dedup has left of a near copy only the lines that it changed, so the texts as they first
+    were count too. Texts without words are similar to none.
+    """
+    remnants = jaccard_join.former_duplicates(docs, read_table(spark, sf_dir, "documents"))
+    remnants = remnants.hint("broadcast" if fits_broadcast(remnants) else "merge")
+    distinct = jaccard_join.drop_near_duplicates(docs)
+    return distinct.join(remnants, distinct["doc_id"] == remnants["doc_id"], "left_anti")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
