@@ -122,7 +122,7 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    placed = sharding.assign_shards(described, SHARD_TREE)
+    placed = sharding.assign_shards(described, SHARD_TREE, ("doc_id", "text_crc32", "size"))
     return placed.withColumn("grown_shard", SHARD_TREE.grown().shard_of(F.col("doc_id")))
 
 
