@@ -44,6 +44,9 @@ HITS_AT_ONCE = 200_000
 # Fewer words of an item than this are too likely to stand in an unrelated text.
 MIN_EXCERPT_WORDS = 8
 
+# In scripts that are written without spaces, every character counts as a word.
+UNSPACED_CHARACTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 
 class _Pieces(NamedTuple):
     """The pieces with the hash ``hashes[i]`` are those from ``firsts[i]`` to ``firsts[i + 1]``."""
@@ -58,7 +61,7 @@ class PieceIndex:
     """The pieces of some benchmark items, by their number of words and their hash."""
 
     def __init__(self, items: pa.Table, max_error_rate: float) -> None:
-        words = Words.of(items["text"].combine_chunks(), _bare)
+        words = _words(items["text"].combine_chunks())
         self._item_ids, self._words = items["item_id"].to_pylist(), words.hashes()
         self._sizes = words.counts()
         self._starts = offsets_of(self._sizes)
@@ -77,7 +80,7 @@ class PieceIndex:
 
     def leaks(self, texts: pa.Array) -> list[list[dict[str, Any]]]:
         """For each text, the items that it holds and the least distance of each."""
-        words, least = Words.of(texts, _bare), defaultdict(lambda: math.inf)
+        words, least = _words(texts), defaultdict(lambda: math.inf)
         hashes = words.hashes()
         for hits in self._hits(words, hashes):
             for (text, item), own in itertools.groupby(hits, lambda hit: hit[:2]):
@@ -209,6 +212,10 @@ def _excerpts(lines: Sequence[tuple[str, int]]) -> Iterator[str]:
             yield "\n".join(texts)
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words.of(pc.replace_substring_regex(texts, UNSPACED_CHARACTER, r" \0 "), _bare)
+
+
 def _bare(spellings: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(spellings), r"[^\p{L}\p{M}\p{N}]+", "")
 

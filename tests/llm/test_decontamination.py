@@ -40,6 +40,13 @@ def test_leaks_equal_a_comparison_of_every_item_with_every_text(spark, max_group
     assert in_order(found, "leaks") == expected
 
 
+def test_items_are_found_inside_text_without_spaces(spark):
+    item = "世界上最高的山峰是哪一座？答案是珠穆朗玛峰。"
+    texts = [f"今天的问题是{item}明天见", f"请问{item.replace('最高', '最大')}", "世界上最长的河流是哪一条"]
+    found = decontamination.find_leaks(documents(spark, texts), benchmark_of(spark, [(7, item)]))
+    assert in_order(found, "leaks") == [[(7, 0)], [(7, 1)], []]
+
+
 def test_case_punctuation_and_layout_hide_nothing(spark):
     benchmark = benchmark_of(spark, [(7, "What is the capital of Österreich? It's Vienna.")])
     texts = ["Quiz - WHAT is the\ncapital of österreich ... Its *Vienna*!", "What is the capital?"]
