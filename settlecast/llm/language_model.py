@@ -62,11 +62,14 @@ class NgramModel:
         return urlparse(self.folder).scheme == "file"
 
 
-def train_model(docs: DataFrame, path: str, order: int = 3) -> NgramModel:
+def train_model(docs: DataFrame, path: str, order: int = 3, full_keys: bool = False) -> NgramModel:
     """Learn from all of ``docs``, repeats included, and save the model below ``path``.
 
     Every executor must be able to write there. A model of no documents gives each token the
     probability 1, as all tokens are the unseen one.
+
+    With ``full_keys`` the whole 64-bit hash of each n-gram is stored. Without, the model is about
+    half as large, and one look-up in 300 million takes an unseen n-gram for a stored one.
     """
     if order < 1:
         raise InvalidSettingError("the order of an n-gram model is at least 1")
@@ -75,7 +78,10 @@ def train_model(docs: DataFrame, path: str, order: int = 3) -> NgramModel:
     n_texts, n_bytes = docs.agg(F.count("*"), total(F.octet_length("text"))).first()
     model = NgramModel(folder, n_texts, ngram_counts.count_words(texts, n_bytes, folder))
     reader = _share(spark, model)
-    levels = ngram_counts.count_ngrams(texts, lambda: reader().words, model.n_tokens, order, folder)
+    key_type = np.uint64 if full_keys else np.uint32
+    levels = ngram_counts.count_ngrams(
+        texts, lambda: reader().words, model.n_tokens, order, folder, key_type
+    )
     model = replace(model, levels=levels)
     write_note(spark, child(path, MANIFEST), json.dumps(asdict(model)))
     return model

@@ -107,7 +107,12 @@ def count_words(texts: DataFrame, n_bytes: int, folder: str) -> CountTable:
 
 
 def count_ngrams(
-    texts: DataFrame, vocabulary: Callable[[], HashTable], n_tokens: int, order: int, folder: str
+    texts: DataFrame,
+    vocabulary: Callable[[], HashTable],
+    n_tokens: int,
+    order: int,
+    folder: str,
+    key_type: type,
 ) -> list[CountTable]:
     """The tables of orders 1 to ``order``.
 
@@ -141,7 +146,7 @@ def count_ngrams(
                 hashes = hash_columns(counted.T[:level])
                 hashes, kept = add_up(hashes, counted, range(level, level + width))
                 counted = counted.take(kept, axis=0)
-                file = Shard.of(hashes, counted[:, level:], np.uint32).save(folder)
+                file = Shard.of(hashes, counted[:, level:], key_type).save(folder)
                 rows.append(_receipt(group["shard"][0].as_py(), level, file, counted[:, level]))
                 if level > 1:
                     rows += send(_lower_order(counted, level), level - 1)
