@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlecast.errors import InvalidSettingError
+from settlecast.functions.arithmetic import total
 from settlecast.llm.components import connected_components, local_roots
 from settlecast.llm.joins import join_groups, probably_among
 from settlecast.llm.quantised import Panel, Quantised, rescaled
 from settlecast.llm.tasks import replace_computed
 from settlecast.models.passes import Columns, on_groups
 from settlecast.models.tasks import as_byte_matrix, as_byte_rows, as_matrix
+from settlecast.session import shuffle_width
 from settlecast.sources.scratch import materialize, new_scratch_folder
 from settlecast.sources.tables import save_table
 
@@ -34,6 +36,9 @@ MIN_COSINE = 0.93
 BLOCK_VECTORS = 16_384
 BLOCK_COMPONENTS = 2**23
 
+# To give every task a tile, blocks shrink down to this many vectors.
+SMALLEST_BLOCK = 128
+
 # From this share of possible pairs on, one matrix product is cheaper than fetching each pair.
 CROWDED_SHARE = 1 / 64
 
@@ -106,7 +111,10 @@ def _tiles(distinct: DataFrame, block_vectors: int) -> DataFrame:
     embedded = distinct.select("node", "group", "embedding")
     quantised = replace_computed(embedded, "embedding", fields, _quantise)
 
-    share_of_block = F.greatest(F.lit(1 / block_vectors), F.col("group.width") / BLOCK_COMPONENTS)
+    (n_pairs,) = groups.agg(total(F.col("n_rows") ** 2 / 2)).first()
+    even_share = math.sqrt(n_pairs / shuffle_width(distinct.sparkSession))
+    block_size = min(max(even_share, SMALLEST_BLOCK), block_vectors)
+    share_of_block = F.greatest(F.lit(1 / block_size), F.col("group.width") / BLOCK_COMPONENTS)
     n_blocks, own, other = F.ceil(F.col("n_rows") * share_of_block), F.col("own"), F.col("other")
     return (
         join_groups(quantised, groups, "group", ["node"])
