@@ -25,6 +25,9 @@ DEFAULT_TASK_BYTES = 128 * 2**20
 TASKS_PER_CORE = 2
 MERGE_FAN_IN = 32
 
+PACKS = "pack binary"
+PACK_BYTES = 2**17
+
 Columns = Mapping[str, Any]
 Work = Callable[[pa.Table], Iterable[Columns]]
 
@@ -58,6 +61,29 @@ def on_blocks(rows: DataFrame, work: Work, schema: str, block_rows: float = math
     return rows.mapInArrow(run, schema)
 
 
+def packed(table: pa.Table) -> Columns:
+    """Rows as a few ``PACKS``, which Spark stores and passes on without looking at each row."""
+
+    def as_bytes(batch: pa.RecordBatch) -> bytes:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as writer:
+            writer.write(batch)
+        return sink.getvalue().to_pybytes()
+
+    batches = table.to_batches(max(PACK_BYTES * len(table) // table.nbytes, 1))
+    return {"pack": list(map(as_bytes, batches))}
+
+
+def on_packs(packs: DataFrame, work: Work, schema: str) -> DataFrame:
+    """What ``work`` makes of packed rows, in blocks of as many as a task may hold."""
+
+    def unpacked(table: pa.Table) -> Iterable[Columns]:
+        tables = (pa.ipc.open_stream(pack.as_buffer()).read_all() for pack in table["pack"])
+        return work(pa.concat_tables(tables).combine_chunks())
+
+    return on_blocks(packs, unpacked, schema, rows_per_task(packs.sparkSession, 2 * PACK_BYTES))
+
+
 def on_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:

@@ -10,11 +10,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlecast.functions.arithmetic import whole_quotient
 from settlecast.models.datasets import TrainingSet
 from settlecast.models.passes import rows_per_task
-from settlecast.models.tasks import as_byte_matrix, as_byte_rows, as_matrix
-from settlecast.operators.ordering import OrderedGroups
+from settlecast.models.tasks import as_byte_matrix, as_byte_rows
+from settlecast.models.trees.quantiles import bin_thresholds, comparable
 from settlecast.sources.scratch import materialize
 from settlecast.sources.small import small_frame
 
@@ -32,29 +31,8 @@ class Bins:
 
     @classmethod
     def fit(cls, rows: DataFrame, width: int) -> "Bins":
-        """Part all distinct values of a feature or, if they are too many, its exact quantiles.
-
-        A threshold lies halfway between two neighbouring values. No task sorts a whole feature.
-        """
-        value, upper, so_far = F.col("value"), F.col("upper"), F.col("rows_so_far")
-        cells = rows.select(F.posexplode(_values()).alias("feature", "value"))
-        tally = cells.groupBy("feature", F.nanvl(value, F.lit(0.0)).alias("value")).count()
-        ranked = (
-            OrderedGroups.of(tally, ["feature"], ["value"])
-            .with_next("upper", value, "value")
-            .with_running_totals({"rows": F.col("count"), "values": F.lit(1)})
-        )
-
-        def quantile(n_rows: Column) -> Column:
-            return whole_quotient(n_rows * MAX_BINS, F.col("rows_total"))
-
-        ends_quantile = quantile(so_far) > quantile(so_far - F.col("count"))
-        ends_bin = upper.isNotNull() & (ends_quantile | (F.col("values_total") <= MAX_BINS))
-        halfway = value / 2 + upper / 2
-        threshold = F.when(halfway > value, halfway).otherwise(upper)
-        cuts = ranked.rows.where(ends_bin).select("feature", threshold).toArrow()
-        features, thresholds = (column.to_numpy() for column in cuts.columns)
-        return cls([np.sort(thresholds[features == feature]) for feature in range(width)])
+        """Part all distinct values of each feature or, if they are too many, its quantiles."""
+        return cls(bin_thresholds(rows.select(_values().alias("values")), width, MAX_BINS))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Bins":
@@ -84,8 +62,8 @@ class Bins:
 
         @F.arrow_udf("binary")
         def binned(rows: pa.Array) -> pa.Array:
-            values = as_matrix(rows)
-            values, codes = np.where(np.isnan(values), 0, values), np.empty(values.shape, np.uint8)
+            values = comparable(rows)
+            codes = np.empty(values.shape, np.uint8)
             for feature, own in enumerate(thresholds):
                 codes[:, feature] = np.searchsorted(own, values[:, feature], side="right")
             return as_byte_rows(codes)

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from settlecast.errors import InvalidSettingError
@@ -12,6 +13,7 @@ from settlecast.models.search import shared_fits
 from settlecast.models.trees import draws, forest_model, forests
 from settlecast.models.trees.bins import BinnedSet
 from settlecast.models.trees.impurity import UNLIMITED_DEPTH
+from settlecast.models.trees.quantiles import RANK_TOLERANCE, bin_thresholds
 from tests.examples import in_blocks, planted, probabilities, training_set
 
 VALUES, LABELS = planted(400, 7)
@@ -67,6 +69,16 @@ def test_bins_part_all_of_few_values_and_the_quantiles_of_many(spark):
     assert codes == [[row // 4, row % 256, row % 2, 0] for row in range(1024)]
 
 
+def test_quantiles_of_a_narrow_bulk_among_outliers_are_close_in_any_partitioning(spark):
+    rng = np.random.default_rng(0)
+    values = np.r_[-0.03 + 1e-12 * rng.normal(size=30_000), rng.lognormal(0, 40, 9_000), np.inf]
+    rows = spark.createDataFrame(pa.table({"values": values[:, np.newaxis].tolist()}))
+    (of_one,), (of_many,) = (bin_thresholds(rows.repartition(n), 1, 256) for n in (1, 7))
+    np.testing.assert_equal(of_many, of_one)
+    shares_below = np.sort(values).searchsorted(of_one) / len(values)
+    np.testing.assert_allclose(shares_below, np.arange(1, 256) / 256, atol=RANK_TOLERANCE)
+
+
 @pytest.mark.parametrize("row_share", [1.0, 0.6])
 def test_every_boosted_node_is_what_a_search_over_the_rows_finds(train, keys, row_share):
     learner = replace(BOOSTED, n_trees=8, max_depth=4, row_share=row_share)
