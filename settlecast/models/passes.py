@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from settlecast.functions.arithmetic import whole_quotient
+from settlecast.operators.stacking import union_all
 
 TASK_BYTES_SETTING = "spark.settlecast.trainingBytesPerTask"
 DEFAULT_TASK_BYTES = 128 * 2**20
@@ -39,14 +40,24 @@ def rows_per_task(spark: SparkSession, bytes_per_row: int) -> int:
 
 def each_on_all_rows(rows: DataFrame, works: Sequence[Work], schema: str) -> DataFrame:
     """What all ``works`` make of rows that are known to fit a task. Put the longest first."""
-    n_tasks = min(len(works), TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
+    return each_on_its_rows([(rows, works)], schema)
+
+
+def each_on_its_rows(jobs: Iterable[tuple[DataFrame, Sequence[Work]]], schema: str) -> DataFrame:
+    """The same for several sets of like rows, each with its own works, in one stage."""
+    shares, copies = [], []
+    for rows, works in jobs:
+        n_cores, first = rows.sparkSession.sparkContext.defaultParallelism, len(shares)
+        n_tasks = min(len(works), TASKS_PER_CORE * n_cores)
+        shares += [works[place::n_tasks] for place in range(n_tasks)]
+        tasks = F.sequence(F.lit(first), F.lit(len(shares) - 1))
+        copies.append(rows.withColumn("task", F.explode(tasks)))
 
     def own_share(table: pa.Table) -> Iterator[Columns]:
-        for work in works[table["task"][0].as_py() :: n_tasks]:
+        for work in shares[table["task"][0].as_py()]:
             yield from work(table)
 
-    copies = rows.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
-    return on_blocks(copies.repartitionById(n_tasks, F.col("task")), own_share, schema)
+    return on_blocks(union_all(copies).repartitionById(len(shares), "task"), own_share, schema)
 
 
 def on_blocks(rows: DataFrame, work: Work, schema: str, block_rows: float = math.inf) -> DataFrame:
