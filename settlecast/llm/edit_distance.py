@@ -43,7 +43,7 @@ def within_edits(first: Column, second: Column, max_edits: int) -> Column:
         strides = _doublings(FIRST_STRIDE, rest + FIRST_STRIDE)
         return F.aggregate(strides, start, read_stride).distance
 
-    return let(_common_prefix(first, second), distance_after) <= max_edits
+    return let(common_prefix(first, second), distance_after) <= max_edits
 
 
 def _matches(rows: Column, columns: Column, band: int) -> Column:
@@ -93,7 +93,7 @@ def _doublings(first: int, most: Column) -> Column:
     return F.transform(exponents, lambda power: F.call_function("shiftleft", F.lit(first), power))
 
 
-def _common_prefix(first: Column, second: Column) -> Column:
+def common_prefix(first: Column, second: Column) -> Column:
     """The length of the common prefix, by bisection; it takes no part in any edit."""
 
     def extend(known: Column, more: Column) -> Column:

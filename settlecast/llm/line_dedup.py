@@ -7,19 +7,20 @@ segment can have moved to. Lines that meet are verified by banded bit-parallel e
 
 Everything is a DataFrame expression. The index holds hashes of distinct lines, and only lines that
 share a key with another are read again. A segment that very many lines share makes a *crowd*, which
-is dealt with in three steps that lose no pair:
+is dealt with in four steps that lose no pair:
 
 1. Lines that are near the crowd's earliest line are settled by that one comparison.
-2. The crowd is split by keys that depend on the whole line, which parts the lines of a template.
-3. What is still large is cut into tiles and semi-joined, so pairs are looked at but never produced.
-   This last step is quadratic in the lines of a template that differ in only a few characters.
+2. The start and the end that all its lines share are left out, and the rest is partitioned anew.
+3. What is still crowded is split by keys that depend on every character of a line.
+4. Large buckets are cut into tiles and semi-joined, so pairs are looked at but never produced. This
+   step is quadratic in the lines that no split could tell apart.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlecast.errors import InvalidSettingError
-from settlecast.llm.edit_distance import MAX_EDITS, within_edits
+from settlecast.llm.edit_distance import MAX_EDITS, common_prefix, within_edits
 from settlecast.llm.expressions import document_key, let, single_bit
 from settlecast.llm.joins import join_groups, probably_among
 from settlecast.session import shuffle_width
@@ -31,6 +32,7 @@ LENGTH_STEP = 16
 # Each side of a tile has about this many lines at most.
 TILE_LINES = 256
 _TILE = ("key", "probe_block", "index_block")
+_MEMBER = ("place", "own", "indexed", "probes")
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, min_near_chars: int = 20) -> DataFrame:
@@ -61,40 +63,23 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_near_chars: int = 20) -
     return _without(docs, removed.groupBy("document").agg(F.collect_set("number").alias("gone")))
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 2) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_near_chars: int = 20) -> DataFrame:
     """The same columns without the repeated lines, and without documents that lose every line."""
     packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     has_lines_left = (F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_lines"))
-    kept = dedup_lines(packed, max_edits).where(has_lines_left)
+    kept = dedup_lines(packed, max_edits, min_near_chars).where(has_lines_left)
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def segment_keys(line: Column, max_edits: int, min_chars: int) -> Column:
-    """The keys that a line probes with. The first ``max_edits + 1`` are those it is indexed by.
-
-    If a line is within ``max_edits`` of an indexed one, some segment ``i`` of that line is intact
-    with at most ``i`` edits before it and ``max_edits - i`` after it. So the first half of the
-    segments is placed from the start of the line and the rest from its end, and each is looked for
-    within that many characters of its place.
-    """
-    n_segments = max_edits + 1
-    reaches = [min(segment, max_edits - segment) for segment in range(n_segments)]
-    probes = [(i, shift) for i, reach in enumerate(reaches) for shift in range(-reach, reach + 1)]
-    probes.sort(key=lambda probe: probe[1] != 0)
+    """The keys that a line probes with. The first ``max_edits + 1`` are those it is indexed by."""
 
     def of_length(length: Column) -> Column:
         def step_of(n_chars: Column) -> Column:
             return F.floor(F.greatest(n_chars - min_chars, F.lit(0)) / LENGTH_STEP).cast("int")
 
         def of_step(step: Column) -> Column:
-            size = ((min_chars + step * LENGTH_STEP) / n_segments).cast("int")
-
-            def key(segment: int, shift: int) -> Column:
-                from_end = length - (n_segments - segment) * size
-                start = segment * size if 2 * segment <= max_edits else from_end
-                return F.xxhash64(step, F.lit(segment), F.substring(line, start + shift + 1, size))
-
-            return F.array(*(key(segment, shift) for segment, shift in probes))
+            return _probe_keys(step, line, length, min_chars + step * LENGTH_STEP, max_edits)
 
         within_reach = F.sequence(step_of(length - max_edits), step_of(length + max_edits))
         steps = F.array_union(F.array(step_of(length)), within_reach)
@@ -120,6 +105,30 @@ def class_keys(line: Column, max_edits: int) -> Column:
     return let(F.transform(F.split(line, ""), lambda character: F.ascii(character)), of_codes)
 
 
+def _probe_keys(
+    index: Column, line: Column, length: Column, shortest: Column, max_edits: int
+) -> Column:
+    """A line's keys in an index of lines with ``shortest`` characters or more, its own ones first.
+
+    If a line is within ``max_edits`` of an indexed one, some segment ``i`` of that line is intact
+    with at most ``i`` edits before it and ``max_edits - i`` after it. So the first half of the
+    segments is placed from the start of the line and the rest from its end, and each is looked for
+    within that many characters of its place.
+    """
+    n_segments = max_edits + 1
+    reaches = [min(segment, max_edits - segment) for segment in range(n_segments)]
+    probes = [(i, shift) for i, reach in enumerate(reaches) for shift in range(-reach, reach + 1)]
+    probes.sort(key=lambda probe: probe[1] != 0)
+    size = (shortest / n_segments).cast("int")
+
+    def key(segment: int, shift: int) -> Column:
+        from_end = length - (n_segments - segment) * size
+        start = segment * size if 2 * segment <= max_edits else from_end
+        return F.xxhash64(index, F.lit(segment), F.substring(line, start + shift + 1, size))
+
+    return F.array(*(key(segment, shift) for segment, shift in probes))
+
+
 def _split(text: Column) -> Column:
     return F.split(text, "\n")
 
@@ -147,7 +156,12 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame, max_edits: int) -> DataF
     if crowded.isEmpty():
         return _near_in_tiles(others, max_edits).distinct()
     settled = _near_the_earliest(crowded, max_edits)
-    buckets = others.unionByName(_split_crowds(crowded, settled, max_edits))
+    # Settled lines stay in the index, but probe no more.
+    marked = crowded.join(settled.withColumn("settled", F.lit(True)).hint("merge"), "place", "left")
+    parted = _split_by_middle(marked.withColumn("probes", F.isnull("settled")), max_edits)
+    buckets, crowded = others.unionByName(parted.where(~is_crowded)), parted.where(is_crowded)
+    if not crowded.isEmpty():
+        buckets = buckets.unionByName(_split_by_classes(crowded, max_edits))
     return _near_in_tiles(buckets, max_edits).union(settled).distinct()
 
 
@@ -159,12 +173,38 @@ def _near_the_earliest(members: DataFrame, max_edits: int) -> DataFrame:
     return materialize(led.where(_repeats_earlier(max_edits)).select("place").distinct())
 
 
-def _split_crowds(crowded: DataFrame, settled: DataFrame, max_edits: int) -> DataFrame:
-    """Smaller buckets, by ``class_keys``. Settled lines stay in the index but probe no more."""
-    marked = crowded.join(settled.withColumn("settled", F.lit(True)).hint("merge"), "place", "left")
+def _split_by_middle(crowded: DataFrame, max_edits: int) -> DataFrame:
+    """Smaller buckets, by segments of what lies between a bucket's common start and end.
+
+    Leaving those out changes no distance. A bucket that keeps most of its length stays as it is.
+    """
+    line, shortest, start, end = map(F.col, ("own.line", "shortest", "start", "end"))
+    ends = [F.struct(F.min(of), F.max(of)) for of in (line, F.reverse(line))]
+    bounds = crowded.groupBy("key", "n_rows").agg(F.min("own.length"), *ends)
+    bounds = bounds.toDF("key", "n_rows", "shortest", "forwards", "backwards")
+
+    def shared(name: str) -> Column:
+        lines = F.col(name).cast("struct<lowest: string, highest: string>")
+        return common_prefix(lines.lowest, lines.highest)
+
+    spare = shortest - (max_edits + 1)
+    frames = bounds.withColumn("start", F.least(shared("forwards"), spare))
+    frames = frames.withColumn("end", F.least(shared("backwards"), spare - start))
+    frames = materialize(frames.drop("forwards", "backwards"))
+
+    length, least_length = F.col("own.length") - start - end, shortest - start - end
+    middle = F.substring(line, start + 1, length)
+    finer = _probe_keys(F.col("key"), middle, length, least_length, max_edits)
+    keys = F.when(2 * least_length <= shortest, finer).otherwise(F.array("key"))
+    framed = join_groups(crowded.drop("n_rows"), frames, "key", ["place"])
+    entries = framed.select(*_MEMBER, F.posexplode(keys).alias("rank", "key"))
+    indexed = F.col("indexed") & (F.col("rank") <= max_edits)
+    return _in_shared_buckets(materialize(entries.withColumn("indexed", indexed).drop("rank")))
+
+
+def _split_by_classes(crowded: DataFrame, max_edits: int) -> DataFrame:
     keys = F.transform(class_keys(F.col("own.line"), max_edits), lambda key: F.xxhash64("key", key))
-    probes = F.isnull("settled").alias("probes")
-    lines = materialize(marked.select("place", "own", "indexed", probes, keys.alias("keys")))
+    lines = materialize(crowded.select(*_MEMBER, keys.alias("keys")))
     return _in_shared_buckets(lines.withColumn("key", F.explode("keys")).drop("keys"))
 
 

@@ -107,6 +107,17 @@ def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
     assert n_removed == 20 and n_tiled < 20 * len(lines)
 
 
+def test_lines_that_differ_only_in_a_number_are_parted_by_that_number(spark, monkeypatch):
+    draw = random.Random(3)
+    numbers = [draw.choices("0123456789", k=12) for _ in range(1500)]
+    numbers += [edited(number, draw.randint(1, 3), "0123456789", draw) for number in numbers[:500]]
+    docs = documents(spark, [f"Your order number is {''.join(own)}, thank you" for own in numbers])
+    n_tiled, n_removed = tiled_rows_and_removed_lines(docs, monkeypatch)
+    is_near = F.expr("other < doc_id AND levenshtein(text, its_text, 2) >= 0")
+    expected = docs.join(docs.toDF("other", "its_text"), is_near, "left_semi").count()
+    assert n_removed == expected > 300 and n_tiled < 30 * len(numbers)
+
+
 def test_a_text_of_very_many_lines_is_not_copied_for_each(spark):
     text = "\n".join(f"line {number}" for number in range(100_000))
     result = line_dedup.dedup_lines(documents(spark, [f"{text}\n{text}"]))
