@@ -32,10 +32,11 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
     ``n_links`` counts the other rows that are similar, copies and repeated rows included. A class
     is what chains of links connect, and is named by its lowest id. A null, empty or blank text is
-    similar to nothing. Counting all links takes time quadratic in the different texts of a class.
+    similar to nothing. A crowd of close copies is counted in bulk, but one of texts that are barely
+    similar takes time quadratic in their number.
     """
     texts = _distinct_texts(docs, similarity)
-    linked = materialize(_all_links(docs, texts, similarity).drop("links"))
+    linked = materialize(_counted_links(docs, texts, similarity))
     partners = linked.groupBy("node").agg(F.sum("n_linked_rows").alias("n_linked_rows"))
     counted = _with_roots(texts, linked).join(partners.hint("merge"), "node", "left")
     n_links = F.col("n_rows") - 1 + F.zeroifnull("n_linked_rows")
@@ -49,7 +50,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``(doc_id, other_id, jaccard)`` of similar, different texts, each named by its lowest id."""
-    linked = _all_links(docs, _distinct_texts(docs, similarity), similarity)
+    texts = _distinct_texts(docs, similarity)
+    members = tiles.bucket_members(texts, similarity)
+    linked = search_tiles(tiles.all_tiles(members), texts, docs, similarity)
     return linked.select("node", F.inline("links")).select(
         F.least("node", "other")["doc_id"].alias("doc_id"),
         F.greatest("node", "other")["doc_id"].alias("other_id"),
@@ -121,12 +124,40 @@ def _distinct_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     keyed = docs.select(document_key().alias("node"), _digest(), "text")
     signed = with_computed(keyed, whole_text(), "n_shingles int, signature binary", sign)
     by_text = signed.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles", "signature")
-    return materialize(by_text.agg(F.min("node").alias("node"), F.count("*").alias("n_rows")))
+    texts = by_text.agg(F.min("node").alias("node"), F.count("*").alias("n_rows"))
+    return materialize(texts).withColumn("core", F.xxhash64("node"))
 
 
-def _all_links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    members = tiles.bucket_members(texts, similarity)
-    return search_tiles(tiles.all_tiles(members), texts, docs, similarity)
+def _counted_links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(node, hub, n_linked_rows)``, in which every link of a text is counted once.
+
+    Jaccard distance obeys the triangle inequality. So the texts within half the allowed distance of
+    a crowded bucket's first text, its *core*, are all similar, and need not be compared.
+    """
+
+    def search(where: DataFrame, known: DataFrame) -> DataFrame:
+        return search_tiles(where, known, docs, similarity)
+
+    members = materialize(tiles.bucket_members(texts, similarity))
+    crowded = members.where(tiles.is_crowded())
+    small_tiles = tiles.all_tiles(members.where(~tiles.is_crowded()))
+    if crowded.isEmpty():
+        return search(small_tiles, texts).drop("links")
+
+    of_leaders = search(tiles.leader_tiles(crowded), texts).select("node", F.inline("links"))
+    close = of_leaders.where(F.col("jaccard") > (1 + similarity.threshold) / 2)
+    with_leaders = close.select(F.explode(F.array("node", "other")), "node").toDF("node", "root")
+    cores = materialize(with_leaders.groupBy("node").agg(F.min("root").alias("root")))
+    cored = materialize(texts.join(cores.hint("merge"), "node", "left"))
+    in_cores = cored.dropna(subset="root").select("root", "node", F.col("n_rows").alias("own"))
+    summary = F.count("*").alias("n_rows"), F.sum("own").alias("all")
+    sizes = materialize(in_cores.groupBy("root").agg(*summary))
+    sized = join_groups(in_cores, sizes, "root", ["node"])
+    in_bulk = sized.select("node", "root", F.col("all") - F.col("own"))
+
+    other_tiles = small_tiles.union(tiles.remaining_tiles(crowded, cores))
+    marked = cored.withColumn("core", F.xxhash64(F.coalesce("root", "node")))
+    return search(other_tiles, marked).drop("links").union(in_bulk)
 
 
 def _connecting_links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

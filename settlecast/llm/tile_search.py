@@ -29,13 +29,14 @@ def search_tiles(
     ``hub`` is one text of its component within the tile, and ``n_linked_rows`` counts the rows that
     it is linked to there. Each link is listed in ``links`` at one of its ends.
 
-    Signatures come from ``texts``. Only the texts that keep a candidate are read from ``docs``.
+    Signatures come from ``texts``, and two texts with the same ``core`` there are not compared.
+    Only the texts that keep a candidate are read from ``docs``.
     """
     node = texts.schema["node"].dataType.simpleString()
     members = tiles.join(texts.hint("merge"), "node")
     candidates = materialize(
         _map_tiles(
-            members.select("signature", "tile", "side", "band", "node", "n_rows"),
+            members.select("signature", "tile", "side", "band", "node", "n_rows", "core"),
             "side",
             lambda batch: _prune(batch, similarity),
             f"tile long, seat long, node {node}, n_rows long, partners array<int>",
@@ -95,7 +96,7 @@ def _map_tiles(
 
 def _prune(tiles: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     """The members that have candidates left; ``partners`` says how many seats further on."""
-    side, band = tiles["side"].to_numpy(), tiles["band"].to_numpy()
+    side, band, cores = (tiles[name].to_numpy() for name in ("side", "band", "core"))
     signatures = np.frombuffer(b"".join(tiles["signature"].to_pylist()), np.uint16)
     signatures = signatures.reshape(len(tiles), -1)
 
@@ -107,8 +108,9 @@ def _prune(tiles: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     begin = np.choose(side + 1, [other_side, rows + 1, end])
     n_pairs, survivors = end - begin, []
     for run in runs_within(n_pairs, PAIRS_AT_ONCE):
-        pairs = np.repeat(rows[run], n_pairs[run]), spans_to_indices(begin[run], n_pairs[run])
-        survivors.append(surviving_pairs(signatures, band, *pairs, similarity))
+        one, other = np.repeat(rows[run], n_pairs[run]), spans_to_indices(begin[run], n_pairs[run])
+        apart = cores.take(one) != cores.take(other)
+        survivors.append(surviving_pairs(signatures, band, one[apart], other[apart], similarity))
     first, second = np.hstack(survivors)
 
     involved = np.bincount(np.append(first, second), minlength=len(tiles)) > 0

@@ -43,13 +43,12 @@ def all_tiles(members: DataFrame) -> DataFrame:
 
 def leader_tiles(members: DataFrame) -> DataFrame:
     """Tiles in which the members of a bucket meet only its first one."""
-    leaders = members.groupBy("bucket", "n_blocks").agg(F.min("node").alias("node"))
+    leaders = members.groupBy("bucket", "band", "n_blocks").agg(F.min("node").alias("node"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    one_side = leaders.select("bucket", every_block, F.lit(-1), "node")
-    other_side = members.select("bucket", _block_among("n_blocks"), F.lit(1), "node")
-    both = one_side.union(other_side).toDF("bucket", "block", "side", "node")
-    tile = F.xxhash64("bucket", "block")
-    return both.select(tile.alias("tile"), "side", F.lit(0).alias("band"), "node")
+    one_side = leaders.select("bucket", every_block, F.lit(-1), "band", "node")
+    other_side = members.select("bucket", _block_among("n_blocks"), F.lit(1), "band", "node")
+    both = one_side.union(other_side).toDF("bucket", "block", "side", "band", "node")
+    return both.select(F.xxhash64("bucket", "block").alias("tile"), "side", "band", "node")
 
 
 def remaining_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:

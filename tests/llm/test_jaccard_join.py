@@ -19,7 +19,8 @@ def similar_by_brute_force(texts, threshold=0.8):
         words = WORD.findall((text or "").lower())
         sets.append({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))})
     pairs = itertools.combinations(enumerate(sets), 2)
-    jaccard = {(i, j): len(a & b) / len(a | b) for (i, a), (j, b) in pairs if a & b}
+    shared = {(i, j): (len(a & b), len(a) + len(b)) for (i, a), (j, b) in pairs}
+    jaccard = {pair: n / (sizes - n) for pair, (n, sizes) in shared.items() if n}
     return {pair: value for pair, value in jaccard.items() if value >= threshold}
 
 
@@ -95,6 +96,23 @@ def test_dropping_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert sum(tile_rows) < 1.1 * n_texts * Similarity().n_bands
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_links_in_a_crowd_are_counted_in_bulk_and_at_its_rim_one_by_one(spark, monkeypatch, seed):
+    monkeypatch.setattr(tiles, "BLOCK_TEXTS", 16)
+    draw, tile_rows = random.Random(seed), []
+
+    def count_and_search(members, *others):
+        tile_rows.append(members.count())
+        return tile_search.search_tiles(members, *others)
+
+    monkeypatch.setattr(jaccard_join, "search_tiles", count_and_search)
+    words, n_edits = prose(seed, 400).split(), [2] + [1] * 500 + [4, 6, 8, 9, 12]
+    texts = [" ".join(edited(words, n, [f"w{at}"], draw)) for at, n in enumerate(n_edits)]
+    found = jaccard_join.similarity_classes(documents(spark, [*texts, *texts[:9]]))
+    assert sorted(found.collect()) == classes_by_brute_force([*texts, *texts[:9]])
+    assert sum(tile_rows) < 4 * len(texts) * Similarity().n_bands
+
+
 def test_signatures_agree_as_often_as_the_sets_overlap_and_pruning_follows():
     similarity, n_pairs = Similarity(shingle_words=1), 300
     for n_shared, expected_survivors in [(80, n_pairs), (40, 0)]:
