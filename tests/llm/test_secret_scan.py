@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import math
 import random
 import re
 import string
@@ -84,3 +85,26 @@ def test_running_totals(spark, n_amounts):
     amounts = F.sequence(F.lit(1), F.lit(n_amounts))
     (totals,) = spark.range(1).select(running_totals(amounts)).first()
     assert totals == list(itertools.accumulate(range(1, n_amounts + 1)))
+
+
+def test_the_log_ratio_equals_that_of_two_plainly_counted_chains(spark):
+    draw, n_states = random.Random(5), secret_scan.N_STATES
+    keys = ["".join(draw.choices(secret_scan.ALPHABET, k=24)) for _ in range(320)]
+    names = [prose(seed, 4).replace(" ", "_") for seed in range(320)]
+
+    def log_chance(token, training):
+        steps = [step for known in training for step in itertools.pairwise(f"^{known}")]
+        chances = (
+            (steps.count(step) + 1 / n_states) / (sum(of[0] == step[0] for of in steps) + 1)
+            for step in itertools.pairwise(f"^{token}")
+        )
+        return sum(math.log(0.95 * chance + 0.05 / n_states) for chance in chances)
+
+    samples = [{"token": token, "is_secret": token in keys} for token in keys[20:] + names[20:]]
+    model = secret_scan.train_randomness_model(
+        small_frame(spark, samples, "token string, is_secret boolean")
+    )
+    unseen = keys[:20] + names[:20]
+    found = documents(spark, unseen).withColumn("ratio", model.log_ratio(F.col("text")))
+    expected = [log_chance(token, keys[20:]) - log_chance(token, names[20:]) for token in unseen]
+    assert in_order(found, "ratio") == pytest.approx(expected, abs=0.005)
