@@ -14,7 +14,7 @@ tables lack them can be split differently.
 
 import base64
 import itertools
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -37,6 +37,9 @@ GONE = -1
 # Fewer trees than this advance faster one by one than as rows of an array.
 FEWEST_SIDE_BY_SIDE = 16
 
+# Trees advance side by side until they have this many leaves together.
+LEAVES_SIDE_BY_SIDE = 2**17
+
 
 class BytePairCodec:
     """A vocabulary whose ranks are its token ids, and the pattern that splits texts for it."""
@@ -58,8 +61,10 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        split = [self._splitter.findall(text, concurrent=False) for text in texts.to_pylist()]
-        pieces = pa.array(list(itertools.chain(*split)), pa.binary()).dictionary_encode()
+        # As Python strings, a block's pieces would take fifteen times its size.
+        found = (self._splitter.findall(text.as_py(), concurrent=False) for text in texts)
+        split = [pa.array(of_text, pa.binary()) for of_text in found]
+        pieces = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
         by_piece = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         first_pieces = offsets_of(np.array([len(of_text) for of_text in split]))
         return pa.ListArray.from_arrays(by_piece.offsets.take(first_pieces), by_piece.values)
@@ -82,8 +87,7 @@ class BytePairCodec:
         as_one_token = pc.index_in(pieces, self._tokens).fill_null(GONE).to_numpy()
         ids[starts[:-1]] = as_one_token
         depths = np.where(as_one_token == GONE, np.frexp(sizes)[1], 0)
-        for depth in np.unique(depths[depths > 0]).tolist():
-            members = np.flatnonzero(depths == depth)
+        for depth, members in _alike_trees(depths):
             if len(members) < FEWEST_SIDE_BY_SIDE:
                 for start, end in zip(starts[members], starts[members + 1]):
                     ids[start:end] = self._merge_one(joined[start:end], depth)
@@ -191,3 +195,11 @@ def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
         return [ids, shared().decode(ids)]
 
     return with_computed(docs, whole_text(), "token_ids array<int>, decoded binary", there_and_back)
+
+
+def _alike_trees(depths: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The pieces that need merging, in bounded groups whose trees are equally deep."""
+    for depth in np.unique(depths[depths > 0]).tolist():
+        members = np.flatnonzero(depths == depth)
+        step = max(LEAVES_SIDE_BY_SIDE >> depth, 4 * FEWEST_SIDE_BY_SIDE)
+        yield from ((depth, members[at : at + step]) for at in range(0, len(members), step))

@@ -82,6 +82,8 @@ def with_computed(
         for block in blocks_of(batches):
             computed = map(pa.array, compute(block.column(0)), types)
             yield pa.record_batch([*block.columns[1:], *computed], names=positions[1:])
+            # Arrow would keep what the block has freed, also while the worker serves other jobs.
+            pa.default_memory_pool().release_unused()
 
     schema = StructType(list(map(StructField, positions[1:], kinds)))
     return paired.toDF(*positions[: len(paired.columns)]).mapInArrow(extend, schema).toDF(*names)
