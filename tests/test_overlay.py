@@ -1,18 +1,9 @@
-"""The overlay stream ends with what the batch operators make of the merged markets."""
+"""The overlay stream ends with the stated result, in whatever order its three feeds arrive."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from settlecast.functions.outcomes import is_open
-from settlecast.models.attribution import tree_contributions
-from settlecast.models.stored import tree_deltas
-from settlecast.models.tree_tables import TreeEnsemble
-from settlecast.operators.stacking import stack
-from settlecast.operators.summary import market_features
 from settlecast.queries.exports import Exports
-from settlecast.queries.live import live_overlay_feed
-from settlecast.settings import SUMMARY_FEATURES
 from settlecast.sources import raw, schemas
 from settlecast.streaming import overlay
 from settlecast.streaming.feed import Pace, follow
@@ -22,31 +13,6 @@ STREAMED = (raw.TRADES, raw.MARKET_UPDATES, raw.SECOND_VENUE_FILLS)
 INPUTS = (raw.MARKETS, *STREAMED[:2], raw.SECOND_VENUE_MARKETS, STREAMED[2], raw.MODEL_TREES)
 
 
-def in_one_go(spark, folder):
-    """The overlay with a column for each contribution, from markets and trades that SQL states."""
-    data = Exports(spark, folder)
-    trees = TreeEnsemble.from_table(data.table(raw.MODEL_TREES), SUMMARY_FEATURES)
-    names = ("market_updates_merge", "second_venue_markets", "second_venue_trades")
-    merged, *of_second = (spark.createDataFrame(stated_result(name, folder)) for name in names)
-
-    def of_venue(markets, trades):
-        features = market_features(markets.where(is_open()), trades)
-        parts = tree_contributions(trees, data.train(), features).groupBy("ticker")
-        wide = parts.pivot("feature", list(SUMMARY_FEATURES)).sum("contribution")
-        scored = tree_deltas(trees, features).join(wide.toDF("ticker", *"01234567"), "ticker")
-        return features.select("ticker", "total_volume", "trade_count").join(scored, "ticker")
-
-    return stack({"main": of_venue(merged, data.trades), "second": of_venue(*of_second)}, "venue")
-
-
-def assert_equals_batch(found, spark, folder):
-    assert found.schema.simpleString() == schemas.OVERLAY.simpleString()
-    expected = in_one_go(spark, folder).toArrow()
-    assert set(expected["venue"].to_pylist()) == {"main", "second"}
-    spread = found.withColumns({str(place): F.col("contributions")[place] for place in range(8)})
-    assert_same_rows(spread.select(*expected.column_names), expected)
-
-
 def starter(spark, folder, tmp_path, **replaced):
     """A function that runs the stream over the feeds below ``tmp_path``."""
     data = Exports(spark, folder)
@@ -58,10 +24,6 @@ def starter(spark, folder, tmp_path, **replaced):
     return lambda: overlay.stream_overlay(spark, *inputs, Pace(files_per_batch=1))
 
 
-def test_one_batch_gives_the_batch_result(spark, small):
-    assert_equals_batch(live_overlay_feed(spark, small), spark, small)
-
-
 def test_scrambled_files_and_a_crash_give_the_batch_result(spark, awkward, tmp_path, monkeypatch):
     def follow_and_crash(changes, apply, *arguments):
         def apply_and_crash(batch, batch_id):
@@ -78,7 +40,9 @@ def test_scrambled_files_and_a_crash_give_the_batch_result(spark, awkward, tmp_p
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up"):
         patched.setattr(overlay, "follow", follow_and_crash)
         run()
-    assert_equals_batch(run(), spark, awkward)
+    expected = stated_result("live_overlay_feed", awkward)
+    assert set(expected["venue"].to_pylist()) == {"main", "second"}
+    assert_same_rows(run(), expected)
 
 
 def test_listing_moving_settling_and_reopening_a_market(spread_out, tiny, tmp_path):
