@@ -26,6 +26,9 @@ from settlecast.llm.tasks import whole_text, with_computed
 from settlecast.llm.tile_search import search_tiles
 from settlecast.sources.scratch import materialize
 
+# Finding cores takes another pass over the texts, which costs more than tiling so few blocks.
+BLOCKS_WORTH_A_CORE = 8
+
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``(doc_id, class_id, n_links)`` for every row.
@@ -139,8 +142,8 @@ def _counted_links(docs: DataFrame, texts: DataFrame, similarity: Similarity) ->
         return search_tiles(where, known, docs, similarity)
 
     members = materialize(tiles.bucket_members(texts, similarity))
-    crowded = members.where(tiles.is_crowded())
-    small_tiles = tiles.all_tiles(members.where(~tiles.is_crowded()))
+    crowded = members.where(tiles.is_crowded(BLOCKS_WORTH_A_CORE))
+    small_tiles = tiles.all_tiles(members.where(~tiles.is_crowded(BLOCKS_WORTH_A_CORE)))
     if crowded.isEmpty():
         return search(small_tiles, texts).drop("links")
 

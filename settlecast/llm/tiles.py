@@ -31,9 +31,9 @@ def bucket_members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return join_groups(likely, shared, "bucket", ["node"])
 
 
-def is_crowded() -> Column:
-    """Whether a member's bucket has more texts than fit a block."""
-    return F.col("n_rows") > BLOCK_TEXTS
+def is_crowded(n_blocks: int = 1) -> Column:
+    """Whether a member's bucket has more texts than fit so many blocks."""
+    return F.col("n_rows") > n_blocks * BLOCK_TEXTS
 
 
 def all_tiles(members: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def test_links_in_a_crowd_are_counted_in_bulk_and_at_its_rim_one_by_one(spark, m
         return tile_search.search_tiles(members, *others)
 
     monkeypatch.setattr(jaccard_join, "search_tiles", count_and_search)
-    words, n_edits = prose(seed, 400).split(), [2] + [1] * 500 + [4, 6, 8, 9, 12]
+    words, n_edits = prose(seed, 400).split(), [2] + [1] * 300 + [4, 6, 8, 9, 12]
     texts = [" ".join(edited(words, n, [f"w{at}"], draw)) for at, n in enumerate(n_edits)]
     found = jaccard_join.similarity_classes(documents(spark, [*texts, *texts[:9]]))
     assert sorted(found.collect()) == classes_by_brute_force([*texts, *texts[:9]])
