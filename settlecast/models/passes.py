@@ -121,6 +121,8 @@ def partial_sums(sums: np.ndarray, part: int | None = None, **keys: int) -> Colu
 
 def merge_parts(partials: DataFrame, n_parts: int) -> DataFrame:
     """Add up partial sums in a tree until no key has more than ``MERGE_FAN_IN`` parts left."""
+    if n_parts <= MERGE_FAN_IN:
+        return partials
     keys, schema = partials.drop("sums").columns, partials.schema.toDDL()
 
     def merge(siblings: pa.Table) -> Columns:

@@ -2,13 +2,16 @@
 
 import sys
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+Value = TypeVar("Value")
+
 
 def send_with_tasks(*module_names: str) -> None:
     """Serialise these modules' code with the tasks, so executors need not have the package."""
@@ -16,6 +19,19 @@ def send_with_tasks(*module_names: str) -> None:
         cloudpickle.register_pickle_by_value(sys.modules[name])
 
 
+def per_worker(spark: SparkSession, value: Value) -> Callable[[], Value]:
+    """Broadcast a value of bounded size; each Python worker keeps one copy across its tasks."""
+    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def get() -> Value:
+        slot = shared.value
+        if "value" not in slot:
+            slot["value"] = cloudpickle.loads(slot["pickled"])
+        return slot["value"]
+
+    return get
+
+
 def logistic(margins: np.ndarray) -> np.ndarray:
     """The probabilities for log odds of any size."""
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
