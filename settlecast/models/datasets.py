@@ -1,5 +1,6 @@
 """Training and test examples, laid out for iterative fitting."""
 
+import copy
 import math
 import threading
 from collections.abc import Callable, Mapping, Sequence
@@ -58,11 +59,15 @@ def assign_folds(markets: DataFrame, order: Sequence[str], n_folds: int = N_FOLD
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Checkpointed ``(ticker, label, fold, features)`` rows, counted by fold and label."""
+    """Checkpointed ``(ticker, label, fold, features)`` rows, counted by fold and label.
+
+    Fits that take many passes note their progress in the folder ``journal``, if there is one.
+    """
 
     rows: DataFrame
     feature_names: Sequence[str]
     counts: Mapping[tuple[int, int], int]
+    journal: str | None = None
     _prepared: dict = field(default_factory=dict, init=False, repr=False, compare=False)
     _lock: Any = field(default_factory=threading.RLock, init=False, repr=False, compare=False)
 
@@ -138,6 +143,12 @@ class TrainingSet:
                 self._prepared[prepare] = prepare(self)
             return self._prepared[prepare]
 
+    def with_journal(self, folder: str) -> "TrainingSet":
+        """The same set with a journal. Both share whatever is prepared of either."""
+        journaled = copy.copy(self)
+        object.__setattr__(journaled, "journal", folder)
+        return journaled
+
     def without_fold(self, fold: int | None) -> "TrainingSet":
         """The other folds, or with None all of them, as a training set of their own."""
         if fold is None:

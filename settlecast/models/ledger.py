@@ -3,6 +3,7 @@
 Each batch of fits gets a new folder. Its held-out scores, or its model, are written first, and last
 a note that lists the fits. Whatever lacks a complete note is ignored. A fit is known by a digest of
 its settings, its fold and every value that it was fitted on, so nothing stale is ever reused.
+Unfinished fits may keep a journal here too, from which they go on.
 """
 
 import hashlib
@@ -68,6 +69,11 @@ class Ledger:
         batches = storage.entries_last_first(spark, folder)
         self._entries = {entry.key: entry for batch in batches for entry in self._read(batch)}
 
+    @property
+    def journal(self) -> str:
+        """Where unfinished fits note their progress."""
+        return storage.child(self.folder, "journal")
+
     def find(self, trial: Trial) -> Entry | None:
         """The record of a trial, if it has been carried out."""
         return self._entries.get(trial.key())

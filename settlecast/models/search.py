@@ -95,14 +95,23 @@ class Tuned:
         """The winner's settings, as text."""
         return self.space.describe(self.winner.learner)
 
+    @property
+    def near_winners(self) -> list[Standing]:
+        """The candidates within one standard error of the winner's mean AUC, the winner too."""
+        aucs = self.winner.fold_aucs
+        floor = self.winner.mean_auc - statistics.stdev(aucs) / math.sqrt(len(aucs))
+        return [standing for standing in self.standings if standing.mean_auc >= floor]
+
     def leaderboard(self) -> list[dict[str, Any]]:
         """One flat record per candidate: its settings, its results and whether it was chosen."""
+        near_best = {standing.candidate for standing in self.near_winners}
         return [
             {
                 **asdict(standing.learner),
                 **vars(standing),
                 **{f"auc_fold{fold}": auc for fold, auc in enumerate(standing.fold_aucs)},
                 "chosen": standing is self.winner,
+                "near_best": standing.candidate in near_best,
             }
             for standing in self.standings
         ]
@@ -141,7 +150,7 @@ def tune_all(
 
 
 def _tune(space: SearchSpace, train: TrainingSet, ledger: Ledger) -> Tuned:
-    candidates = space.candidates()
+    candidates, train = space.candidates(), train.with_journal(ledger.journal)
     trials = [[Trial(candidate, train, fold) for fold in train.folds] for candidate in candidates]
     pending = [trial for trial in itertools.chain(*trials) if not ledger.find(trial)]
     log.info("%s: %d fold fit(s) left to do", space.learner.name, len(pending))

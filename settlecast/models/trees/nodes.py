@@ -7,6 +7,9 @@ import numpy as np
 
 from settlecast.models.trees.bins import MAX_BINS
 
+# So many rows stay in cache on their whole way down a tree.
+ROWS_AT_ONCE = 2**13
+
 
 class Splits(NamedTuple):
     """The best split of each of some nodes, with the sums over the rows on either side of it."""
@@ -66,6 +69,19 @@ class Nodes(Branches):
             setattr(self, name, np.concatenate([getattr(self, name), added]))
         return children
 
+    def reached(self, codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The leaf that each of some ``rows`` of ``codes`` ends in, from the root at 0."""
+        leaves, depth, level = np.empty_like(rows), 0, np.zeros(1, np.int64)
+        while len(left := self.child[level][self.child[level] != level]):
+            depth, level = depth + 1, np.concatenate([left, left + 1])
+        for first in range(0, len(rows), ROWS_AT_ONCE):
+            some = rows[first : first + ROWS_AT_ONCE]
+            nodes = np.zeros_like(some)
+            for _ in range(depth):
+                nodes = self.descend(codes, some, nodes)
+            leaves[first : first + ROWS_AT_ONCE] = nodes
+        return leaves
+
     def places_among(self, chosen: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """The place of each of ``nodes`` among the ``chosen`` ones, or -1."""
         places = np.full(len(self.child), -1)

@@ -44,6 +44,11 @@ class Output:
         """Where searches record their finished fits."""
         return self.path("ledger")
 
+    @property
+    def journal(self) -> str:
+        """Where a long fit outside a search notes its progress."""
+        return self.path("journal")
+
     def path(self, name: str) -> str:
         """Where the table ``name`` goes."""
         return child(self.folder, name)
