@@ -76,6 +76,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "tune-logistic": tune.tune_logistic,
     "tune-forest": tune.tune_forest,
     "tune-boosted": tune.tune_boosted,
+    "trace-boosting": tune.trace_boosting,
     "tune-sequence-network": tune.tune_sequence_network,
     "score-summary": score.score_summary,
     "score-prefixes": score.score_prefixes,
