@@ -6,7 +6,7 @@ repeat a lot, so each is stored once and a hash has the number of its row.
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 from settlecast.llm.tasks import offsets_of
-from settlecast.llm.words import hash_columns
+from settlecast.llm.words import hash_columns, starts_of_runs
 
 HASHES_PER_BUCKET = 16
 
@@ -65,7 +65,20 @@ class Shard:
     def mapped(cls, path: str) -> "Shard":
         """Map a saved shard. The workers of a machine share its pages, which load on demand."""
         with pa.memory_map(path) as source:
-            row = pa.ipc.open_file(source).get_batch(0)
+            return cls._read(source)
+
+    @classmethod
+    def fetched(cls, uri: str) -> "Shard":
+        """Map a saved shard where it lies, or read it whole from a remote store."""
+        file_system, path = fs.FileSystem.from_uri(uri)
+        if isinstance(file_system, fs.LocalFileSystem):
+            return cls.mapped(path)
+        with file_system.open_input_file(path) as source:
+            return cls._read(source)
+
+    @classmethod
+    def _read(cls, source: pa.NativeFile) -> "Shard":
+        row = pa.ipc.open_file(source).get_batch(0)
         return cls(*(part.values.to_numpy() for part in row.columns))
 
     def look_up(self, hashes: np.ndarray, width: int) -> np.ndarray:
@@ -85,22 +98,30 @@ class Shard:
 class HashTable:
     """The shards of a table, each mapped when first needed. A shard without a file is empty."""
 
-    def __init__(self, paths: Mapping[int, str], n_shards: int, width: int) -> None:
-        self._paths, self._n_shards, self._width = paths, n_shards, width
+    def __init__(
+        self,
+        paths: Mapping[int, str],
+        n_shards: int,
+        width: int,
+        open_shard: Callable[[str], Shard] = Shard.mapped,
+    ) -> None:
+        self._paths, self._n_shards, self._width, self._open = paths, n_shards, width, open_shard
         self._shards: dict[int, Shard] = {}
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """One row of counts for each hash; zeros where it is absent."""
         shards = shard_of(hashes, self._n_shards)
         by_shard = np.argsort(shards, kind="stable")
-        edges = offsets_of(np.bincount(shards))
+        starts = starts_of_runs(shards[by_shard]).tolist()
+        numbers, edges = shards[by_shard[starts]].tolist(), [*starts, len(hashes)]
         hashes, counts = hashes[by_shard], np.zeros((len(hashes), self._width), np.int64)
-        for number in self._paths.keys() & np.flatnonzero(np.diff(edges)).tolist():
+        for number, asked in zip(numbers, map(slice, edges, edges[1:])):
+            if number not in self._paths:
+                continue
             if number not in self._shards:
                 if len(self._shards) >= MAX_MAPPED_SHARDS:
                     self._shards.popitem()
-                self._shards[number] = Shard.mapped(self._paths[number])
-            asked = slice(edges[number], edges[number + 1])
+                self._shards[number] = self._open(self._paths[number])
             counts[asked] = self._shards[number].look_up(hashes[asked], self._width)
         back = np.empty_like(by_shard)
         back[by_shard] = np.arange(len(back))

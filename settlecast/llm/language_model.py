@@ -1,38 +1,56 @@
 """Scoring texts by an interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998).
 
 Spark counts every n-gram of the training texts; nothing is sampled or pruned. The counts are stored
-as sorted hash arrays in a shared folder, and scoring is one pass without a shuffle, in which the
-workers map those files into memory. Only file names and totals are collected.
+as sorted hash arrays in a shared folder, which workers map into memory. Only file names and totals
+are collected. While a model's measured size is within ``MAPPED_BYTES_SETTING``, every worker maps
+all of it and scoring is one pass without a shuffle. Beyond that, look-ups are routed to workers
+that each map a few files. The scores are the same to the last bit.
 
 The tokens of a text are its words, with A-Z in lower case, and then one end token. All unseen words
 are one more token, which gets its probability from the uniform distribution below the unigrams.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkFiles, TaskContext
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from settlecast.errors import InvalidSettingError, MissingInputError
 from settlecast.functions.arithmetic import total
 from settlecast.llm import ngram_counts
 from settlecast.llm.hash_arrays import HashTable
 from settlecast.llm.ngram_counts import BEGIN, NGRAM_WIDTH, WORD_WIDTH, CountTable
-from settlecast.llm.tasks import offsets_of, per_worker, whole_text, with_computed
+from settlecast.llm.routed_lookups import MESSAGES, RoutedTable, serve
+from settlecast.llm.tasks import offsets_of, whole_text, with_computed
 from settlecast.llm.words import hash_columns, windows
-from settlecast.sources.storage import child, qualified, read_note, write_note
+from settlecast.models.passes import table_maker
+from settlecast.models.tasks import per_worker
+from settlecast.session import shuffle_width
+from settlecast.sources.scratch import materialize
+from settlecast.sources.storage import child, qualified, read_note, size_of, write_note
 
 MANIFEST = "model.json"
 
+MAPPED_BYTES_SETTING = "spark.settlecast.maxMappedModelBytes"
+DEFAULT_MAPPED_BYTES = 32 * 2**30
+
+TEXT_BYTES_PER_TASK = 32 * 2**20
+
+_SCORES = "n_tokens long, n_known long, unigram_score double, score double"
+
+LookUp = Callable[[np.ndarray], np.ndarray]
+
 # Discounts for counts of one, two and more, where a corpus is too small or odd to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -56,6 +74,12 @@ class NgramModel:
         """The number of different training tokens."""
         return sum(self.words.count_of_counts) + (self.n_texts > 0)
 
+    @property
+    def tables(self) -> list[tuple[CountTable, int]]:
+        """The words and then each level, with the number of counts in a row."""
+        widths = [WORD_WIDTH, *[NGRAM_WIDTH] * (len(self.levels) - 1), 1]
+        return list(zip((self.words, *self.levels), widths))
+
     @property
     def is_mounted(self) -> bool:
         """Whether executors can map the files where they lie."""
@@ -80,7 +104,7 @@ def train_model(docs: DataFrame, path: str, order: int = 3, full_keys: bool = Fa
     reader = _share(spark, model)
     key_type = np.uint64 if full_keys else np.uint32
     levels = ngram_counts.count_ngrams(
-        texts, lambda: reader().words, model.n_tokens, order, folder, key_type
+        texts, lambda: reader().tables[0], model.n_tokens, order, folder, key_type
     )
     model = replace(model, levels=levels)
     write_note(spark, child(path, MANIFEST), json.dumps(asdict(model)))
@@ -105,9 +129,13 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     ``unigram_score``: the log10 probability by word counts alone, each raised by a half.
     A null, empty or blank text is the end token alone.
     """
-    reader = _share(docs.sparkSession, model)
-    fields = "n_tokens long, n_known long, unigram_score double, score double"
-    scored = with_computed(docs, whole_text(), fields, lambda texts: reader().score(texts))
+    spark = docs.sparkSession
+    limit = int(spark.conf.get(MAPPED_BYTES_SETTING, str(DEFAULT_MAPPED_BYTES)))
+    if not model.n_texts or size_of(spark, unquote(model.folder)) <= limit:
+        reader = _share(spark, model)
+        scored = with_computed(docs, whole_text(), _SCORES, lambda texts: reader().score(texts))
+    else:
+        scored = _score_by_routes(docs, model)
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
@@ -122,53 +150,114 @@ def discounts(count_of_counts: Sequence[int]) -> np.ndarray:
     return np.array([0, *FALLBACK_DISCOUNTS])
 
 
+def _score(model: NgramModel, look_ups: Sequence[LookUp], texts: pa.Array) -> list[np.ndarray]:
+    """The ``_SCORES`` of some texts, given a look-up in each of the model's tables."""
+    words = ngram_counts.model_words(texts)
+    counts, ids = look_ups[0](words.spelling_hashes()).T
+    n_tokens = words.counts() + 1
+    n_known = words.sum_by_text(counts > 0).astype(np.int64) + (model.n_texts > 0)
+    mass = model.n_tokens + 0.5 * (model.n_distinct_tokens + 1)
+    of_end = np.log10((model.n_texts + 0.5) / mass)
+    unigram_score = words.sum_by_text(np.log10((counts + 0.5) / mass)) + of_end
+    stream = ngram_counts.token_stream(words, ids, len(model.levels))
+    chances = _chances(model, look_ups[1:], stream)
+    score = np.add.reduceat(np.log10(chances), offsets_of(n_tokens)[:-1])
+    return [n_tokens, n_known, unigram_score, score]
+
+
+def _chances(model: NgramModel, look_ups: Sequence[LookUp], stream: np.ndarray) -> np.ndarray:
+    """The probability of each token, built up from the uniform distribution order by order."""
+    targets = np.flatnonzero(stream != BEGIN)
+    chances = np.full(len(targets), 1 / (model.n_distinct_tokens + 1))
+    ones, twos, *more = model.levels[0].count_of_counts
+    contexts = np.array([[0, model.levels[0].total, ones, twos, sum(more)]])
+    context_places = np.zeros_like(targets)
+    for n_before, (level, look_up) in enumerate(zip(model.levels, look_ups)):
+        taken = discounts(level.count_of_counts)
+        seen = contexts[:, 1].take(context_places)
+        freed = sum(contexts[:, 1 + n] * taken[n] for n in (1, 2, 3)).take(context_places)
+        hashes = hash_columns(windows(stream, n_before + 1))
+        # Single words repeat so often that it pays to look each up once.
+        places, hashes = (np.arange(len(hashes)), hashes) if n_before else pd.factorize(hashes)
+        found = look_up(hashes)
+        count = found[:, 0].take(places.take(targets - n_before))
+        kept = count - taken.take(count, mode="clip")
+        np.divide(kept + freed * chances, seen, out=chances, where=seen > 0)
+        contexts, context_places = found, places.take(targets - n_before - 1)
+    return chances
+
+
+def _score_by_routes(docs: DataFrame, model: NgramModel) -> DataFrame:
+    """Blocks of texts ask for their words, then for the n-grams of those, and are then scored."""
+    rows, order = _numbered_in_blocks(docs), len(model.levels)
+    (n_bytes,) = rows.agg(total(F.octet_length("text") + order)).first()
+    n_tasks = max(shuffle_width(docs.sparkSession), math.ceil(n_bytes / TEXT_BYTES_PER_TASK))
+    stored = [table for table, _ in model.tables]
+    routed = [RoutedTable(at, of.n_shards, width) for at, (of, width) in enumerate(model.tables)]
+    # Blocks need the tables' totals, but not the names of all their files.
+    words, *levels = (replace(table, files={}) for table in stored)
+    totals, scores = replace(model, words=words, levels=levels), f"number long, {_SCORES}"
+    as_scores, names = table_maker(scores), StructType.fromDDL(scores).names
+
+    def ask_for_words(block: pa.Table) -> pa.Table:
+        hashes = ngram_counts.model_words(_texts_of(block)).spelling_hashes()
+        return routed[0].requests(block["block"][0].as_py(), hashes)
+
+    def ask_for_ngrams(block: pa.Table, replies: pa.Table) -> pa.Table:
+        own, sender = ngram_counts.model_words(_texts_of(block)), block["block"][0].as_py()
+        ids = routed[0].look_up(replies, own.spelling_hashes())[:, 1]
+        stream = ngram_counts.token_stream(own, ids, order)
+        return pa.concat_tables(
+            of.requests(sender, hash_columns(windows(stream, of.number))) for of in routed[1:]
+        )
+
+    def score(block: pa.Table, replies: pa.Table) -> pa.Table:
+        found = _score(totals, [partial(of.look_up, replies) for of in routed], _texts_of(block))
+        return as_scores(dict(zip(names, [np.sort(block["number"].to_numpy()), *found])))
+
+    def by_block(frame: DataFrame) -> GroupedData:
+        return frame.repartition(n_tasks, "block").groupBy("block")
+
+    blocks, tables = by_block(rows.drop("row")), list(zip(routed, stored))
+    asked = blocks.applyInArrow(ask_for_words, MESSAGES)
+    of_words = materialize(serve(asked, n_tasks, model.folder, tables[:1]))
+    asked = blocks.cogroup(by_block(of_words)).applyInArrow(ask_for_ngrams, MESSAGES)
+    replies = serve(asked, n_tasks, model.folder, tables[1:]).union(of_words)
+    scored = materialize(blocks.cogroup(by_block(replies)).applyInArrow(score, scores))
+    return rows.drop("text").join(scored.hint("merge"), "number").select("row.*", *names[1:])
+
+
+def _numbered_in_blocks(docs: DataFrame) -> DataFrame:
+    """Checkpointed ``(row, text, block, number)``, where a block has a few megabytes of text."""
+    begun: list[int] = []
+
+    def next_block(texts: pa.Array) -> list[np.ndarray]:
+        begun.append(TaskContext.get().partitionId() << 32 | len(begun))
+        return [np.full(len(texts), begun[-1])]
+
+    kept = docs.drop(*StructType.fromDDL(_SCORES).names)
+    rows = kept.select(F.struct("*").alias("row"), whole_text().alias("text"))
+    in_blocks = with_computed(rows, F.col("text"), "block long", next_block)
+    return materialize(in_blocks.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _texts_of(block: pa.Table) -> pa.Array:
+    """A block's texts, in the same order each time that it is put together."""
+    return block.sort_by("number")["text"].combine_chunks()
+
+
 class _Reader:
-    """A worker's view of a model."""
+    """A worker's view of a whole model."""
 
     def __init__(self, model: NgramModel) -> None:
         self.model = model
 
     @cached_property
-    def words(self) -> HashTable:
-        return self.model.words.mapped(self._folder(), WORD_WIDTH)
-
-    @cached_property
-    def levels(self) -> list[HashTable]:
-        widths = [NGRAM_WIDTH] * (len(self.model.levels) - 1) + [1]
-        return [table.mapped(self._folder(), n) for table, n in zip(self.model.levels, widths)]
+    def tables(self) -> list[HashTable]:
+        return [table.mapped(self._folder(), width) for table, width in self.model.tables]
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
-        model, words = self.model, ngram_counts.model_words(texts)
-        counts, ids = self.words.look_up(words.spelling_hashes()).T
-        n_tokens = words.counts() + 1
-        n_known = words.sum_by_text(counts > 0).astype(np.int64) + (model.n_texts > 0)
-        mass = model.n_tokens + 0.5 * (model.n_distinct_tokens + 1)
-        of_end = np.log10((model.n_texts + 0.5) / mass)
-        unigram_score = words.sum_by_text(np.log10((counts + 0.5) / mass)) + of_end
-        chances = self._chances(ngram_counts.token_stream(words, ids, len(model.levels)))
-        score = np.add.reduceat(np.log10(chances), offsets_of(n_tokens)[:-1])
-        return [n_tokens, n_known, unigram_score, score]
-
-    def _chances(self, stream: np.ndarray) -> np.ndarray:
-        """The probability of each token, built up from the uniform distribution order by order."""
-        model, targets = self.model, np.flatnonzero(stream != BEGIN)
-        chances = np.full(len(targets), 1 / (model.n_distinct_tokens + 1))
-        ones, twos, *more = model.levels[0].count_of_counts
-        contexts = np.array([[0, model.levels[0].total, ones, twos, sum(more)]])
-        context_places = np.zeros_like(targets)
-        for n_before, (level, table) in enumerate(zip(model.levels, self.levels)):
-            taken = discounts(level.count_of_counts)
-            seen = contexts[:, 1].take(context_places)
-            freed = sum(contexts[:, 1 + n] * taken[n] for n in (1, 2, 3)).take(context_places)
-            hashes = hash_columns(windows(stream, n_before + 1))
-            # Single words repeat so often that it pays to look each up once.
-            places, hashes = (np.arange(len(hashes)), hashes) if n_before else pd.factorize(hashes)
-            found = table.look_up(hashes)
-            count = found[:, 0].take(places.take(targets - n_before))
-            kept = count - taken.take(count, mode="clip")
-            np.divide(kept + freed * chances, seen, out=chances, where=seen > 0)
-            contexts, context_places = found, places.take(targets - n_before - 1)
-        return chances
+        return _score(self.model, [table.look_up for table in self.tables], texts)
 
     def _folder(self) -> str:
         if self.model.is_mounted:

@@ -4,6 +4,9 @@ A first pass counts words and numbers them. A second counts the n-grams of the h
 each order's counts are shuffled once more to give those of the order below. Every shuffle is keyed
 by the hash of a whole n-gram and follows a count within the task, so a frequent word or phrase
 weighs on no shard.
+
+A task addresses a bounded number of shards. If there are more, n-grams first go to some task of the
+right run of shards, which passes them on, so the work stays linear in the corpus.
 """
 
 import math
@@ -14,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from settlecast.llm.hash_arrays import HashTable, Shard, shard_of
 from settlecast.llm.parcels import add_up, pack, unpack
@@ -24,6 +28,9 @@ from settlecast.session import shuffle_width
 # A shard is merged in memory, which takes some 200 bytes for each of its tokens.
 TOKENS_PER_SHARD = 1_000_000
 
+# With more parcels than this from one block, their overhead outweighs a further shuffle.
+MAX_FAN_OUT = 4_096
+
 # Most words repeat within a block, so a shard of the vocabulary serves far more text.
 TEXT_BYTES_PER_WORD_SHARD = 32 * 2**20
 
@@ -120,13 +127,14 @@ def count_ngrams(
     it follows.
     """
     n_shards = _shard_count(texts, n_tokens / TOKENS_PER_SHARD)
-    number_type = np.uint32 if n_tokens < 2**30 else np.uint64
+    number_type, strides = np.uint32 if n_tokens < 2**30 else np.uint64, _strides(n_shards)
 
     # A row of ``counted`` has the ``level`` words of an n-gram, and then its counts.
-    def send(counted: np.ndarray, level: int) -> list[dict]:
+    def send(counted: np.ndarray, level: int, stride: int = strides[0]) -> list[dict]:
         hashes, is_kept = hash_columns(counted.T[:level]), np.zeros(len(counted), bool)
         is_kept[add_up(hashes, counted, range(level, counted.shape[1]))[1]] = True
-        return pack(shard_of(hashes[is_kept], n_shards), counted.compress(is_kept, axis=0))
+        runs = shard_of(hashes[is_kept], n_shards) // stride * stride
+        return pack(runs, counted.compress(is_kept, axis=0))
 
     def count_block(block: pa.Array) -> list[dict]:
         words = model_words(block)
@@ -135,13 +143,16 @@ def count_ngrams(
         counted = np.column_stack([*context, last, np.ones_like(last)])
         return send(counted.compress(last != BEGIN, axis=0), order)
 
-    def merger(level: int) -> Callable[[pa.Table], pa.Table]:
+    def merger(level: int, onward: int | None = None) -> Callable[[pa.Table], pa.Table]:
+        """Saves a shard or, given the stride of a further hop, passes its parcels on."""
         width = 1 if level == order else NGRAM_WIDTH
 
         def merge(group: pa.Table) -> pa.Table:
             rows = group.filter(group["parcel"].is_null()).to_pylist()
             parcels = group.filter(group["parcel"].is_valid())
-            if len(parcels):
+            if len(parcels) and onward:
+                rows += send(unpack(parcels, level + width, number_type), level, onward)
+            elif len(parcels):
                 counted = unpack(parcels, level + width, number_type)
                 hashes = hash_columns(counted.T[:level])
                 hashes, kept = add_up(hashes, counted, range(level, level + width))
@@ -156,6 +167,10 @@ def count_ngrams(
 
     rows = _map_blocks(texts, count_block)
     for level in range(order, 0, -1):
+        for stride, onward in zip(strides, strides[1:]):
+            in_run = F.pmod(F.xxhash64("parcel"), stride).cast("int")
+            relay = F.col("shard") + F.when(F.isnotnull("parcel"), in_run).otherwise(0)
+            rows = _by_shard(rows.withColumn("shard", relay), n_shards, merger(level, onward))
         rows = _by_shard(rows, n_shards, merger(level))
     receipts = rows.collect()
     return [
@@ -168,6 +183,13 @@ def _shard_count(texts: DataFrame, needed: float) -> int:
     return max(shuffle_width(texts.sparkSession), math.ceil(needed))
 
 
+def _strides(n_shards: int) -> list[int]:
+    """For each hop to a shard, the length of the runs of shards that it tells apart."""
+    n_hops = max(math.ceil(math.log(n_shards, MAX_FAN_OUT)), 1)
+    fan_out = math.ceil(n_shards ** (1 / n_hops))
+    return [fan_out**hop for hop in reversed(range(n_hops))]
+
+
 def _lower_order(counted: np.ndarray, level: int) -> np.ndarray:
     """What distinct n-grams add to their suffixes, and to their contexts."""
     seen = counted.compress(counted[:, level] > 0, axis=0)

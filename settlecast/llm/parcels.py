@@ -45,12 +45,11 @@ def pack(shards: np.ndarray, rows: np.ndarray) -> list[dict]:
     highest = np.array([np.bitwise_or.reduce(column) for column in rows.T])
     highest[0] = np.iinfo(rows.dtype).max
     used, parcels = highest.view(np.uint8) > 0, []
-    for shard, members in enumerate(np.split(in_order, np.cumsum(np.bincount(shards)))):
-        if len(members):
-            own = rows.take(members, axis=0)
-            own[1:, 0] = np.diff(own[:, 0])
-            packed = pa.compress(own.view(np.uint8).T[used].ravel(), "zstd", asbytes=True)
-            parcels.append({"shard": shard, "n_rows": len(own), "parcel": used.tobytes() + packed})
+    for members in np.split(in_order, starts_of_runs(shards.take(in_order))[1:]):
+        shard, own = int(shards[members[0]]), rows.take(members, axis=0)
+        own[1:, 0] = np.diff(own[:, 0])
+        packed = pa.compress(own.view(np.uint8).T[used].ravel(), "zstd", asbytes=True)
+        parcels.append({"shard": shard, "n_rows": len(own), "parcel": used.tobytes() + packed})
     return parcels
 
 
