@@ -7,6 +7,10 @@ def _words(text: str) -> frozenset[str]:
     return frozenset(text.split())
 
 
+def _phrases(text: str) -> frozenset[str]:
+    return frozenset(phrase.strip() for phrase in text.split(","))
+
+
 @dataclass(frozen=True)
 class Gazetteers:
     """Lower-case word lists. They are short: pass fuller ones for the languages of your corpus."""
@@ -48,6 +52,15 @@ class Gazetteers:
         """
     )
 
+    # Phrases of up to three words that are directly followed by a person's name.
+    introductions: frozenset[str] = _phrases(
+        """
+        appelle, attn, dear, dr, frau, herr, ich heiße, madame, me llamo, mein name ist, miss, mme,
+        monsieur, mr, mrs, ms, my name is, prof, regards, señor, señora, signed by, sincerely, sra,
+        written by
+        """
+    )
+
     # Words shortly before a span that speak for personal data, and against it.
     personal_cues: frozenset[str] = _words(
         """

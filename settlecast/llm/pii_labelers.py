@@ -115,10 +115,14 @@ def by_listed_entry(span: Candidate, lists: Gazetteers) -> int:
     """Whether the span has a known given name, street type, card issuer or bank country.
 
     Many numbers start like an account by chance, so the last two can only speak against a span.
+    Most given names are on no list, so an unknown one is no objection where the words before the
+    span announce a person.
     """
     match span.kind:
-        case "name":
-            return YES if span.words[0] in lists.given_names else NO
+        case "name" if span.words[0] in lists.given_names:
+            return YES
+        case "name" if not _is_introduced(span, lists):
+            return NO
         case "address":
             return NO if lists.street_types.isdisjoint(span.words) else YES
         case "card" if not span.value.startswith(CARD_ISSUERS):
@@ -154,6 +158,11 @@ def by_personal_context(span: Candidate, lists: Gazetteers) -> int:
     return ABSTAIN if lists.personal_cues.isdisjoint(span.before) else YES
 
 
+def by_introduction(span: Candidate, lists: Gazetteers) -> int:
+    """A title, a greeting or a phrase such as "signed by" directly before a name."""
+    return YES if span.kind == "name" and _is_introduced(span, lists) else ABSTAIN
+
+
 def by_impersonal_context(span: Candidate, lists: Gazetteers) -> int:
     """A word such as "version" or "order" just before the span."""
     return ABSTAIN if lists.impersonal_cues.isdisjoint(span.before) else NO
@@ -165,9 +174,15 @@ LABELERS: tuple[Callable[[Candidate, Gazetteers], int], ...] = (
     by_listed_ending,
     by_impersonal_entry,
     by_personal_context,
+    by_introduction,
     by_impersonal_context,
 )
 
 
+def _is_introduced(span: Candidate, lists: Gazetteers) -> bool:
+    phrases = (" ".join(span.before[first:]) for first in range(len(span.before)))
+    return not lists.introductions.isdisjoint(phrases) and lists.not_names.isdisjoint(span.words)
+
+
 def _digits(value: str) -> str:
     return "".join(_DIGITS.findall(value))

@@ -1,6 +1,7 @@
 """All names, addresses and numbers in this file are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -10,7 +11,7 @@ import pytest
 from settlecast.llm import pii, queries
 from settlecast.llm.pii_gazetteers import Gazetteers
 from settlecast.llm.pii_labelers import candidates, is_well_formed
-from settlecast.llm.weak_supervision import LabelModel
+from settlecast.llm.weak_supervision import LabelModel, fit_soft_logistic
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
 
@@ -95,6 +96,40 @@ def test_the_classifier_is_right_on_held_out_sentences(spark):
     assert sum(right) >= 0.97 * len(texts)
 
 
+def test_introduced_names_are_found_though_no_list_has_them(spark):
+    draw, lists = random.Random(13), Gazetteers()
+
+    def filled(forms, n_texts):
+        names = (prose(draw.random(), 2).lower().split() for _ in range(n_texts))
+        listed = lists.given_names | lists.surnames | lists.not_names
+        unknown = (name for name in names if len(set(name) - listed) == 2)
+        return [draw.choice(forms).format(" ".join(name).title()) for name in unknown]
+
+    seen = filled(["ask Dr {} now", "it was signed by {} today", "so my name is {} here"], 300)
+    training = [*seen, *(sentence(draw)[0] for _ in range(1200))]
+    model = pii.train_pii_model(documents(spark, training))
+
+    def share_found(forms):
+        return np.mean([bool(model.spans(text, 0.5)) for text in filled(forms, 300)])
+
+    assert share_found(["thanks to Mrs. {} for it", "hola, me llamo {} y", "regards, {}"]) >= 0.9
+    assert share_found(["the town of {} grew", "a {} was sold", "call the {} desk"]) <= 0.02
+
+
+def test_the_classifier_reaches_the_optimum_of_plain_gradient_descent():
+    draw = np.random.default_rng(14)
+    features, targets = draw.integers(4, size=(60, 3)) + [0, 4, 8], draw.random(60)
+    weights = [0.0] * 12
+    for _ in range(2_000):
+        slopes = [0.3 * weight for weight in weights]
+        for row, target in zip(features.tolist(), targets.tolist()):
+            error = 1 / (1 + math.exp(-sum(weights[at] for at in row))) - target
+            for at in row:
+                slopes[at] += error
+        weights = [weight - 0.1 * slope for weight, slope in zip(weights, slopes)]
+    assert fit_soft_logistic(features, targets, 12) == pytest.approx(weights, abs=1e-4)
+
+
 def test_a_number_that_only_starts_like_a_card_is_left_alone(spark):
     draw = random.Random(12)
     numbers = [str(draw.randrange(4 * 10**15, 5 * 10**15)) for _ in range(300)]
