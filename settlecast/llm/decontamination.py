@@ -28,13 +28,13 @@ from settlecast.errors import InvalidSettingError
 from settlecast.llm.item_groups import item_groups
 from settlecast.llm.tasks import (
     offsets_of,
-    per_worker,
     runs_within,
     spans_to_indices,
     whole_text,
     with_computed,
 )
 from settlecast.llm.words import GOLDEN, Words
+from settlecast.models.tasks import per_worker
 from settlecast.sources.scratch import materialize
 
 MAX_ERROR_RATE = 0.2
@@ -169,46 +169,51 @@ def find_leaks(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, max_error_rate: float = MAX_ERROR_RATE
+    docs: DataFrame,
+    benchmark: DataFrame,
+    max_error_rate: float = MAX_ERROR_RATE,
+    min_excerpt_words: int = MIN_EXCERPT_WORDS,
 ) -> DataFrame:
     """The rows that hold neither a benchmark item nor an excerpt of one, unchanged."""
     packed = docs.select(F.struct("*").alias("row"), "text")
-    found = find_leaks(packed, with_excerpts(benchmark), max_error_rate)
+    found = find_leaks(packed, with_excerpts(benchmark, min_excerpt_words), max_error_rate)
     return found.where(F.size("leaks") == 0).select("row.*")
 
 
-def with_excerpts(benchmark: DataFrame) -> DataFrame:
+def with_excerpts(benchmark: DataFrame, min_words: int = MIN_EXCERPT_WORDS) -> DataFrame:
     """Each item, and under the same ``item_id`` what a quote of it can keep when it loses lines.
 
-    An excerpt has at least ``MIN_EXCERPT_WORDS`` words. It is a line, with as many of the next
+    An excerpt has at least ``min_words`` words. It is a line, with as many of the next
     lines as it takes to have that many, or the first line followed by the last: those two run into
     the text around a quote, so line dedup leaves them when it removes the lines between.
     """
-    items = benchmark.select("item_id", "text")
-    cut = with_computed(items, whole_text(), "passages array<string>", _passages)
+    if min_words < 1:
+        raise InvalidSettingError("an excerpt has at least one word")
+    items, fields = benchmark.select("item_id", "text"), "passages array<string>"
+    cut = with_computed(items, whole_text(), fields, lambda texts: _passages(texts, min_words))
     return materialize(cut.select("item_id", F.explode("passages").alias("text")))
 
 
-def _passages(texts: pa.Array) -> list[list[list[str]]]:
+def _passages(texts: pa.Array, min_words: int) -> list[list[list[str]]]:
     split = pc.split_pattern(texts, "\n")
-    sized = zip(split.flatten().to_pylist(), Words.of(split.flatten(), _bare).counts().tolist())
+    sized = zip(split.flatten().to_pylist(), _words(split.flatten()).counts().tolist())
     passages = []
     for text, n_lines in zip(texts.to_pylist(), pc.list_value_length(split).to_pylist()):
         lines = [(line, n_words) for line, n_words in itertools.islice(sized, n_lines) if n_words]
-        passages.append([text, *_excerpts(lines)])
+        passages.append([text, *_excerpts(lines, min_words)])
     return [passages]
 
 
-def _excerpts(lines: Sequence[tuple[str, int]]) -> Iterator[str]:
+def _excerpts(lines: Sequence[tuple[str, int]], min_words: int) -> Iterator[str]:
     """The excerpts of an item, given each of its lines that has words with their number."""
     for first in range(len(lines)):
-        texts, sizes = zip(*lines[first : first + MIN_EXCERPT_WORDS])
-        n_lines = bisect.bisect_left(list(itertools.accumulate(sizes)), MIN_EXCERPT_WORDS) + 1
+        texts, sizes = zip(*lines[first : first + min_words])
+        n_lines = bisect.bisect_left(list(itertools.accumulate(sizes)), min_words) + 1
         if n_lines <= len(texts):
             yield "\n".join(texts[:n_lines])
     if len(lines) > 2:
         texts, sizes = zip(lines[0], lines[-1])
-        if sum(sizes) >= MIN_EXCERPT_WORDS:
+        if sum(sizes) >= min_words:
             yield "\n".join(texts)
 
 

@@ -99,6 +99,15 @@ def test_lines_of_an_item_contaminate_from_eight_words_on(spark):
     assert in_order(kept, "doc_id") == [n for n, stays in enumerate(is_kept.values()) if stays]
 
 
+def test_excerpts_count_unspaced_characters_and_have_an_adjustable_length(spark):
+    lines = ["春天的河水向东流去", "one two three", "山上的树木都绿了"]
+    docs = documents(spark, [f"他说{lines[0]}就走了", f"say {lines[1]} now", "say nothing"])
+    items = benchmark_of(spark, [(0, "\n".join(lines))])
+    for min_words, expected in [(10, [0, 1, 2]), (8, [1, 2]), (3, [2])]:
+        kept = decontamination.drop_contaminated(docs, items, min_excerpt_words=min_words)
+        assert in_order(kept, "doc_id") == expected
+
+
 def test_a_short_item_contaminates_only_as_a_whole(spark):
     docs = documents(spark, ["say one two three now", "say one three now"])
     for items, expected in [([(0, "one\ntwo\nthree")], [1]), ([], [0, 1])]:
