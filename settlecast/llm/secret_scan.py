@@ -33,7 +33,8 @@ MODEL_KIND = "random"
 
 # The models judge whole runs of these characters. State 0 is the start, or any other character.
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}"
+MIN_CANDIDATE_CHARS = 16
 N_STATES = len(ALPHABET) + 1
 
 # The weight of a uniform choice in every transition, which caps what one character can prove.
@@ -113,14 +114,18 @@ def samples_from_corpus(docs: DataFrame, max_documents: int = 300) -> DataFrame:
 
 
 def scan_secrets(
-    docs: DataFrame, model: RandomnessModel, min_log_ratio: float = MIN_LOG_RATIO
+    docs: DataFrame,
+    model: RandomnessModel,
+    min_log_ratio: float = MIN_LOG_RATIO,
+    min_chars: int = MIN_CANDIDATE_CHARS,
 ) -> DataFrame:
     """Add ``secrets``: each finding's ``(kind, start, end, value)``, by start and then by kind.
 
     Positions are code points from 0, with the end excluded. The patterns and the model each report
     on their own, so findings of different kinds can overlap. Null and empty texts have none.
+    The model judges the runs of at least ``min_chars`` characters.
     """
-    text = F.coalesce("text", F.lit(""))
+    text, candidate = F.coalesce("text", F.lit("")), CANDIDATE % max(min_chars, 1)
 
     def has_long_value(match: Column) -> Column:
         return F.length(F.regexp_extract(match, ASSIGNMENT, 2)) >= MIN_ASSIGNED_CHARS
@@ -129,7 +134,7 @@ def scan_secrets(
         _spans(text, 0, ASSIGNMENT, has_long_value),
         _spans(text, 1, ACCESS_KEY, F.isnotnull),
         _spans(text, 2, LONG_HEX, F.isnotnull),
-        _spans(text, 3, CANDIDATE, lambda token: model.log_ratio(token) >= min_log_ratio),
+        _spans(text, 3, candidate, lambda token: model.log_ratio(token) >= min_log_ratio),
     )
     kinds = F.lit([*PATTERN_KINDS, MODEL_KIND])
 

@@ -108,3 +108,11 @@ def test_the_log_ratio_equals_that_of_two_plainly_counted_chains(spark):
     found = documents(spark, unseen).withColumn("ratio", model.log_ratio(F.col("text")))
     expected = [log_chance(token, keys[20:]) - log_chance(token, names[20:]) for token in unseen]
     assert in_order(found, "ratio") == pytest.approx(expected, abs=0.005)
+
+
+def test_the_shortest_run_that_the_model_judges_is_adjustable(spark):
+    suspicious = secret_scan.RandomnessModel([1.0] * secret_scan.N_STATES**2)
+    docs = documents(spark, [f"{'Zq' * 5} and {'Zq' * 8}"])
+    for settings, lengths in [({}, [16]), ({"min_chars": 10}, [10, 16]), ({"min_chars": 17}, [])]:
+        (found,) = in_order(secret_scan.scan_secrets(docs, suspicious, **settings), "secrets")
+        assert [len(span.value) for span in found] == lengths
