@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlecast.errors import MalformedInputError
-from settlecast.llm.tasks import offsets_of, per_worker, spans_to_indices, whole_text, with_computed
+from settlecast.llm.tasks import offsets_of, spans_to_indices, whole_text, with_computed
+from settlecast.models.tasks import per_worker
 
 # The split pattern that GPT-2 style rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

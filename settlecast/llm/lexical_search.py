@@ -25,7 +25,8 @@ from settlecast.functions.arithmetic import total
 from settlecast.llm import norm_buckets
 from settlecast.llm.item_groups import item_groups
 from settlecast.llm.norm_buckets import SparseRows
-from settlecast.llm.tasks import blocks_of, per_worker, replace_computed, whole_text
+from settlecast.llm.tasks import blocks_of, replace_computed, whole_text
+from settlecast.models.tasks import per_worker
 from settlecast.operators.stacking import union_all
 from settlecast.sources.scratch import Relay, materialize
 from settlecast.sources.small import small_frame
