@@ -4,6 +4,9 @@ A unit vector ``u`` is ``scale * codes`` plus a remainder of length ``error``. B
 the cosine of two vectors differs from the product of their quantised forms by at most
 ``error + error' + error * error'``. So a pair that stays below a threshold with that added is
 certainly below it.
+
+Wide vectors are first compared by a *head* of their codes: by Cauchy-Schwarz again, the other codes
+add no more to a product than their two lengths multiplied.
 """
 
 from collections.abc import Iterator
@@ -20,6 +23,10 @@ SLACK = 1e-6
 PANEL_ROWS = 256
 PANEL_COLUMNS = 1024
 
+# A head is this share of a vector. For narrower vectors it would cost more than it saves.
+HEAD_SHARE = 1 / 4
+WIDTH_WORTH_A_HEAD = 256
+
 
 class Panel(NamedTuple):
     """Which pairs of some ``rows`` of one side and ``columns`` of the other are ``possible``."""
@@ -55,17 +62,29 @@ class Quantised(NamedTuple):
         # Floating point multiplies the integers exactly as long as their sums fit its mantissa.
         codes = self.codes.astype(np.float32 if width * HIGHEST_CODE**2 < 2**24 else np.float64)
         worst, scale = self.error.max(), self.scale.astype(codes.dtype)
-        needed = (threshold - SLACK - self.error - worst - self.error * worst) / self.scale
+        least = threshold - SLACK - self.error - worst - self.error * worst
+        needed, heads = least / self.scale, self._heads() if width >= WIDTH_WORTH_A_HEAD else None
+        # Sums over heads are not exact, so each of their terms is allowed its rounding.
+        needed_of_head = least - (HEAD_SHARE * width + 4) * 2.0**-23 * (1 + worst) ** 2
         for top in range(0, n_left, PANEL_ROWS):
-            rows = np.arange(top, min(top + PANEL_ROWS, n_left))
+            strip, heads_help = np.arange(top, min(top + PANEL_ROWS, n_left)), heads is not None
             for first in range(top if n_left == n_vectors else n_left, n_vectors, PANEL_COLUMNS):
-                some = slice(first, first + PANEL_COLUMNS)
+                rows, some = strip, slice(first, first + PANEL_COLUMNS)
+                if heads_help:
+                    rows = rows[(heads[rows] @ heads[some].T).max(axis=1) >= needed_of_head[rows]]
+                    heads_help = len(rows) < (1 - HEAD_SHARE) * len(strip)
                 products = codes[rows] @ codes[some].T
                 hopeful = (products * scale[some]).max(axis=1) >= needed[rows]
                 if hopeful.any():
                     columns = np.arange(first, first + products.shape[1])
                     yield self._panel(rows[hopeful], columns, products[hopeful], threshold)
 
+    def _heads(self) -> np.ndarray:
+        """Each quantised vector's first components, followed by the length of all its others."""
+        head, rest = np.hsplit(self.codes, [int(HEAD_SHARE * self.codes.shape[1])])
+        of_rest = np.sqrt(np.einsum("ij,ij->i", rest, rest, dtype=np.int64))
+        return (np.column_stack([head, of_rest]) * self.scale[:, np.newaxis]).astype(np.float32)
+
     def _panel(
         self, rows: np.ndarray, columns: np.ndarray, products: np.ndarray, threshold: float
     ) -> Panel:

@@ -73,6 +73,18 @@ def test_no_pair_is_ruled_out_at_its_own_cosine(seed, width, tail):
         assert panel.possible.tolist() == [[True]]
 
 
+@pytest.mark.parametrize("width", [64, 256, 768])
+def test_pairs_that_differ_only_in_their_first_components_are_not_ruled_out(width):
+    rng = np.random.default_rng(width)
+    for _ in range(50):
+        # Whole numbers up to 127 lose nothing as codes, so no error bound hides a rounding.
+        vectors = np.tile(np.append(rng.integers(-127, 128, width - 1), 127.0), (2, 1))
+        vectors[1, :5] = rng.integers(-127, 128, 5)
+        cosine = vectors[0] @ vectors[1] / np.linalg.norm(vectors, axis=1).prod()
+        (panel,) = Quantised.of(vectors).possible_pairs(1, cosine)
+        assert panel.possible.tolist() == [[True]]
+
+
 def test_the_codes_rule_out_all_but_the_pairs_near_the_threshold():
     vectors = np.array([vector for _, vector, _ in clustered(2_000, 64)])
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
