@@ -33,3 +33,17 @@ def test_copies_are_those_of_a_search_through_the_whole_distribution():
     seeds, keys = draws.tree_seeds(1, np.arange(3))[:, np.newaxis], np.arange(50_000)
     expected = np.searchsorted(draws._POISSON_CDF, draws.uniforms(seeds, keys))
     np.testing.assert_equal(draws.bootstrap_copies(seeds, keys), expected)
+
+
+def test_rows_stop_walking_once_they_are_in_a_leaf(monkeypatch):
+    block, walked, descend = made_up_block(3_000), [], nodes.Branches.descend
+    tree, rows = grown(block, 1, impurity.UNLIMITED_DEPTH).nodes, np.arange(3_000)
+    by_level = [np.zeros_like(rows)]
+    for _ in range(100):
+        by_level.append(tree.descend(block.codes, rows, by_level[-1]))
+    monkeypatch.setattr(nodes.Branches, "descend", lambda *of: walked.append(of[2]) or descend(*of))
+    for n_levels in (3, 11, 100):
+        walked.clear()
+        found = tree.descend_by(n_levels, block.codes, rows, by_level[0])
+        np.testing.assert_equal(found, by_level[n_levels])
+    assert sum(map(len, walked)) < 30 * len(rows)
