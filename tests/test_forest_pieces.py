@@ -47,3 +47,14 @@ def test_rows_stop_walking_once_they_are_in_a_leaf(monkeypatch):
         found = tree.descend_by(n_levels, block.codes, rows, by_level[0])
         np.testing.assert_equal(found, by_level[n_levels])
     assert sum(map(len, walked)) < 30 * len(rows)
+
+
+def test_growing_a_tree_takes_few_bytes_for_each_row():
+    block = made_up_block(600_000)
+    tracemalloc.start()
+    try:
+        grown(block, 1, max_depth=8)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 48 * len(block.keys)
