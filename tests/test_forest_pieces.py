@@ -58,3 +58,29 @@ def test_growing_a_tree_takes_few_bytes_for_each_row():
     finally:
         tracemalloc.stop()
     assert peak < 48 * len(block.keys)
+
+
+def test_large_nodes_on_their_own_and_small_ones_in_broods_give_the_same_tree(monkeypatch):
+    block = made_up_block(3_000)
+    whole = grown(block, 1, impurity.UNLIMITED_DEPTH).columns()
+    monkeypatch.setattr(impurity, "ENTRIES_AT_ONCE", 100)
+    for entries_worth_a_brood in (1, 60):
+        monkeypatch.setattr(impurity, "ENTRIES_WORTH_A_BROOD", entries_worth_a_brood)
+        np.testing.assert_equal(grown(block, 1, impurity.UNLIMITED_DEPTH).columns(), whole)
+
+
+def test_cuts_between_markets_of_one_label_are_not_weighed(monkeypatch):
+    block, n_cuts, weighed = made_up_block(3_000), [], impurity.Bagging.weighed
+    first = block.codes[:, :1]
+    block = block._replace(codes=first.repeat(17, axis=1), labels=(first[:, 0] > 99).astype(int))
+    monkeypatch.setattr(
+        impurity.Bagging, "weighed", lambda *of: n_cuts.append(len(of[1])) or weighed(*of)
+    )
+    assert grown(block, 1, max_depth=1).nodes.last_bin[0] == 99 and max(n_cuts) <= 3 * 4
+
+
+def test_millions_of_copies_in_one_cell_are_counted_exactly():
+    histogram, cells = impurity._Histogram(4), np.full(10_000, 2)
+    for _ in range(50):
+        histogram.add(np.full(10_000, 2 * draws.MAX_COPIES + 1), [cells])
+    np.testing.assert_equal(histogram.tally(), ([2], [[500_000], [7_500_000], [7_500_000]]))
